@@ -1,0 +1,275 @@
+"""Ingest JSON rate documents into Parquet chunks and control tables, and finish an ingest that stopped.
+
+An ingest has two kinds of logged steps. A file's plan step removes its earlier rows and stores its
+headers, references and ranges. Its range steps store the chunks, many ranges to one atomic load.
+Every step is logged as open first and as ended last, so the log alone tells what a restart must redo.
+"""
+
+import math
+import uuid
+from dataclasses import asdict, dataclass, fields
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.concurrency import run_together
+from ratebook.frames import stack
+from ratebook.functions.dates import this_moment
+from ratebook.functions.json_text import parse_json
+from ratebook.functions.names import base_name
+from ratebook.operators import document_rows
+from ratebook.operators.monitoring import RANGE_KEY, unfinished_ranges
+from ratebook.plans.analytics_tables import build_npi_price_table, build_price_table
+from ratebook.plans.ingest_store import (
+    CHUNKS,
+    FILE_HEADERS,
+    PROVIDER_REFS,
+    SEGMENT_HEADERS,
+    STORE_TABLES,
+    TASK_LOG,
+    TASK_RANGES,
+    conform,
+    create_store,
+    purge_files,
+)
+from ratebook.plans.table_changes import delete_matching, rewrite_loads
+from ratebook.scratch import materialize, materialize_counted
+from ratebook.sources.documents import CHUNK_SIZE, DOCUMENT_FILE, Documents, read_documents
+from ratebook.sources.warehouse import Warehouse
+
+STEP_PREFIX = "INGEST."
+PLAN_STEP = f"{STEP_PREFIX}PLAN"
+
+
+@dataclass(frozen=True)
+class IngestSettings:
+    """How documents are cut and committed. The settings are logged with each file, for a restart to use.
+
+    `ranges_per_load` bounds the work that a failure can lose. The price views find a chunk's file by
+    its base name, so a second file of one base name is refused unless `share_base_names` is set.
+    """
+
+    segments_per_range: int = document_rows.SEGMENTS_PER_RANGE
+    chunk_size: int = CHUNK_SIZE
+    ranges_per_load: int = 100_000
+    share_base_names: bool = False
+
+    def __post_init__(self) -> None:
+        if min(self.segments_per_range, self.chunk_size, self.ranges_per_load) < 1:
+            raise ValueError("segments_per_range, chunk_size and ranges_per_load must be at least 1")
+
+
+def ingest_documents(warehouse: Warehouse, files: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
+    """Ingest `files` (see `list_documents`) into the warehouse's folder, in place of what it holds for them.
+
+    Returns data_file, status ('success' or 'error') and message for each. A bad file is logged and
+    stores nothing, and never stops the others. All that was stored is readable on return.
+    """
+    files = materialize(files.select(DOCUMENT_FILE.names))
+    documents = read_documents(files, settings.chunk_size)
+    verdicts = materialize(_verdicts(warehouse, documents, settings))
+    accepted = documents.only(verdicts.where(F.col("error").isNull()))
+
+    purge_files(warehouse, verdicts, [TASK_LOG])
+    recipe = [F.struct(*DOCUMENT_FILE.names).alias("source"), _as_struct(settings).alias("settings")]
+    planning = _LoggedSteps(warehouse, files.join(verdicts, "data_file"), F.lit(PLAN_STEP), recipe)
+    ranges = _replace_control_rows(warehouse, verdicts, accepted, settings)
+    planning.end(F.col("error").alias("Parsing_error"))
+    _store_ranges(warehouse, accepted, ranges, settings, all_ranges=True)
+
+    return verdicts.select(
+        "data_file",
+        F.when(F.col("error").isNull(), "success").otherwise("error").alias("status"),
+        F.coalesce("error", F.lit("ingested")).alias("message"),
+    )
+
+
+def reingest_documents(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Ingest new versions of those `files` that have a header already, and ignore the others.
+
+    Their base names were admitted before, so none is refused for sharing one.
+    """
+    known = files.join(warehouse.read(FILE_HEADERS), "data_file", "left_semi")
+    return ingest_documents(warehouse, known, IngestSettings(share_base_names=True))
+
+
+def resume_ingest(warehouse: Warehouse) -> DataFrame:
+    """Finish whatever a stopped ingest left undone, from the stored log and plan alone.
+
+    Finished ranges stay as they are. Returns the ranges that are still unfinished, which are those
+    whose source file is unknown, gone or changed; such a file must be ingested anew.
+    """
+    create_store(warehouse, [table for table in STORE_TABLES if not warehouse.exists(table)])
+    recipes = materialize(_logged_recipes(warehouse.read(TASK_LOG)))
+    _end_abandoned_steps(warehouse, recipes)
+    undone = materialize(_unfinished(warehouse))
+    for (logged,) in recipes.select("settings").distinct().collect():
+        settings = IngestSettings(**logged.asDict())
+        alike = recipes.where(F.col("settings") == _as_struct(settings))
+        unplanned = alike.where(~F.col("planned")).select("source.*")
+        if not unplanned.isEmpty():
+            ingest_documents(warehouse, unplanned, settings)
+        half_done = alike.where("planned").select("source.*").join(undone, "data_file", "left_semi")
+        if not half_done.isEmpty():
+            _redo_ranges(warehouse, half_done, undone, settings)
+    return _unfinished(warehouse)
+
+
+def documents_to_npi_prices(
+    warehouse: Warehouse, files: DataFrame, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
+    """The whole document route: ingest, then rebuild the price table and the flat table of prices per NPI.
+
+    Refused files are listed in `refused_documents`.
+    """
+    statuses = ingest_documents(warehouse, files, settings)
+    _, prices = run_together(
+        warehouse.spark,
+        partial(warehouse.replace, "refused_documents", statuses.where(F.col("status") == "error")),
+        partial(build_price_table, warehouse, warehouse.read(CHUNKS), warehouse.read(FILE_HEADERS)),
+    )
+    return build_npi_price_table(warehouse, prices)
+
+
+class _LoggedSteps:
+    """One step per row, logged as running on creation. `end` replaces those log rows by finished ones."""
+
+    def __init__(self, warehouse: Warehouse, rows: DataFrame, task_name: Column, status: list[Column]):
+        self._append = partial(warehouse.append, TASK_LOG, label=f"steps_{uuid.uuid4().hex}")
+        self._rows = rows.drop("inserted_at").withColumns({"task_name": task_name, "start_time": this_moment()})
+        self._status = status
+        self._log(self._rows, status)
+
+    def end(self, *more_status: Column) -> None:
+        self._log(self._rows.withColumn("end_time", this_moment()), [*self._status, *more_status])
+
+    def _log(self, rows: DataFrame, status: list[Column]) -> None:
+        text = F.to_json(F.struct(*status), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        self._append(conform(TASK_LOG, rows.withColumn("task_ret_status", text)))
+
+
+def _as_struct(settings: IngestSettings) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items()))
+
+
+def _verdicts(warehouse: Warehouse, documents: Documents, settings: IngestSettings) -> DataFrame:
+    """data_file and error. A base name stays with a stored file that has it, else goes to the lowest name."""
+    files = documents.files.select("data_file", "error", base_name().alias("base_name"))
+    if settings.share_base_names:
+        return files.drop("base_name")
+    claims = files.where(F.col("error").isNull()).select("base_name", "data_file", F.lit(True).alias("is_new"))
+    if warehouse.exists(FILE_HEADERS):
+        others = warehouse.read(FILE_HEADERS).join(files, "data_file", "left_anti")
+        claims = claims.union(others.select(base_name(), "data_file", F.lit(False)))
+    owners = claims.groupBy("base_name").agg(F.min(F.struct("is_new", "data_file"))["data_file"].alias("owner"))
+    taken = F.when(F.col("owner") != F.col("data_file"), F.concat(F.lit("its base name belongs to "), "owner"))
+    return files.join(owners, "base_name", "left").select("data_file", F.coalesce("error", taken).alias("error"))
+
+
+def _replace_control_rows(
+    warehouse: Warehouse, verdicts: DataFrame, accepted: Documents, settings: IngestSettings
+) -> DataFrame:
+    """Remove the files' earlier rows and chunks, store their new control rows, and return the range plan."""
+    headers = conform(FILE_HEADERS, document_rows.file_headers(accepted))
+    owned = headers.select("data_file")
+    if warehouse.exists(FILE_HEADERS):
+        earlier = warehouse.read(FILE_HEADERS)
+        owned = owned.union(earlier.join(verdicts, "data_file", "left_semi").select("data_file"))
+        headers = conform(FILE_HEADERS, stack(earlier.join(verdicts, "data_file", "left_anti"), headers))
+
+    def replace_rows(table: str, rows: DataFrame) -> DataFrame:
+        purge_files(warehouse, verdicts, [table])
+        return warehouse.append(table, conform(table, rows))
+
+    def replace_headers() -> None:
+        # The old headers tell whose chunks must go, so they are kept until that is done.
+        delete_matching(warehouse, CHUNKS, owned.select(base_name().alias("p_data_fl")))
+        warehouse.replace(FILE_HEADERS, headers)
+
+    ranges, *_ = run_together(
+        warehouse.spark,
+        lambda: replace_rows(TASK_RANGES, _range_plan(accepted, settings)),
+        partial(replace_rows, SEGMENT_HEADERS, document_rows.segment_headers(accepted)),
+        partial(replace_rows, PROVIDER_REFS, document_rows.provider_references(accepted)),
+        replace_headers,
+    )
+    return ranges
+
+
+def _range_plan(documents: Documents, settings: IngestSettings) -> DataFrame:
+    """Ranges with the `bucket` that will be their load. A file stays in one unless it outgrows it."""
+    ranges, count = materialize_counted(document_rows.segment_ranges(documents, settings.segments_per_range))
+    buckets = max(1, math.ceil(count / settings.ranges_per_load))
+    share = F.floor(F.col("from_idx") / (settings.segments_per_range * settings.ranges_per_load))
+    return ranges.withColumn("bucket", F.pmod(F.hash("data_file") + share, F.lit(buckets)).cast("string"))
+
+
+def _store_ranges(
+    warehouse: Warehouse, documents: Documents, ranges: DataFrame, settings: IngestSettings, all_ranges: bool
+) -> None:
+    """Store the chunks of `ranges`, one load per bucket."""
+    buckets = sorted(row.bucket for row in ranges.select("bucket").distinct().collect())
+    chunks = documents.chunks
+    if len(buckets) > 1 or not all_ranges:
+        chunks = chunks.withColumn("from_idx", document_rows.range_start(settings.segments_per_range))
+        chunks = chunks.join(ranges.select("data_file", "from_idx", "bucket"), ["data_file", "from_idx"])
+    if len(buckets) > 1:
+        chunks = materialize(chunks, partition_by=("bucket",))
+    totals = warehouse.read(TASK_RANGES).groupBy("data_file").agg((F.max("to_idx") + 1).alias("last_seg_no"))
+    records = [F.col("from_idx").alias("start_rec_num"), F.col("to_idx").alias("end_rec_num")]
+    step_name = F.concat(F.lit(STEP_PREFIX), F.upper("assigned_task_name"))
+
+    for bucket in buckets:
+        in_bucket = F.col("bucket") == bucket
+        steps = _LoggedSteps(warehouse, ranges.where(in_bucket).join(totals, "data_file", "left"), step_name, records)
+        texts = chunks.where(in_bucket) if len(buckets) > 1 else chunks
+        staged = conform(CHUNKS, document_rows.as_staged(document_rows.typed_chunks(texts)))
+        warehouse.append(CHUNKS, staged.sortWithinPartitions("p_segment_type", "p_billing_code"))
+        steps.end(F.col("last_seg_no"), (F.col("to_idx") + 1 == F.col("last_seg_no")).alias("EOF_Reached"))
+    if not warehouse.exists(CHUNKS):
+        create_store(warehouse, [CHUNKS])
+
+
+def _unfinished(warehouse: Warehouse) -> DataFrame:
+    return unfinished_ranges(warehouse.read(TASK_RANGES), warehouse.read(TASK_LOG))
+
+
+def _logged_recipes(task_log: DataFrame) -> DataFrame:
+    """Per file with a plan step: its `source`, its `settings`, and whether the step ended."""
+    kinds = ", ".join(f"{f.name}: {'boolean' if f.type is bool else 'int'}" for f in fields(IngestSettings))
+    recipe = parse_json("task_ret_status", f"struct<source: {DOCUMENT_FILE.simpleString()}, settings: struct<{kinds}>>")
+    plans = task_log.where(F.col("task_name") == PLAN_STEP)
+    recipes = plans.select("data_file", F.col("end_time").isNotNull().alias("planned"), F.inline(F.array(recipe)))
+    return recipes.dropna()
+
+
+def _end_abandoned_steps(warehouse: Warehouse, files: DataFrame) -> None:
+    """Mark the files' open range steps as failed, so that they no longer show as running."""
+    is_open = F.col("end_time").isNull() & (F.col("task_name") != PLAN_STEP)
+    resumed = files.select("data_file", F.lit(True).alias("resumed"))
+
+    def end(log: DataFrame) -> DataFrame:
+        failure = F.to_json(F.struct(F.lit("the ingest stopped during this step").alias("Parsing_error")))
+        changes = {"end_time": this_moment(), "task_ret_status": failure}
+        ended = {name: F.when(is_open & F.col("resumed"), new).otherwise(F.col(name)) for name, new in changes.items()}
+        return log.join(resumed, "data_file", "left").withColumns(ended).select(log.columns)
+
+    rewrite_loads(warehouse, TASK_LOG, lambda log: log.where(is_open).join(resumed, "data_file", "left_semi"), end)
+
+
+def _redo_ranges(warehouse: Warehouse, files: DataFrame, undone: DataFrame, settings: IngestSettings) -> None:
+    """Discard what the files' unfinished ranges left behind, and store those ranges again."""
+    planned = warehouse.read(TASK_RANGES).join(undone, list(RANGE_KEY), "left_semi")
+    ranges = materialize(planned.join(files, "data_file", "left_semi"))
+
+    def against_ranges(how: str, chunks: DataFrame) -> DataFrame:
+        start = document_rows.range_start(settings.segments_per_range, "seq_no")
+        return chunks.withColumn("from_idx", start).join(ranges, ["data_file", "from_idx"], how).select(chunks.columns)
+
+    _, documents = run_together(
+        warehouse.spark,
+        partial(rewrite_loads, warehouse, CHUNKS, partial(against_ranges, "semi"), partial(against_ranges, "anti")),
+        partial(read_documents, files, settings.chunk_size),
+    )
+    _store_ranges(warehouse, documents, ranges.join(documents.readable, "data_file", "semi"), settings, all_ranges=False)

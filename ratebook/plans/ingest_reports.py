@@ -1,0 +1,82 @@
+"""Reports on a document ingest. All counts come from the stored tables, not from the documents."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratebook.frames import stack, total
+from ratebook.functions.lists import rate_record_count, summed_lengths
+from ratebook.functions.names import base_name
+from ratebook.operators.document_rows import SEGMENTS_PER_RANGE, range_start
+from ratebook.operators.monitoring import DONE, range_runs
+from ratebook.plans.ingest_store import CHUNKS, FILE_HEADERS, PROVIDER_REFS, SEGMENT_HEADERS, TASK_LOG, TASK_RANGES
+from ratebook.sources.stage import list_files
+from ratebook.sources.warehouse import Warehouse
+
+
+def stage_inventory(spark: SparkSession, stage: str, file_headers: DataFrame, inbox: str = "data") -> DataFrame:
+    """A stage's files with size and change time, and whether they were ingested from its `inbox` folder."""
+    known = file_headers.select(F.concat(F.lit(f"{inbox}/" if inbox else ""), "data_file").alias("known")).distinct()
+    files = list_files(spark, stage).join(known, F.col("relative_path") == F.col("known"), "left")
+    return files.select("relative_path", "size_bytes", "modified_at", F.isnotnull("known").alias("ingested_before"))
+
+
+def ingest_summary(warehouse: Warehouse, statuses: DataFrame) -> DataFrame:
+    """An ingest's statuses with each file's stored segments, ranges, references, rate records and chunks."""
+    stored = _counts_per_file(
+        _marked(warehouse, SEGMENT_HEADERS, "segments"),
+        _marked(warehouse, TASK_RANGES, "ranges"),
+        _marked(warehouse, PROVIDER_REFS, "provider_references"),
+        warehouse.read(CHUNKS).select("data_file", rate_record_count().alias("rate_records"), F.lit(1).alias("chunks")),
+    )
+    return statuses.join(stored, "data_file", "left").fillna(0)
+
+
+def reingest_summary(warehouse: Warehouse, earlier_headers: DataFrame, statuses: DataFrame) -> DataFrame:
+    """For each file that had a header: whether it was replaced, failed or untouched, and what it has now."""
+    stored = _counts_per_file(
+        _marked(warehouse, FILE_HEADERS, "header_rows"),
+        _marked(warehouse, SEGMENT_HEADERS, "segment_rows"),
+        _marked(warehouse, PROVIDER_REFS, "reference_rows"),
+    )
+    records = warehouse.read(CHUNKS).groupBy("p_data_fl").agg(F.sum(rate_record_count()).alias("rate_records"))
+    outcome = F.when(F.isnull("status"), "untouched").when(F.col("status") == "success", "replaced").otherwise("failed")
+    return (
+        earlier_headers.select("data_file")
+        .distinct()
+        .join(statuses, "data_file", "left")
+        .join(stored, "data_file", "left")
+        .join(records, base_name() == F.col("p_data_fl"), "left")
+        .select("data_file", outcome.alias("outcome"), *stored.columns[1:], "rate_records")
+        .fillna(0)
+    )
+
+
+def range_summary(warehouse: Warehouse, segments_per_range: int = SEGMENTS_PER_RANGE) -> DataFrame:
+    """Each planned range with its stored rate records and prices, and its successful runs."""
+    runs = range_runs(warehouse.read(TASK_RANGES), warehouse.read(TASK_LOG))
+    chunks = warehouse.read(CHUNKS).select(
+        "data_file",
+        range_start(segments_per_range, "seq_no").alias("from_idx"),
+        rate_record_count().alias("rate_records"),
+        summed_lengths("negotiated_rates.negotiated_prices").alias("prices"),
+    )
+    ranges = (
+        stack(runs, chunks)
+        .groupBy("data_file", "from_idx")
+        .agg(
+            F.max("to_idx").alias("to_idx"),
+            total("rate_records").alias("rate_records"),
+            total("prices").alias("prices"),
+            F.count_if(F.col("run_state") == DONE).alias("finished_runs"),
+        )
+    )
+    return ranges.where(F.col("to_idx").isNotNull())
+
+
+def _marked(warehouse: Warehouse, table: str, count: str) -> DataFrame:
+    return warehouse.read(table).select("data_file", F.lit(1).alias(count))
+
+
+def _counts_per_file(*parts: DataFrame) -> DataFrame:
+    rows = stack(*parts)
+    return rows.groupBy("data_file").agg(*(total(column).alias(column) for column in rows.columns[1:]))

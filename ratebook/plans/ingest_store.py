@@ -1,0 +1,97 @@
+"""The tables and views of the document ingest."""
+
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ratebook.concurrency import run_together
+from ratebook.frames import row_count, stack
+from ratebook.functions.dates import UTC_NOW_SQL, this_moment
+from ratebook.operators import monitoring, price_views
+from ratebook.plans.table_changes import delete_matching
+from ratebook.schemas import CHUNK_KEYS, INPUT_TABLES, TEXT
+from ratebook.sources import catalog
+from ratebook.sources.chunk_tree import with_path_keys
+from ratebook.sources.warehouse import Warehouse
+
+CHUNKS = "staged_chunks"
+FILE_HEADERS = "file_headers"
+SEGMENT_HEADERS = "segment_headers"
+PROVIDER_REFS = "provider_refs"
+TASK_RANGES = "task_ranges"
+TASK_LOG = "task_log"
+STORE_TABLES = (CHUNKS, FILE_HEADERS, SEGMENT_HEADERS, PROVIDER_REFS, TASK_RANGES, TASK_LOG)
+
+_DEFAULTS = {"inserted_at": UTC_NOW_SQL, "start_time": UTC_NOW_SQL}
+
+
+def table_schema(table: str) -> StructType:
+    """The columns of one of the six tables.
+
+    Chunks keep their five keys as columns, since a billing code may hold a slash. An imported chunk
+    has the `file_path` it came from, a newly ingested one its `data_file`.
+    """
+    if table == CHUNKS:
+        return StructType([*INPUT_TABLES[CHUNKS], *CHUNK_KEYS]).add("data_file", TEXT)
+    return catalog.with_defaults(INPUT_TABLES[table], _DEFAULTS)
+
+
+def conform(table: str, rows: DataFrame) -> DataFrame:
+    """Give rows exactly a table's columns. Missing ones get their default: the current time, or null."""
+    schema = table_schema(table)
+    missing = {
+        field.name: this_moment() if field.name in _DEFAULTS else F.lit(None).cast(field.dataType)
+        for field in schema
+        if field.name not in rows.columns
+    }
+    return rows.withColumns(missing).to(schema)
+
+
+def create_store(warehouse: Warehouse, tables: Iterable[str] = STORE_TABLES) -> None:
+    """Create the tables, typed and empty, replacing any that exist."""
+    run_together(warehouse.spark, *(partial(warehouse.create, table, table_schema(table)) for table in tables))
+
+
+def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Fill tables with the rows of an earlier store, in place of what they held."""
+    rows = {table: conform(table, with_path_keys(old) if table == CHUNKS else old) for table, old in tables.items()}
+    run_together(warehouse.spark, *(partial(warehouse.replace, table, rows[table]) for table in tables))
+
+
+def create_views(warehouse: Warehouse, now: datetime | None = None) -> list[str]:
+    """Create or replace the seven views and return their names. `now` fixes the end of open steps."""
+    name = warehouse.sql_name
+    views = {
+        "rate_segments": price_views.rate_segments_sql(name(CHUNKS), name(FILE_HEADERS)),
+        "rate_records": price_views.rate_records_sql(name("rate_segments")),
+        "negotiated_prices": price_views.negotiated_prices_sql(name("rate_records")),
+        "arrangement_headers": monitoring.arrangement_headers_sql(name(SEGMENT_HEADERS)),
+        "running_steps": monitoring.running_steps_sql(name(TASK_LOG), name(TASK_RANGES)),
+        "ingest_elapsed": monitoring.ingest_elapsed_sql(name(TASK_LOG), now),
+        "segment_counts": monitoring.segment_counts_sql(name(TASK_LOG)),
+    }
+    for view, query in views.items():
+        catalog.create_view(warehouse.spark, name(view), query)
+    return list(views)
+
+
+def count_objects(warehouse: Warehouse, tables: Iterable[str], views: Iterable[str]) -> DataFrame:
+    """object_name, object_kind and row_count of tables and views, each read through the catalog."""
+    kinds = dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
+    counts = (
+        warehouse.spark.table(warehouse.sql_name(name)).select(
+            F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), row_count().alias("row_count")
+        )
+        for name, kind in kinds.items()
+    )
+    return stack(*counts)
+
+
+def purge_files(warehouse: Warehouse, files: DataFrame, tables: Iterable[str]) -> None:
+    """Delete from control tables every row whose data_file is exactly one of `files`."""
+    names = files.select("data_file")
+    run_together(warehouse.spark, *(partial(delete_matching, warehouse, table, names) for table in tables))
