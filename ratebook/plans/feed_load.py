@@ -141,7 +141,7 @@ def _load_some(
     """
     new = delivered.join(warehouse.read(files_table(feed)), "feed_file", "left_anti")
     batch, count = materialize_counted(new.orderBy("feed_file").limit(most))
-    if not count and warehouse.exists(feed.landing_table):
+    if not count and warehouse.exists(feed.landing_table) and warehouse.exists(rejects_table(feed)):
         return 0
     append = partial(warehouse.append, label=f"files_{warehouse.version(files_table(feed))}")
     parsed = feeds.read_feed_files(batch, stage, feed).persist()
