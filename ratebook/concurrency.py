@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side."""
+"""Keeping the cluster busy: how many tasks to use, and independent actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for rows that are tiny but stand for much work, such as file names, which Spark would merge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run `actions` at once under the caller's job group and return their results in order.
 

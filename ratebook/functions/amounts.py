@@ -8,12 +8,12 @@ RATE = DecimalType(10, 2)
 
 _MANTISSA = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = _MANTISSA + r" *+\z"
-_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)? *+\z"
+NUMBER_PATTERN = _MANTISSA + r"(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def is_number(text: Column) -> Column:
     """ASCII digits with optional sign, point, exponent and spaces. A cast alone also accepts 'NaN'."""
-    return text.rlike(_NUMBER)
+    return text.rlike(NUMBER_PATTERN)
 
 
 def to_rate(text: Column) -> Column:

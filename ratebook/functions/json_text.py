@@ -58,7 +58,7 @@ def json_field(column: str, key: str) -> Column:
 def json_list(column: str) -> Column:
     """The elements of a JSON array as text, nulls included; null for anything but an array."""
     text = F.col(column)
-    plain = F.split(F.translate(text, '[]" ', ""), ",")
+    plain = F.split(F.replace(F.replace(F.btrim(text, F.lit("[]")), F.lit('"')), F.lit(" ")), ",")
     return F.when(text.rlike(_PLAIN_LIST), plain).otherwise(parse_json(column, "array<string>"))
 
 

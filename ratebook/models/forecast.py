@@ -8,10 +8,10 @@ per effect, and a value that was never seen simply adds nothing.
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.frames import join_null_safe, row_count
+from ratebook.frames import row_count
 from ratebook.functions.dates import time_literal
 from ratebook.functions.names import feed_folder
 from ratebook.models.price_levels import GROUP, log_rate_observations
@@ -29,6 +29,11 @@ class Factor:
     shrinkage: float
     largest_residual: float = float("inf")
 
+    @property
+    def feature(self) -> Column:
+        """The keys hashed into one number, which is cheap to join on and is never null."""
+        return F.xxhash64(*self.keys)
+
 
 # Percentages and amounts share no effect. Codes come twice because the first, uncapped estimate
 # is still moved by placeholders and by who happens to bill the code.
@@ -57,7 +62,7 @@ class RateModel:
             residual = F.col("log_level") - F.col("expected_log")
             capped = F.greatest(F.least(residual, F.lit(factor.largest_residual)), F.lit(-factor.largest_residual))
             effect = (F.sum(capped) / (row_count() + factor.shrinkage)).alias("effect")
-            table = materialize(model.expect(levels).groupBy(*factor.keys).agg(effect))
+            table = materialize(model.expect(levels).groupBy(factor.feature.alias("feature")).agg(effect))
             model = replace(model, effects=(*model.effects, (factor, table)))
         return model
 
@@ -71,9 +76,9 @@ class RateModel:
             }
         )
         for factor, table in self.effects:
-            rates = join_null_safe(rates, table, factor.keys, "left")
+            rates = rates.join(table, factor.feature == F.col("feature"), "left")
             rates = rates.withColumn("expected_log", F.col("expected_log") + F.coalesce("effect", F.lit(0.0)))
-            rates = rates.drop("effect")
+            rates = rates.drop("feature", "effect")
         return rates
 
 
@@ -111,7 +116,7 @@ def forecast_rates(raw_rates: DataFrame, cutoff: datetime) -> DataFrame:
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """One row: the number of rates, and the mean absolute log error of the model and of the baseline."""
 
-    def error(estimate: str):
+    def error(estimate: str) -> Column:
         return F.avg(F.abs(F.ln(F.col(estimate) / F.col("actual_rate"))))
 
     return forecast.agg(

@@ -12,13 +12,15 @@ from ratebook.frames import join_null_safe, row_count, with_once
 from ratebook.functions.amounts import to_rate
 from ratebook.functions.names import feed_folder
 from ratebook.operators.offers import PERCENTAGE_TYPE
-from ratebook.operators.quantiles import weighted_ranks
+from ratebook.operators.ranking import weighted_ranks
 from ratebook.scratch import materialize
 
 LOCAL_TYPE = "LOCAL"
 
 # The most that a price far from the standard code's takes off a match's score.
 _PRICE_SHARE = 0.2
+# Lone letters are left out: they are debris of abbreviations such as w/o.
+_WORD = r"[\p{L}\p{N}]{2,}|\p{N}"
 _SLICES = 64
 _PRICE_CELL = ("billing_class", "is_percentage")
 
@@ -77,7 +79,7 @@ def _wordings(raw_rates: DataFrame) -> DataFrame:
 
 def _word_weights(wordings: DataFrame) -> DataFrame:
     """Unit vectors as (code, word, tf_idf, frequency). A word counts as often as rows of the code use it."""
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(_WORD), 0)
     uses = wordings.select("code", "rows", F.explode(F.array_distinct(words)).alias("word"))
     terms = materialize(uses.groupBy("code", "word").agg(F.sum("rows").alias("rows")))
     standard_codes = wordings.where(~_is_local()).select("code").distinct().count()

@@ -1,8 +1,11 @@
 """How expensive a provider group is, once the mix of items it bills is accounted for."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.concurrency import run_together
 from ratebook.frames import row_count
 from ratebook.operators.offers import ITEM, comparable, per_named_group
 from ratebook.scratch import materialize
@@ -26,11 +29,20 @@ def adjusted_group_price_levels(raw_rates: DataFrame, sweeps: int = 10) -> DataF
         raise ValueError("at least one sweep is needed")
     pairs = log_rate_observations(raw_rates).groupBy("item", GROUP)
     cells = materialize(pairs.agg(F.sum("log_rate").alias("logs"), row_count().alias("n")))
+    item_numbers, group_numbers = run_together(
+        raw_rates.sparkSession, partial(_numbered, cells, "item", "item_no"), partial(_numbered, cells, GROUP, "group_no")
+    )
+    cells = materialize(cells.join(item_numbers, "item").join(group_numbers, GROUP).drop("item", GROUP))
     groups = None
     for _ in range(sweeps):
-        items = _effects(cells, "item", given=groups)
-        groups = _effects(cells, GROUP, given=items)
-    return groups.select(GROUP, "observations", F.exp("effect").alias("price_level"))
+        items = _effects(cells, "item_no", given=groups)
+        groups = _effects(cells, "group_no", given=items)
+    return groups.join(group_numbers, "group_no").select(GROUP, "observations", F.exp("effect").alias("price_level"))
+
+
+def _numbered(cells: DataFrame, key: str, number: str) -> DataFrame:
+    """Numbers in place of texts make the many joins that follow several times cheaper."""
+    return materialize(cells.select(key).distinct().withColumn(number, F.monotonically_increasing_id()))
 
 
 def _effects(cells: DataFrame, factor: str, given: DataFrame | None) -> DataFrame:
@@ -39,4 +51,5 @@ def _effects(cells: DataFrame, factor: str, given: DataFrame | None) -> DataFram
     if given is not None:
         cells = cells.join(given.drop("observations"), given.columns[0])
         unexplained -= F.col("n") * F.col("effect")
-    return cells.groupBy(factor).agg((F.sum(unexplained) / F.sum("n")).alias("effect"), F.sum("n").alias("observations"))
+    observations = F.sum("n")
+    return cells.groupBy(factor).agg((F.sum(unexplained) / observations).alias("effect"), observations.alias("observations"))

@@ -9,8 +9,6 @@ from ratebook.models.price_levels import GROUP, log_rate_observations
 from ratebook.operators.quantiles import exact_quantiles
 from ratebook.scratch import materialize
 
-# Gaps between logarithms of cent amounts lie within +-24, so there are at most 3,072 bands.
-_GAP_BAND = 1 / 64
 _HISTOGRAM_BINS = 4096
 
 
@@ -24,7 +22,7 @@ def group_price_tiers(raw_rates: DataFrame, tiers: int = 4) -> DataFrame:
     observations = log_rate_observations(raw_rates)
     market = materialize(observations.groupBy("item").agg(F.avg("log_rate").alias("market")))
     gaps = observations.join(market, "item").withColumn("gap", F.col("log_rate") - F.col("market"))
-    standings = materialize(exact_quantiles(gaps, [GROUP], "gap", {"standing": 0.5}, _GAP_BAND))
+    standings = materialize(exact_quantiles(gaps, [GROUP], "gap", {"standing": 0.5}, scale=F.col("gap") * 4))
 
     lowest, highest = standings.agg(F.min("standing"), F.max("standing")).fillna(0.0).first()
     scaled = (F.col("standing") - lowest) / ((highest - lowest) or 1.0)

@@ -24,6 +24,17 @@ def avg_rate_by_payer(rates: DataFrame, code: str) -> DataFrame:
     return payers.agg(mean_rate(F.col("negotiated_rate")).alias("avg_rate"))
 
 
+def payer_code_averages(rates: DataFrame) -> DataFrame:
+    """Count, range and mean of the rate table's rates per payer and code. Works on streams too."""
+    rate = F.col("negotiated_rate")
+    return rates.groupBy("reporting_entity_name", "billing_code").agg(
+        F.count(rate).alias("rate_count"),
+        F.min(rate).alias("min_rate"),
+        F.max(rate).alias("max_rate"),
+        mean_rate(rate).alias("avg_rate"),
+    )
+
+
 def group_prices(rates: DataFrame, providers: DataFrame, code: str) -> DataFrame:
     """Per payer and provider group: rows and mean rate for a code and the group's distinct NPIs, cheapest first."""
     groups = rates_for_code(rates, code).groupBy("reporting_entity_name", "provider_group_id")

@@ -9,7 +9,7 @@ from ratebook.functions.dates import iso_date
 from ratebook.functions.json_text import json_field, service_codes
 from ratebook.operators.offers import ITEM, comparable, per_named_group, priced
 from ratebook.operators.price_views import chunk_amounts, join_headers, rate_chunks
-from ratebook.operators.quantiles import RATE_BAND, exact_quantiles, quantile, ranked_values
+from ratebook.operators.quantiles import exact_quantiles
 from ratebook.scratch import materialize
 
 MARKET = ("billing_code", "billing_class")
@@ -24,15 +24,14 @@ OFFICE, HOSPITAL_OUTPATIENT = "11", "22"
 def code_price_benchmarks(raw_rates: DataFrame) -> DataFrame:
     """Exact range, quartiles and mean per code and class. A price counts once per provider group."""
     groups = F.array_size("provider_references")
-    ranked = ranked_values(priced(raw_rates.where(groups > 0)), MARKET, "rate", RATE_BAND, weight=groups)
-    return ranked.groupBy(*MARKET).agg(
-        F.sum("weight").alias("rate_count"),
-        F.min("rate").alias("min_rate"),
-        quantile("rate", 0.25).cast("double").alias("p25"),
-        quantile("rate", 0.5).cast("double").alias("median"),
-        quantile("rate", 0.75).cast("double").alias("p75"),
-        F.max("rate").alias("max_rate"),
-        mean_of(F.sum(F.col("rate") * F.col("weight")), F.sum("weight")).alias("avg_rate"),
+    quartiles = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+    return exact_quantiles(priced(raw_rates.where(groups > 0)), MARKET, "rate", quartiles, weight=groups).select(
+        *MARKET,
+        F.col("value_count").alias("rate_count"),
+        F.col("value_min").alias("min_rate"),
+        *(F.col(name).cast("double") for name in quartiles),
+        F.col("value_max").alias("max_rate"),
+        mean_of(F.col("value_sum"), F.col("value_count")).alias("avg_rate"),
     )
 
 
@@ -95,7 +94,7 @@ def site_of_service_gap(raw_rates: DataFrame, base: str = OFFICE, other: str = H
 def rate_outliers(raw_rates: DataFrame, factor: int = 10, min_peers: int = 5) -> DataFrame:
     """Prices more than `factor` times above or below the exact median of their item's positive rates."""
     peers = exact_quantiles(comparable(raw_rates), ITEM, "rate", {"median": 0.5})
-    medians = materialize(peers.where(F.col("value_count") >= min_peers).drop("value_count"))
+    medians = materialize(peers.where(F.col("value_count") >= min_peers).select(*ITEM, "median"))
     prices = priced(raw_rates.where(F.col("billing_code").isNotNull()))
     rate, median = F.col("rate"), F.col("median")
     judged = join_null_safe(prices, medians, ITEM).select(

@@ -1,23 +1,24 @@
 """Check rate documents against the in-network rate disclosure format.
 
-The format is a table of rules, one per place in a document. Documents are flattened to one row
-per JSON value and joined to that table, so a new rule needs no new code. Keys that the format
-does not know are allowed, and numbers may be bare or quoted.
+The format is stated as nested rules, from which one SQL expression per kind of piece is built. So
+each piece is parsed once and checked inside the JVM. Keys that the format does not know are
+allowed, and numbers may be bare or quoted.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.frames import stack
-from ratebook.functions.amounts import to_double
-from ratebook.functions.dates import iso_date
+from ratebook.frames import stack, with_once
+from ratebook.functions.amounts import NUMBER_PATTERN
+from ratebook.functions.dates import iso_date_sql
 from ratebook.functions.json_text import parse_json
-from ratebook.functions.names import is_npi
 from ratebook.scratch import materialize
-from ratebook.sources.documents import REFERENCES, SEGMENTS, Documents
+from ratebook.sources.catalog import quoted
+from ratebook.sources.documents import Documents
+from ratebook.sources.json_pieces import CHILD_ARRAYS
 
 # The values that the disclosure format allows in its enumerated fields.
 ARRANGEMENTS = ("ffs", "bundle", "capitation")
@@ -30,223 +31,181 @@ CODE_TYPES = tuple(
     "AP-DRG APC APR-DRG APS-DRG CDT CPT CSTM-ALL EAPG HCPCS HIPPS ICD LOCAL MS-DRG NDC R-DRG RC S-DRG".split()
 )
 
+# Not violations, but notes of where a group id occurs, for the checks that span a whole document.
+_USES_GROUP = "uses_group"
+_DEFINES_GROUP = "defines_group"
+
 
 @dataclass(frozen=True)
-class Rule:
-    """What one place in a document must hold. `form` names a check in `_well_formed`."""
-
-    kind: str = "scalar"
-    required: bool = True
-    form: str | None = None
-    allowed: tuple[str, ...] = ()
-    fields: Mapping[str, "Rule"] = field(default_factory=dict)
-    needs_one_of: tuple[str, ...] = ()
-    element: "Rule | None" = None
-    may_be_empty: bool = True
+class Scalar:
+    """A string, number or boolean. It is reported as `violation` unless its `text` meets `condition`."""
 
+    condition: str = "true"
+    violation: str = ""
 
-def _object(needs_one_of: tuple[str, ...] = (), form: str | None = None, **fields: Rule) -> Rule:
-    return Rule("object", fields=fields, needs_one_of=needs_one_of, form=form)
+    def findings_sql(self, value: str, path: str) -> str:
+        """SQL for the list of findings on the variant `value`, which lies at the JSON path `path`."""
+        is_nested = f"ascii(text) IN (ascii('['), ascii('{{')) AND schema_of_variant({value}) <> 'STRING'"
+        checks = f"""CASE WHEN text IS NULL OR {is_nested} THEN {_wrong_type(value, path)}
+                          WHEN {self.condition} THEN array() ELSE {_finding(path, self.violation, "text")} END"""
+        return _let("text", f"try_variant_get({value}, '$', 'string')", checks)
 
 
-def _array(element: Rule, may_be_empty: bool = True) -> Rule:
-    return Rule("array", element=element, may_be_empty=may_be_empty)
+@dataclass(frozen=True)
+class Array:
+    """An array whose elements follow one rule."""
 
+    element: "Scalar | Object"
+    may_be_empty: bool = True
 
-def _optional(rule: Rule) -> Rule:
-    return replace(rule, required=False)
+    def findings_sql(self, value: str, path: str, first_index: str = "0") -> str:
+        """See `Scalar.findings_sql`. A chunk of a longer array starts at `first_index`."""
+        item, index = f"item_{path.count('[')}", f"index_{path.count('[')}"
+        each = self.element.findings_sql(item, f"{path} || '[' || ({first_index} + {index}) || ']'")
+        empty = "array()" if self.may_be_empty else _finding(path, "empty_list")
+        checks = f"""CASE WHEN items IS NULL THEN {_wrong_type(value, path)} WHEN size(items) = 0 THEN {empty}
+                          ELSE flatten(transform(items, ({item}, {index}) -> {each})) END"""
+        return _let("items", f"try_variant_get({value}, '$', 'array<variant>')", checks)
 
 
-_TEXT = Rule(form="text")
-_GROUPS = _array(
-    _object(npi=_array(Rule(form="npi"), may_be_empty=False), tin=_object(type=Rule(allowed=TIN_TYPES), value=_TEXT))
-)
-_CONTAINED_CODES = _array(_object(billing_code_type=Rule(allowed=CODE_TYPES), billing_code=_TEXT))
-_PRICE = _object(
-    form="price",
-    negotiated_type=Rule(allowed=NEGOTIATED_TYPES),
-    negotiated_rate=Rule(form="amount"),
-    expiration_date=Rule(form="date"),
-    billing_class=Rule(allowed=BILLING_CLASSES),
-    service_code=_optional(_array(Rule(form="service_code"))),
-    billing_code_modifier=_optional(_array(_TEXT)),
-    additional_information=_optional(Rule()),
+@dataclass(frozen=True)
+class Object:
+    """An object. `conditions` maps violations to what must hold among its fields, written as `{name}`."""
+
+    required: Mapping[str, "Scalar | Array | Object"]
+    optional: Mapping[str, "Scalar | Array | Object"] = field(default_factory=dict)
+    conditions: Mapping[str, str] = field(default_factory=dict)
+
+    def findings_sql(self, value: str, path: str) -> str:
+        """See `Scalar.findings_sql`. A field that is null counts as missing."""
+        opened, rules = f"object_{path.count('.')}", {**self.required, **self.optional}
+        members = {name: f"{opened}.{name}" for name in rules}
+        findings = [
+            f"if({condition.format_map(members)}, array(), {_finding(path, violation)})"
+            for violation, condition in self.conditions.items()
+        ]
+        for name, member in members.items():
+            place = f"{path} || '.{name}'"
+            absent = _finding(place, "missing_field") if name in self.required else "array()"
+            present = rules[name].findings_sql(member, place)
+            findings.append(f"if({member} IS NULL OR is_variant_null({member}), {absent}, {present})")
+        checks = f"if({opened} IS NULL, {_wrong_type(value, path)}, concat({', '.join(findings)}))"
+        shape = ", ".join(f"{name}: variant" for name in rules)
+        return _let(opened, f"try_variant_get({value}, '$', 'struct<{shape}>')", checks)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and call it `name` within `body`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _finding(path: str, violation: str, found: str = "string(NULL)") -> str:
+    return f"array(named_struct('json_path', {path}, 'violation', '{violation}', 'found', {found}))"
+
+
+def _wrong_type(value: str, path: str) -> str:
+    return _finding(path, "wrong_type", f"to_json({value})")
+
+
+def _one_of(values: tuple[str, ...]) -> Scalar:
+    return Scalar(f"text IN ({', '.join(map(quoted, values))})", "value_not_allowed")
+
+
+def _has_elements(name: str) -> str:
+    return f"try_variant_get({{{name}}}, '$[0]') IS NOT NULL"
+
+
+_TEXT = Scalar("trim(text) <> ''", "blank_text")
+_DATE = Scalar(f"{iso_date_sql('text')} IS NOT NULL", "bad_date")
+_AMOUNT = Scalar(f"text RLIKE r'{NUMBER_PATTERN}' AND try_cast(text AS DOUBLE) > 0", "bad_amount")
+_SERVICE_CODE = Scalar(r"text RLIKE r'^(?:[0-9]{2}|CSTM-00)\z'", "bad_service_code")
+_URL = Scalar(r"text RLIKE r'^https?://\S+\z'", "bad_url")
+# The format's own placeholder for a group without NPIs is 0.
+_NPI = Scalar(r"text RLIKE r'^(?:[0-9]{10}|0)\z'", "bad_npi")
+
+_TIN = Object({"type": _one_of(TIN_TYPES), "value": _TEXT})
+_GROUPS = Array(Object({"npi": Array(_NPI, may_be_empty=False), "tin": _TIN}))
+_CONTAINED_CODES = Array(Object({"billing_code_type": _one_of(CODE_TYPES), "billing_code": _TEXT}))
+_IS_PROFESSIONAL = "try_variant_get({billing_class}, '$', 'string') <=> 'professional'"
+_PRICE = Object(
+    required={
+        "negotiated_type": _one_of(NEGOTIATED_TYPES),
+        "negotiated_rate": _AMOUNT,
+        "expiration_date": _DATE,
+        "billing_class": _one_of(BILLING_CLASSES),
+    },
+    optional={
+        "service_code": Array(_SERVICE_CODE),
+        "billing_code_modifier": Array(_TEXT),
+        "additional_information": Scalar(),
+    },
+    conditions={"no_place_of_service": f"NOT {_IS_PROFESSIONAL} OR {_has_elements('service_code')}"},
 )
-_RECORD = _object(
-    needs_one_of=("provider_groups", "provider_references"),
-    provider_groups=_optional(_GROUPS),
-    provider_references=_optional(_array(Rule(form="group_use"))),
-    negotiated_prices=_array(_PRICE, may_be_empty=False),
+_RECORD = Object(
+    required={"negotiated_prices": Array(_PRICE, may_be_empty=False)},
+    optional={"provider_groups": _GROUPS, "provider_references": Array(Scalar("false", _USES_GROUP))},
+    conditions={"no_providers": f"{_has_elements('provider_groups')} OR {_has_elements('provider_references')}"},
 )
-_SEGMENT = _object(
-    negotiation_arrangement=Rule(allowed=ARRANGEMENTS),
-    name=_TEXT,
-    billing_code_type=Rule(allowed=CODE_TYPES),
-    billing_code_type_version=_TEXT,
-    billing_code=_TEXT,
-    description=_TEXT,
-    negotiated_rates=_array(_RECORD),
-    bundled_codes=_optional(_CONTAINED_CODES),
-    covered_services=_optional(_CONTAINED_CODES),
+SEGMENT = Object(
+    required={
+        "negotiation_arrangement": _one_of(ARRANGEMENTS),
+        "name": _TEXT,
+        "billing_code_type": _one_of(CODE_TYPES),
+        "billing_code_type_version": _TEXT,
+        "billing_code": _TEXT,
+        "description": _TEXT,
+        "negotiated_rates": Array(_RECORD),
+    },
+    optional={"bundled_codes": _CONTAINED_CODES, "covered_services": _CONTAINED_CODES},
 )
-_REFERENCE = _object(
-    needs_one_of=("provider_groups", "location"),
-    provider_group_id=Rule(form="group_definition"),
-    provider_groups=_optional(_GROUPS),
-    location=_optional(Rule(form="url")),
+REFERENCE = Object(
+    required={"provider_group_id": Scalar("false", _DEFINES_GROUP)},
+    optional={"provider_groups": _GROUPS, "location": _URL},
+    conditions={"no_providers": _has_elements("provider_groups") + " OR string({location}) IS NOT NULL"},
 )
-DOCUMENT_FORMAT = _object(
-    reporting_entity_name=_TEXT,
-    reporting_entity_type=_TEXT,
-    last_updated_on=Rule(form="date"),
-    version=_TEXT,
-    plan_name=_optional(_TEXT),
-    plan_id=_optional(_TEXT),
-    plan_id_type=_optional(Rule(allowed=PLAN_ID_TYPES)),
-    plan_market_type=_optional(Rule(allowed=PLAN_MARKET_TYPES)),
-    provider_references=_optional(_array(_REFERENCE)),
-    in_network=_array(_SEGMENT),
+# The elements of the two top-level arrays are pieces of their own, checked by the two rules above.
+TOP_LEVEL = Object(
+    required={"reporting_entity_name": _TEXT, "reporting_entity_type": _TEXT, "last_updated_on": _DATE, "version": _TEXT},
+    optional={
+        "plan_name": _TEXT,
+        "plan_id": _TEXT,
+        "plan_id_type": _one_of(PLAN_ID_TYPES),
+        "plan_market_type": _one_of(PLAN_MARKET_TYPES),
+        "provider_references": Array(Scalar()),
+    },
 )
 
-# From a chunk to the deepest value with a rule: record, list of groups, group, list of NPIs, NPI.
-_LEVELS_IN_A_PIECE = 5
-
-_RULE_COLUMNS = """place string, kind string, form string, allowed array<string>, required_fields array<string>,
-                   needs_one_of array<string>, may_be_empty boolean"""
 
-
-def validate_documents(documents: Documents, document_format: Rule = DOCUMENT_FORMAT) -> DataFrame:
+def validate_documents(documents: Documents) -> DataFrame:
     """One row per violation: data_file, json_path, violation, and `found`, the offending value if any."""
-    spark = documents.files.sparkSession
-    rules = F.broadcast(spark.createDataFrame(list(_rule_rows(document_format, "$")), _RULE_COLUMNS))
-    values = _all_values(documents).withColumn("place", F.regexp_replace("json_path", r"\[[0-9]+\]", "[]"))
-    findings = values.join(rules, "place").select("data_file", F.inline(_findings()))
-    findings = materialize(findings.where(F.col("violation").isNotNull()))
-
-    unreadable = documents.files.where(F.col("error").isNotNull()).select(
-        "data_file", F.lit("$"), F.lit("unreadable_document"), "error"
-    )
-    violation = F.col("violation")
-    return stack(
-        findings.where(~violation.isin("group_use", "group_definition")),
-        _group_id_violations(findings.where(violation == "group_use"), findings.where(violation == "group_definition")),
-        unreadable.toDF(*findings.columns),
+    segment = "'$.in_network[' || segment_idx || ']'"
+    arrays = {**SEGMENT.required, **SEGMENT.optional}
+    in_chunk = " ".join(
+        f"WHEN '{name}' THEN "
+        + arrays[name].findings_sql("piece", f"{segment} || '.{name}'", f"chunk_no * {documents.chunk_size}")
+        for name in CHILD_ARRAYS
     )
-
-
-def _rule_rows(rule: Rule, place: str) -> Iterator[tuple]:
-    required = [name for name, child in rule.fields.items() if child.required]
-    yield place, rule.kind, rule.form, list(rule.allowed), required, list(rule.needs_one_of), rule.may_be_empty
-    for name, child in rule.fields.items():
-        yield from _rule_rows(child, f"{place}.{name}")
-    if rule.element:
-        yield from _rule_rows(rule.element, f"{place}[]")
-
-
-def _all_values(documents: Documents) -> DataFrame:
-    """One row per JSON value with its json_path and one of `members`, `elements` and `text`, or none for null."""
-
-    def roots(pieces: DataFrame, text: str, path: Column, first_index: Column | None = None) -> DataFrame:
-        return pieces.select(
-            "data_file",
-            path.alias("json_path"),
-            parse_json(text, "variant").alias("value"),
-            (F.lit(0) if first_index is None else first_index).cast("long").alias("first_index"),
+    in_reference = REFERENCE.findings_sql("piece", "'$.provider_references[' || seq_no || ']'")
+    findings = materialize(
+        stack(
+            _check(documents.chunks, "elements", f"CASE segment_type {in_chunk} END"),
+            _check(documents.segments, "outline", SEGMENT.findings_sql("piece", segment)),
+            _check(documents.references, "provider_reference", in_reference),
+            _check(documents.readable, "outline", TOP_LEVEL.findings_sql("piece", "'$'")),
         )
-
-    segment = F.format_string(f"$.{SEGMENTS}[%d]", "segment_idx")
-    child_array = F.concat(segment, F.lit("."), "segment_type")
-    values = stack(
-        roots(documents.readable, "outline", F.lit("$")),
-        roots(documents.references, "provider_reference", F.format_string(f"$.{REFERENCES}[%d]", "seq_no")),
-        roots(documents.segments, "outline", segment),
-        roots(documents.chunks, "elements", child_array, F.col("chunk_no") * documents.chunk_size),
     )
-    members = F.try_variant_get("value", "$", "map<string, variant>")
-    elements = F.try_variant_get("value", "$", "array<variant>")
-    one_level_deeper = _itself_and_children(members, elements)
-    for _ in range(_LEVELS_IN_A_PIECE):
-        values = values.select("data_file", F.inline(one_level_deeper))
-    opened = values.withColumns({"members": members, "elements": elements})
-    is_scalar = F.col("members").isNull() & F.col("elements").isNull()
-    return opened.withColumn("text", F.when(is_scalar, F.try_variant_get("value", "$", "string")))
-
-
-def _itself_and_children(members: Column, elements: Column) -> Column:
-    """A null `first_index` marks a value whose children have been listed already."""
-
-    def row(step: Column, value: Column, first_index: int | None) -> Column:
-        path = F.concat("json_path", step).alias("json_path")
-        return F.struct(path, value.alias("value"), F.lit(first_index).cast("long").alias("first_index"))
-
-    itself = F.array(row(F.lit(""), F.col("value"), None))
-    children = F.coalesce(
-        F.transform(F.map_entries(members), lambda entry: row(F.concat(F.lit("."), entry["key"]), entry["value"], 0)),
-        F.transform(
-            elements,
-            lambda value, index: row(F.concat(F.lit("["), index + F.col("first_index"), F.lit("]")), value, 0),
-        ),
-    )
-    return F.coalesce(F.when(F.col("first_index").isNotNull(), F.concat(itself, children)), itself)
-
-
-def _well_formed() -> dict[str, Column]:
-    text = F.col("text")
-    return {
-        "text": F.trim(text) != "",
-        "date": iso_date("text").isNotNull(),
-        "amount": F.coalesce(to_double(text) > 0, F.lit(False)),
-        # The format's own placeholder for a group without NPIs is 0.
-        "npi": is_npi(text) | (text == "0"),
-        "service_code": text.rlike(r"^(?:[0-9]{2}|CSTM-00)\z"),
-        "url": text.rlike(r"^https?://\S+\z"),
-    }
-
-
-def _findings() -> Column:
-    """A value's findings, of which those without a violation are dropped later."""
-    form, text = F.col("form"), F.col("text")
+    unreadable = documents.files.select("data_file", F.lit("$"), F.lit("unreadable_document"), "error").dropna()
+    local = findings.where(~F.col("violation").isin(_USES_GROUP, _DEFINES_GROUP))
+    return stack(local, _group_id_violations(findings), unreadable.toDF(*findings.columns))
 
-    def finding(violation: Column, found: Column, step: Column | None = None) -> Column:
-        path = F.col("json_path") if step is None else F.concat("json_path", F.lit("."), step)
-        return F.struct(path.alias("json_path"), violation.alias("violation"), found.cast("string").alias("found"))
 
-    def member(name: Column) -> Column:
-        return F.try_element_at("members", name)
-
-    def lacks(name: Column) -> Column:
-        return member(name).isNull() | F.is_variant_null(member(name))
-
-    def has_content(name: Column) -> Column:
-        return ~lacks(name) & ~F.array_size(F.try_variant_get(member(name), "$", "array<variant>")).eqNullSafe(0)
-
-    actual = (
-        F.when(F.col("members").isNotNull(), "object")
-        .when(F.col("elements").isNotNull(), "array")
-        .when(text.isNotNull(), "scalar")
-        .otherwise("null")
-    )
-    professional = F.try_variant_get(member(F.lit("billing_class")), "$", "string") == "professional"
-    violation = (
-        F.when(actual != F.col("kind"), "wrong_type")
-        .when(~F.col("may_be_empty") & (F.array_size("elements") == 0), "empty_list")
-        .when((F.size("allowed") > 0) & ~F.array_contains("allowed", text), "value_not_allowed")
-        .when((F.size("needs_one_of") > 0) & ~F.exists("needs_one_of", has_content), "no_providers")
-        .when((form == "price") & professional & ~has_content(F.lit("service_code")), "no_place_of_service")
-        .when(form.isin("group_use", "group_definition"), form)
-    )
-    for name, is_fine in _well_formed().items():
-        violation = violation.when((form == name) & ~is_fine, f"bad_{name}")
-
-    missing = F.filter("required_fields", lambda name: F.col("members").isNotNull() & lacks(name))
-    return F.concat(
-        F.array(finding(violation, F.coalesce(text, F.when(actual != F.col("kind"), actual)))),
-        F.transform(missing, lambda name: finding(F.lit("missing_field"), F.lit(None), name)),
-    )
+def _check(pieces: DataFrame, text: str, findings_sql: str) -> DataFrame:
+    return with_once(pieces, "piece", parse_json(text, "variant")).select("data_file", F.inline(F.expr(findings_sql)))
 
 
-def _group_id_violations(uses: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Ids that a file uses without defining them, and ids that it defines more than once."""
+def _group_id_violations(findings: DataFrame) -> DataFrame:
+    """Ids that a document uses without defining them, and ids that it defines more than once."""
+    uses, definitions = (findings.where(F.col("violation") == note) for note in (_USES_GROUP, _DEFINES_GROUP))
     same_id = ["data_file", "found"]
     repeated = definitions.groupBy(*same_id).count().where(F.col("count") > 1)
     return stack(

@@ -11,12 +11,13 @@ from ratebook.frames import join_null_safe, row_count
 from ratebook.functions.amounts import mean_of
 from ratebook.operators.benchmarks import MARKET
 from ratebook.operators.offers import (
+    GROUP_LIST,
     comparable,
-    group_list_key,
     group_members,
     per_named_group,
     reach_of_group_lists,
     valid_npis,
+    with_group_list,
 )
 from ratebook.operators.quantiles import exact_quantiles
 
@@ -24,9 +25,9 @@ from ratebook.operators.quantiles import exact_quantiles
 def payer_gaps_by_npi(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Per provider, code and class with several payers: the payers with the lowest and highest mean rate."""
     payer = F.col("reporting_entity_name")
-    lists = comparable(raw_rates.where(payer != "")).groupBy(group_list_key(), *MARKET, payer.alias("payer"))
+    lists = with_group_list(comparable(raw_rates.where(payer != ""))).groupBy(*GROUP_LIST, *MARKET, payer.alias("payer"))
     totals = lists.agg(F.sum("rate").alias("rate_sum"), row_count().alias("rate_count"))
-    reached = totals.join(reach_of_group_lists(raw_rates, group_members(raw_providers), "npi"), "group_list")
+    reached = totals.join(reach_of_group_lists(raw_rates, group_members(raw_providers), "npi"), [*GROUP_LIST])
     means = reached.groupBy("npi", *MARKET, "payer").agg(mean_of(F.sum("rate_sum"), F.sum("rate_count")).alias("mean"))
     extremes = means.groupBy("npi", *MARKET).agg(
         row_count().alias("payer_count"),
@@ -50,11 +51,12 @@ def tin_price_index(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame
     """Per tax entity, the geometric mean of its rates over their markets' medians; 1 is the market level."""
     prices = comparable(raw_rates)
     medians = exact_quantiles(prices, MARKET, "rate", {"median": 0.5})
-    totals = prices.groupBy(group_list_key(), *MARKET).agg(F.sum(F.ln("rate")).alias("logs"), row_count().alias("n"))
+    lists = with_group_list(prices).groupBy(*GROUP_LIST, *MARKET)
+    totals = lists.agg(F.sum(F.ln("rate")).alias("logs"), row_count().alias("n"))
     ratios = join_null_safe(totals, medians, MARKET).withColumn("logs", F.col("logs") - F.col("n") * F.ln("median"))
 
     tins = raw_providers.where(F.col("tin_value") != "").select("provider_group_id", "tin_value").distinct()
-    owned = ratios.join(reach_of_group_lists(raw_rates, tins, "tin_value"), "group_list")
+    owned = ratios.join(reach_of_group_lists(raw_rates, tins, "tin_value"), [*GROUP_LIST])
     return owned.groupBy("tin_value").agg(
         F.sum("n").alias("price_count"),
         F.count_distinct("billing_code").alias("code_count"),
@@ -64,21 +66,21 @@ def tin_price_index(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame
 
 def npi_price_ranges(raw_rates: DataFrame, members: DataFrame) -> DataFrame:
     """Each provider's count, range and last delivery of prices per code. `members` are `group_members`."""
-    single = comparable(raw_rates).select(
-        group_list_key(),
+    single = with_group_list(comparable(raw_rates)).select(
+        *GROUP_LIST,
         "billing_code",
         F.lit(1).alias("price_count"),
         F.col("rate").alias("min_rate"),
         F.col("rate").alias("max_rate"),
         F.col("delivered_at").alias("last_delivered_at"),
     )
-    lists = combine_price_ranges(single, "group_list")
-    return combine_price_ranges(lists.join(reach_of_group_lists(raw_rates, members, "npi"), "group_list"))
+    lists = combine_price_ranges(single, GROUP_LIST)
+    return combine_price_ranges(lists.join(reach_of_group_lists(raw_rates, members, "npi"), [*GROUP_LIST]))
 
 
-def combine_price_ranges(ranges: DataFrame, owner: str = "npi") -> DataFrame:
+def combine_price_ranges(ranges: DataFrame, owner: tuple[str, ...] = ("npi",)) -> DataFrame:
     """Merge price ranges that describe different rates of the same owner and code."""
-    return ranges.groupBy(owner, "billing_code").agg(
+    return ranges.groupBy(*owner, "billing_code").agg(
         F.sum("price_count").alias("price_count"),
         F.min("min_rate").alias("min_rate"),
         F.max("max_rate").alias("max_rate"),

@@ -1,73 +1,90 @@
-"""Exact ranks and quantiles per group, without ever bringing a whole group into one task.
+"""Exact quantiles per group, without ever bringing a whole group into one task as `percentile` does.
 
-Spark's `percentile` and a window over the group both do. Here a group is cut into ordered
-bands. Rows are ranked within their band, and only one total per band is ranked within the group.
+A first pass builds each group's histogram, which shows in which few bins the wanted ranks lie.
+A second pass sorts only the values of those bins.
 """
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.frames import join_null_safe
+from ratebook.frames import join_null_safe, stack
+from ratebook.operators.ranking import weight_before, weighted_ranks
+from ratebook.scratch import materialize_counted
 
-# A decimal(10,2) has at most 200,000 bands of this width, each with at most 100,000 values.
-RATE_BAND = 1000
+# A wanted bin with more weight than this is not sorted by one task, but in slices of equal width.
+LARGEST_SORTED_BIN = 2_000_000
+_SLICES = 1 << 16
 
 
-def weighted_ranks(rows: DataFrame, keys: Sequence[str], band: Column, order: str, weight: Column) -> DataFrame:
-    """Add `before`, the weight ahead of a row in its group by (band, order), and `group_weight`.
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    weight: Column | None = None,
+    scale: Column | None = None,
+) -> DataFrame:
+    """Per group: one column per named level, and value_count, value_min, value_max and value_sum.
 
-    `rows` is read twice and must be deterministic.
+    A quantile is the value at position (n-1) * level, interpolated linearly, and exact for decimals.
+    Values must not be null; keys may be. A row counts `weight` times. `scale` must not fall as the
+    value rises, and each of its units is one bin; the default suits amounts of money.
     """
-    rows = rows.withColumns({"band": band, "weight": weight})
-    cell = [*keys, "band"]
-    group = Window.partitionBy(*keys).orderBy("band")
-    up_to_here = (Window.unboundedPreceding, Window.currentRow)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        rows.groupBy(*cell)
-        .agg(F.sum("weight").alias("weight"))
-        .select(
-            *cell,
-            (F.sum("weight").over(group.rowsBetween(*up_to_here)) - F.col("weight")).alias("before_band"),
-            F.sum("weight").over(group.rowsBetween(*everything)).alias("group_weight"),
-        )
+    scale = F.signum(value) * F.sqrt(F.abs(value)) if scale is None else scale
+    binned = rows.withColumns({"bin": F.floor(scale), "weight": F.lit(1) if weight is None else weight})
+    cell = [*keys, "bin"]
+    histogram = binned.groupBy(*cell).agg(
+        F.sum("weight").alias("weight"),
+        F.min(value).alias("value_min"),
+        F.max(value).alias("value_max"),
+        F.sum(F.col(value) * F.col("weight")).alias("value_sum"),
+    )
+    group = Window.partitionBy(*keys)
+    summary = {
+        "value_count": F.sum("weight").over(group),
+        "value_min": F.min("value_min").over(group),
+        "value_max": F.max("value_max").over(group),
+        "value_sum": F.sum("value_sum").over(group),
+    }
+    is_wanted = reduce(or_, (_holds(place) for level in levels.values() for place in _neighbours(level)))
+    wanted, oversized = materialize_counted(
+        histogram.withColumns({"before": weight_before(keys, "bin"), **summary}).where(is_wanted),
+        F.col("weight") > LARGEST_SORTED_BIN,
     )
-    in_band = F.sum("weight").over(Window.partitionBy(*cell).orderBy(order).rowsBetween(*up_to_here))
-    ranked = join_null_safe(rows.withColumn("before", in_band - F.col("weight")), bands, cell)
-    return ranked.withColumn("before", F.col("before") + F.col("before_band")).drop("band", "before_band")
-
-
-def ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: str, band_width: float, weight: Column | None = None
-) -> DataFrame:
-    """Each group's distinct non-null values with their `weight`, `before` and `group_weight`."""
-    counts = rows.groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-    return weighted_ranks(counts, keys, F.floor(F.col(value).cast("double") / band_width), value, F.col("weight"))
 
+    bins = wanted.select(*cell, F.col("before").alias("before_bin"), "value_count")
+    values = join_null_safe(binned, bins, cell).groupBy(*bins.columns, value).agg(F.sum("weight").alias("weight"))
+    if oversized:
+        values = weighted_ranks(values, cell, F.floor(scale * _SLICES), value, F.col("weight"))
+    else:
+        values = values.withColumn("before", weight_before(cell, value))
+    ranked = values.withColumn("before", F.col("before_bin") + F.col("before"))
+    return (
+        stack(ranked, wanted.select(*keys, *summary))
+        .groupBy(*keys)
+        .agg(
+            *(_interpolated(value, level).alias(name) for name, level in levels.items()),
+            *(F.max(name).alias(name) for name in summary),
+        )
+    )
 
-def quantile(value: str, level: float) -> Column:
-    """Aggregate over `ranked_values`: the value at position (n-1) * level, interpolated linearly.
 
-    The arithmetic is decimal, so the quantile of decimal values is exact.
-    """
-    share = F.lit(Decimal(str(level)))
-    position = (F.col("group_weight") - 1) * share
+def _neighbours(level: float) -> tuple[Column, Column]:
+    """The whole positions at or just below, and at or just above, (n-1) * level."""
+    top, bottom = Decimal(str(level)).as_integer_ratio()
+    scaled = f"(value_count - 1) * {top}"
+    return F.expr(f"({scaled}) div {bottom}"), F.expr(f"({scaled} + {bottom - 1}) div {bottom}")
 
-    def value_at(place: Column) -> Column:
-        holds_place = (F.col("before") <= place) & (place < F.col("before") + F.col("weight"))
-        return F.max(F.when(holds_place, F.col(value)))
 
-    lower, upper = value_at(F.floor(position).cast("long")), value_at(F.ceil(position).cast("long"))
-    return lower + (upper - lower) * ((F.max("group_weight") - 1) * share % 1)
+def _holds(place: Column) -> Column:
+    return place.between(F.col("before"), F.col("before") + F.col("weight") - 1)
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], band_width: float = RATE_BAND
-) -> DataFrame:
-    """Per group, `value_count` and one column per named level. Null is a key like any other."""
-    groups = ranked_values(rows, keys, value, band_width).groupBy(*keys)
-    columns = (quantile(value, level).alias(name) for name, level in levels.items())
-    return groups.agg(F.sum("weight").alias("value_count"), *columns)
+def _interpolated(value: str, level: float) -> Column:
+    lower, upper = (F.max(F.when(_holds(place), F.col(value))) for place in _neighbours(level))
+    return lower + (upper - lower) * ((F.max("value_count") - 1) * F.lit(Decimal(str(level))) % 1)

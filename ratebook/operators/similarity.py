@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.frames import row_count
-from ratebook.operators.quantiles import weighted_ranks
+from ratebook.operators.ranking import weighted_ranks
 from ratebook.scratch import materialize
 
 # A very large set is ranked in this many slices for each frequency of its members.

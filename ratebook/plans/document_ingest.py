@@ -124,11 +124,13 @@ def documents_to_npi_prices(
     Refused files are listed in `refused_documents`.
     """
     statuses = ingest_documents(warehouse, files, settings)
-    _, prices = run_together(
-        warehouse.spark,
-        partial(warehouse.replace, "refused_documents", statuses.where(F.col("status") == "error")),
-        partial(build_price_table, warehouse, warehouse.read(CHUNKS), warehouse.read(FILE_HEADERS)),
-    )
+    warehouse.replace("refused_documents", statuses.where(F.col("status") == "error"))
+    return rebuild_price_tables(warehouse)
+
+
+def rebuild_price_tables(warehouse: Warehouse) -> DataFrame:
+    """Store the prices of all ingested documents, nested and per NPI, and return the latter."""
+    prices = build_price_table(warehouse, warehouse.read(CHUNKS), warehouse.read(FILE_HEADERS))
     return build_npi_price_table(warehouse, prices)
 
 

@@ -20,7 +20,6 @@ from ratebook.schemas import TEXT, struct
 from ratebook.scratch import materialize, materialize_counted
 from ratebook.sources import feeds
 from ratebook.sources.feeds import Feed
-from ratebook.sources.stage import list_files
 from ratebook.sources.warehouse import Warehouse
 
 FILES_PER_LOAD = 20_000
@@ -50,8 +49,7 @@ def load_feeds(
     Returns target_table, feed_file and action for every delivered file: 'loaded', or 'skipped' if it
     was loaded before. A file arrives wholly or not at all, and after a failure the call is repeated.
     """
-    listed = list_files(warehouse.spark, stage)
-    files = materialize(listed.withColumnsRenamed({"relative_path": "feed_file", "modified_at": "delivered_at"}))
+    files = materialize(feeds.list_feed_files(warehouse.spark, stage))
 
     def load(feed: Feed) -> DataFrame:
         label = label_rates if feed is feeds.RATES else None

@@ -100,6 +100,13 @@ def plan_segment_ranges(
     return Warehouse.temporary(spark).replace("task_ranges", ranges)
 
 
+UNNAMED_SEGMENT_RANGES_SQL = statement(f"""
+    SELECT data_file, segment_idx // 500 * 500 AS from_idx, max(segment_idx) AS to_idx,
+           count(*) AS segments_record_count,
+           sum({json_length("segment -> 'negotiated_rates'")})::BIGINT AS rate_records
+    FROM document_segments GROUP BY ALL""")
+
+
 def validate_document_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation of the disclosure format, with its document and its place in it as a JSON path."""
     return validate_documents(_documents(spark, folder))

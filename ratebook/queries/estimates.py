@@ -35,17 +35,42 @@ def group_price_tiers(spark: SparkSession, folder: str, tiers: int = 4) -> DataF
     return price_tiers.group_price_tiers(read_table(spark, folder, "raw_rates", spread=True), tiers)
 
 
+RELATIVE_GROUP_PRICES_SQL = statement("""
+    SELECT provider_group_id, exp(median(gap)) AS relative_price
+    FROM (SELECT *, log_rate - avg(log_rate) OVER (PARTITION BY item) AS gap FROM observed) GROUP BY ALL""")
+
+
 def predict_next_month_rates(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 6, 1)) -> DataFrame:
     """The rates delivered from `cutoff` on, beside what a model of the earlier deliveries expected."""
     rates = read_table(spark, folder, "raw_rates", spread=True)
     return model_runs.run_forecast(Warehouse.temporary(spark), rates, cutoff).drop("baseline_rate")
 
 
+LATER_RATES_AND_BASELINE_SQL = statement(
+    """
+    SELECT *, exp(coalesce((SELECT avg(log_rate) FROM earlier WHERE earlier.billing_code = later.billing_code),
+                           (SELECT avg(log_rate) FROM earlier))) AS baseline_rate
+    FROM later WHERE EXISTS (FROM earlier)""",
+    earlier="SELECT * FROM observed WHERE delivered_at < TIMESTAMP '2025-06-01'",
+    later="""
+    SELECT feed_folder, billing_code, billing_class, negotiated_type, provider_group_id,
+           exp(avg(log_rate)) AS actual_rate
+    FROM observed WHERE delivered_at >= TIMESTAMP '2025-06-01' GROUP BY ALL""",
+)
+
+
 def impute_billing_code_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every billing code with its stated type and the type that its spelling suggests."""
     return model_runs.run_code_type_imputation(Warehouse.temporary(spark), read_table(spark, folder, "raw_rates"))
 
 
+KNOWN_CODE_TYPES_SQL = """
+    SELECT billing_code, first(stated ORDER BY n DESC, stated) FILTER (stated <> '') AS known_type,
+           coalesce(sum(n) FILTER (stated = ''), 0)::BIGINT AS untyped_rows, billing_code[3] IN ('3', '7') AS held_out
+    FROM (SELECT billing_code, coalesce(billing_code_type, '') AS stated, count(*) AS n FROM raw_rates GROUP BY ALL)
+    WHERE billing_code <> '' GROUP BY billing_code"""
+
+
 def match_local_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each payer's LOCAL billing codes with the standard code closest in wording and price."""
     return local_codes.match_local_codes(read_table(spark, folder, "raw_rates"))

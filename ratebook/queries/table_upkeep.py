@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ratebook.frames import row_count, stack
 from ratebook.functions.dates import time_literal
 from ratebook.functions.json_text import service_code_outcome
+from ratebook.operators.flatten import rates_by_group, rates_by_service_code
 from ratebook.operators.reconciliation import row_changes
 from ratebook.plans import analytics_tables, feed_load, masking
-from ratebook.plans.analytics_tables import DERIVED_TABLES, FLATTENED_RATES, PROVIDERS, RATES
+from ratebook.plans.analytics_tables import DERIVED_TABLES, FLATTENED_RATES, PROVIDERS, RATES, RATES_EXPANDED
 from ratebook.plans.table_changes import clone_table, cluster_table, file_number
 from ratebook.queries.sql_terms import statement
 from ratebook.queries.table_builds import warehouse_with_rates
@@ -20,7 +21,18 @@ from ratebook.sources.warehouse import Warehouse
 
 def cluster_rates_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the stored rate table by billing code; returns each code's rows, rate sum and files."""
-    clustered = cluster_table(warehouse_with_rates(spark, folder), RATES, "billing_code")
+    return _files_per_code(cluster_table(warehouse_with_rates(spark, folder), RATES, "billing_code"))
+
+
+def cluster_expanded_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster an expanded table that is stored in delivery order, as refreshes leave it; reports likewise."""
+    warehouse = Warehouse.temporary(spark)
+    rates = rates_by_group(read_table(spark, folder, "raw_rates", spread=True))
+    warehouse.replace(RATES_EXPANDED, rates_by_service_code(rates))
+    return _files_per_code(cluster_table(warehouse, RATES_EXPANDED, "billing_code"))
+
+
+def _files_per_code(clustered: DataFrame) -> DataFrame:
     return (
         clustered.withColumn("file_no", file_number())
         .groupBy("billing_code")

@@ -16,15 +16,13 @@ ROW_GROUP_BYTES = 8 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="ratebook-")
-        context.setCheckpointDir(folder)
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
     return context.getCheckpointDir()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
+from ratebook.concurrency import task_count
 from ratebook.schemas import COUNT, TEXT, struct
 from ratebook.sources.stage import expand_in_tasks, locate
 
@@ -49,13 +50,13 @@ JSON_ELEMENTS = Syntax(b'"{}[],', _commas_between_objects, depth=2, backslash_es
 CSV_RECORDS = Syntax(b'"\n', _line_feeds, depth=0, backslash_escapes=False)
 
 
-def cut_files(files: DataFrame, syntax: Syntax, block_bytes: int, tasks: int) -> DataFrame:
+def cut_files(files: DataFrame, syntax: Syntax, block_bytes: int) -> DataFrame:
     """One row per range of each file (path, size_bytes), with `start` and the exclusive `stop` added.
 
     Each block gives at most one cut. The separator at a cut belongs to neither range.
     """
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
-    blocks = files.select("path", F.explode(offsets).alias("offset")).repartition(tasks)
+    blocks = files.select("path", F.explode(offsets).alias("offset")).repartition(task_count(files.sparkSession))
     summaries = expand_in_tasks(blocks, partial(_summarise_block, syntax, block_bytes), _BLOCK_SUMMARY)
 
     earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)

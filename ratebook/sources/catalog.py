@@ -77,7 +77,7 @@ def point_table(spark: SparkSession, name: str, schema: StructType, loads: dict[
 
 def point_load(spark: SparkSession, name: str, schema: StructType, loads: dict[str, str], label: str) -> None:
     """Like `point_table` when only the load `label` is new, without taking the name away meanwhile."""
-    if not _has_columns(spark, name, _with_load(schema, next(iter(loads)))):
+    if len(loads) == 1 or not _has_columns(spark, name, _with_load(schema, next(iter(loads)))):
         point_table(spark, name, schema, loads)
         return
     _add_loads(spark, name, loads)

@@ -1,55 +1,29 @@
 """Read rate documents of any size as rows of JSON text: files, segments, references and chunks.
 
-Spark's JSON reader needs a whole document in one task's memory. Here a large file is cut into
-byte ranges, each range is streamed into small pieces, and the pieces are numbered and parsed
-by Spark. They are kept in scratch storage, because a file is only known to be valid at its end.
+Spark's JSON reader needs a whole document in one task's memory. Here tasks only cut text into
+small pieces, which Spark then parses. A first pass finishes the small documents. If any are
+larger, a second pass cuts them into byte ranges for many tasks, and numbers the pieces afterwards.
 """
 
-import codecs
-import gzip
-import json
-import math
-import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import StructType
 
-from ratebook.schemas import COUNT, TEXT, UTC_TIME, struct
-from ratebook.scratch import materialize, scratch_folder
+from ratebook.concurrency import task_count
+from ratebook.schemas import TEXT, struct
+from ratebook.scratch import materialize, materialize_counted, scratch_folder
 from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files
-from ratebook.sources.json_pieces import CONTINUED, cut_into_pieces
-from ratebook.sources.stage import change_time, expand_in_tasks, list_files, locate
+from ratebook.sources.document_tasks import LOCATION, NO_SEGMENTS, PIECE, REFERENCES, SEGMENTS, Cutter
+from ratebook.sources.json_pieces import CONTINUED
+from ratebook.sources.stage import expand_in_tasks, list_files
 
-SEGMENTS = "in_network"
-REFERENCES = "provider_references"
 CHUNK_SIZE = 1000
-PART_BYTES = 32 << 20
-
-DOCUMENT_FILE = struct(data_file=TEXT, path=TEXT, size_bytes=COUNT, modified_at=UTC_TIME)
-
-_GZIP_MAGIC = b"\x1f\x8b"
-_USUAL_GZIP_RATIO = 16
-_READ_BYTES = 1 << 20
-_PIECE = struct(
-    data_file=TEXT,
-    part=COUNT,
-    kind=TEXT,
-    section=TEXT,
-    position=COUNT,
-    segment_type=TEXT,
-    chunk_no=COUNT,
-    elements=TEXT,
-    outline=TEXT,
-    scalars=TEXT,
-    counts=MapType(TEXT, COUNT),
-    error=TEXT,
-)
+PART_BYTES = 16 << 20
+
+DOCUMENT_FILE = StructType([*struct(data_file=TEXT), *LOCATION])
 
 
 @dataclass(frozen=True)
@@ -73,97 +47,79 @@ class Documents:
     @property
     def segments(self) -> DataFrame:
         """data_file, segment_idx, scalars, outline, and counts: the child arrays' lengths by name."""
-        return self._readable_pieces(SEGMENTS, "element").select(
-            "data_file", F.col("position").alias("segment_idx"), "scalars", "outline", "counts"
-        )
+        return self._select(SEGMENTS, "element", "segment_idx", "scalars", "outline", "counts")
 
     @property
     def references(self) -> DataFrame:
         """data_file, seq_no and provider_reference, the text of a top-level provider reference."""
-        return self._readable_pieces(REFERENCES, "element").select(
-            "data_file", F.col("position").alias("seq_no"), F.col("outline").alias("provider_reference")
-        )
+        return self._select(REFERENCES, "element", "seq_no", F.col("outline").alias("provider_reference"))
 
     @property
     def chunks(self) -> DataFrame:
         """data_file, segment_idx, segment_type, chunk_no, elements (a JSON array) and the segment's scalars."""
-        chunks = self._readable_pieces(SEGMENTS, "chunk").select(
-            "data_file", F.col("position").alias("segment_idx"), "segment_type", "chunk_no", "elements", "scalars"
-        )
-        # Only the chunks of oversized segments left before their scalars were known.
-        early = chunks.where(F.col("scalars").isNull()).drop("scalars")
-        if early.isEmpty():
-            return chunks
-        keys = ["data_file", "segment_idx"]
-        completed = early.join(self.segments.select(*keys, "scalars"), keys)
-        return chunks.where(F.col("scalars").isNotNull()).unionByName(completed)
+        return self._select(SEGMENTS, "chunk", "segment_idx", "segment_type", "chunk_no", "elements", "scalars")
 
     def only(self, names: DataFrame) -> "Documents":
         """The documents whose data_file is among `names`."""
-        return replace(self, files=self.files.join(names.select("data_file"), "data_file", "left_semi"))
+        files, pieces = (rows.join(names.select("data_file"), "data_file", "semi") for rows in (self.files, self.pieces))
+        return replace(self, files=files, pieces=pieces)
 
-    def _readable_pieces(self, section: str, kind: str) -> DataFrame:
+    def _select(self, section: str, kind: str, position: str, *columns: Column | str) -> DataFrame:
         wanted = self.pieces.where((F.col("section") == section) & (F.col("kind") == kind))
-        return wanted.join(self.readable.select("data_file"), "data_file", "left_semi")
+        return wanted.select("data_file", F.col("position").alias(position), *columns)
 
 
-def list_documents(spark, stage: str) -> DataFrame:
+def list_documents(spark: SparkSession, stage: str) -> DataFrame:
     """The files of a stage in the form `read_documents` takes, each named by its path below the stage."""
     return list_files(spark, stage).withColumnRenamed("relative_path", "data_file").select(DOCUMENT_FILE.names)
 
 
 def read_documents(files: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES) -> Documents:
-    """Read plain and gzipped files, given as data_file, path, size_bytes and modified_at.
+    """Read plain and gzipped files, given as a unique data_file, path, size_bytes and modified_at.
 
-    Files above `part_bytes` are shared among tasks. Gzip cannot be entered midway, so a large
-    gzip file is first inflated into scratch storage, which is all that one task does alone.
+    Files above `part_bytes` are shared among tasks. Gzip cannot be entered midway, so such a file
+    is first inflated into scratch storage, which is all that one task does alone.
     """
-    files = materialize(files.select(DOCUMENT_FILE.names))
-    text_bytes = F.col("size_bytes") * F.when(_is_gzip_name(), _USUAL_GZIP_RATIO).otherwise(1)
-    total, largest = files.agg(F.sum(text_bytes), F.max(text_bytes)).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / part_bytes))
-    any_large = (largest or 0) > part_bytes
-    parts = _cut_large_files(files, part_bytes, tasks) if any_large else _uncut(files)
-    pieces = expand_in_tasks(parts.repartition(tasks), partial(_file_pieces, chunk_size), _PIECE)
-    return _assemble(pieces, chunk_size, in_parts=any_large)
+    cutter = Cutter(chunk_size, part_bytes, scratch_folder(files.sparkSession, "documents"))
+    spread = files.select(DOCUMENT_FILE.names).repartition(task_count(files.sparkSession), "data_file")
+    return _read(spread, cutter.begin_file, cutter)
 
 
-def read_bodies(bodies: DataFrame, chunk_size: int = CHUNK_SIZE) -> Documents:
+def read_bodies(bodies: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES) -> Documents:
     """Read documents that are rows of a table: a unique data_file and its `body`."""
-    pieces = expand_in_tasks(bodies.select("data_file", "body"), partial(_body_pieces, chunk_size), _PIECE)
-    return _assemble(pieces, chunk_size, in_parts=False)
-
-
-def _is_gzip_name() -> Column:
-    return F.col("path").endswith(".gz")
-
+    cutter = Cutter(chunk_size, part_bytes, scratch_folder(bodies.sparkSession, "documents"))
+    return _read(bodies.select("data_file", "body"), cutter.begin_body, cutter)
 
-def _uncut(files: DataFrame) -> DataFrame:
-    return files.withColumns({"start": F.lit(0).cast("long"), "stop": F.col("size_bytes")})
 
+def _read(inputs: DataFrame, begin: Callable[..., Iterable[dict]], cutter: Cutter) -> Documents:
+    is_large = F.col("kind") == "large"
+    pieces, large = materialize_counted(expand_in_tasks(inputs, begin, PIECE), is_large)
+    files = pieces.where(F.col("kind") == "part").select("data_file", F.col("scalars").alias("header"), "outline", "error")
+    if large:
+        more_files, more_pieces = _read_large(pieces.where(is_large).select("data_file", "location.*"), cutter)
+        files, pieces = files.unionByName(more_files), pieces.unionByName(more_pieces)
+    return Documents(files, pieces, cutter.chunk_size)
 
-def _cut_large_files(files: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
-    large_gzip = _is_gzip_name() & (F.col("size_bytes") * _USUAL_GZIP_RATIO > part_bytes)
-    inflate = partial(_inflate, scratch_folder(files.sparkSession, "inflated"))
-    inflated = expand_in_tasks(files.where(large_gzip).repartition(tasks), inflate, DOCUMENT_FILE)
-    files = materialize(files.where(~large_gzip).unionByName(inflated))
-    large = ~_is_gzip_name() & (F.col("size_bytes") > part_bytes)
-    return _uncut(files.where(~large)).unionByName(cut_files(files.where(large), JSON_ELEMENTS, part_bytes, tasks))
 
+def _read_large(large: DataFrame, cutter: Cutter) -> tuple[DataFrame, DataFrame]:
+    """The second pass. A document's pieces count only if all of its parts turn out valid."""
+    whole = large.where("gzipped").withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
+    ranges = cut_files(large.where(~F.col("gzipped")), JSON_ELEMENTS, cutter.part_bytes).unionByName(whole)
+    spread = ranges.drop("gzipped").repartition(task_count(large.sparkSession))
+    pieces = materialize(expand_in_tasks(spread, cutter.cut_range, PIECE))
 
-def _assemble(pieces: DataFrame, chunk_size: int, in_parts: bool) -> Documents:
-    if chunk_size < 1:
-        raise ValueError("chunk_size must be at least 1")
-    pieces = materialize(pieces)
     parts = pieces.where(F.col("kind") == "part")
     first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("part")))
     has_segments = F.bool_or(F.map_contains_key("counts", SEGMENTS))
-    files = parts.groupBy("data_file").agg(
-        _merged_objects("scalars").alias("header"),
-        _merged_objects("outline").alias("outline"),
-        F.coalesce(first_error, F.when(~has_segments, f"no {SEGMENTS} array")).alias("error"),
+    files = materialize(
+        parts.groupBy("data_file").agg(
+            _merged_objects("scalars").alias("header"),
+            _merged_objects("outline").alias("outline"),
+            F.coalesce(first_error, F.when(~has_segments, NO_SEGMENTS)).alias("error"),
+        )
     )
-    return Documents(materialize(files), _renumber(pieces, parts) if in_parts else pieces, chunk_size)
+    valid_parts = parts.join(files.where(F.col("error").isNull()), "data_file", "left_semi")
+    return files, _renumber(_complete_chunks(pieces), valid_parts).select(PIECE.names)
 
 
 def _merged_objects(column: str) -> Column:
@@ -173,8 +129,19 @@ def _merged_objects(column: str) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.array_sort(found)["members"], ","), F.lit("}"))
 
 
+def _complete_chunks(pieces: DataFrame) -> DataFrame:
+    """Give their segment's scalars to the chunks of oversized segments, which left before those were known."""
+    is_early = (F.col("kind") == "chunk") & F.col("scalars").isNull()
+    early = pieces.where(is_early).drop("scalars")
+    if early.isEmpty():
+        return pieces
+    segment = ["data_file", "part", "section", "position"]
+    scalars = pieces.where(F.col("kind") == "element").select(*segment, "scalars")
+    return pieces.where(~is_early).unionByName(early.join(scalars, segment))
+
+
 def _renumber(pieces: DataFrame, parts: DataFrame) -> DataFrame:
-    """Turn positions within a part into positions within the file, and name the continued arrays."""
+    """Turn positions within `parts` into positions within their files, and name the continued arrays."""
     before = (Window.unboundedPreceding, -1)
     earlier_parts = Window.partitionBy("data_file").orderBy("part").rowsBetween(*before)
     left_open = F.last(F.nullif("section", F.lit(CONTINUED)), ignorenulls=True).over(earlier_parts)
@@ -186,55 +153,5 @@ def _renumber(pieces: DataFrame, parts: DataFrame) -> DataFrame:
         .withColumn("array", F.when(continued, F.col("left_open")).otherwise(F.col("section")))
         .withColumn("shift", F.coalesce(F.sum("length").over(earlier_runs), F.lit(0)))
     )
-    return (
-        pieces.join(materialize(shifts), ["data_file", "part", "section"])
-        .withColumns({"section": F.col("array"), "position": F.col("position") + F.col("shift")})
-        .select(pieces.columns)
-    )
-
-
-def _body_pieces(chunk_size: int, data_file: str, body: str) -> Iterator[dict]:
-    for piece in cut_into_pieces(iter([body or ""]), (SEGMENTS, REFERENCES), chunk_size):
-        yield piece | {"data_file": data_file, "part": 0}
-
-
-def _file_pieces(chunk_size: int, data_file: str, start: int, stop: int, **file) -> Iterator[dict]:
-    """Brackets around a range make it a document of its own, valid exactly if it was valid in place."""
-    opening = f"{{{json.dumps(CONTINUED)}:[" if start > 0 else ""
-    closing = "]}" if stop < file["size_bytes"] else ""
-    text = chain([opening], codecs.iterdecode(_read_range(start, stop, **file), "utf-8"), [closing])
-    for piece in cut_into_pieces(text, (SEGMENTS, REFERENCES), chunk_size):
-        yield piece | {"data_file": data_file, "part": start}
-
-
-def _read_range(start: int, stop: int, path: str, size_bytes: int, modified_at) -> Iterator[bytes]:
-    """Faults of the file raise ValueError. Faults of the storage do not, so that Spark retries the task."""
-    files, local_path = locate(path)
-    info = files.get_file_info(local_path)
-    if not info.is_file or (info.size, change_time(info)) != (size_bytes, modified_at):
-        raise ValueError("the file was changed or removed after it was listed")
-    with files.open_input_file(local_path) as source:
-        if start == 0 and source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-            source.seek(0)
-            try:
-                yield from iter(partial(gzip.GzipFile(fileobj=source).read, _READ_BYTES), b"")
-            except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-                raise ValueError(f"broken gzip data: {error}") from error
-        else:
-            for offset in range(start, stop, _READ_BYTES):
-                yield source.read_at(min(_READ_BYTES, stop - offset), offset)
-
-
-def _inflate(folder: str, data_file: str, **file) -> Iterator[dict]:
-    """Each attempt writes under a new name. A broken file is passed on for the reader to report."""
-    target = f"{folder}/{uuid.uuid4().hex}.json"
-    files, local_path = locate(target)
-    try:
-        with files.open_output_stream(local_path) as sink:
-            for block in _read_range(0, file["size_bytes"], **file):
-                sink.write(block)
-    except ValueError:
-        yield {"data_file": data_file, **file}
-    else:
-        info = files.get_file_info(local_path)
-        yield {"data_file": data_file, "path": target, "size_bytes": info.size, "modified_at": change_time(info)}
+    placed = pieces.join(materialize(shifts), ["data_file", "part", "section"])
+    return placed.withColumns({"section": F.col("array"), "position": F.col("position") + F.col("shift")})

@@ -4,13 +4,12 @@ Every reader returns the feed's columns plus `reason`, `field_count` and `record
 `reason` is null for a good record, else 'too_few_fields', 'too_many_fields' or 'bad_list'.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,22 +20,27 @@ from ratebook.schemas import PROVIDER_FEED, RATE_FEED, TEXT, struct
 from ratebook.scratch import materialize
 from ratebook.sources.byte_ranges import CSV_RECORDS, cut_files
 from ratebook.sources.folders import Folder, literal_path
-from ratebook.sources.stage import locate
+from ratebook.sources.stage import list_files, locate
 
-PART_BYTES = 64 << 20
 VERDICT_COLUMNS = ("reason", "field_count", "record_text")
 
+_SMALLEST_PART, _LARGEST_PART = 4 << 20, 64 << 20
 _MALFORMED = "malformed_record"
 _OPTIONS = {
     "escape": '"',
     # With a null marker that no feed holds, an unquoted empty field is null and a quoted one is ''.
     "nullValue": "\ufffenull",
+    # The default is NUL, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": "\ufffe",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
 _RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+"?)++')
 
+# Spark's reader silently skips names that look hidden, and fails on a colon.
+_UNOPENABLE_NAME = re.compile(r"/(?:[._]|[^/]*:)[^/]*\Z")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -68,22 +72,33 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     return _judge(records.select("*", F.inline(F.array(fields))), feed)
 
 
-def read_feed_files(files: DataFrame, stage: str, feed: Feed, part_bytes: int = PART_BYTES) -> DataFrame:
+def list_feed_files(spark: SparkSession, stage: str) -> DataFrame:
+    """The files of a stage in the form `read_feed_files` takes. A file was delivered when it last changed."""
+    return list_files(spark, stage).withColumnsRenamed({"relative_path": "feed_file", "modified_at": "delivered_at"})
+
+
+def read_feed_files(files: DataFrame, stage: str, feed: Feed, part_bytes: int | None = None) -> DataFrame:
     """Parse files of a stage, given as feed_file, path, size_bytes and delivered_at.
 
     Records get their feed_file and delivered_at. Spark's reader is told the paths, so callers
     pass a bounded number of files. It cannot split a file whose fields may hold line feeds;
-    files above `part_bytes` are therefore cut between records and shared among tasks.
+    files above `part_bytes`, by default one core's share, are therefore cut between records.
     """
     sizes = dict(files.select("path", "size_bytes").collect())
-    large = {path: size for path, size in sizes.items() if size > part_bytes and not path.endswith(".gz")}
+    share = sum(sizes.values()) // files.sparkSession.sparkContext.defaultParallelism
+    part_bytes = part_bytes or min(max(share, _SMALLEST_PART), _LARGEST_PART)
+    by_range = [
+        path
+        for path, size in sizes.items()
+        if (size > part_bytes or _UNOPENABLE_NAME.search(path)) and not path.endswith(".gz")
+    ]
     frames, cut = [], set()
-    if large:
-        tasks = math.ceil(sum(large.values()) / part_bytes)
-        ranges = _even_ranges(files.where(F.col("path").isin(list(large))), part_bytes, tasks)
-        cut = {row.path for row in ranges.select("path").distinct().collect()}
-        frames.append(_read_ranges(ranges.repartition(tasks), feed))
-    frames.append(_read_whole(files, sorted(sizes.keys() - cut), stage, feed))
+    if by_range:
+        ranges = _even_ranges(files.where(F.col("path").isin(by_range)), part_bytes)
+        counts = dict(ranges.groupBy("path").count().collect())
+        cut = counts.keys()
+        frames.append(_read_ranges(ranges.repartition(max(sum(counts.values()), 1)), feed))
+    frames.append(_read_whole(files.sparkSession, sorted(sizes.keys() - cut), stage, feed))
     return stack(*frames)
 
 
@@ -114,8 +129,9 @@ def _judge(fields: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _read_whole(files: DataFrame, paths: list[str], stage: str, feed: Feed) -> DataFrame:
-    spark = files.sparkSession
+def _read_whole(spark: SparkSession, paths: list[str], stage: str, feed: Feed) -> DataFrame:
+    if skipped := list(filter(_UNOPENABLE_NAME.search, paths)):
+        raise ValueError(f"these files must be renamed to be loaded: {skipped}")
     reader = spark.read.schema(feed.text_schema).options(multiLine=True, lineSep="\n", **_OPTIONS)
     changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     # The reader keeps only the text of malformed records; that of a bad list is put together again.
@@ -130,9 +146,9 @@ def _read_whole(files: DataFrame, paths: list[str], stage: str, feed: Feed) -> D
     return _judge(fields, feed)
 
 
-def _even_ranges(files: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
+def _even_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
     """A stray quote hides all later line ends. Such files are left to Spark's more lenient reader."""
-    ranges = materialize(cut_files(files, CSV_RECORDS, part_bytes, tasks))
+    ranges = materialize(cut_files(files, CSV_RECORDS, part_bytes))
     overlong = ranges.where(F.col("stop") - F.col("start") > 3 * part_bytes)
     return ranges.join(overlong.select("path"), "path", "left_anti")
 

@@ -42,6 +42,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = "analytics"):
         self.spark = spark
         self.root = Folder(spark, root).uri
+        if literal_path(self.root) != self.root:
+            raise ValueError(f"Spark's catalog would take {self.root} for a glob pattern")
         self.namespace = _checked(namespace)
         self._schemas: dict[str, StructType] = {}
         catalog.create_namespace(spark, namespace, self.root)
@@ -124,7 +126,7 @@ class Warehouse:
         self._write(table, self._no_rows(StructType(list(schema)).add(column, kind)), f"add_{_checked(column)}")
 
     def publish(self) -> None:
-        """Enter all stored tables into the catalog, for a session that has no lasting metastore."""
+        """Enter all stored tables into the catalog: without a lasting metastore, or after a crash outdated it."""
         for table in self.tables():
             loads = self.loads(table)
             catalog.point_table(self.spark, self.sql_name(table), self._schema(loads), loads)

@@ -6,11 +6,10 @@ costs what it brings and not what came before it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.functions.amounts import mean_rate
 from ratebook.operators import monitoring
+from ratebook.operators.averages import payer_code_averages
 from ratebook.operators.flatten import rates_by_group
 from ratebook.operators.offers import group_members
 from ratebook.operators.provider_prices import combine_price_ranges, npi_price_ranges
@@ -28,17 +27,7 @@ INGEST_PROGRESS = "ingest_progress"
 
 def start_payer_code_averages(warehouse: Warehouse, raw_rates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `payer_code_averages`: count, range and mean of the rates of each payer and billing code."""
-    rate = F.col("negotiated_rate")
-    averages = (
-        rates_by_group(raw_rates)
-        .groupBy("reporting_entity_name", "billing_code")
-        .agg(
-            F.count(rate).alias("rate_count"),
-            F.min(rate).alias("min_rate"),
-            F.max(rate).alias("max_rate"),
-            mean_rate(rate).alias("avg_rate"),
-        )
-    )
+    averages = payer_code_averages(rates_by_group(raw_rates))
     return _start_whole_summary(warehouse, PAYER_CODE_AVERAGES, averages, every)
 
 
