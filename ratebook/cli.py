@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import ratebook.queries
 from ratebook.operators.history import rate_offers
 from ratebook.operators.labels import fill_blank_labels
-from ratebook.plans import analytics_tables, current_rates, document_ingest, feed_load, ingest_reports, ingest_store
+from ratebook.plans import current_rates, document_ingest, feed_load, ingest_reports, ingest_store, refresh
 from ratebook.plans.table_changes import cluster_table
 from ratebook.schemas import INPUT_TABLES
 from ratebook.session import build_session
@@ -68,7 +68,7 @@ def _load_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Carry new deliveries from the landing tables into the four derived tables."""
     landed = (warehouse.read(feed.landing_table) for feed in feeds.FEEDS)
-    print(f"{analytics_tables.refresh_derived_tables(warehouse, *landed)} deliveries added")
+    print(f"{refresh.refresh_derived_tables(warehouse, *landed)} deliveries added")
 
 
 def _merge_current(warehouse: Warehouse, options: argparse.Namespace) -> None:

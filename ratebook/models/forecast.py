@@ -98,7 +98,7 @@ def forecast_rates(raw_rates: DataFrame, cutoff: datetime) -> DataFrame:
     history = materialize(log_levels(raw_rates.where(is_earlier)))
     pooled = F.sum(F.col("log_level") * F.col("observations")) / F.sum("observations")
     overall = history.agg(pooled).first()[0]
-    by_code = history.groupBy("billing_code").agg(pooled.alias("code_level"))
+    by_code = materialize(history.groupBy("billing_code").agg(pooled.alias("code_level")))
     later = log_levels(raw_rates.where(~is_earlier & F.lit(overall is not None)))
     return (
         RateModel.fit(history)

@@ -51,5 +51,5 @@ def _effects(cells: DataFrame, factor: str, given: DataFrame | None) -> DataFram
     if given is not None:
         cells = cells.join(given.drop("observations"), given.columns[0])
         unexplained -= F.col("n") * F.col("effect")
-    observations = F.sum("n")
-    return cells.groupBy(factor).agg((F.sum(unexplained) / observations).alias("effect"), observations.alias("observations"))
+    effect = (F.sum(unexplained) / F.sum("n")).alias("effect")
+    return materialize(cells.groupBy(factor).agg(effect, F.sum("n").alias("observations")))

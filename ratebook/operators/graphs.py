@@ -1,9 +1,9 @@
 """Graph algorithms as repeated joins. Both need a number of passes logarithmic in the longest chain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.scratch import materialize, materialize_counted
+from ratebook.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor in expectation, and never adds an edge, whatever the degrees.
     """
     leaders_by_pass = []
-    edges, remaining = materialize_counted(_simple(edges))
-    while remaining:
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(leaders_by_pass)))
         leaders_by_pass.append(leaders)
-        edges, remaining = materialize_counted(_simple(_follow(_follow(edges, "source", leaders), "target", leaders)))
+        edges = materialize(_simple(_follow(_follow(edges, "source", leaders), "target", leaders)))
 
     labels = edges.toDF("node", "leader")
     for leaders in reversed(leaders_by_pass):
@@ -34,15 +34,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     on the usual shallow graph, and grows with the reach.
     """
     reach = 1
-    paths, at_reach = materialize_counted(edges.select("source", "target").distinct().withColumn("depth", F.lit(1)))
-    while at_reach:
+    paths = materialize(edges.select("source", "target").distinct().withColumn("depth", F.lit(1)))
+    while not (farthest := paths.where(F.col("depth") == reach)).isEmpty():
         stride = (reach + 1) // 2
-        heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
+        heads = farthest.select("source", F.col("target").alias("via"))
         tails = paths.where(F.col("depth") <= stride).withColumnRenamed("source", "via")
         longer = heads.join(tails, "via").select("source", "target", (F.col("depth") + reach).alias("depth"))
+        paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("depth").alias("depth")))
         reach += stride
-        merged = paths.unionByName(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
-        paths, at_reach = materialize_counted(merged, F.col("depth") == reach)
     return paths
 
 
@@ -52,12 +51,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str):
+    def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
 
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(ticket("source"), ticket("target")).alias("ticket")
-    )
+    best = F.least(ticket("source"), ticket("target"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), best.alias("ticket"))
     return ends.groupBy("node").agg(F.min("ticket")["leader"].alias("leader"))
 
 

@@ -49,7 +49,7 @@ def provider_systems(raw_providers: DataFrame) -> DataFrame:
     provider who is in many groups adds edges in proportion and not in the square.
     """
     members = materialize(group_members(raw_providers))
-    homes = members.groupBy("npi").agg(F.min("provider_group_id").alias("home"))
+    homes = materialize(members.groupBy("npi").agg(F.min("provider_group_id").alias("home")))
     edges = members.join(homes, "npi").select("provider_group_id", "home").toDF("source", "target")
 
     # Counting each provider at its home group only counts it once in the system.
@@ -60,7 +60,7 @@ def provider_systems(raw_providers: DataFrame) -> DataFrame:
     systems = labelled.groupBy("component").agg(
         F.min("node").alias("system_id"), row_count().alias("system_groups"), F.sum("npis").alias("system_npis")
     )
-    return labelled.join(systems, "component").select(
+    return labelled.join(materialize(systems), "component").select(
         F.col("node").alias("provider_group_id"), "system_id", "system_groups", "system_npis"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratebook.frames import join_null_safe, stack
 from ratebook.operators.ranking import weight_before, weighted_ranks
-from ratebook.scratch import materialize_counted
+from ratebook.scratch import materialize
 
 # A wanted bin with more weight than this is not sorted by one task, but in slices of equal width.
 LARGEST_SORTED_BIN = 2_000_000
@@ -52,17 +52,14 @@ def exact_quantiles(
         "value_sum": F.sum("value_sum").over(group),
     }
     is_wanted = reduce(or_, (_holds(place) for level in levels.values() for place in _neighbours(level)))
-    wanted, oversized = materialize_counted(
-        histogram.withColumns({"before": weight_before(keys, "bin"), **summary}).where(is_wanted),
-        F.col("weight") > LARGEST_SORTED_BIN,
-    )
+    wanted = materialize(histogram.withColumns({"before": weight_before(keys, "bin"), **summary}).where(is_wanted))
 
     bins = wanted.select(*cell, F.col("before").alias("before_bin"), "value_count")
     values = join_null_safe(binned, bins, cell).groupBy(*bins.columns, value).agg(F.sum("weight").alias("weight"))
-    if oversized:
-        values = weighted_ranks(values, cell, F.floor(scale * _SLICES), value, F.col("weight"))
-    else:
+    if wanted.where(F.col("weight") > LARGEST_SORTED_BIN).isEmpty():
         values = values.withColumn("before", weight_before(cell, value))
+    else:
+        values = weighted_ranks(values, cell, F.floor(scale * _SLICES), value, F.col("weight"))
     ranked = values.withColumn("before", F.col("before_bin") + F.col("before"))
     return (
         stack(ranked, wanted.select(*keys, *summary))

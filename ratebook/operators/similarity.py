@@ -47,7 +47,7 @@ def _name_originals(members: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("first_hash"),
         F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("second_hash"),
     )
-    originals = sets.groupBy(*content).agg(F.min("set_id").alias("original"))
+    originals = materialize(sets.groupBy(*content).agg(F.min("set_id").alias("original")))
     return sets.join(originals, content).select("set_id", "size", "original")
 
 
@@ -57,7 +57,7 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     With members ordered rarest first, similar sets must share one of their first few. A member
     that is in very many sets comes last and so proposes hardly any pairs.
     """
-    frequencies = members.groupBy("member").agg(row_count().alias("frequency"))
+    frequencies = materialize(members.groupBy("member").agg(row_count().alias("frequency")))
     rarity = F.col("frequency") * _SLICES + F.pmod(F.xxhash64("member"), F.lit(_SLICES))
     ranks = weighted_ranks(members.join(frequencies, "member"), ["set_id"], rarity, "member", F.lit(1))
     size, rest = F.col("group_weight"), F.col("group_weight") - F.col("before")

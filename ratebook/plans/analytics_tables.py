@@ -1,20 +1,17 @@
-"""Build the tables that analysts query, and keep them in step with new deliveries."""
+"""Build the tables that analysts query, each from scratch."""
 
-from collections.abc import Callable
+import threading
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
-from ratebook.frames import stack
 from ratebook.functions.json_text import service_codes
 from ratebook.operators import flatten
 from ratebook.operators.price_views import negotiated_prices
 from ratebook.operators.quality import invalid_values
 from ratebook.plans.table_changes import clone_table, read_clustered, update_rows
-from ratebook.schemas import DELIVERY, TEXTS
-from ratebook.scratch import materialize_counted
+from ratebook.schemas import TEXTS
 from ratebook.sources.warehouse import Warehouse
 
 RATES = "rates"
@@ -24,28 +21,28 @@ RATES_EXPANDED = "rates_expanded"
 DERIVED_TABLES = (RATES, PROVIDERS, FLATTENED_RATES, RATES_EXPANDED)
 
 RATES_WITH_SERVICE_LISTS = "rates_with_service_lists"
-UNCONVERTED_VALUES = "unconverted_values"
-UNPARSED_SERVICE_CODES = "unparsed_service_codes"
 DOCUMENT_PRICES = "document_prices"
 DOCUMENT_NPI_PRICES = "document_npi_prices"
 
-_APPLIED_DELIVERIES = "applied_deliveries"
+# The deliveries that all four derived tables are known to hold. Builds may run side by side.
+APPLIED_DELIVERIES = "applied_deliveries"
+_forgetting = threading.Lock()
 
 
 def build_rates(warehouse: Warehouse, raw_rates: DataFrame) -> DataFrame:
     """Store the typed rate table. Rates and dates that became null are listed in `unconverted_values`."""
     failures = invalid_values(raw_rates, ("negotiated_rate", "expiration_date"))
-    return _store_with_report(warehouse, RATES, flatten.rates_by_group(raw_rates), UNCONVERTED_VALUES, failures)
+    return _rebuild(warehouse, RATES, flatten.rates_by_group(raw_rates), unconverted_values=failures)
 
 
 def build_providers(warehouse: Warehouse, raw_providers: DataFrame) -> DataFrame:
     """Store the provider table, with one row per NPI in a group."""
-    return warehouse.replace(PROVIDERS, flatten.providers_by_npi(raw_providers))
+    return _rebuild(warehouse, PROVIDERS, flatten.providers_by_npi(raw_providers))
 
 
 def build_flattened_rates(warehouse: Warehouse, raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Store the flat rate table, with one row per price, group and NPI."""
-    return warehouse.replace(FLATTENED_RATES, flatten.flattened_rates(raw_rates, raw_providers))
+    return _rebuild(warehouse, FLATTENED_RATES, flatten.flattened_rates(raw_rates, raw_providers))
 
 
 def parse_service_codes(warehouse: Warehouse) -> DataFrame:
@@ -63,7 +60,7 @@ def build_rates_expanded(warehouse: Warehouse) -> DataFrame:
     """
     expanded = flatten.rates_by_service_code(read_clustered(warehouse, RATES, "billing_code"))
     failures = invalid_values(warehouse.read(RATES), ("service_code",), per="reporting_entity_name")
-    return _store_with_report(warehouse, RATES_EXPANDED, expanded, UNPARSED_SERVICE_CODES, failures)
+    return _rebuild(warehouse, RATES_EXPANDED, expanded, unparsed_service_codes=failures)
 
 
 def build_price_table(warehouse: Warehouse, chunks: DataFrame, file_headers: DataFrame) -> DataFrame:
@@ -76,56 +73,10 @@ def build_npi_price_table(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     return warehouse.replace(DOCUMENT_NPI_PRICES, flatten.prices_by_npi(prices))
 
 
-def refresh_derived_tables(warehouse: Warehouse, raw_rates: DataFrame, raw_providers: DataFrame) -> int:
-    """Bring the four derived tables up to date with the landing tables; returns the deliveries added.
-
-    A delivery is a feed file and its time, so one that is loaded late is not missed. The first
-    call builds the tables. Later calls append only the rows that new deliveries cause, under a
-    label that changes once the deliveries are recorded as applied. An interrupted call thus leaves
-    loads that the next one replaces.
-    """
-    landed = {"raw_rates": raw_rates, "raw_providers": raw_providers}
-    is_first = not warehouse.exists(_APPLIED_DELIVERIES)
-    deliveries = _deliveries(landed)
-    if not is_first:
-        deliveries = deliveries.join(warehouse.read(_APPLIED_DELIVERIES), deliveries.columns, "left_anti")
-    pending, count = materialize_counted(deliveries)
-    if not (is_first or count):
-        return 0
-
-    def rows_of(table: str, how: str) -> DataFrame:
-        return landed[table].join(pending.where(pending.landing_table == table), DELIVERY.names, how)
-
-    store: Callable[[str, DataFrame], DataFrame]
-    if is_first:
-        new_rates, new_providers, store = raw_rates, raw_providers, warehouse.replace
-        flat = flatten.flattened_rates(raw_rates, raw_providers)
-    else:
-        new_rates, new_providers = rows_of("raw_rates", "left_semi"), rows_of("raw_providers", "left_semi")
-        store = partial(warehouse.append, label=f"refresh_{warehouse.version(_APPLIED_DELIVERIES)}")
-        old_meet_new = flatten.flattened_rates(rows_of("raw_rates", "left_anti"), new_providers)
-        flat = flatten.flattened_rates(new_rates, raw_providers).union(old_meet_new)
-    typed = flatten.rates_by_group(new_rates)
-    run_together(
-        warehouse.spark,
-        partial(store, FLATTENED_RATES, flat),
-        partial(store, RATES_EXPANDED, flatten.rates_by_service_code(typed)),
-        partial(store, RATES, typed),
-        partial(store, PROVIDERS, flatten.providers_by_npi(new_providers)),
-    )
-    warehouse.append(_APPLIED_DELIVERIES, pending)
-    return count
-
-
-def _deliveries(landed: dict[str, DataFrame]) -> DataFrame:
-    tagged = (rows.select(F.lit(table).alias("landing_table"), *DELIVERY.names) for table, rows in landed.items())
-    return stack(*tagged).distinct()
-
-
-def _store_with_report(
-    warehouse: Warehouse, table: str, rows: DataFrame, report_table: str, report: DataFrame
-) -> DataFrame:
-    stored, _ = run_together(
-        warehouse.spark, partial(warehouse.replace, table, rows), partial(warehouse.replace, report_table, report)
-    )
-    return stored
+def _rebuild(warehouse: Warehouse, table: str, rows: DataFrame, **reports: DataFrame) -> DataFrame:
+    """Replace a derived table and its reports. The next refresh then starts over, lest it add rows twice."""
+    with _forgetting:
+        if warehouse.exists(APPLIED_DELIVERIES):
+            warehouse.create(APPLIED_DELIVERIES, warehouse.read(APPLIED_DELIVERIES).schema)
+    writes = (partial(warehouse.replace, name, content) for name, content in {table: rows, **reports}.items())
+    return run_together(warehouse.spark, *writes)[0]

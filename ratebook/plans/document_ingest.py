@@ -10,11 +10,11 @@ import uuid
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
-from ratebook.frames import stack
+from ratebook.frames import stack, total
 from ratebook.functions.dates import this_moment
 from ratebook.functions.json_text import parse_json
 from ratebook.functions.names import base_name
@@ -34,7 +34,7 @@ from ratebook.plans.ingest_store import (
     purge_files,
 )
 from ratebook.plans.table_changes import delete_matching, rewrite_loads
-from ratebook.scratch import materialize, materialize_counted
+from ratebook.scratch import materialize
 from ratebook.sources.documents import CHUNK_SIZE, DOCUMENT_FILE, Documents, read_documents
 from ratebook.sources.warehouse import Warehouse
 
@@ -46,18 +46,19 @@ PLAN_STEP = f"{STEP_PREFIX}PLAN"
 class IngestSettings:
     """How documents are cut and committed. The settings are logged with each file, for a restart to use.
 
-    `ranges_per_load` bounds the work that a failure can lose. The price views find a chunk's file by
-    its base name, so a second file of one base name is refused unless `share_base_names` is set.
+    `load_bytes`, the document text stored in one load, bounds what a failure loses and what replacing
+    a file rewrites. The price views find a chunk's file by its base name, so a second file of one
+    base name is refused unless `share_base_names` is set.
     """
 
     segments_per_range: int = document_rows.SEGMENTS_PER_RANGE
     chunk_size: int = CHUNK_SIZE
-    ranges_per_load: int = 100_000
+    load_bytes: int = 256 << 30
     share_base_names: bool = False
 
     def __post_init__(self) -> None:
-        if min(self.segments_per_range, self.chunk_size, self.ranges_per_load) < 1:
-            raise ValueError("segments_per_range, chunk_size and ranges_per_load must be at least 1")
+        if min(self.segments_per_range, self.chunk_size, self.load_bytes) < 1:
+            raise ValueError("segments_per_range, chunk_size and load_bytes must be at least 1")
 
 
 def ingest_documents(warehouse: Warehouse, files: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
@@ -201,9 +202,10 @@ def _replace_control_rows(
 
 def _range_plan(documents: Documents, settings: IngestSettings) -> DataFrame:
     """Ranges with the `bucket` that will be their load. A file stays in one unless it outgrows it."""
-    ranges, count = materialize_counted(document_rows.segment_ranges(documents, settings.segments_per_range))
-    buckets = max(1, math.ceil(count / settings.ranges_per_load))
-    share = F.floor(F.col("from_idx") / (settings.segments_per_range * settings.ranges_per_load))
+    ranges = materialize(document_rows.segment_ranges(documents, settings.segments_per_range))
+    buckets = max(1, math.ceil(ranges.agg(total("text_size")).first()[0] / settings.load_bytes))
+    earlier = Window.partitionBy("data_file").orderBy("from_idx").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.floor(F.coalesce(F.sum("text_size").over(earlier), F.lit(0)) / settings.load_bytes)
     return ranges.withColumn("bucket", F.pmod(F.hash("data_file") + share, F.lit(buckets)).cast("string"))
 
 
@@ -239,7 +241,7 @@ def _unfinished(warehouse: Warehouse) -> DataFrame:
 
 def _logged_recipes(task_log: DataFrame) -> DataFrame:
     """Per file with a plan step: its `source`, its `settings`, and whether the step ended."""
-    kinds = ", ".join(f"{f.name}: {'boolean' if f.type is bool else 'int'}" for f in fields(IngestSettings))
+    kinds = ", ".join(f"{f.name}: {'boolean' if f.type is bool else 'bigint'}" for f in fields(IngestSettings))
     recipe = parse_json("task_ret_status", f"struct<source: {DOCUMENT_FILE.simpleString()}, settings: struct<{kinds}>>")
     plans = task_log.where(F.col("task_name") == PLAN_STEP)
     recipes = plans.select("data_file", F.col("end_time").isNotNull().alias("planned"), F.inline(F.array(recipe)))

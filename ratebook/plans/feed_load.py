@@ -17,7 +17,7 @@ from ratebook.operators import labels
 from ratebook.plans.analytics_tables import build_providers, build_rates
 from ratebook.plans.table_changes import Transform, rewrite_loads
 from ratebook.schemas import TEXT, struct
-from ratebook.scratch import materialize, materialize_counted
+from ratebook.scratch import materialize, short_lived_scratch
 from ratebook.sources import feeds
 from ratebook.sources.feeds import Feed
 from ratebook.sources.warehouse import Warehouse
@@ -129,6 +129,7 @@ def _loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.create(files_table(feed), struct(feed_file=TEXT))
 
 
+@short_lived_scratch()
 def _load_some(
     warehouse: Warehouse, stage: str, feed: Feed, delivered: DataFrame, label: Transform | None, most: int
 ) -> int:
@@ -138,16 +139,17 @@ def _load_some(
     an interrupted attempt has landed are replaced by the next attempt, not doubled.
     """
     new = delivered.join(warehouse.read(files_table(feed)), "feed_file", "left_anti")
-    batch, count = materialize_counted(new.orderBy("feed_file").limit(most))
+    batch = materialize(new.orderBy("feed_file").limit(most))
+    count = batch.count()
     if not count and warehouse.exists(feed.landing_table) and warehouse.exists(rejects_table(feed)):
         return 0
     append = partial(warehouse.append, label=f"files_{warehouse.version(files_table(feed))}")
-    parsed = feeds.read_feed_files(batch, stage, feed).persist()
-    try:
-        good = feeds.accepted(parsed)
-        append(rejects_table(feed), feeds.rejected(parsed, feed))
-        append(feed.landing_table, label(good) if label else good)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(feeds.read_feed_files(batch, stage, feed))
+    good = feeds.accepted(parsed)
+    run_together(
+        warehouse.spark,
+        partial(append, feed.landing_table, label(good) if label else good),
+        partial(append, rejects_table(feed), feeds.rejected(parsed, feed).hint("rebalance")),
+    )
     warehouse.append(files_table(feed), batch.select("feed_file"))
     return count

@@ -97,7 +97,7 @@ def plan_segment_ranges(
 ) -> DataFrame:
     """Store each document's work as consecutive ranges of segments."""
     ranges = document_rows.segment_ranges(_documents(spark, folder), segments_per_range)
-    return Warehouse.temporary(spark).replace("task_ranges", ranges)
+    return Warehouse.temporary(spark).replace("task_ranges", ranges).drop("text_size")
 
 
 UNNAMED_SEGMENT_RANGES_SQL = statement(f"""

@@ -10,7 +10,7 @@ from ratebook.functions.dates import time_literal
 from ratebook.functions.json_text import service_code_outcome
 from ratebook.operators.flatten import rates_by_group, rates_by_service_code
 from ratebook.operators.reconciliation import row_changes
-from ratebook.plans import analytics_tables, feed_load, masking
+from ratebook.plans import analytics_tables, feed_load, masking, refresh
 from ratebook.plans.analytics_tables import DERIVED_TABLES, FLATTENED_RATES, PROVIDERS, RATES, RATES_EXPANDED
 from ratebook.plans.table_changes import clone_table, cluster_table, file_number
 from ratebook.queries.sql_terms import statement
@@ -120,9 +120,9 @@ def refresh_derived_tables(spark: SparkSession, folder: str, cutoff: datetime =
     warehouse = Warehouse.temporary(spark)
     rates, providers = read_table(spark, folder, "raw_rates", spread=True), read_table(spark, folder, "raw_providers")
     earlier = F.col("delivered_at") < time_literal(cutoff)
-    analytics_tables.refresh_derived_tables(warehouse, rates.where(earlier), providers.where(earlier))
+    refresh.refresh_derived_tables(warehouse, rates.where(earlier), providers.where(earlier))
     before = {table: warehouse.read(table) for table in DERIVED_TABLES}
-    analytics_tables.refresh_derived_tables(warehouse, rates, providers)
+    refresh.refresh_derived_tables(warehouse, rates, providers)
     return row_changes(before, {table: warehouse.read(table) for table in DERIVED_TABLES}, "provider_group_id")
 
 

@@ -4,15 +4,18 @@ Everything here lands in the shared folder named by `spark.checkpoint.dir`.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.sources.folders import Folder
+from ratebook.sources.folders import TemporaryFolder, literal_path
 
 # Small row groups let many tasks read back what a single task wrote.
-ROW_GROUP_BYTES = 8 << 20
+ROW_GROUP_BYTES = 4 << 20
+
+_made_in_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_block", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,25 +31,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty shared folder, which is removed again when the application ends."""
-    folder = Folder(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
+    if (made_in_block := _made_in_block.get()) is not None:
+        made_in_block.append(folder)
     return folder.uri
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so that endless jobs do not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Compute `rows` once into scratch Parquet and read them back.
+    """Compute `rows` once into scratch Parquet and read them back, which cuts their lineage.
 
-    Unlike a checkpoint, the result has a known size and prunable columns, so Spark
-    broadcasts it exactly when it is small enough.
+    This also helps when an aggregate is joined back to its rows. Spark then knows its true size
+    and broadcasts it only if it is small. Otherwise it can split a hot join key, which it cannot
+    do right above an aggregation.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, f"{scratch_folder(spark, 'rows')}/data")
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.literal)
-
-
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize `rows` and count those that meet `where` in the same pass, as loops need to."""
-    seen = Observation()
-    saved = materialize(rows.observe(seen, F.count_if(F.lit(True) if where is None else where).alias("rows")))
-    return saved, seen.get["rows"]
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -41,6 +41,7 @@ PIECE = struct(
     outline=TEXT,
     scalars=TEXT,
     counts=MapType(TEXT, COUNT),
+    text_size=COUNT,
     error=TEXT,
     location=StructType(list(LOCATION)).add("gzipped", "boolean"),
 )

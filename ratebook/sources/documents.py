@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ratebook.concurrency import task_count
 from ratebook.schemas import TEXT, struct
-from ratebook.scratch import materialize, materialize_counted, scratch_folder
+from ratebook.scratch import materialize, scratch_folder
 from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files
 from ratebook.sources.document_tasks import LOCATION, NO_SEGMENTS, PIECE, REFERENCES, SEGMENTS, Cutter
 from ratebook.sources.json_pieces import CONTINUED
@@ -46,8 +46,8 @@ class Documents:
 
     @property
     def segments(self) -> DataFrame:
-        """data_file, segment_idx, scalars, outline, and counts: the child arrays' lengths by name."""
-        return self._select(SEGMENTS, "element", "segment_idx", "scalars", "outline", "counts")
+        """data_file, segment_idx, scalars, outline, counts (the child arrays' lengths) and their text_size."""
+        return self._select(SEGMENTS, "element", "segment_idx", "scalars", "outline", "counts", "text_size")
 
     @property
     def references(self) -> DataFrame:
@@ -92,11 +92,12 @@ def read_bodies(bodies: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int
 
 
 def _read(inputs: DataFrame, begin: Callable[..., Iterable[dict]], cutter: Cutter) -> Documents:
-    is_large = F.col("kind") == "large"
-    pieces, large = materialize_counted(expand_in_tasks(inputs, begin, PIECE), is_large)
-    files = pieces.where(F.col("kind") == "part").select("data_file", F.col("scalars").alias("header"), "outline", "error")
-    if large:
-        more_files, more_pieces = _read_large(pieces.where(is_large).select("data_file", "location.*"), cutter)
+    pieces = materialize(expand_in_tasks(inputs, begin, PIECE))
+    summaries = pieces.where(F.col("kind") == "part")
+    files = summaries.select("data_file", F.col("scalars").alias("header"), "outline", "error")
+    large = pieces.where(F.col("kind") == "large").select("data_file", "location.*")
+    if large.count():
+        more_files, more_pieces = _read_large(large, cutter)
         files, pieces = files.unionByName(more_files), pieces.unionByName(more_pieces)
     return Documents(files, pieces, cutter.chunk_size)
 

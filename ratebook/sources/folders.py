@@ -1,6 +1,7 @@
 """Folders as Spark sees them: through Hadoop's file system, with the session's credentials."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,16 @@ class Folder:
         """The added size of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def create_temporary(self) -> None:
-        """Create the folder for the life of this application. An existing folder is refused."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates under a random name. It is the only kind the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -11,6 +11,7 @@ from ratebook.frames import row_count, stack, total
 from ratebook.operators.document_rows import typed_chunks
 from ratebook.operators.flatten import price_table, rates_by_group
 from ratebook.operators.price_views import RATES_SEGMENT_TYPE, prices_of_segments
+from ratebook.scratch import materialize
 from ratebook.sources import feeds
 from ratebook.sources.documents import read_bodies
 from ratebook.sources.warehouse import Warehouse
@@ -27,17 +28,14 @@ def start_feed_load(warehouse: Warehouse, feed_records: DataFrame, every: str |
     """Append arriving rate records to a typed rate table, and set the bad ones aside."""
 
     def store(records: DataFrame, label: str) -> None:
-        parsed = feeds.parse_records(records, feeds.RATES).persist()
+        parsed = materialize(feeds.parse_records(records, feeds.RATES))
         append = partial(warehouse.append, label=label)
-        try:
-            run_together(
-                warehouse.spark,
-                partial(append, STREAMED_RATES, rates_by_group(feeds.accepted(parsed), "feed_file")),
-                partial(append, STREAMED_REJECTS, feeds.rejected(parsed, feeds.RATES)),
-                partial(append, STREAMED_RECORD_COUNTS, parsed.groupBy("feed_file").agg(row_count().alias("records"))),
-            )
-        finally:
-            parsed.unpersist()
+        run_together(
+            warehouse.spark,
+            partial(append, STREAMED_RATES, rates_by_group(feeds.accepted(parsed), "feed_file")),
+            partial(append, STREAMED_REJECTS, feeds.rejected(parsed, feeds.RATES)),
+            partial(append, STREAMED_RECORD_COUNTS, parsed.groupBy("feed_file").agg(row_count().alias("records"))),
+        )
 
     return start_job(warehouse, "feed_load", feeds.RATES.own(feed_records), store, every)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.schemas import INPUT_TABLES
+from ratebook.scratch import short_lived_scratch
 from ratebook.sources.folders import literal_path
 from ratebook.sources.warehouse import Warehouse
 
@@ -35,9 +36,14 @@ def start_job(
 
     The job's progress is kept beside the tables, so that the two cannot get out of step.
     """
+
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            store(rows, f"{name}_{batch_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: store(rows, f"{name}_{batch_id}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)

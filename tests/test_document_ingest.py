@@ -21,7 +21,7 @@ from tests.compare import rows_of
 from tests.faults import Crash, CrashingWarehouse, after_every_crash
 from tests.samples import ODD_TABLES, document, frame, segment, write_files
 
-SMALL_STEPS = IngestSettings(segments_per_range=2, chunk_size=2, ranges_per_load=2)
+SMALL_STEPS = IngestSettings(segments_per_range=2, chunk_size=2, load_bytes=2600)
 FILES = {
     "o'a.json": document(*(segment(f"A/{n}", records=n) for n in range(1, 6)), provider_references=[{}, {}]),
     "b.json.gz": document(segment(records=3)),

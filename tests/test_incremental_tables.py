@@ -7,6 +7,7 @@ from ratebook.operators import flatten
 from ratebook.operators.history import rate_offers
 from ratebook.plans import analytics_tables
 from ratebook.plans.current_rates import merge_offers
+from ratebook.plans.refresh import refresh_derived_tables
 from tests.compare import rows_of
 from tests.faults import after_every_crash
 from tests.samples import FEBRUARY, JANUARY, MARCH, frame, npi, provider, rate
@@ -20,7 +21,7 @@ NEW_PROVIDERS = [provider("joins_later", [npi(2), npi(3)], delivered_at=MARCH)]
 
 def refresh(warehouse, rates, providers) -> int:
     landed = frame(warehouse.spark, "raw_rates", rates), frame(warehouse.spark, "raw_providers", providers)
-    return analytics_tables.refresh_derived_tables(warehouse, *landed)
+    return refresh_derived_tables(warehouse, *landed)
 
 
 def derived_rows(warehouse) -> dict[str, list]:
@@ -38,6 +39,13 @@ def test_an_interrupted_refresh_ends_equal_to_a_rebuild(spark, warehouse):
         assert derived_rows(interrupted) == rebuilt
 
 
+def test_a_refresh_after_a_rebuild_adds_nothing_twice(spark, warehouse):
+    refresh(warehouse, OLD_RATES, OLD_PROVIDERS)
+    rebuilt = rows_of(analytics_tables.build_rates(warehouse, frame(spark, "raw_rates", OLD_RATES + NEW_RATES)))
+    refresh(warehouse, OLD_RATES + NEW_RATES, OLD_PROVIDERS)
+    assert rows_of(warehouse.read("rates")) == rebuilt
+
+
 def test_merging_deliveries_in_any_order_or_twice_gives_the_same_rates(spark, warehouse):
     deliveries = [
         [rate("5", delivered_at=JANUARY), rate("1", ["dropped_later"], billing_class=None)],

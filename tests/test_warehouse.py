@@ -164,3 +164,15 @@ def test_scratch_goes_to_the_folder_that_the_session_names(tmp_path):
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.checkpoint_root(session(master, None))
+
+
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "theirs").mkdir()
+    lasting = scratch.materialize(session.range(3))
+    with scratch.short_lived_scratch():
+        scratch.materialize(lasting)
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 2 and (tmp_path / "theirs").exists() and lasting.count() == 3
