@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 import ratebook.queries
 from ratebook.operators.history import rate_offers
 from ratebook.operators.labels import fill_blank_labels
-from ratebook.plans import current_rates, document_ingest, feed_load, ingest_reports, ingest_store, refresh
+from ratebook.plans import current_rates, feed_load, refresh
+from ratebook.plans.ingest.reports import ingest_summary
+from ratebook.plans.ingest.resume import resume_ingest
+from ratebook.plans.ingest.run import ingest_documents, rebuild_price_tables
+from ratebook.plans.ingest.settings import DEFAULT_SETTINGS, IngestSettings
+from ratebook.plans.ingest.store import STORE_TABLES, create_views
 from ratebook.plans.table_changes import cluster_table
 from ratebook.schemas import INPUT_TABLES
 from ratebook.session import build_session
@@ -38,29 +43,30 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Ingest the JSON documents of a stage, replacing earlier versions."""
-    settings = document_ingest.IngestSettings(options.segments_per_range, options.chunk_size)
-    statuses = document_ingest.ingest_documents(warehouse, list_documents(warehouse.spark, options.stage), settings)
-    _emit(ingest_reports.ingest_summary(warehouse, statuses).orderBy("status", "data_file"), options)
+    settings = IngestSettings(options.segments_per_range, options.chunk_size)
+    statuses = ingest_documents(warehouse, list_documents(warehouse.spark, options.stage), settings)
+    _emit(ingest_summary(warehouse, statuses).orderBy("status", "data_file"), options)
     return int(not statuses.where(F.col("status") == "error").isEmpty())
 
 
 def _resume(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Finish an ingest that stopped, and list the ranges that could not be finished."""
-    unfinished = document_ingest.resume_ingest(warehouse)
+    unfinished = resume_ingest(warehouse)
     _emit(unfinished, options)
     return int(not unfinished.isEmpty())
 
 
 def _build_prices(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the two price tables from the ingested documents."""
-    document_ingest.rebuild_price_tables(warehouse)
+    rebuild_price_tables(warehouse)
 
 
 def _load_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Append the new CSV files of a stage to the landing tables."""
     label = None
     if options.payers:
-        label = partial(fill_blank_labels, payers=warehouse.spark.read.schema(INPUT_TABLES["payers"]).csv(options.payers))
+        payers = warehouse.spark.read.schema(INPUT_TABLES["payers"]).csv(options.payers)
+        label = partial(fill_blank_labels, payers=payers)
     actions = feed_load.load_feeds(warehouse, options.stage, label_rates=label)
     _emit(actions.groupBy("target_table", "action").count(), options)
 
@@ -86,8 +92,8 @@ def _cluster(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run Spark SQL over the warehouse's tables and views."""
     warehouse.publish()
-    if set(ingest_store.STORE_TABLES) <= set(warehouse.tables()):
-        ingest_store.create_views(warehouse)
+    if set(STORE_TABLES) <= set(warehouse.tables()):
+        create_views(warehouse)
     session = warehouse.spark.newSession()
     session.catalog.setCurrentDatabase(warehouse.namespace)
     _emit(session.sql(options.statement), options)
@@ -122,11 +128,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    defaults = document_ingest.IngestSettings()
     ingest = job("ingest", _ingest)
     ingest.add_argument("stage", help="a folder of .json and .json.gz files")
-    ingest.add_argument("--segments-per-range", type=int, default=defaults.segments_per_range)
-    ingest.add_argument("--chunk-size", type=int, default=defaults.chunk_size)
+    ingest.add_argument("--segments-per-range", type=int, default=DEFAULT_SETTINGS.segments_per_range)
+    ingest.add_argument("--chunk-size", type=int, default=DEFAULT_SETTINGS.chunk_size)
     job("resume", _resume)
     job("build-prices", _build_prices)
     load = job("load-feeds", _load_feeds)

@@ -1,11 +1,8 @@
 """How expensive a provider group is, once the mix of items it bills is accounted for."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.concurrency import run_together
 from ratebook.frames import row_count
 from ratebook.operators.offers import ITEM, comparable, per_named_group
 from ratebook.scratch import materialize
@@ -29,9 +26,7 @@ def adjusted_group_price_levels(raw_rates: DataFrame, sweeps: int = 10) -> DataF
         raise ValueError("at least one sweep is needed")
     pairs = log_rate_observations(raw_rates).groupBy("item", GROUP)
     cells = materialize(pairs.agg(F.sum("log_rate").alias("logs"), row_count().alias("n")))
-    item_numbers, group_numbers = run_together(
-        raw_rates.sparkSession, partial(_numbered, cells, "item", "item_no"), partial(_numbered, cells, GROUP, "group_no")
-    )
+    item_numbers, group_numbers = _numbered(cells, "item", "item_no"), _numbered(cells, GROUP, "group_no")
     cells = materialize(cells.join(item_numbers, "item").join(group_numbers, GROUP).drop("item", GROUP))
     groups = None
     for _ in range(sweeps):

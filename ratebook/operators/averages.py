@@ -71,9 +71,7 @@ def avg_rate_by_file(chunks: DataFrame, file_headers: DataFrame, code: str) -> D
 def avg_rate_by_grain(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Every code's mean rate at all four grains, from one scan and without expanding to any of them."""
     prices = with_once(priced(raw_rates), "services", F.array_size(service_codes("service_code")))
-    references = prices.select(
-        "billing_code", "rate", "services", F.posexplode_outer("provider_references").alias("place", "provider_group_id")
-    )
+    references = prices.select("*", F.posexplode_outer("provider_references").alias("place", "provider_group_id"))
     in_group = F.col("place").isNotNull()
     weights = {
         "price": F.when(F.coalesce("place", F.lit(0)) == 0, 1),

@@ -35,20 +35,23 @@ def code_price_benchmarks(raw_rates: DataFrame) -> DataFrame:
     )
 
 
-def approx_rate_percentiles(rates: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_rate_percentiles(rates: DataFrame, sketch_size: int = 1000) -> DataFrame:
     """p10, p50 and p90 of the rate table per code, for each payer and for all payers together.
 
-    One pass with mergeable sketches; ranks are off by at most 1 / `accuracy`.
+    One pass builds a KLL sketch per code and payer, and those of a code are merged. The default
+    size is exact up to that many rates, and beyond that usually within 0.3% of the true rank.
     """
-    payer = "reporting_entity_name"
-    amounts = with_once(rates, "amount", F.col("negotiated_rate").cast("double")).where(F.col("amount").isNotNull())
-    sketches = amounts.groupingSets([["billing_code", payer], ["billing_code"]], "billing_code", payer).agg(
-        (F.grouping(payer) == 1).alias("all_payers"),
-        row_count().alias("rate_count"),
-        F.percentile_approx("amount", [0.1, 0.5, 0.9], accuracy).alias("levels"),
+    code, payer = "billing_code", "reporting_entity_name"
+    cents = with_once(rates, "cents", (F.col("negotiated_rate") * 100).cast("long")).dropna(subset="cents")
+    sketches = cents.groupBy(code, payer).agg(F.kll_sketch_agg_bigint("cents", sketch_size).alias("sketch"))
+    merged = sketches.groupingSets([[code, payer], [code]], code, payer).agg(
+        (F.grouping(payer) == 1).alias("all_payers"), F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")
+    )
+    levels = (
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(level)) / 100).cast(RATE).alias(name)
+        for name, level in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))
     )
-    levels = (F.col("levels")[place].cast(RATE).alias(name) for place, name in enumerate(("p10", "p50", "p90")))
-    return sketches.select("billing_code", "all_payers", payer, "rate_count", *levels)
+    return merged.select(code, "all_payers", payer, F.kll_sketch_get_n_bigint("sketch").alias("rate_count"), *levels)
 
 
 def cheapest_groups_per_code(raw_rates: DataFrame, top: int = 5) -> DataFrame:

@@ -165,7 +165,12 @@ REFERENCE = Object(
 )
 # The elements of the two top-level arrays are pieces of their own, checked by the two rules above.
 TOP_LEVEL = Object(
-    required={"reporting_entity_name": _TEXT, "reporting_entity_type": _TEXT, "last_updated_on": _DATE, "version": _TEXT},
+    required={
+        "reporting_entity_name": _TEXT,
+        "reporting_entity_type": _TEXT,
+        "last_updated_on": _DATE,
+        "version": _TEXT,
+    },
     optional={
         "plan_name": _TEXT,
         "plan_id": _TEXT,

@@ -24,8 +24,8 @@ from ratebook.operators.quantiles import exact_quantiles
 
 def payer_gaps_by_npi(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Per provider, code and class with several payers: the payers with the lowest and highest mean rate."""
-    payer = F.col("reporting_entity_name")
-    lists = with_group_list(comparable(raw_rates.where(payer != ""))).groupBy(*GROUP_LIST, *MARKET, payer.alias("payer"))
+    labelled = raw_rates.withColumnRenamed("reporting_entity_name", "payer").where(F.col("payer") != "")
+    lists = with_group_list(comparable(labelled)).groupBy(*GROUP_LIST, *MARKET, "payer")
     totals = lists.agg(F.sum("rate").alias("rate_sum"), row_count().alias("rate_count"))
     reached = totals.join(reach_of_group_lists(raw_rates, group_members(raw_providers), "npi"), [*GROUP_LIST])
     means = reached.groupBy("npi", *MARKET, "payer").agg(mean_of(F.sum("rate_sum"), F.sum("rate_count")).alias("mean"))

@@ -8,7 +8,7 @@ from ratebook.functions.lists import rate_record_count, summed_lengths
 from ratebook.functions.names import base_name
 from ratebook.operators.document_rows import SEGMENTS_PER_RANGE, range_start
 from ratebook.operators.monitoring import DONE, range_runs
-from ratebook.plans.ingest_store import CHUNKS, FILE_HEADERS, PROVIDER_REFS, SEGMENT_HEADERS, TASK_LOG, TASK_RANGES
+from ratebook.plans.ingest.store import CHUNKS, FILE_HEADERS, PROVIDER_REFS, SEGMENT_HEADERS, TASK_LOG, TASK_RANGES
 from ratebook.sources.stage import list_files
 from ratebook.sources.warehouse import Warehouse
 

@@ -56,6 +56,11 @@ def create_store(warehouse: Warehouse, tables: Iterable[str] = STORE_TABLES) ->
     run_together(warehouse.spark, *(partial(warehouse.create, table, table_schema(table)) for table in tables))
 
 
+def create_missing(warehouse: Warehouse) -> None:
+    """Create those of the tables that do not exist yet."""
+    create_store(warehouse, [table for table in STORE_TABLES if not warehouse.exists(table)])
+
+
 def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Fill tables with the rows of an earlier store, in place of what they held."""
     rows = {table: conform(table, with_path_keys(old) if table == CHUNKS else old) for table, old in tables.items()}

@@ -52,7 +52,8 @@ SITE_OF_SERVICE_GAP_SQL = statement(
            avg(hospital) AS avg_rate_22, avg_rate_22 / avg_rate_11 AS gap_ratio
     FROM means WHERE office IS NOT NULL AND hospital IS NOT NULL GROUP BY 1, 2""",
     means="""
-    SELECT billing_code, billing_class, provider_group_id, avg(rate) FILTER (list_contains(service_list, '11')) AS office,
+    SELECT billing_code, billing_class, provider_group_id,
+           avg(rate) FILTER (list_contains(service_list, '11')) AS office,
            avg(rate) FILTER (list_contains(service_list, '22')) AS hospital
     FROM observed JOIN service_texts USING (service_code) GROUP BY ALL""",
 )
@@ -71,7 +72,8 @@ RATE_OUTLIERS_SQL = statement(
     judged="""
     SELECT *, median(rate::DECIMAL(18, 3)) FILTER (rate > 0) OVER item AS middle,
            count(*) FILTER (rate > 0) OVER item AS peers
-    FROM landed WHERE billing_code IS NOT NULL WINDOW item AS (PARTITION BY billing_code, billing_class, negotiated_type)""",
+    FROM landed WHERE billing_code IS NOT NULL
+    WINDOW item AS (PARTITION BY billing_code, billing_class, negotiated_type)""",
 )
 
 
@@ -138,10 +140,12 @@ TIN_PRICE_INDEX_SQL = statement(
            exp(avg(ln(ratio))) AS price_index
     FROM ratios JOIN owners USING (row_id) GROUP BY ALL""",
     ratios="""
-    SELECT row_id, billing_code, rate::DOUBLE / median(rate::DOUBLE) OVER (PARTITION BY billing_code, billing_class) AS ratio
+    SELECT row_id, billing_code,
+           rate::DOUBLE / median(rate::DOUBLE) OVER (PARTITION BY billing_code, billing_class) AS ratio
     FROM landed WHERE billing_code IS NOT NULL AND rate > 0""",
     owners="""
-    SELECT DISTINCT row_id, tin_value FROM by_group JOIN raw_providers USING (provider_group_id) WHERE tin_value <> ''""",
+    SELECT DISTINCT row_id, tin_value
+    FROM by_group JOIN raw_providers USING (provider_group_id) WHERE tin_value <> ''""",
 )
 
 

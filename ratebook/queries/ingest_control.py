@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import monitoring, reconciliation
-from ratebook.plans import ingest_store
-from ratebook.plans.ingest_store import FILE_HEADERS, SEGMENT_HEADERS, STORE_TABLES, TASK_LOG, TASK_RANGES
+from ratebook.plans.ingest import store
+from ratebook.plans.ingest.store import FILE_HEADERS, SEGMENT_HEADERS, STORE_TABLES, TASK_LOG, TASK_RANGES
 from ratebook.queries.sql_terms import base_name, minutes, statement
 from ratebook.queries.staged import NEGOTIATED_PRICES_SQL, RATE_RECORDS_SQL, RATE_SEGMENTS_SQL
 from ratebook.sources.tables import read_chunks, read_table
@@ -119,10 +119,10 @@ STAGED_HEADER_MISMATCHES_SQL = statement("""
 def setup_catalog_and_views(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Create the ingest's six tables and seven views, fill the tables, and count each object by name."""
     warehouse = Warehouse.temporary(spark)
-    ingest_store.create_store(warehouse)
-    views = ingest_store.create_views(warehouse, now)
-    ingest_store.import_tables(warehouse, {table: read_table(spark, folder, table) for table in STORE_TABLES})
-    return ingest_store.count_objects(warehouse, STORE_TABLES, views)
+    store.create_store(warehouse)
+    views = store.create_views(warehouse, now)
+    store.import_tables(warehouse, {table: read_table(spark, folder, table) for table in STORE_TABLES})
+    return store.count_objects(warehouse, STORE_TABLES, views)
 
 
 _VIEWS = {
@@ -147,9 +147,9 @@ _PURGED_TABLES = (TASK_LOG, TASK_RANGES, FILE_HEADERS, SEGMENT_HEADERS)
 def purge_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the waiting documents' rows from four stored control tables, and count each file's rows."""
     warehouse = Warehouse.temporary(spark)
-    ingest_store.import_tables(warehouse, {table: read_table(spark, folder, table) for table in _PURGED_TABLES})
+    store.import_tables(warehouse, {table: read_table(spark, folder, table) for table in _PURGED_TABLES})
     before = {table: warehouse.read(table) for table in _PURGED_TABLES}
-    ingest_store.purge_files(warehouse, read_table(spark, folder, "rate_files"), _PURGED_TABLES)
+    store.purge_files(warehouse, read_table(spark, folder, "rate_files"), _PURGED_TABLES)
     return reconciliation.row_changes(before, {table: warehouse.read(table) for table in before}, "data_file")
 
 

@@ -46,7 +46,9 @@ COMPARE_SERVICE_PRICES_SQL = statement(f"""
        OR billing_code = '4004F' AND npi IN ('9000000003', '9000000004') AND place = '22'""")
 
 
-def prices_for_code_and_npi(spark: SparkSession, folder: str, code: str = "36905", npi: str = "9000000005") -> DataFrame:
+def prices_for_code_and_npi(
+    spark: SparkSession, folder: str, code: str = "36905", npi: str = "9000000005"
+) -> DataFrame:
     """One provider's prices for one billing code in the ingested documents."""
     prices = negotiated_prices(read_chunks(spark, folder), read_table(spark, folder, "file_headers"))
     return lookups.prices_for_code_and_npi(flatten.prices_by_npi(prices), code, npi)

@@ -21,13 +21,14 @@ PAYER_NETWORK_OVERLAP_SQL = statement(
     FROM network a JOIN network b ON a.feed_folder < b.feed_folder""",
     network="""
     SELECT feed_folder, list_distinct(list(npi)) AS npis FROM payers
-    LEFT JOIN by_npi ON feed_folder = split_part(feed_file, '/', 1) AND regexp_full_match(npi, '[0-9]{10}') GROUP BY ALL""",
+    LEFT JOIN by_npi ON feed_folder = split_part(feed_file, '/', 1) AND regexp_full_match(npi, '[0-9]{10}')
+    GROUP BY ALL""",
 )
 
 
 def provider_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Provider groups linked across payers into systems, through chains of shared providers."""
-    return networks.provider_systems(read_table(spark, folder, "raw_providers"))
+    return networks.provider_systems(read_table(spark, folder, "raw_providers", spread=True))
 
 
 PROVIDER_SYSTEMS_SQL = statement(
@@ -48,7 +49,7 @@ PROVIDER_SYSTEMS_SQL = statement(
 
 def similar_provider_groups(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of provider groups with nearly the same members: one practice under different payers' ids."""
-    return networks.similar_provider_groups(read_table(spark, folder, "raw_providers"), threshold)
+    return networks.similar_provider_groups(read_table(spark, folder, "raw_providers", spread=True), threshold)
 
 
 SIMILAR_PROVIDER_GROUPS_SQL = statement(

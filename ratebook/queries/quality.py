@@ -42,7 +42,8 @@ def unlabelled_rate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UNLABELLED_RATE_COUNTS_SQL = """
-    SELECT count(*) AS row_count, count(*) FILTER (kind = '') AS blank_types, count(*) FILTER (payer = '') AS blank_names,
+    SELECT count(*) AS row_count,
+           count(*) FILTER (kind = '') AS blank_types, count(*) FILTER (payer = '') AS blank_names,
            count(*) FILTER (kind ISNULL OR payer ISNULL) AS null_labels,
            count(*) FILTER (kind <> '' AND payer <> '') AS labelled
     FROM (SELECT reporting_entity_type AS kind, reporting_entity_name AS payer FROM raw_rates)"""
@@ -54,7 +55,8 @@ def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REJECTED_FEED_RECORDS_SQL = statement("""
-    SELECT feed_file, record_no, reason, len(fields) AS field_count, record_text FROM csv_records WHERE reason NOTNULL""")
+    SELECT feed_file, record_no, reason, len(fields) AS field_count, record_text
+    FROM csv_records WHERE reason NOTNULL""")
 
 
 def invalid_rate_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +70,10 @@ INVALID_RATE_VALUES_SQL = statement(
     SELECT feed_file, 'negotiated_rate' AS column_name, negotiated_rate AS bad_value,
            if({is_number("negotiated_rate")}, 'too_large', 'not_a_number') AS reason FROM landed WHERE rate IS NULL
     UNION ALL SELECT feed_file, 'expiration_date', expiration_date, 'not_a_date' FROM landed WHERE expires IS NULL
-    UNION ALL SELECT feed_file, 'service_code', service_code, 'bad_json' FROM landed JOIN service_texts USING (service_code)
-              WHERE trim(service_code, ' ') <> '' AND coalesce(json_type(parsed), '') NOT IN ('ARRAY', 'VARCHAR', 'NULL')""",
+    UNION ALL SELECT feed_file, 'service_code', service_code, 'bad_json'
+              FROM landed JOIN service_texts USING (service_code)
+              WHERE trim(service_code, ' ') <> ''
+                AND coalesce(json_type(parsed), '') NOT IN ('ARRAY', 'VARCHAR', 'NULL')""",
 )
 
 
@@ -93,15 +97,17 @@ def unmatched_provider_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 UNMATCHED_PROVIDER_GROUPS_SQL = statement(
     """
-    SELECT provider_group_id, CASE WHEN provider_rows = 0 THEN 'no_provider_row' WHEN rate_references = 0 THEN 'no_rates'
-                                   WHEN npis = 0 THEN 'no_npis' END AS problem, rate_references, provider_rows, npis
+    SELECT provider_group_id,
+           CASE WHEN provider_rows = 0 THEN 'no_provider_row' WHEN rate_references = 0 THEN 'no_rates'
+                WHEN npis = 0 THEN 'no_npis' END AS problem, rate_references, provider_rows, npis
     FROM counts WHERE problem IS NOT NULL AND provider_group_id IS NOT NULL""",
     counts="""
     SELECT provider_group_id, coalesce(used, 0) AS rate_references, coalesce(sent, 0) AS provider_rows,
            coalesce(listed, 0) AS npis
     FROM (SELECT provider_group_id, count(*) AS used FROM by_group GROUP BY ALL)
     FULL JOIN (SELECT provider_group_id, count(*) AS sent FROM raw_providers GROUP BY ALL) USING (provider_group_id)
-    LEFT JOIN (SELECT provider_group_id, count(DISTINCT npi) AS listed FROM by_npi GROUP BY ALL) USING (provider_group_id)""",
+    LEFT JOIN (SELECT provider_group_id, count(DISTINCT npi) AS listed FROM by_npi GROUP BY ALL)
+        USING (provider_group_id)""",
 )
 
 

@@ -57,7 +57,8 @@ def refresh_staged_table(spark: SparkSession, folder: str, cutoff: datetime = da
 REFRESH_STAGED_TABLE_SQL = statement("""
     SELECT base_name AS p_data_fl,
            count(*) FILTER (base_name IN (
-               SELECT data_file_basename FROM file_headers WHERE inserted_at < TIMESTAMP '2025-04-01')) AS chunks_before,
+               SELECT data_file_basename FROM file_headers WHERE inserted_at < TIMESTAMP '2025-04-01'))
+               AS chunks_before,
            count(*) AS chunks_after
     FROM keyed_chunks GROUP BY 1""")
 

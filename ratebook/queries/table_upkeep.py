@@ -86,7 +86,8 @@ def label_blank_payers(spark: SparkSession, folder: str) -> DataFrame:
 LABEL_BLANK_PAYERS_SQL = statement(
     """
     SELECT new_type AS reporting_entity_type, new_name AS reporting_entity_name, count(*) AS row_count,
-           count(*) FILTER (new_type <> old_type) AS types_filled, count(*) FILTER (new_name <> old_name) AS names_filled
+           count(*) FILTER (new_type <> old_type) AS types_filled,
+           count(*) FILTER (new_name <> old_name) AS names_filled
     FROM relabelled GROUP BY ALL""",
     relabelled="""
     SELECT landed.reporting_entity_type AS old_type, landed.reporting_entity_name AS old_name,

@@ -1,7 +1,6 @@
 """Folder trees of Parquet chunks, whose paths carry the chunks' keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.functions.names import path_below, path_piece
 from ratebook.schemas import CHUNK, CHUNK_KEYS, KEYED_CHUNK

@@ -59,9 +59,9 @@ class Documents:
         """data_file, segment_idx, segment_type, chunk_no, elements (a JSON array) and the segment's scalars."""
         return self._select(SEGMENTS, "chunk", "segment_idx", "segment_type", "chunk_no", "elements", "scalars")
 
-    def only(self, names: DataFrame) -> "Documents":
-        """The documents whose data_file is among `names`."""
-        files, pieces = (rows.join(names.select("data_file"), "data_file", "semi") for rows in (self.files, self.pieces))
+    def without(self, names: DataFrame) -> "Documents":
+        """The documents whose data_file is not among `names`."""
+        files, pieces = (rows.join(names, "data_file", "left_anti") for rows in (self.files, self.pieces))
         return replace(self, files=files, pieces=pieces)
 
     def _select(self, section: str, kind: str, position: str, *columns: Column | str) -> DataFrame:

@@ -69,7 +69,7 @@ FEEDS = (RATES, PROVIDERS)
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Parse rows that each hold one whole CSV record in `record_text`. Their other columns stay."""
     fields = F.from_csv("record_text", feed.text_schema.simpleString(), _OPTIONS)
-    return _judge(records.select("*", F.inline(F.array(fields))), feed)
+    return _with_verdict(records.select("*", F.inline(F.array(fields))), feed)
 
 
 def list_feed_files(spark: SparkSession, stage: str) -> DataFrame:
@@ -112,7 +112,7 @@ def rejected(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*feed.schema.names)
 
 
-def _judge(fields: DataFrame, feed: Feed) -> DataFrame:
+def _with_verdict(fields: DataFrame, feed: Feed) -> DataFrame:
     expected = len(feed.schema)
     counted = F.length(F.regexp_replace(_MALFORMED, _ALL_BUT_SEPARATORS, "")) + 1
     reason = (
@@ -143,7 +143,7 @@ def _read_whole(spark: SparkSession, paths: list[str], stage: str, feed: Feed) -
             "record_text": F.coalesce(_MALFORMED, rebuilt),
         }
     )
-    return _judge(fields, feed)
+    return _with_verdict(fields, feed)
 
 
 def _even_ranges(files: DataFrame, part_bytes: int) -> DataFrame:

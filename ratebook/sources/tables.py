@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.schemas import INPUT_TABLES
 from ratebook.sources.chunk_tree import with_path_keys
-from ratebook.sources.folders import literal_path
+from ratebook.sources.folders import Folder
+
+# Spark does not split a file into pieces smaller than this, however much work its rows will be.
+_SMALLEST_SPLIT = 4 << 20
+_NOT_WORTH_A_SHUFFLE = 512 << 10
 
 
 def read_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
     """Scan an input table with its declared schema.
 
     `spread` is for work that costs far more than the scan. It deals the rows out to all cores
-    if the table has too few splits to occupy half of them, and so never shuffles a large table.
+    if the table is too small to occupy half of them, and so never shuffles a large table.
     """
-    rows = spark.read.schema(INPUT_TABLES[table]).parquet(literal_path(f"{folder}/{table}.parquet"))
+    location = Folder(spark, f"{folder}/{table}.parquet")
+    rows = spark.read.schema(INPUT_TABLES[table]).parquet(location.literal)
     cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, "_metadata.row_index").select(*rows.columns)
+    if spread and _NOT_WORTH_A_SHUFFLE < location.size_bytes() < _SMALLEST_SPLIT * cores / 2:
+        return rows.repartition(cores, "_metadata.row_index").select(rows.columns)
     return rows
 
 

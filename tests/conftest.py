@@ -10,12 +10,14 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session with Spark's defaults, because the library must not depend on its own settings."""
+    """A session with Spark's default behaviour, because the library must not depend on its own settings."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -151,8 +151,8 @@ def feed_records(files: dict[str, list[str]]) -> list[dict]:
 
 
 _AMOUNTS = [None, "", "NaN", "1,250.00", " 88.50 ", "1.25E2", "-1.005", "0", "99999999.995", "99999999.994", ".5", "5."]
-_SERVICE_CODES = [None, "", " ", "[]", "null", '"11"', "22", "1.50", "[11, 22]", '[ "02" ,null, "02" ]', '["11",', "true"]
-_SERVICE_CODES += ['["11"] x', '{"a":1}', '["a,b","é\\"q"]', '["11","22"]']
+_SERVICE_CODES = [None, "", " ", "[]", "null", '"11"', "22", "1.50", "[11, 22]", '[ "02" ,null, "02" ]']
+_SERVICE_CODES += ['["11",', "true", '["11"] x', '{"a":1}', '["a,b","é\\"q"]', '["11","22"]']
 _DATES = [None, "", "2026", "2026-02-30", "2028-02-29", "2026-1-5", "0000-01-01", "2026-01-05 ", "0001-01-01"]
 _GROUP_LISTS = [["305.77", "305.770"], ["305.770", "305.770", None], ["unknown", "305.77"], ["1.1"], [""]]
 _CODES = ["35606", "L6584", "35601", "4004F", "l6584", None, ""]
@@ -236,8 +236,10 @@ ODD_DOCUMENTS = {
         {"negotiated_rates": [null, 7, {"negotiated_prices": "none", "provider_groups": {"npi": [1]}},
             {"provider_references": [305.770], "negotiated_prices": [{"negotiated_rate": "N/A"}]},
             {"provider_groups": [null, {"npi": [9000000001, "9000000001", null]}, {"npi": "x", "tin": []}],
-             "negotiated_prices": [null, {"negotiated_rate": " 1.25E2 ", "expiration_date": "2026", "service_code": 11}]}],
-         "notes": {"name": "nested", "negotiated_rates": [{}]}, "bundled_codes": null, "covered_services": [{"billing_code": 450}],
+             "negotiated_prices": [null,
+                {"negotiated_rate": " 1.25E2 ", "expiration_date": "2026", "service_code": 11}]}],
+         "notes": {"name": "nested", "negotiated_rates": [{}]}, "bundled_codes": null,
+         "covered_services": [{"billing_code": 450}],
          "billing_code": 4.50, "Name": "other case", "description": "\\u00e9 \\"in_network\\": [ 1, \\\\"},
         null, {}, [1] ],
       "provider_references": [{"provider_group_id": 305.770, "provider_groups": [{"npi": [1, null]}, {}]},
@@ -263,7 +265,9 @@ _ODD_RECORDS = [
 _REFERENCE = '{"provider_groups": [{"npi": [9000000005, "9000000006"], "tin": {"type": "ein", "value": "00-0000001"}}]}'
 
 ODD_TABLES = {
-    "payers": [{"feed_folder": name, "reporting_entity_name": name.upper()} for name in ("north", "south", "éa", "éb")],
+    "payers": [
+        {"feed_folder": name, "reporting_entity_name": name.upper()} for name in ("north", "south", "éa", "éb")
+    ],
     "raw_rates": _ODD_RATES,
     "raw_providers": _ODD_PROVIDERS,
     "feed_records": feed_records(ODD_FEED_FILES),

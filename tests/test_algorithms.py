@@ -46,7 +46,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         joined = component_of.get(source, frozenset([source])) | component_of.get(target, frozenset([target]))
         component_of.update(dict.fromkeys(joined, joined))
     found = defaultdict(list)
-    for node, component in graphs.connected_components(spark.createDataFrame(edges, "source int, target int")).collect():
+    graph = spark.createDataFrame(edges, "source int, target int")
+    for node, component in graphs.connected_components(graph).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(sorted(c) for c in set(component_of.values()) if len(c) > 1)
 
@@ -78,7 +79,8 @@ def test_similar_sets_are_all_found(spark, threshold):
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(str(threshold))
     ]
     members = [(number, member) for number, one in enumerate(sets) for member in one]
-    assert rows_of(similar_sets(spark.createDataFrame(members, "set_id int, member int"), threshold)) == ordered(expected)
+    found = similar_sets(spark.createDataFrame(members, "set_id int, member int"), threshold)
+    assert rows_of(found) == ordered(expected)
 
 
 def test_approximate_percentiles_are_within_one_percent_of_their_rank(spark, tables):

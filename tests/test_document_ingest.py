@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import monitoring
 from ratebook.operators.reconciliation import reconcile_segment_counts
-from ratebook.plans import ingest_reports, ingest_store
-from ratebook.plans.document_ingest import (
-    IngestSettings,
-    documents_to_npi_prices,
-    ingest_documents,
-    reingest_documents,
-    resume_ingest,
-)
+from ratebook.plans.ingest import reports, store
+from ratebook.plans.ingest.resume import resume_ingest
+from ratebook.plans.ingest.run import documents_to_npi_prices, ingest_documents, reingest_documents
+from ratebook.plans.ingest.settings import IngestSettings
 from ratebook.sources.documents import list_documents
 from ratebook.sources.warehouse import Warehouse
 from tests.compare import rows_of
@@ -28,7 +24,12 @@ FILES = {
     "b.v2.json": document(segment()),
     "broken.json": document(segment())[:-5],
 }
-RANGES = [("b.json.gz", 0, 0, 3, 3, 1), ("o'a.json", 0, 1, 3, 3, 1), ("o'a.json", 2, 3, 7, 7, 1), ("o'a.json", 4, 4, 5, 5, 1)]
+RANGES = [
+    ("b.json.gz", 0, 0, 3, 3, 1),
+    ("o'a.json", 0, 1, 3, 3, 1),
+    ("o'a.json", 2, 3, 7, 7, 1),
+    ("o'a.json", 4, 4, 5, 5, 1),
+]
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def files(spark, tmp_path):
 
 
 def stored_ranges(warehouse: Warehouse) -> list[tuple]:
-    return sorted(rows_of(ingest_reports.range_summary(warehouse, SMALL_STEPS.segments_per_range)))
+    return sorted(rows_of(reports.range_summary(warehouse, SMALL_STEPS.segments_per_range)))
 
 
 def stopped_ingest(spark, files) -> Warehouse:
@@ -52,7 +53,7 @@ def stopped_ingest(spark, files) -> Warehouse:
 
 def test_ingesting_twice_equals_ingesting_once(warehouse, files):
     for _ in range(2):
-        report = ingest_reports.ingest_summary(warehouse, ingest_documents(warehouse, files, SMALL_STEPS))
+        report = reports.ingest_summary(warehouse, ingest_documents(warehouse, files, SMALL_STEPS))
         assert sorted(rows_of(report.drop("message"))) == [
             ("b.json.gz", "success", 1, 1, 0, 3, 2),
             ("b.v2.json", "error", 0, 0, 0, 0, 0),
@@ -80,7 +81,7 @@ def test_a_new_version_replaces_its_file_and_nothing_else(spark, warehouse, file
     before = warehouse.read("file_headers")
     stage = write_files(tmp_path / "new", {"o'a.json": document(segment()), "unknown.json": document(segment())})
     statuses = reingest_documents(warehouse, list_documents(spark, stage))
-    assert sorted(rows_of(ingest_reports.reingest_summary(warehouse, before, statuses))) == [
+    assert sorted(rows_of(reports.reingest_summary(warehouse, before, statuses))) == [
         ("b.json.gz", "untouched", 1, 1, 0, 3),
         ("o'a.json", "replaced", 1, 1, 0, 1),
     ]
@@ -141,23 +142,24 @@ def test_views_follow_their_tables_and_inserts_get_default_times(spark, warehous
         for default in (row.start_time, row.inserted_at):
             assert before <= default.replace(tzinfo=UTC) <= datetime.now(UTC)
 
-    ingest_store.create_store(warehouse)
-    ingest_store.create_views(warehouse)
+    store.create_store(warehouse)
+    store.create_views(warehouse)
     insert_open_step("first.json")
     warehouse.append("task_log", frame(spark, "task_log", ODD_TABLES["task_log"][:1]))
     insert_open_step("second.json")
     assert count("ingest_elapsed") == 3
 
-    ingest_store.import_tables(warehouse, {name: frame(spark, name, ODD_TABLES[name]) for name in ingest_store.STORE_TABLES})
+    earlier = {name: frame(spark, name, ODD_TABLES[name]) for name in store.STORE_TABLES}
+    store.import_tables(warehouse, earlier)
     assert count("negotiated_prices") > 0
     assert {"provider_groups", "segment_chunk_raw"} < set(spark.table(warehouse.sql_name("negotiated_prices")).columns)
 
-    ingest_store.create_store(warehouse)
-    assert {count(view) for view in ingest_store.create_views(warehouse)} == {0}
+    store.create_store(warehouse)
+    assert {count(view) for view in store.create_views(warehouse)} == {0}
 
 
 def test_the_inventory_knows_what_was_ingested(spark, tmp_path):
     stage = write_files(tmp_path, {"data/twice.json": "é", "data/new.json": "", "elsewhere/a.json": ""})
-    inventory = ingest_reports.stage_inventory(spark, stage, frame(spark, "file_headers", ODD_TABLES["file_headers"]))
+    inventory = reports.stage_inventory(spark, stage, frame(spark, "file_headers", ODD_TABLES["file_headers"]))
     expected = [("data/new.json", 0, False), ("data/twice.json", 2, True), ("elsewhere/a.json", 0, False)]
     assert rows_of(inventory.drop("modified_at")) == expected

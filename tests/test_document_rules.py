@@ -15,7 +15,10 @@ from tests.samples import document, frame, group, npi, price, record, segment
 VALID = json.loads(
     document(
         segment(records=5, bundled_codes=[{"billing_code_type": "RC", "billing_code": "0450"}], unknown={"name": 1}),
-        segment(negotiated_rates=[record(price("12.50"), provider_groups=None, provider_references=["1.1"])], name="[x]"),
+        segment(
+            name="[looks nested]",
+            negotiated_rates=[record(price("12.50"), provider_groups=None, provider_references=["1.1"])],
+        ),
         provider_references=[
             {"provider_group_id": 1.1, "provider_groups": [group(9000000001, 0)]},
             {"provider_group_id": "1.10", "location": "https://files.example/group"},

@@ -15,7 +15,7 @@ from ratebook.sources.documents import list_documents, read_bodies, read_documen
 from ratebook.sources.json_pieces import cut_into_pieces
 from ratebook.sources.stage import list_files
 from tests.compare import assert_matches_sql, ordered, rows_of
-from tests.samples import ODD_DOCUMENTS, document, frame, segment, write_files
+from tests.samples import document, frame, segment, write_files
 
 TRICKY_TEXT = 'é "in_network": [ },{ \\" \\\\'
 LONG_DOCUMENT = json.dumps(

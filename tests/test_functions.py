@@ -75,7 +75,8 @@ def test_lists_keep_the_source_characters_of_numbers(evaluate):
         '["a 1, 2\\" 3\\\\", 4.50, ""]': ['a 1, 2" 3\\', "4.50", ""],
         "[]": [],
     }
-    expected |= dict.fromkeys(["[1,", "[1,]", "[01]", "[1.]", "[NaN]", "['a']", "[1] x", "[1]]", "[1],[2]", "1", "", None])
+    expected |= dict.fromkeys(["[1,", "[1,]", "[01]", "[1.]", "[NaN]", "['a']"])
+    expected |= dict.fromkeys(["[1] x", "[1]]", "[1],[2]", "1", "", None])
     assert evaluate(json_text.json_list("text"), expected) == expected
 
 

@@ -30,7 +30,8 @@ def stored(spark, tmp_path) -> Warehouse:
 
 def assert_holds(warehouse: Warehouse, table: str, expected: list[tuple]) -> None:
     rows = warehouse.read(table)
-    assert rows_of(rows) == rows_of(warehouse.spark.table(warehouse.sql_name(table)), *rows.columns) == ordered(expected)
+    by_name = warehouse.spark.table(warehouse.sql_name(table))
+    assert rows_of(rows) == rows_of(by_name, *rows.columns) == ordered(expected)
 
 
 def test_a_label_written_twice_counts_once(spark, stored):
