@@ -9,12 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+from ratebook.schemas import TEXT, struct
+
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SPACE = r"[ \t\r\n]*+"
 
 # \G chains each match to the one before, so digits inside strings are never taken for numbers.
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!{_SPACE}:)'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})(?!{_SPACE}:)'
 
 # Nearly all delivered lists hold only plain words and numbers, and can simply be split at commas.
 _PLAIN_ELEMENT = rf'(?:"[\w.-]++"|{_NUMBER})'
@@ -44,10 +46,15 @@ def parse_json(column: str, shape: str) -> Column:
 
 
 def parse_valid_json(column: str, shape: DataType) -> Column:
-    """Like `parse_json` for text known to be valid, however large and even if it repeats a key."""
-    return F.coalesce(
-        parse_json(column, shape.simpleString()), F.from_json(F.expr(_quote_numbers_sql(column)), shape)
-    )
+    """Like `parse_json` for text that is known to be valid, and more than twice as fast.
+
+    `from_json` does the work. It drops a whole list for one element of the wrong kind, so the rare
+    text in which it meets anything unexpected is parsed again the careful way.
+    """
+    wrapped = F.concat(F.lit('{"value":'), F.expr(_quote_numbers_sql(column)), F.lit("}"))
+    attempt = F.from_json(wrapped, struct(value=shape, misfit=TEXT), {"columnNameOfCorruptRecord": "misfit"})
+    careful = parse_json(column, shape.simpleString())
+    return F.transform(F.array(attempt), lambda got: F.coalesce(F.when(got.misfit.isNotNull(), careful), got.value))[0]
 
 
 def json_field(column: str, key: str) -> Column:

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.sources.folders import TemporaryFolder, literal_path
 
+# By default Parquet may go 10,000 rows without looking at their size, which is too long where a row can
+# be a chunk of megabytes: one unsplittable row group would then fill a task's memory.
+FREQUENT_SIZE_CHECKS = {"parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"}
+
 # Small row groups let many tasks read back what a single task wrote.
-ROW_GROUP_BYTES = 4 << 20
+_ROW_GROUPS = FREQUENT_SIZE_CHECKS | {"parquet.block.size": str(4 << 20)}
 
 _made_in_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_block", default=None)
 
@@ -59,5 +63,5 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -120,7 +120,7 @@ def _read_large(large: DataFrame, cutter: Cutter) -> tuple[DataFrame, DataFrame]
         )
     )
     valid_parts = parts.join(files.where(F.col("error").isNull()), "data_file", "left_semi")
-    return files, _renumber(_complete_chunks(pieces), valid_parts).select(PIECE.names)
+    return files, _renumber(_complete_chunks(pieces, cutter.part_bytes), valid_parts).select(PIECE.names)
 
 
 def _merged_objects(column: str) -> Column:
@@ -130,15 +130,14 @@ def _merged_objects(column: str) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.array_sort(found)["members"], ","), F.lit("}"))
 
 
-def _complete_chunks(pieces: DataFrame) -> DataFrame:
-    """Give their segment's scalars to the chunks of oversized segments, which left before those were known."""
-    is_early = (F.col("kind") == "chunk") & F.col("scalars").isNull()
-    early = pieces.where(is_early).drop("scalars")
-    if early.isEmpty():
-        return pieces
+def _complete_chunks(pieces: DataFrame, held_bytes: int) -> DataFrame:
+    """Give their segment's scalars to the chunks of oversized segments, which left before those were known.
+
+    Such segments are few, so their chunks can stay spread over the tasks that read them.
+    """
     segment = ["data_file", "part", "section", "position"]
-    scalars = pieces.where(F.col("kind") == "element").select(*segment, "scalars")
-    return pieces.where(~is_early).unionByName(early.join(scalars, segment))
+    oversized = pieces.where(F.col("text_size") > held_bytes).select(*segment, F.col("scalars").alias("late"))
+    return pieces.join(materialize(oversized), segment, "left").withColumn("scalars", F.coalesce("scalars", "late"))
 
 
 def _renumber(pieces: DataFrame, parts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ratebook.functions.names import path_piece
-from ratebook.scratch import scratch_folder
+from ratebook.scratch import FREQUENT_SIZE_CHECKS, scratch_folder
 from ratebook.sources import catalog
 from ratebook.sources.folders import Folder, literal_path
 
@@ -26,6 +26,7 @@ _WHOLE = "-whole"
 
 _NAME = re.compile(r"[A-Za-z0-9_]+")
 _LOAD_FOLDERS = "[0-9]*-*"
+_WRITE_OPTIONS = FREQUENT_SIZE_CHECKS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def load_label() -> Column:
@@ -138,7 +139,7 @@ class Warehouse:
         folder = self._folder(table)
         number = 1 + max(map(_number, folder.matches(_LOAD_FOLDERS)), default=0)
         path = f"{folder.uri}/{number:010d}-{label}{suffix}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         stored = self._scan(rows.schema, [path])
         self._schemas[path] = stored.schema
         catalog.point_load(self.spark, self.sql_name(table), stored.schema, self.loads(table), label)

@@ -8,8 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ratebook.functions import amounts, dates, json_text, names
+from ratebook.schemas import TEXTS, struct
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -120,3 +122,13 @@ def test_base_names(evaluate):
 def test_paths_are_decoded_below_a_root(evaluate):
     uris = ["file:/a/b%20c/d+%C3%A9%25/e", "file:///a/b/d+é%25/e", "s3a://bucket/a/b/d+%C3%A9%25/e"]
     assert set(evaluate(names.path_below("text", 2), uris).values()) == {"d+é%/e"}
+
+
+def test_valid_json_loses_only_its_parts_of_the_wrong_kind(evaluate):
+    expected = {
+        '[{"ids": [1.10]}, 7, {"ids": "x"}, {"ids": [2]}]': [(["1.10"],), None, (None,), (["2"],)],
+        '[{"ids": [1], "ids": [2.50], "IDS": [3]}]': [(["2.50"],)],
+        json.dumps([{"text": 'é"\\ 1' * 100_000, "ids": [1]}]): [(["1"],)],
+        "{}": None,
+    }
+    assert evaluate(json_text.parse_valid_json("text", ArrayType(struct(ids=TEXTS))), expected) == expected
