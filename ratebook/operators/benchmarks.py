@@ -7,13 +7,11 @@ from ratebook.frames import join_null_safe, row_count, stack, total, with_once
 from ratebook.functions.amounts import RATE, mean_of, mean_rate
 from ratebook.functions.dates import iso_date
 from ratebook.functions.json_text import json_field, service_codes
-from ratebook.operators.offers import ITEM, comparable, per_named_group, priced
+from ratebook.operators.offers import ITEM, MARKET, comparable, per_named_group, priced
 from ratebook.operators.price_views import chunk_amounts, join_headers, rate_chunks
 from ratebook.operators.quantiles import exact_quantiles
 from ratebook.scratch import materialize
 
-MARKET = ("billing_code", "billing_class")
-
 # The expiry date that payers give to a rate without an end.
 OPEN_ENDED = "9999-12-31"
 

@@ -7,14 +7,13 @@ from ratebook.frames import with_once
 from ratebook.functions.amounts import to_rate
 from ratebook.functions.names import is_npi
 
-# Rates that agree in these columns price the same thing.
-ITEM = ("billing_code", "billing_class", "negotiated_type")
+# Rates of one market are compared with each other, and rates of one item price the very same thing.
+MARKET = ("billing_code", "billing_class")
+ITEM = (*MARKET, "negotiated_type")
 
 # Rates of this type are shares of billed charges, not amounts of money.
 PERCENTAGE_TYPE = "percentage"
 
-GROUP_LIST = ("group_list_high", "group_list_low")
-
 
 def priced(raw_rates: DataFrame) -> DataFrame:
     """The rows with a usable amount, which is added as the decimal `rate`."""
@@ -50,18 +49,3 @@ def group_fan_out(raw_providers: DataFrame) -> DataFrame:
     """
     listed = raw_providers.where(F.array_size("npi") > 0)
     return listed.groupBy("provider_group_id").agg(F.sum(F.array_size("npi")).alias("fan_out"))
-
-
-def with_group_list(rates: DataFrame) -> DataFrame:
-    """Add the columns of GROUP_LIST, a 128-bit fingerprint of a rate row's whole `provider_references`."""
-    return rates.withColumns({name: F.xxhash64(F.lit(name), "provider_references") for name in GROUP_LIST})
-
-
-def reach_of_group_lists(raw_rates: DataFrame, members: DataFrame, member: str) -> DataFrame:
-    """The distinct pairs of a GROUP_LIST and a `member` of any of the list's groups.
-
-    A rate must count once for a provider who is in several of its groups. Many rates share one
-    list, so duplicates are removed per list, and rates can be aggregated before they fan out.
-    """
-    lists = with_group_list(raw_rates.select("provider_references").distinct())
-    return per_named_group(lists).join(members, "provider_group_id").select(*GROUP_LIST, member).distinct()

@@ -1,34 +1,30 @@
 """Prices seen from the provider's side: per NPI and per tax entity.
 
-A rate reaches a provider once, however many of its groups list that provider. Rates are
-aggregated per list of groups before they fan out (see `offers.reach_of_group_lists`).
+A rate reaches a provider once, however many of its groups list that provider (see `reach`).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.concurrency import run_together
 from ratebook.frames import join_null_safe, row_count
 from ratebook.functions.amounts import mean_of
-from ratebook.operators.benchmarks import MARKET
-from ratebook.operators.offers import (
-    GROUP_LIST,
-    comparable,
-    group_members,
-    per_named_group,
-    reach_of_group_lists,
-    valid_npis,
-    with_group_list,
-)
+from ratebook.operators.offers import MARKET, comparable, group_members, per_named_group, valid_npis
 from ratebook.operators.quantiles import exact_quantiles
+from ratebook.operators.reach import Reach
+
+
+def npi_reach(raw_providers: DataFrame) -> Reach:
+    """The well-formed NPIs that each provider group has had in any delivery."""
+    return Reach(group_members(raw_providers), "npi")
 
 
 def payer_gaps_by_npi(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Per provider, code and class with several payers: the payers with the lowest and highest mean rate."""
     labelled = raw_rates.withColumnRenamed("reporting_entity_name", "payer").where(F.col("payer") != "")
-    lists = with_group_list(comparable(labelled)).groupBy(*GROUP_LIST, *MARKET, "payer")
-    totals = lists.agg(F.sum("rate").alias("rate_sum"), row_count().alias("rate_count"))
-    reached = totals.join(reach_of_group_lists(raw_rates, group_members(raw_providers), "npi"), [*GROUP_LIST])
-    means = reached.groupBy("npi", *MARKET, "payer").agg(mean_of(F.sum("rate_sum"), F.sum("rate_count")).alias("mean"))
+    prices = comparable(labelled).withColumn("prices", F.lit(1))
+    totals = npi_reach(raw_providers).aggregate(prices, [*MARKET, "payer"], _sums("rate", "prices"))
+    means = totals.withColumn("mean", mean_of(F.col("rate"), F.col("prices")))
     extremes = means.groupBy("npi", *MARKET).agg(
         row_count().alias("payer_count"),
         F.min(F.struct("mean", "payer")).alias("low"),
@@ -49,43 +45,41 @@ def payer_gaps_by_npi(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFra
 
 def tin_price_index(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Per tax entity, the geometric mean of its rates over their markets' medians; 1 is the market level."""
-    prices = comparable(raw_rates)
-    medians = exact_quantiles(prices, MARKET, "rate", {"median": 0.5})
-    lists = with_group_list(prices).groupBy(*GROUP_LIST, *MARKET)
-    totals = lists.agg(F.sum(F.ln("rate")).alias("logs"), row_count().alias("n"))
-    ratios = join_null_safe(totals, medians, MARKET).withColumn("logs", F.col("logs") - F.col("n") * F.ln("median"))
-
+    prices = comparable(raw_rates).withColumns({"log_rates": F.ln("rate"), "prices": F.lit(1)})
     tins = raw_providers.where(F.col("tin_value") != "").select("provider_group_id", "tin_value").distinct()
-    owned = ratios.join(reach_of_group_lists(raw_rates, tins, "tin_value"), [*GROUP_LIST])
-    return owned.groupBy("tin_value").agg(
-        F.sum("n").alias("price_count"),
-        F.count_distinct("billing_code").alias("code_count"),
-        F.exp(F.sum("logs") / F.sum("n")).alias("price_index"),
+    medians, totals = run_together(
+        raw_rates.sparkSession,
+        lambda: exact_quantiles(prices, MARKET, "rate", {"median": 0.5}),
+        lambda: Reach(tins, "tin_value").aggregate(prices, MARKET, _sums("log_rates", "prices")),
+    )
+    log_ratios = F.col("log_rates") - F.col("prices") * F.ln("median")
+    return (
+        join_null_safe(totals, medians, MARKET)
+        .groupBy("tin_value")
+        .agg(
+            F.sum("prices").alias("price_count"),
+            F.count_distinct("billing_code").alias("code_count"),
+            F.exp(F.sum(log_ratios) / F.sum("prices")).alias("price_index"),
+        )
     )
 
 
-def npi_price_ranges(raw_rates: DataFrame, members: DataFrame) -> DataFrame:
-    """Each provider's count, range and last delivery of prices per code. `members` are `group_members`."""
-    single = with_group_list(comparable(raw_rates)).select(
-        *GROUP_LIST,
-        "billing_code",
-        F.lit(1).alias("price_count"),
-        F.col("rate").alias("min_rate"),
-        F.col("rate").alias("max_rate"),
-        F.col("delivered_at").alias("last_delivered_at"),
+def npi_price_ranges(raw_rates: DataFrame, providers: Reach) -> DataFrame:
+    """Each provider's count, range and last delivery of prices per code, given `npi_reach`."""
+    single_prices = comparable(raw_rates).withColumns(
+        {
+            "price_count": F.lit(1),
+            "min_rate": F.col("rate"),
+            "max_rate": F.col("rate"),
+            "last_delivered_at": F.col("delivered_at"),
+        }
     )
-    lists = combine_price_ranges(single, GROUP_LIST)
-    return combine_price_ranges(lists.join(reach_of_group_lists(raw_rates, members, "npi"), [*GROUP_LIST]))
+    return providers.aggregate(single_prices, ["billing_code"], _range_measures())
 
 
-def combine_price_ranges(ranges: DataFrame, owner: tuple[str, ...] = ("npi",)) -> DataFrame:
-    """Merge price ranges that describe different rates of the same owner and code."""
-    return ranges.groupBy(*owner, "billing_code").agg(
-        F.sum("price_count").alias("price_count"),
-        F.min("min_rate").alias("min_rate"),
-        F.max("max_rate").alias("max_rate"),
-        F.max("last_delivered_at").alias("last_delivered_at"),
-    )
+def combine_price_ranges(ranges: DataFrame) -> DataFrame:
+    """Merge rows of `npi_price_ranges` that were made from different rates."""
+    return ranges.groupBy("npi", "billing_code").agg(*_range_measures())
 
 
 def approx_npi_reach(raw_rates: DataFrame, raw_providers: DataFrame, precision: int = 13) -> DataFrame:
@@ -100,3 +94,16 @@ def approx_npi_reach(raw_rates: DataFrame, raw_providers: DataFrame, precision:
     reached = per_named_group(raw_rates).select(*keys, "provider_group_id").distinct()
     estimate = F.hll_sketch_estimate(F.hll_union_agg("members"))
     return reached.join(sketches, "provider_group_id").groupBy(*keys).agg(estimate.alias("approx_npis"))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _range_measures() -> list[Column]:
+    return [
+        F.sum("price_count").alias("price_count"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
+    ]

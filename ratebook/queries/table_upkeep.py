@@ -79,7 +79,7 @@ MASKED_RATES_COPY_SQL = statement("""
 def label_blank_payers(spark: SparkSession, folder: str) -> DataFrame:
     """Fill in blank payer labels in a stored copy of the landed rates, and count the rows of each label."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace("raw_rates", read_table(spark, folder, "raw_rates"))
+    warehouse.replace("raw_rates", read_table(spark, folder, "raw_rates", spread=True))
     return feed_load.label_blank_payers(warehouse, read_table(spark, folder, "payers"))
 
 

@@ -11,10 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ratebook.operators import monitoring
 from ratebook.operators.averages import payer_code_averages
 from ratebook.operators.flatten import rates_by_group
-from ratebook.operators.offers import group_members
-from ratebook.operators.provider_prices import combine_price_ranges, npi_price_ranges
+from ratebook.operators.provider_prices import combine_price_ranges, npi_price_ranges, npi_reach
 from ratebook.operators.quality import daily_null_counts
-from ratebook.scratch import materialize
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming.sink import append_mergeable, start_job
 
@@ -40,12 +38,14 @@ def start_npi_price_ranges(
     warehouse: Warehouse, raw_rates: DataFrame, raw_providers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each provider's price range per code, for `read_npi_price_ranges`. The providers are static."""
-    members = materialize(group_members(raw_providers))
+    providers = npi_reach(raw_providers)
 
     def store(rates: DataFrame, label: str) -> None:
-        append_mergeable(warehouse, NPI_PRICE_RANGES, npi_price_ranges(rates, members), label, combine_price_ranges)
+        append_mergeable(warehouse, NPI_PRICE_RANGES, npi_price_ranges(rates, providers), label, combine_price_ranges)
 
-    return start_job(warehouse, NPI_PRICE_RANGES, raw_rates, store, every)
+    # Spark cannot see which columns a batch function uses, so the others are dropped beforehand.
+    needed = raw_rates.select("billing_code", "negotiated_rate", "provider_references", "delivered_at")
+    return start_job(warehouse, NPI_PRICE_RANGES, needed, store, every)
 
 
 def read_npi_price_ranges(warehouse: Warehouse) -> DataFrame:

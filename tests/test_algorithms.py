@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import flatten, graphs, quantiles
 from ratebook.operators.price_views import negotiated_prices
+from ratebook.operators.reach import Reach
 from ratebook.operators.similarity import similar_sets
 from ratebook.queries import benchmarks, lookups, table_builds
 from ratebook.queries.sql_terms import statement
@@ -37,6 +38,24 @@ def test_quantiles_are_exact(spark, monkeypatch, largest_sorted_bin):
         assert summary == pytest.approx([len(own), min(own), max(own), sum(own)])
 
 
+def test_a_rate_counts_once_for_each_member_of_its_groups(spark):
+    chance = random.Random(6)
+    groups = {str(number): set(chance.sample(range(30), chance.randrange(6))) for number in range(20)}
+    groups["hot"] = set(range(0, 30, 2))
+    ids = [*groups, *["hot"] * 10, "unknown", None]
+    rates = [(chance.choices(ids, k=chance.randrange(5)), chance.choice(["a", None]), number) for number in range(500)]
+    expected = Counter()
+    for listed, key, amount in rates:
+        for member in set().union(*(groups.get(group, ()) for group in listed)):
+            expected[member, key] += amount
+
+    members = [(group, member) for group, members in groups.items() for member in members]
+    reach = Reach(spark.createDataFrame(members, "provider_group_id string, member int"), "member")
+    rows = spark.createDataFrame([*rates, (None, "a", 1)], "provider_references array<string>, key string, amount int")
+    found = reach.aggregate(rows, ["key"], [F.sum("amount").alias("amount")])
+    assert rows_of(found) == ordered((*owner, amount) for owner, amount in expected.items())
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(2)
     edges = [(node, node + 1) for node in range(600)] + [(1000, node) for node in range(1001, 1400)] + [(5000, 5000)]

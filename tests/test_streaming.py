@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ratebook.operators import monitoring
 from ratebook.operators.averages import payer_code_averages
 from ratebook.operators.flatten import rates_by_group
-from ratebook.operators.offers import group_members
-from ratebook.operators.provider_prices import npi_price_ranges
+from ratebook.operators.provider_prices import npi_price_ranges, npi_reach
 from ratebook.operators.quality import daily_null_counts
 from ratebook.sources import feeds
 from ratebook.sources.warehouse import Warehouse
@@ -79,7 +78,7 @@ def test_null_monitor(warehouse, run_with_failures):
 def test_npi_price_ranges(spark, warehouse, run_with_failures):
     providers = frame(spark, "raw_providers", ODD_TABLES["raw_providers"])
     rates = run_with_failures("raw_rates", partial(summaries.start_npi_price_ranges, raw_providers=providers))
-    expected = npi_price_ranges(rates, group_members(providers))
+    expected = npi_price_ranges(rates, npi_reach(providers))
     assert rows_of(summaries.read_npi_price_ranges(warehouse)) == rows_of(expected)
     assert len(warehouse.loads(summaries.NPI_PRICE_RANGES)) == 2
 
