@@ -100,7 +100,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the folders that no table uses any more."""
+    """List the folders that no table uses any more, in the order in which to delete them."""
     for table in warehouse.tables():
         for folder in warehouse.superseded(table):
             print(folder)
@@ -146,14 +146,19 @@ def _parser() -> argparse.ArgumentParser:
     job("superseded", _superseded)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.", parents=[shared])
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="see list-queries")
     query.add_argument("tables", help="the folder that holds <table>.parquet")
+    commands.add_parser("list-queries", help="Say what each ready-made query returns.")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.command == "list-queries":
+        for name, query in sorted(ready_made_queries().items()):
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratebook").setLevel(logging.INFO)
     spark = spark or build_session(options.local)

@@ -83,7 +83,7 @@ def _word_weights(wordings: DataFrame) -> DataFrame:
     uses = wordings.select("code", "rows", F.explode(F.array_distinct(words)).alias("word"))
     terms = materialize(uses.groupBy("code", "word").agg(F.sum("rows").alias("rows")))
     standard_codes = wordings.where(~_is_local()).select("code").distinct().count()
-    frequencies = terms.groupBy("word").agg(F.count_if(~_is_local()).alias("frequency"))
+    frequencies = materialize(terms.groupBy("word").agg(F.count_if(~_is_local()).alias("frequency")))
     rarity = F.ln(1 + F.lit(standard_codes + 1) / (F.col("frequency") + 1))
     weighted = terms.join(frequencies, "word").withColumn("tf_idf", F.col("rows") * rarity)
     lengths = weighted.groupBy("code").agg(F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("length"))
@@ -94,15 +94,19 @@ def _word_weights(wordings: DataFrame) -> DataFrame:
 def _similar_codes(vectors: DataFrame, min_similarity: float) -> DataFrame:
     """All (code, standard, similarity) that reach `min_similarity`.
 
-    The commonest words of a local code cannot reach it alone while their part of the vector is
-    shorter than that. So only the rarer words propose candidates, and no match is missed.
+    Take the rarest word that two codes share. Their cosine is at most the product of the lengths of
+    what remains of both vectors from that word on. So only a code's rarer words need to propose
+    candidates, common words propose hardly any, and still no match is missed.
     """
-    local = vectors.where(_is_local() & (F.col("frequency") > 0))
-    standard = vectors.where(~_is_local()).select("code", "word", "tf_idf").toDF("standard", "word", "other")
+    matchable = vectors.where(F.col("frequency") > 0)
     commonest_first = -(F.col("frequency") * _SLICES + F.pmod(F.xxhash64("word"), F.lit(_SLICES)))
-    ranked = weighted_ranks(local, ["code"], commonest_first, "word", F.col("tf_idf") ** 2)
-    telling = ranked.where(F.col("before") + F.col("weight") >= min_similarity**2 - 1e-9)
-    candidates = telling.join(standard, "word").select("code", "standard").distinct()
+    ranked = weighted_ranks(matchable, ["code"], commonest_first, "word", F.col("tf_idf") ** 2)
+    telling = materialize(ranked.where(F.col("before") + F.col("weight") >= min_similarity**2 - 1e-9))
+    proposed = telling.where(~_is_local()).select(F.col("code").alias("standard"), "word")
+    candidates = telling.where(_is_local()).join(proposed, "word").select("code", "standard").distinct()
+
+    local = matchable.where(_is_local())
+    standard = matchable.where(~_is_local()).select("code", "word", "tf_idf").toDF("standard", "word", "other")
     products = candidates.join(local, "code").join(standard, ["standard", "word"])
     cosine = F.least(F.sum(F.col("tf_idf") * F.col("other")), F.lit(1.0))
     pairs = products.groupBy("code", "standard").agg(cosine.alias("similarity"))

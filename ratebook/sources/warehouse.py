@@ -75,7 +75,7 @@ class Warehouse:
         return current
 
     def superseded(self, table: str) -> list[str]:
-        """Folders of replaced or failed writes that are older than the table's last good one."""
+        """Folders of replaced or failed writes, oldest first, which is the order in which to delete them."""
         folder, current = self._folder(table), set(self.loads(table).values())
         written = (f"{folder.uri}/{name}" for name in folder.matches(_LOAD_FOLDERS))
         return [path for path in written if path not in current and path < max(current, default="")]

@@ -1,6 +1,6 @@
 """The command line, from delivered files to an answer. The files are made up for the tests."""
 
-from ratebook.cli import main, ready_made_queries
+from ratebook.cli import main
 from tests.compare import rows_of
 from tests.samples import document, rate_line, segment, write_files
 
@@ -40,6 +40,8 @@ def test_documents_from_files_to_sql(spark, tmp_path):
 
 
 def test_ready_made_queries_run_by_name(spark, small_tables, capsys):
-    assert "warehouse_with_rates" not in ready_made_queries()
+    assert main(["list-queries"]) == 0
+    listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert "avg_rate_by_payer" in listed and "warehouse_with_rates" not in listed
     assert main(["query", "avg_rate_by_payer", small_tables], spark) == 0
     assert "reporting_entity_name" in capsys.readouterr().out
