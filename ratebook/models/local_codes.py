@@ -78,14 +78,20 @@ def _wordings(raw_rates: DataFrame) -> DataFrame:
 
 
 def _word_weights(wordings: DataFrame) -> DataFrame:
-    """Unit vectors as (code, word, tf_idf, frequency). A word counts as often as rows of the code use it."""
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(_WORD), 0)
-    uses = wordings.select("code", "rows", F.explode(F.array_distinct(words)).alias("word"))
-    terms = materialize(uses.groupBy("code", "word").agg(F.sum("rows").alias("rows")))
+    """Unit vectors as (code, word, tf_idf, frequency).
+
+    Each row of a code adds its name and its description with the same weight, however long they are.
+    """
+    texts = wordings.groupBy("code", "name", "description").agg(F.sum("rows").alias("rows"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    uses = with_once(texts.withColumn("text", F.explode(F.array("name", "description"))), "words", words).select(
+        "code", (F.col("rows") / F.sqrt(F.size("words"))).alias("use"), F.explode("words").alias("word")
+    )
+    terms = materialize(uses.groupBy("code", "word").agg(F.sum("use").alias("use")))
     standard_codes = wordings.where(~_is_local()).select("code").distinct().count()
     frequencies = materialize(terms.groupBy("word").agg(F.count_if(~_is_local()).alias("frequency")))
     rarity = F.ln(1 + F.lit(standard_codes + 1) / (F.col("frequency") + 1))
-    weighted = terms.join(frequencies, "word").withColumn("tf_idf", F.col("rows") * rarity)
+    weighted = terms.join(frequencies, "word").withColumn("tf_idf", F.col("use") * rarity)
     lengths = weighted.groupBy("code").agg(F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("length"))
     unit = (F.col("tf_idf") / F.col("length")).alias("tf_idf")
     return weighted.join(lengths, "code").select("code", "word", unit, "frequency")

@@ -91,4 +91,5 @@ def test_every_reported_path_leads_to_what_was_found(spark, tables):
             if row.violation == "missing_field":
                 assert parent.get(last) is None
             elif row.found is not None:
-                assert parent[last] == (json.loads(row.found) if row.violation == "wrong_type" else row.found)
+                is_json = row.violation == "wrong_type" or isinstance(parent[last], bool)
+                assert parent[last] == (json.loads(row.found) if is_json else row.found)

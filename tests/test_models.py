@@ -94,10 +94,11 @@ def test_an_unfamiliar_code_gets_the_commonest_type_if_there_is_any(spark):
 def test_price_decides_between_equal_wordings_and_strangers_stay_unmatched(spark):
     knee = {"name": "Knee scan", "description": "Knee scan of the left joint, without contrast"}
     local = {"billing_code_type": "LOCAL"}
+    small_print = " ".join(f"clause{number}" for number in range(200))
     rates = [
         rate("900", code="11111", **knee),
         rate("100", code="22222", **knee),
-        rate("100", code="33333", name="Hand splint", description="Hand splint of the left side"),
+        rate("100", code="33333", name="Hand splint", description=f"Hand splint of the left side; {small_print}"),
         rate("110", code="x-1 ", name="KNEE SCAN", description="knee scan left joint - w/o contrast", **local),
         rate("800", code="X-1", feed_file="south/rates/a.csv", **knee, **local),
         rate("N/A", code="X-2", name="Hand splint", description="left side", **local),
