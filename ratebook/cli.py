@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import ratebook.queries
 from ratebook.operators.history import rate_offers
 from ratebook.operators.labels import fill_blank_labels
-from ratebook.plans import current_rates, feed_load, refresh
+from ratebook.plans import current_rates, feed_load, masking, refresh
 from ratebook.plans.ingest.reports import ingest_summary
 from ratebook.plans.ingest.resume import resume_ingest
 from ratebook.plans.ingest.run import ingest_documents, rebuild_price_tables
@@ -26,6 +26,18 @@ from ratebook.session import build_session
 from ratebook.sources import feeds
 from ratebook.sources.documents import list_documents
 from ratebook.sources.warehouse import Warehouse
+from ratebook.streaming import loads, summaries
+from ratebook.streaming.sink import read_arrivals
+
+# Each streaming job with the input table whose rows it follows.
+STREAMS = {
+    "feeds": ("feed_records", loads.start_feed_load),
+    "documents": ("rate_files", loads.start_document_load),
+    "payer-averages": ("raw_rates", summaries.start_payer_code_averages),
+    "npi-ranges": ("raw_rates", summaries.start_npi_price_ranges),
+    "null-monitor": ("raw_rates", summaries.start_null_monitor),
+    "ingest-progress": ("task_log", summaries.start_ingest_progress),
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -89,16 +101,37 @@ def _cluster(warehouse: Warehouse, options: argparse.Namespace) -> None:
     cluster_table(warehouse, options.table, *options.columns)
 
 
+def _clone(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store an independent copy of a table."""
+    warehouse.clone(options.table, options.copy)
+
+
+def _mask(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Hide a column from all but some roles."""
+    masking.bind_mask(warehouse, options.table, options.column, masking.Mask(tuple(options.allow)))
+
+
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the warehouse's tables and views."""
+    """Run Spark SQL over the warehouse's tables and views, with their masks applied."""
+    session = warehouse.spark.newSession()
+    warehouse = Warehouse(session, warehouse.root, warehouse.namespace)
     warehouse.publish()
     if set(STORE_TABLES) <= set(warehouse.tables()):
         create_views(warehouse)
-    session = warehouse.spark.newSession()
+    masking.create_masked_views(warehouse)
+    session.sql(f"SET VAR {masking.ROLE_VARIABLE} = :role", {"role": options.role})
     session.catalog.setCurrentDatabase(warehouse.namespace)
     _emit(session.sql(options.statement), options)
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    table, start = STREAMS[options.job]
+    if start is summaries.start_npi_price_ranges:
+        start = partial(start, raw_providers=warehouse.read(feeds.PROVIDERS.landing_table))
+    start(warehouse, read_arrivals(warehouse.spark, options.inbox, table), every=options.every).awaitTermination()
+
+
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more, in the order in which to delete them."""
     for table in warehouse.tables():
@@ -142,7 +175,20 @@ def _parser() -> argparse.ArgumentParser:
     cluster = job("cluster", _cluster)
     cluster.add_argument("table")
     cluster.add_argument("columns", nargs="+")
-    job("sql", _sql).add_argument("statement")
+    clone = job("clone", _clone)
+    clone.add_argument("table")
+    clone.add_argument("copy")
+    mask = job("mask", _mask)
+    mask.add_argument("table")
+    mask.add_argument("column")
+    mask.add_argument("--allow", nargs="*", default=masking.Mask().allowed_roles, metavar="ROLE")
+    sql = job("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--role", help="the reader's role; without one every mask applies")
+    stream = job("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default stop when caught up")
     job("superseded", _superseded)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.", parents=[shared])

@@ -5,12 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.concurrency import task_count
 from ratebook.frames import row_count
 from ratebook.operators.ranking import weighted_ranks
 from ratebook.scratch import materialize
 
 # A very large set is ranked in this many slices for each frequency of its members.
 _SLICES = 64
+_COPIES_PER_SALT = 100
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
@@ -26,11 +28,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     originals = copies.where(F.col("set_id") == F.col("original"))
     different = _similar_distinct_sets(members.join(originals, "set_id", "left_semi"), Fraction(str(threshold)))
     equal = originals.select("original", "original", "size", F.lit(1.0)).toDF(*different.columns)
-
-    def copies_of(side: str) -> DataFrame:
-        return copies.select(F.col("original").alias(side), F.col("set_id").alias(f"{side}_copy"))
-
-    pairs = different.union(equal).join(copies_of("small"), "small").join(copies_of("large"), "large")
+    pairs = _pair_copies(different.union(equal), copies)
     return pairs.where((F.col("small") != F.col("large")) | (F.col("small_copy") < F.col("large_copy"))).select(
         F.least("small_copy", "large_copy").alias("set_a"),
         F.greatest("small_copy", "large_copy").alias("set_b"),
@@ -39,16 +37,34 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _pair_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Repeat each pair of originals for all their copies, as `small_copy` and `large_copy`.
+
+    The second join is salted in proportion to the copies, so the pairs of a much copied set do not
+    all come from one task.
+    """
+    salts = F.ceil(F.col("copies") / _COPIES_PER_SALT)
+    small = copies.select(F.col("original").alias("small"), F.col("set_id").alias("small_copy"))
+    large = copies.select(
+        F.col("original").alias("large"),
+        F.col("set_id").alias("large_copy"),
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+    )
+    counted = pairs.join(copies.select(F.col("set_id").alias("large"), "copies"), "large")
+    salted = counted.join(small, "small").withColumn("salt", F.pmod(F.xxhash64("small_copy"), salts))
+    return salted.repartition(task_count(pairs.sparkSession), "large", "salt").join(large, ["large", "salt"])
+
+
 def _name_originals(members: DataFrame) -> DataFrame:
-    """set_id, size and `original`, the lowest id among the sets with the same size and 128-bit fingerprint."""
+    """set_id, size, the number of `copies` with that size and 128-bit fingerprint, and their lowest id."""
     content = ["size", "first_hash", "second_hash"]
     sets = members.groupBy("set_id").agg(
         row_count().alias("size"),
         F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("first_hash"),
         F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("second_hash"),
     )
-    originals = materialize(sets.groupBy(*content).agg(F.min("set_id").alias("original")))
-    return sets.join(originals, content).select("set_id", "size", "original")
+    originals = sets.groupBy(*content).agg(row_count().alias("copies"), F.min("set_id").alias("original"))
+    return sets.join(materialize(originals), content).select("set_id", "size", "copies", "original")
 
 
 def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,6 +1,5 @@
 """Build the tables that analysts query, each from scratch."""
 
-import threading
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from ratebook.functions.json_text import service_codes
 from ratebook.operators import flatten
 from ratebook.operators.price_views import negotiated_prices
 from ratebook.operators.quality import invalid_values
-from ratebook.plans.table_changes import clone_table, read_clustered, update_rows
+from ratebook.plans.table_changes import read_clustered, update_rows
 from ratebook.schemas import TEXTS
 from ratebook.sources.warehouse import Warehouse
 
@@ -24,9 +23,8 @@ RATES_WITH_SERVICE_LISTS = "rates_with_service_lists"
 DOCUMENT_PRICES = "document_prices"
 DOCUMENT_NPI_PRICES = "document_npi_prices"
 
-# The deliveries that all four derived tables are known to hold. Builds may run side by side.
+# The deliveries that all four derived tables are known to hold.
 APPLIED_DELIVERIES = "applied_deliveries"
-_forgetting = threading.Lock()
 
 
 def build_rates(warehouse: Warehouse, raw_rates: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def build_flattened_rates(warehouse: Warehouse, raw_rates: DataFrame, raw_provid
 
 def parse_service_codes(warehouse: Warehouse) -> DataFrame:
     """Copy the stored rate table and give the copy its service codes as the list `service_code_array`."""
-    clone_table(warehouse, RATES, RATES_WITH_SERVICE_LISTS)
+    warehouse.clone(RATES, RATES_WITH_SERVICE_LISTS)
     warehouse.add_column(RATES_WITH_SERVICE_LISTS, "service_code_array", TEXTS)
     return update_rows(warehouse, RATES_WITH_SERVICE_LISTS, {"service_code_array": service_codes("service_code")})
 
@@ -75,8 +73,7 @@ def build_npi_price_table(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
 
 def _rebuild(warehouse: Warehouse, table: str, rows: DataFrame, **reports: DataFrame) -> DataFrame:
     """Replace a derived table and its reports. The next refresh then starts over, lest it add rows twice."""
-    with _forgetting:
-        if warehouse.exists(APPLIED_DELIVERIES):
-            warehouse.create(APPLIED_DELIVERIES, warehouse.read(APPLIED_DELIVERIES).schema)
+    if warehouse.exists(APPLIED_DELIVERIES):
+        warehouse.create(APPLIED_DELIVERIES, warehouse.read(APPLIED_DELIVERIES).schema)
     writes = (partial(warehouse.replace, name, content) for name, content in {table: rows, **reports}.items())
     return run_together(warehouse.spark, *writes)[0]

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
@@ -49,6 +49,8 @@ def load_feeds(
     Returns target_table, feed_file and action for every delivered file: 'loaded', or 'skipped' if it
     was loaded before. A file arrives wholly or not at all, and after a failure the call is repeated.
     """
+    if files_per_load < 1:
+        raise ValueError("files_per_load must be at least 1")
     files = materialize(feeds.list_feed_files(warehouse.spark, stage))
 
     def load(feed: Feed) -> DataFrame:
@@ -66,12 +68,8 @@ def load_feeds(
 def feeds_to_analytics(warehouse: Warehouse, stage: str, payers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The whole feed route: load, label every rate by its folder, and rebuild the rate and provider tables."""
     load_feeds(warehouse, stage, label_rates=partial(labels.overwrite_labels, payers=payers))
-    rates, providers = run_together(
-        warehouse.spark,
-        partial(build_rates, warehouse, warehouse.read(feeds.RATES.landing_table)),
-        partial(build_providers, warehouse, warehouse.read(feeds.PROVIDERS.landing_table)),
-    )
-    return rates, providers
+    raw_rates, raw_providers = (warehouse.read(feed.landing_table) for feed in feeds.FEEDS)
+    return build_rates(warehouse, raw_rates), build_providers(warehouse, raw_providers)
 
 
 def load_summary(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
@@ -81,19 +79,11 @@ def load_summary(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
         target = F.lit(feed.landing_table).alias("target_table")
         for table, count in ((feed.landing_table, "rows_after"), (rejects_table(feed), "rejected")):
             if warehouse.exists(table):
-                parts.append(warehouse.read(table).select(target, "feed_file", F.lit(1).alias(count)))
+                parts.append(warehouse.read(table).groupBy(target, "feed_file").agg(row_count().alias(count)))
     action = F.coalesce(F.max("action"), F.lit("kept"))
-    return (
-        stack(*parts)
-        .groupBy("target_table", "feed_file", "action")
-        .agg(total("rows_after").alias("rows_after"), total("rejected").alias("rejected"))
-        .groupBy("target_table", "feed_file")
-        .agg(
-            action.alias("action"),
-            F.sum("rows_after").alias("rows_after"),
-            F.when(action == "loaded", F.sum("rejected")).otherwise(0).alias("rejected"),
-        )
-    )
+    rejected = F.when(action == "loaded", total("rejected")).otherwise(0)
+    files = stack(*parts).groupBy("target_table", "feed_file")
+    return files.agg(action.alias("action"), total("rows_after").alias("rows_after"), rejected.alias("rejected"))
 
 
 def label_blank_payers(warehouse: Warehouse, payers: DataFrame) -> DataFrame:
@@ -108,7 +98,7 @@ def label_blank_payers(warehouse: Warehouse, payers: DataFrame) -> DataFrame:
     fill = partial(labels.fill_blank_labels, payers=payers)
     rewrite_loads(warehouse, table, lambda landed: landed.where(labels.has_blank_label()), fill)
 
-    def filled(label: str):
+    def filled(label: str) -> Column:
         return F.when(F.col(label) != F.col(f"old_{label}"), F.col("row_count"))
 
     both = (labels.TYPE, labels.NAME)

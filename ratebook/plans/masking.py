@@ -55,25 +55,28 @@ def bind_mask(warehouse: Warehouse, table: str, column: str, mask: Mask) -> None
     warehouse.replace(COLUMN_MASKS, binding)
 
 
-def bound_masks(warehouse: Warehouse, table: str) -> dict[str, Mask]:
-    """The table's masks by column."""
-    if not warehouse.exists(COLUMN_MASKS):
-        return {}
-    bindings = warehouse.read(COLUMN_MASKS).where(F.col("table_name") == table).collect()
-    return {row.column_name: Mask(tuple(row.allowed_roles), row.replacement) for row in bindings}
+def bound_masks(warehouse: Warehouse) -> dict[str, dict[str, Mask]]:
+    """All masks, by table and column."""
+    masks: dict[str, dict[str, Mask]] = {}
+    if warehouse.exists(COLUMN_MASKS):
+        for row in warehouse.read(COLUMN_MASKS).collect():
+            masks.setdefault(row.table_name, {})[row.column_name] = Mask(tuple(row.allowed_roles), row.replacement)
+    return masks
 
 
 def read_as(warehouse: Warehouse, table: str, role: str | None) -> DataFrame:
     """Read a table with its masks applied for `role`; None is a reader without a role."""
-    return apply_masks(warehouse.read(table), bound_masks(warehouse, table), role)
+    return apply_masks(warehouse.read(table), bound_masks(warehouse).get(table, {}), role)
 
 
-def create_masked_view(warehouse: Warehouse, table: str, view: str) -> None:
-    """Offer the table to SQL as a temporary view that follows `SET VAR reader_role = '...'`."""
-    masks = bound_masks(warehouse, table)
-    columns = ", ".join(
-        f"{masks[name].sql(name, f'system.session.{ROLE_VARIABLE}')} AS `{name}`" if name in masks else f"`{name}`"
-        for name in warehouse.read(table).columns
-    )
+def create_masked_views(warehouse: Warehouse) -> None:
+    """Give each table with a mask a temporary view of the same name that follows `SET VAR reader_role`.
+
+    In SQL the view takes precedence over the table, unless the name is qualified by the namespace.
+    """
     warehouse.spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS SELECT {columns} FROM {warehouse.sql_name(table)}")
+    for table, masks in bound_masks(warehouse).items():
+        masked = {column: mask.sql(column, f"system.session.{ROLE_VARIABLE}") for column, mask in masks.items()}
+        columns = ", ".join(f"{masked.get(name, f'`{name}`')} AS `{name}`" for name in warehouse.read(table).columns)
+        source = warehouse.sql_name(table)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{table}` AS SELECT {columns} FROM {source}")

@@ -1,4 +1,4 @@
-"""Copy, update, delete from and cluster stored tables. Parquet cannot change in place, so each rewrites."""
+"""Update, delete from and cluster stored tables. Parquet cannot change in place, so each rewrites."""
 
 import math
 from collections.abc import Callable, Mapping
@@ -14,11 +14,6 @@ CLUSTERED_FILE_BYTES = 64 << 20
 FEWEST_CLUSTERED_FILES = 8
 
 
-def clone_table(warehouse: Warehouse, source: str, target: str) -> DataFrame:
-    """Store an independent copy that shares no file with its source."""
-    return warehouse.replace(target, warehouse.read(source))
-
-
 def update_rows(
     warehouse: Warehouse, table: str, assignments: Mapping[str, Column], where: Column | None = None
 ) -> DataFrame:

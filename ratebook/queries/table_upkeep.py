@@ -12,7 +12,7 @@ from ratebook.operators.flatten import rates_by_group, rates_by_service_code
 from ratebook.operators.reconciliation import row_changes
 from ratebook.plans import analytics_tables, feed_load, masking, refresh
 from ratebook.plans.analytics_tables import DERIVED_TABLES, FLATTENED_RATES, PROVIDERS, RATES, RATES_EXPANDED
-from ratebook.plans.table_changes import clone_table, cluster_table, file_number
+from ratebook.plans.table_changes import cluster_table, file_number
 from ratebook.queries.sql_terms import statement
 from ratebook.queries.table_builds import warehouse_with_rates
 from ratebook.sources.tables import read_table
@@ -59,7 +59,7 @@ def masked_rates_copy(
     warehouse, copy = Warehouse.temporary(spark), "masked_rates"
     rates, providers = read_table(spark, folder, "raw_rates", spread=True), read_table(spark, folder, "raw_providers")
     analytics_tables.build_flattened_rates(warehouse, rates, providers)
-    clone_table(warehouse, FLATTENED_RATES, copy)
+    warehouse.clone(FLATTENED_RATES, copy)
     masking.bind_mask(warehouse, copy, "description", masking.Mask())
 
     def seen_by(role: str | None) -> DataFrame:

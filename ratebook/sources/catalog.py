@@ -75,14 +75,14 @@ def point_table(spark: SparkSession, name: str, schema: StructType, loads: dict[
         define_table(spark, name, schema, base_path)
 
 
-def point_load(spark: SparkSession, name: str, schema: StructType, loads: dict[str, str], label: str) -> None:
-    """Like `point_table` when only the load `label` is new, without taking the name away meanwhile."""
+def point_load(spark: SparkSession, name: str, schema: StructType, loads: dict[str, str]) -> None:
+    """Like `point_table` when only the last written load is new, without taking the name away meanwhile."""
     if len(loads) == 1 or not _has_columns(spark, name, _with_load(schema, next(iter(loads)))):
         point_table(spark, name, schema, loads)
         return
     _add_loads(spark, name, loads)
-    partition = f"PARTITION ({LOAD_COLUMN} = {quoted(label)})"
-    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {quoted(loads[label])}")
+    newest = max(loads, key=loads.get)
+    spark.sql(f"ALTER TABLE {name} PARTITION ({LOAD_COLUMN} = {quoted(newest)}) SET LOCATION {quoted(loads[newest])}")
 
 
 def _add_loads(spark: SparkSession, name: str, loads: dict[str, str]) -> None:

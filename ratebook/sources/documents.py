@@ -78,7 +78,7 @@ def read_documents(files: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: i
     """Read plain and gzipped files, given as a unique data_file, path, size_bytes and modified_at.
 
     Files above `part_bytes` are shared among tasks. Gzip cannot be entered midway, so such a file
-    is first inflated into scratch storage, which is all that one task does alone.
+    is first inflated into scratch storage by a single task.
     """
     cutter = Cutter(chunk_size, part_bytes, scratch_folder(files.sparkSession, "documents"))
     spread = files.select(DOCUMENT_FILE.names).repartition(task_count(files.sparkSession), "data_file")

@@ -1,9 +1,11 @@
-"""Stages: folders of delivered files, listed and opened inside tasks."""
+"""Files that tasks list, open and copy themselves, such as those of a stage: a folder of deliveries."""
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratebook.concurrency import task_count
 from ratebook.schemas import COUNT, TEXT, UTC_TIME, struct
 from ratebook.sources.folders import Folder
 
@@ -71,6 +74,23 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
     return files.withColumn("path", F.concat(F.lit(f"{root}/"), "relative_path"))
 
 
+def copy_scanned_files(scan: DataFrame, folder: str) -> None:
+    """Copy the files behind a DataFrame into a folder, in parallel and without decoding them."""
+    spark = scan.sparkSession
+    sources = spark.createDataFrame(pa.table({"source": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
+    expand_in_tasks(sources.repartition(task_count(spark)), partial(_copy_file, folder), struct(copy=TEXT)).count()
+
+
+def _copy_file(folder: str, source: str) -> Iterator[dict]:
+    """A copy gets its real name only when it is complete, so a lost task leaves nothing that is read."""
+    files, target = locate(folder)
+    unfinished, finished = f"{target}/.{uuid.uuid4().hex}", f"{target}/{source.rpartition('/')[2]}"
+    files.create_dir(target)
+    files.copy_file(locate(source)[1], unfinished)
+    files.move(unfinished, finished)
+    yield {"copy": finished}
+
+
 def _open_folder(root: str, recursive: bool, **entry) -> Iterator[dict]:
     """Replace a folder, which is an entry without a size, by what it holds."""
     if entry.get("size_bytes") is not None:

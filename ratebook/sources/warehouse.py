@@ -19,10 +19,10 @@ from ratebook.functions.names import path_piece
 from ratebook.scratch import FREQUENT_SIZE_CHECKS, scratch_folder
 from ratebook.sources import catalog
 from ratebook.sources.folders import Folder, literal_path
+from ratebook.sources.stage import copy_scanned_files
 
-# The label of a table's first load, and the suffix of a folder that replaces all earlier ones.
-_BASE = "base"
-_WHOLE = "-whole"
+# How the name of a folder ends that replaces all earlier ones. It becomes the load labelled 'base'.
+_WHOLE = "base-whole"
 
 _NAME = re.compile(r"[A-Za-z0-9_]+")
 _LOAD_FOLDERS = "[0-9]*-*"
@@ -69,7 +69,7 @@ class Warehouse:
         current: dict[str, str] = {}
         for marker in folder.matches(f"{_LOAD_FOLDERS}/_SUCCESS"):
             name = marker.partition("/")[0]
-            if name.endswith(f"-{_BASE}{_WHOLE}"):
+            if name.endswith(_WHOLE):
                 current.clear()
             current[name.split("-")[1]] = f"{folder.uri}/{name}"
         return current
@@ -105,7 +105,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace the table and return it as stored. `rows` may read the old table."""
-        return self._write(table, rows, _BASE, suffix=_WHOLE)
+        return self._write(table, rows, self._next_path(table, _WHOLE))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows as one load, creating the table if need be, and return them as stored.
@@ -117,14 +117,24 @@ class Warehouse:
             if sorted(rows.columns) != sorted(schema.names):
                 raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
             rows = rows.to(schema)
-        return self._write(table, rows, _checked(label or f"load_{uuid.uuid4().hex}"))
+        return self._write(table, rows, self._next_path(table, _checked(label or f"load_{uuid.uuid4().hex}")))
 
     def add_column(self, table: str, column: str, kind: DataType) -> None:
         """Add a column that is null on the existing rows, without rewriting them."""
         schema = self.read(table).schema
         if column in schema.names:
             raise ValueError(f"{table} has a column {column!r} already")
-        self._write(table, self._no_rows(StructType(list(schema)).add(column, kind)), f"add_{_checked(column)}")
+        wider = self._no_rows(StructType(list(schema)).add(column, kind))
+        self._write(table, wider, self._next_path(table, f"add_{_checked(column)}"))
+
+    def clone(self, source: str, target: str) -> DataFrame:
+        """Create or replace `target` as a copy that shares no file with its source, and return it."""
+        rows = self.read(source)
+        if any(self._schema({label: path}) != rows.schema for label, path in self.loads(source).items()):
+            return self.replace(target, rows)
+        path = self._next_path(target, _WHOLE)
+        copy_scanned_files(rows, path)
+        return self._write(target, self._no_rows(rows.schema), path, mode="append")
 
     def publish(self) -> None:
         """Enter all stored tables into the catalog: without a lasting metastore, or after a crash outdated it."""
@@ -135,14 +145,16 @@ class Warehouse:
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{_checked(table)}")
 
-    def _write(self, table: str, rows: DataFrame, label: str, suffix: str = "") -> DataFrame:
+    def _next_path(self, table: str, ending: str) -> str:
         folder = self._folder(table)
         number = 1 + max(map(_number, folder.matches(_LOAD_FOLDERS)), default=0)
-        path = f"{folder.uri}/{number:010d}-{label}{suffix}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        return f"{folder.uri}/{number:010d}-{ending}"
+
+    def _write(self, table: str, rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+        rows.write.mode(mode).options(**_WRITE_OPTIONS).parquet(path)
         stored = self._scan(rows.schema, [path])
         self._schemas[path] = stored.schema
-        catalog.point_load(self.spark, self.sql_name(table), stored.schema, self.loads(table), label)
+        catalog.point_load(self.spark, self.sql_name(table), stored.schema, self.loads(table))
         return stored
 
     def _schema(self, loads: dict[str, str]) -> StructType:

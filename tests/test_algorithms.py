@@ -92,6 +92,7 @@ def test_similar_sets_are_all_found(spark, threshold):
         {member for member in chance.choice(practices) if chance.random() < 0.92} | {0, chance.choice([0, 0, number])}
         for number in range(200)
     ]
+    sets += [set(range(1000, 1005))] * 230 + [set(range(1000, 1004))] * 3
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)

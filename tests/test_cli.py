@@ -2,7 +2,7 @@
 
 from ratebook.cli import main
 from tests.compare import rows_of
-from tests.samples import document, rate_line, segment, write_files
+from tests.samples import document, frame, rate, rate_line, segment, write_files
 
 
 def test_feeds_from_files_to_sql(spark, tmp_path, capsys):
@@ -39,6 +39,21 @@ def test_documents_from_files_to_sql(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(6.0, 3)]
 
 
+def test_a_streamed_table_is_cloned_masked_and_read_by_role(spark, tmp_path, capsys):
+    def run(command: str, *arguments: str) -> str:
+        assert main([command, f"{tmp_path}/tables", *arguments, "--namespace", "cli_masks"], spark) == 0
+        return capsys.readouterr().out
+
+    frame(spark, "raw_rates", [rate()]).write.parquet(f"{tmp_path}/inbox")
+    run("stream", "payer-averages", f"{tmp_path}/inbox")
+    run("clone", "payer_code_averages", "shared")
+    run("mask", "shared", "reporting_entity_name")
+    assert "NORTH" in run("sql", "SELECT * FROM shared", "--role", "ANALYST_ROLE")
+    for reader in (["--role", "PUBLIC"], []):
+        shown = run("sql", "SELECT * FROM shared", *reader)
+        assert "**MASKED**" in shown and "NORTH" not in shown
+
+
 def test_ready_made_queries_run_by_name(spark, small_tables, capsys):
     assert main(["list-queries"]) == 0
     listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]

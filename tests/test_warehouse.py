@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratebook import scratch
 from ratebook.plans import masking
-from ratebook.plans.table_changes import clone_table, cluster_table, delete_matching, delete_where, update_rows
+from ratebook.plans.table_changes import cluster_table, delete_matching, delete_where, update_rows
 from ratebook.queries import table_builds, table_upkeep
 from ratebook.schemas import TEXTS
 from ratebook.sources.warehouse import Warehouse
@@ -87,12 +87,24 @@ def test_updates_see_the_old_row_and_skip_null_conditions(stored):
 
 
 def test_a_clone_is_independent(stored):
-    clone_table(stored, "t", "copy")
+    stored.clone("t", "copy")
     update_rows(stored, "copy", {"value": F.lit(0)})
     assert_holds(stored, "copy", [(key, "0") for key, _ in ROWS])
     assert_holds(stored, "t", ROWS)
 
 
+def test_a_clone_has_all_loads_and_columns_and_outlives_its_source(spark, stored):
+    stored.append("t", stored.read("t"))
+    stored.clone("t", "plain")
+    stored.add_column("t", "list", TEXTS)
+    stored.clone("t", "widened")
+    for path in Path(stored.root.removeprefix("file:"), "t").rglob("part-*"):
+        path.write_bytes(b"spoilt on purpose")
+    reopened = Warehouse(spark, stored.root, stored.namespace)
+    assert_holds(reopened, "plain", ROWS * 2)
+    assert_holds(reopened, "widened", [(*row, None) for row in ROWS * 2])
+
+
 def test_deletes_keep_null_conditions_and_rewrite_only_loads_that_match(spark, stored):
     stored.append("t", spark.createDataFrame([("z", "0")], "key string, value string"), "later")
     later = stored.loads("t")["later"]
@@ -147,13 +159,13 @@ def test_a_mask_hides_values_and_nulls_even_from_filters(stored, role):
 
 
 def test_a_masked_view_follows_the_session_role(spark, stored):
-    clone_table(stored, "t", "copy")
+    stored.clone("t", "copy")
     masking.bind_mask(stored, "copy", "value", masking.Mask())
     masking.bind_mask(stored, "copy", "value", masking.Mask(("AUDITOR",), "?"))
-    masking.create_masked_view(stored, "copy", "masked_copy")
-    assert rows_of(spark.table("masked_copy"), "value") == [("?",)] * 4
+    masking.create_masked_views(stored)
+    assert rows_of(spark.table("copy"), "value") == [("?",)] * 4
     spark.sql("SET VAR reader_role = 'AUDITOR'")
-    assert rows_of(spark.table("masked_copy")) == rows_of(masking.read_as(stored, "t", None)) == ordered(ROWS)
+    assert rows_of(spark.table("copy")) == rows_of(masking.read_as(stored, "t", None)) == ordered(ROWS)
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(tmp_path):
