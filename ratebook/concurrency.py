@@ -4,7 +4,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def task_count(spark: SparkSession) -> int:
@@ -12,6 +13,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def deal_out(work: DataFrame, number: Column) -> DataFrame:
+    """Send rows with consecutive numbers to consecutive tasks. With few rows, a plain repartition may bunch them."""
+    tasks = task_count(work.sparkSession)
+    return work.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run `actions` at once under the caller's job group and return their results in order.
 

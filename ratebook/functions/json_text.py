@@ -19,7 +19,7 @@ _SPACE = r"[ \t\r\n]*+"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})(?!{_SPACE}:)'
 
 # Nearly all delivered lists hold only plain words and numbers, and can simply be split at commas.
-_PLAIN_ELEMENT = rf'(?:"[\w.-]++"|{_NUMBER})'
+_PLAIN_ELEMENT = rf'(?:"[\w.-]+"|{_NUMBER})'
 _PLAIN_LIST = rf"^\[{_PLAIN_ELEMENT}(?:, ?{_PLAIN_ELEMENT})*+\]\z"
 
 _STARTS_SCALAR = rf'^{_SPACE}["0-9-]'
@@ -66,7 +66,11 @@ def json_list(column: str) -> Column:
     """The elements of a JSON array as text, nulls included; null for anything but an array."""
     text = F.col(column)
     plain = F.split(F.replace(F.replace(F.btrim(text, F.lit("[]")), F.lit('"')), F.lit(" ")), ",")
-    return F.when(text.rlike(_PLAIN_LIST), plain).otherwise(parse_json(column, "array<string>"))
+    return (
+        F.when(text.rlike(_PLAIN_LIST), plain)
+        .when(text == "[]", F.array())
+        .when(text.contains("]"), parse_json(column, "array<string>"))
+    )
 
 
 def service_codes(column: str) -> Column:

@@ -33,14 +33,15 @@ def code_price_benchmarks(raw_rates: DataFrame) -> DataFrame:
     )
 
 
-def approx_rate_percentiles(rates: DataFrame, sketch_size: int = 1000) -> DataFrame:
-    """p10, p50 and p90 of the rate table per code, for each payer and for all payers together.
+def approx_rate_percentiles(raw_rates: DataFrame, sketch_size: int = 1000) -> DataFrame:
+    """p10, p50 and p90 per code, for each payer and for all together. A price counts once per provider group.
 
     One pass builds a KLL sketch per code and payer, and those of a code are merged. The default
     size is exact up to that many rates, and beyond that usually within 0.3% of the true rank.
     """
     code, payer = "billing_code", "reporting_entity_name"
-    cents = with_once(rates, "cents", (F.col("negotiated_rate") * 100).cast("long")).dropna(subset="cents")
+    cents = with_once(priced(raw_rates), "cents", (F.col("rate") * 100).cast("long"))
+    cents = cents.select(code, payer, "cents", F.explode("provider_references"))
     sketches = cents.groupBy(code, payer).agg(F.kll_sketch_agg_bigint("cents", sketch_size).alias("sketch"))
     merged = sketches.groupingSets([[code, payer], [code]], code, payer).agg(
         (F.grouping(payer) == 1).alias("all_payers"), F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch")

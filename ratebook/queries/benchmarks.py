@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import benchmarks, provider_prices
-from ratebook.operators.flatten import rates_by_group
 from ratebook.queries.sql_terms import as_json, statement
 from ratebook.sources.tables import read_chunks, read_table
 
@@ -25,7 +24,7 @@ CODE_PRICE_BENCHMARKS_SQL = statement("""
 
 def approx_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p10, p50 and p90 for every billing code, per payer and over all payers."""
-    return benchmarks.approx_rate_percentiles(rates_by_group(read_table(spark, folder, "raw_rates", spread=True)))
+    return benchmarks.approx_rate_percentiles(read_table(spark, folder, "raw_rates", spread=True))
 
 
 def cheapest_groups_per_code(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from ratebook.concurrency import task_count
+from ratebook.concurrency import deal_out
 from ratebook.schemas import COUNT, TEXT, struct
 from ratebook.sources.stage import expand_in_tasks, locate
 
@@ -53,26 +53,28 @@ CSV_RECORDS = Syntax(b'"\n', _line_feeds, depth=0, backslash_escapes=False)
 def cut_files(files: DataFrame, syntax: Syntax, block_bytes: int) -> DataFrame:
     """One row per range of each file (path, size_bytes), with `start` and the exclusive `stop` added.
 
-    Each block gives at most one cut. The separator at a cut belongs to neither range.
+    At most one range starts in each block. The separator at a cut belongs to neither range.
     """
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
-    blocks = files.select("path", F.explode(offsets).alias("offset")).repartition(task_count(files.sparkSession))
+    blocks = spread_by_block(files.select("path", F.explode(offsets).alias("offset")), "offset", block_bytes)
     summaries = expand_in_tasks(blocks, partial(_summarise_block, syntax, block_bytes), _BLOCK_SUMMARY)
 
     earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     inside_quotes = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2
     depth = F.coalesce(F.sum("actual.depth_change").over(earlier), F.lit(0))
-    cuts = (
-        summaries.withColumn("actual", F.get("cases", inside_quotes.cast("int")))
-        .withColumn("cut", F.try_element_at("actual.first_cuts", syntax.depth - depth))
-        .select("path", F.explode(F.array(F.when(F.col("offset") == 0, -1), "cut")).alias("cut"))
-        .where(F.col("cut").isNotNull())
-    )
+    cut = F.when(F.col("offset") == 0, -1).otherwise(F.try_element_at("actual.first_cuts", syntax.depth - depth))
+    resolved = summaries.withColumn("actual", F.get("cases", inside_quotes.cast("int")))
+    cuts = resolved.select("path", cut.alias("cut")).dropna()
     next_cut = F.lead("cut").over(Window.partitionBy("path").orderBy("cut"))
     ranges = cuts.select("path", (F.col("cut") + 1).alias("start"), next_cut.alias("stop"))
     return files.join(ranges, "path").withColumn("stop", F.coalesce("stop", "size_bytes"))
 
 
+def spread_by_block(work: DataFrame, offset: str, block_bytes: int) -> DataFrame:
+    """Share rows with a path and an offset among tasks, so that neighbouring blocks never meet."""
+    return deal_out(work, F.hash("path") + F.floor(F.col(offset) / block_bytes))
+
+
 def _summarise_block(syntax: Syntax, block_bytes: int, path: str, offset: int) -> Iterator[dict]:
     files, local_path = locate(path)
     start = offset

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from ratebook.concurrency import task_count
 from ratebook.schemas import TEXT, struct
 from ratebook.scratch import materialize, scratch_folder
-from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files
+from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files, spread_by_block
 from ratebook.sources.document_tasks import LOCATION, NO_SEGMENTS, PIECE, REFERENCES, SEGMENTS, Cutter
 from ratebook.sources.json_pieces import CONTINUED
 from ratebook.sources.stage import expand_in_tasks, list_files
@@ -106,7 +106,7 @@ def _read_large(large: DataFrame, cutter: Cutter) -> tuple[DataFrame, DataFrame]
     """The second pass. A document's pieces count only if all of its parts turn out valid."""
     whole = large.where("gzipped").withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
     ranges = cut_files(large.where(~F.col("gzipped")), JSON_ELEMENTS, cutter.part_bytes).unionByName(whole)
-    spread = ranges.drop("gzipped").repartition(task_count(large.sparkSession))
+    spread = spread_by_block(ranges.drop("gzipped"), "start", cutter.part_bytes)
     pieces = materialize(expand_in_tasks(spread, cutter.cut_range, PIECE))
 
     parts = pieces.where(F.col("kind") == "part")

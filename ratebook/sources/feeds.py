@@ -18,7 +18,7 @@ from ratebook.functions.json_text import json_list
 from ratebook.functions.names import path_below, path_piece
 from ratebook.schemas import PROVIDER_FEED, RATE_FEED, TEXT, struct
 from ratebook.scratch import materialize
-from ratebook.sources.byte_ranges import CSV_RECORDS, cut_files
+from ratebook.sources.byte_ranges import CSV_RECORDS, cut_files, spread_by_block
 from ratebook.sources.folders import Folder, literal_path
 from ratebook.sources.stage import list_files, locate
 
@@ -95,9 +95,8 @@ def read_feed_files(files: DataFrame, stage: str, feed: Feed, part_bytes: int |
     frames, cut = [], set()
     if by_range:
         ranges = _even_ranges(files.where(F.col("path").isin(by_range)), part_bytes)
-        counts = dict(ranges.groupBy("path").count().collect())
-        cut = counts.keys()
-        frames.append(_read_ranges(ranges.repartition(max(sum(counts.values()), 1)), feed))
+        cut = {row.path for row in ranges.select("path").distinct().collect()}
+        frames.append(_read_ranges(spread_by_block(ranges, "start", part_bytes), feed))
     frames.append(_read_whole(files.sparkSession, sorted(sizes.keys() - cut), stage, feed))
     return stack(*frames)
 

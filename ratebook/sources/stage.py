@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from functools import partial
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratebook.concurrency import task_count
+from ratebook.concurrency import deal_out
 from ratebook.schemas import COUNT, TEXT, UTC_TIME, struct
 from ratebook.sources.folders import Folder
 
@@ -76,9 +77,10 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 
 def copy_scanned_files(scan: DataFrame, folder: str) -> None:
     """Copy the files behind a DataFrame into a folder, in parallel and without decoding them."""
-    spark = scan.sparkSession
-    sources = spark.createDataFrame(pa.table({"source": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
-    expand_in_tasks(sources.repartition(task_count(spark)), partial(_copy_file, folder), struct(copy=TEXT)).count()
+    paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
+    sources = scan.sparkSession.createDataFrame(pa.table({"source": paths, "number": np.arange(len(paths))}))
+    spread = deal_out(sources, F.col("number")).select("source")
+    expand_in_tasks(spread, partial(_copy_file, folder), struct(copy=TEXT)).count()
 
 
 def _copy_file(folder: str, source: str) -> Iterator[dict]:

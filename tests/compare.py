@@ -1,13 +1,15 @@
 """Compare Spark results with DuckDB's, as multisets of rows."""
 
 import math
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.concurrency import run_together
 from ratebook.schemas import INPUT_TABLES
 
 
@@ -28,8 +30,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     """Same columns, types and rows. Doubles may differ by what the order of summing can cause."""
     found, expected = actual.toArrow(), run_sql(folder, sql)
-    assert list(zip(found.column_names, found.schema.types)) == list(zip(expected.column_names, expected.schema.types))
-    assert found.num_rows == expected.num_rows
+    shapes = [(table.column_names, table.schema.types, table.num_rows) for table in (found, expected)]
+    assert shapes[0] == shapes[1], shapes
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     found, expected = found.sort_by(order), expected.sort_by(order)
@@ -40,6 +42,19 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
             assert _same(left, right), (name, found.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist())
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, *folders: str) -> None:
+    """`assert_matches_sql` for a query on several folders of tables, side by side to save time."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), folder, sql)
+        except Exception as failure:
+            failure.add_note(f"with the tables in {folder}")
+            raise
+
+    run_together(spark, *(partial(check, folder) for folder in folders))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as tuples in a fixed order, for comparing with `ordered(expected)`."""
     return ordered(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())

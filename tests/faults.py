@@ -1,10 +1,13 @@
 """A warehouse that fails on purpose, to test that jobs can be run again."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.concurrency import run_together
 from ratebook.sources.warehouse import Warehouse
 
 
@@ -37,18 +40,29 @@ class CrashingWarehouse(Warehouse):
             self.writes_left -= 1
 
 
-def after_every_crash(
-    spark: SparkSession, prepare: Callable[[Warehouse], object], job: Callable[[Warehouse], object], first: int = 0
-) -> Iterator[Warehouse]:
-    """Stop `job` after `first` writes, then after one more and so on, and yield what it leaves each time."""
-    for writes in range(first, 100):
+Step = Callable[[Warehouse], object]
+
+
+def check_after_every_crash(
+    spark: SparkSession, job: Step, check: Step, prepare: Step | None = None, fewest_writes: int = 0
+) -> None:
+    """Stop `job` before each of its writes in turn, and run `check` on what it leaves each time."""
+
+    def prepared(writes: int) -> CrashingWarehouse:
         warehouse = CrashingWarehouse.temporary(spark)
-        prepare(warehouse)
+        if prepare:
+            prepare(warehouse)
         warehouse.writes_left = writes
-        try:
+        return warehouse
+
+    def crash_and_check(writes: int) -> None:
+        warehouse = prepared(writes)
+        with pytest.raises(Crash):
             job(warehouse)
-        except Crash:
-            yield warehouse.reopened()
-        else:
-            assert writes > first, "the job never crashed"
-            return
+        check(warehouse.reopened())
+
+    undisturbed = prepared(1000)
+    job(undisturbed)
+    all_writes = 1000 - undisturbed.writes_left
+    assert all_writes > fewest_writes
+    run_together(spark, *(partial(crash_and_check, writes) for writes in range(fewest_writes, all_writes)))

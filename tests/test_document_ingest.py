@@ -14,7 +14,7 @@ from ratebook.plans.ingest.settings import IngestSettings
 from ratebook.sources.documents import list_documents
 from ratebook.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.faults import Crash, CrashingWarehouse, after_every_crash
+from tests.faults import Crash, CrashingWarehouse, check_after_every_crash
 from tests.samples import ODD_TABLES, document, frame, segment, write_files
 
 SMALL_STEPS = IngestSettings(segments_per_range=2, chunk_size=2, load_bytes=2600)
@@ -107,12 +107,14 @@ def test_a_restart_completes_the_ingest_wherever_it_stopped(spark, files):
     def ingest(warehouse: Warehouse) -> None:
         ingest_documents(warehouse, files, SMALL_STEPS)
 
-    for warehouse in after_every_crash(spark, lambda _: None, ingest, first=1):
+    def resume(warehouse: Warehouse) -> None:
         assert resume_ingest(warehouse).isEmpty()
         assert stored_ranges(warehouse) == RANGES
         assert [warehouse.read(table).count() for table in ("file_headers", "segment_headers")] == [2, 6]
         assert warehouse.read("task_log").where(F.isnull("end_time")).isEmpty()
 
+    check_after_every_crash(spark, ingest, resume, fewest_writes=1)
+
 
 def test_a_restart_leaves_finished_loads_alone(spark, files):
     warehouse = stopped_ingest(spark, files)

@@ -8,9 +8,11 @@ from itertools import chain, repeat
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratebook.operators import document_rows
 from ratebook.queries import documents as document_queries
+from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files, spread_by_block
 from ratebook.sources.documents import list_documents, read_bodies, read_documents
 from ratebook.sources.json_pieces import cut_into_pieces
 from ratebook.sources.stage import list_files
@@ -113,6 +115,13 @@ def test_a_large_body_is_shared_among_tasks_too(spark):
     assert documents.pieces.select("part").distinct().count() > 10
 
 
+def test_the_few_ranges_of_one_file_go_to_different_tasks(spark, tmp_path):
+    files = list_documents(spark, write_files(tmp_path, {"a.json": document(*[segment()] * 100)}))
+    block_bytes = files.first().size_bytes // 5 + 1
+    ranges = spread_by_block(cut_files(files, JSON_ELEMENTS, block_bytes), "start", block_bytes)
+    assert len(set(ranges.select(F.spark_partition_id()).collect())) == ranges.count() == 5
+
+
 @pytest.mark.parametrize("part_bytes", [300, 1_000_000])
 def test_broken_files_get_an_error_and_no_pieces(spark, tmp_path, part_bytes):
     zipped = gzip.compress(LONG_DOCUMENT.encode())

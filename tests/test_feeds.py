@@ -6,13 +6,14 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.operators.averages import group_prices
 from ratebook.operators.labels import fill_blank_labels
 from ratebook.plans import feed_load
 from ratebook.sources import feeds
 from tests.compare import ordered, rows_of
-from tests.faults import after_every_crash
+from tests.faults import check_after_every_crash
 from tests.samples import ODD_FEED_FILES, ODD_TABLES, feed_records, frame, rate, rate_line, write_files
 
 
@@ -42,7 +43,8 @@ def test_any_field_survives_the_trip_through_a_file(spark, tmp_path, part_bytes)
     from_table = feeds.parse_records(frame(spark, "feed_records", feed_records(files)), feeds.PROVIDERS)
     for parsed in (from_file, from_table):
         assert rows_of(feeds.accepted(parsed), *feeds.PROVIDERS.schema.names) == ordered(rows)
-    assert part_bytes is None or from_file.rdd.getNumPartitions() > 10
+    per_task = from_file.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert part_bytes is None or per_task < len(rows) / 6
 
 
 @pytest.mark.parametrize("part_bytes", [None, 150])
@@ -91,11 +93,14 @@ def test_a_restarted_load_doubles_nothing_even_if_more_files_came(spark, tmp_pat
     first = {"p/rates/b.csv": [rate_line("1"), "bad"]}
     stages = stage_of(tmp_path / "then", first), stage_of(tmp_path / "now", first | {"p/rates/a.csv": [rate_line("2")]})
     load = partial(feed_load.load_feeds, kinds=[feeds.RATES])
-    for warehouse in after_every_crash(spark, lambda _: None, partial(load, stage=stages[0])):
+
+    def load_again(warehouse) -> None:
         load(warehouse, stages[1])
         assert rows_of(warehouse.read("raw_rates"), "negotiated_rate") == [("1",), ("2",)]
         assert warehouse.read("raw_rates_rejects").count() == 1
 
+    check_after_every_crash(spark, partial(load, stage=stages[0]), load_again)
+
 
 def test_the_whole_feed_route(spark, warehouse, tmp_path):
     payers = frame(spark, "payers", ODD_TABLES["payers"])

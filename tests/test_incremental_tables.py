@@ -9,7 +9,7 @@ from ratebook.plans import analytics_tables
 from ratebook.plans.current_rates import merge_offers
 from ratebook.plans.refresh import refresh_derived_tables
 from tests.compare import rows_of
-from tests.faults import after_every_crash
+from tests.faults import check_after_every_crash
 from tests.samples import FEBRUARY, JANUARY, MARCH, frame, npi, provider, rate
 
 OLD_RATES = [rate("1", ["old", "joins_later"], delivered_at=FEBRUARY)]
@@ -34,10 +34,13 @@ def test_an_interrupted_refresh_ends_equal_to_a_rebuild(spark, warehouse):
     update(warehouse)
     rebuilt = derived_rows(warehouse)
     assert len(rebuilt["flattened_rates"]) == 6
-    for interrupted in after_every_crash(spark, build, update):
+
+    def update_again(interrupted) -> None:
         assert [update(interrupted), update(interrupted)] == [2, 0]
         assert derived_rows(interrupted) == rebuilt
 
+    check_after_every_crash(spark, update, update_again, prepare=build)
+
 
 def test_a_refresh_after_a_rebuild_adds_nothing_twice(spark, warehouse):
     refresh(warehouse, OLD_RATES, OLD_PROVIDERS)

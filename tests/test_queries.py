@@ -7,7 +7,7 @@ import pytest
 
 import ratebook.queries
 from ratebook.queries import averages, ingest_control
-from tests.compare import assert_matches_sql
+from tests.compare import assert_query_matches_sql
 
 MODULES = [
     importlib.import_module(f"ratebook.queries.{module.name}")
@@ -22,8 +22,8 @@ STATED_QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+def test_query_matches_its_statement(spark, medium_tables, odd_tables, empty_tables, query, sql):
+    assert_query_matches_sql(spark, query, sql, medium_tables, odd_tables, empty_tables)
 
 
 @pytest.mark.parametrize(
