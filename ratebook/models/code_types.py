@@ -49,9 +49,9 @@ def impute_billing_code_type(raw_rates: DataFrame, held_out: Column | None = Non
 
 def held_out_accuracy(imputed: DataFrame) -> DataFrame:
     """One row: the number of held-out codes with a known type, and the share of them predicted right."""
-    judged = imputed.where(F.col("held_out") & F.col("known_type").isNotNull())
+    checkable = imputed.where(F.col("held_out") & F.col("known_type").isNotNull())
     is_right = F.col("predicted_type").eqNullSafe(F.col("known_type")).cast("double")
-    return judged.agg(row_count().alias("held_out_codes"), F.avg(is_right).alias("accuracy"))
+    return checkable.agg(row_count().alias("held_out_codes"), F.avg(is_right).alias("accuracy"))
 
 
 def _patterns() -> Column:

@@ -94,23 +94,30 @@ def site_of_service_gap(raw_rates: DataFrame, base: str = OFFICE, other: str = H
 
 
 def rate_outliers(raw_rates: DataFrame, factor: int = 10, min_peers: int = 5) -> DataFrame:
-    """Prices more than `factor` times above or below the exact median of their item's positive rates."""
+    """Prices more than `factor` times above or below the exact median of their item's positive rates.
+
+    They are mostly placeholders and slipped decimal points. Zero and negative rates count as 'low'.
+    Items with fewer than `min_peers` positive rates have no trustworthy median and are passed over.
+    """
     peers = exact_quantiles(comparable(raw_rates), ITEM, "rate", {"median": 0.5})
     medians = materialize(peers.where(F.col("value_count") >= min_peers).select(*ITEM, "median"))
     prices = priced(raw_rates.where(F.col("billing_code").isNotNull()))
     rate, median = F.col("rate"), F.col("median")
-    judged = join_null_safe(prices, medians, ITEM).select(
+    compared = join_null_safe(prices, medians, ITEM).select(
         "feed_file",
         *ITEM,
         rate.alias("negotiated_rate"),
         median.cast("double").alias("median_rate"),
         F.when(rate > median * factor, "high").when(rate * factor < median, "low").alias("direction"),
     )
-    return judged.where(F.col("direction").isNotNull())
+    return compared.where(F.col("direction").isNotNull())
 
 
 def contract_expiry_calendar(raw_rates: DataFrame) -> DataFrame:
-    """Each payer's rates, codes and provider groups by the month in which they expire."""
+    """Each payer's rates, codes and provider groups by the month in which they expire.
+
+    `expiry` is the month as yyyy-MM, 'open_ended', or 'unknown' where there is no real date.
+    """
     expiry = (
         F.when(F.col("expiration_date") == OPEN_ENDED, "open_ended")
         .when(iso_date("expiration_date").isNull(), "unknown")

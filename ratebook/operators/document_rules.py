@@ -182,7 +182,12 @@ TOP_LEVEL = Object(
 
 
 def validate_documents(documents: Documents) -> DataFrame:
-    """One row per violation: data_file, json_path, violation, and `found`, the offending value if any."""
+    """One row per violation: data_file, json_path, violation, and `found`, the offending value if any.
+
+    Structure: unreadable_document, missing_field, wrong_type, empty_list.
+    Values: blank_text, value_not_allowed, bad_date, bad_amount, bad_npi, bad_service_code, bad_url.
+    Consistency: no_providers, no_place_of_service, unknown_group_id, repeated_group_id.
+    """
     segment = "'$.in_network[' || segment_idx || ']'"
     arrays = {**SEGMENT.required, **SEGMENT.optional}
     in_chunk = " ".join(

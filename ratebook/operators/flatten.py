@@ -13,6 +13,7 @@ from ratebook.functions.dates import iso_date
 from ratebook.functions.json_text import service_codes
 from ratebook.schemas import RATE_TEXT_COLUMNS
 
+# The columns that the flat rate table keeps of a landed rate, and the price table of the price view.
 FLAT_RATE_COLUMNS = ("name", "description", "billing_class", "billing_code", "billing_code_type", "negotiated_rate")
 PRICE_COLUMNS = (
     "data_file",

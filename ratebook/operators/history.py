@@ -59,7 +59,11 @@ def rate_changes(raw_rates: DataFrame) -> DataFrame:
 
 
 def provider_roster_history(raw_providers: DataFrame) -> DataFrame:
-    """The periods during which each NPI belonged to each group; valid_to is null while it still does."""
+    """The periods during which each NPI belonged to each group; valid_to is null while it still does.
+
+    Each delivery is the group's whole roster, so a period ends with the first one that lacks the NPI.
+    An NPI that leaves and returns has several periods.
+    """
     named = raw_providers.where(F.col("provider_group_id").isNotNull())
     roster = ["provider_group_id", "delivered_at"]
     following = F.lead("delivered_at").over(Window.partitionBy("provider_group_id").orderBy("delivered_at"))

@@ -140,7 +140,10 @@ def range_runs(task_ranges: DataFrame, task_log: DataFrame) -> DataFrame:
 
 
 def unfinished_ranges(task_ranges: DataFrame, task_log: DataFrame) -> DataFrame:
-    """The ranges that a restart must redo because no run succeeded, with state, attempts and last start."""
+    """The ranges that a restart must redo because no run succeeded, with state, attempts and last start.
+
+    `state` is 'not_started' without any run, 'running' if a run is still open, else 'failed'.
+    """
     ranges = (
         range_runs(task_ranges, task_log)
         .groupBy(*RANGE_KEY)
@@ -167,7 +170,10 @@ def merge_runs(runs: DataFrame) -> DataFrame:
 
 
 def ingest_progress(runs: DataFrame) -> DataFrame:
-    """Per file, how many steps are running, failed, done or retried, from `step_runs`."""
+    """Per file, how many steps are running, failed, done or retried, from `step_runs`.
+
+    A step is in the state of its latest run, and counts as retried if it has several.
+    """
     steps = runs.groupBy("data_file", "task_name").agg(
         F.max_by("run_state", "start_time").alias("state"),
         row_count().alias("runs"),

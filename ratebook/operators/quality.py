@@ -87,7 +87,11 @@ def feed_column_profile(raw_rates: DataFrame) -> DataFrame:
 def invalid_values(
     rates: DataFrame, columns: Sequence[str] = CONVERTED_COLUMNS, per: str = "feed_file"
 ) -> DataFrame:
-    """The texts in `columns` that cannot be converted to their types, with reason and row_count."""
+    """The texts in `columns` that cannot be converted to their types, with reason and row_count.
+
+    Rows are counted per value of the column `per`. The reasons are 'not_a_number', 'too_large',
+    'not_a_date' and 'bad_json'. Null is always valid, and so is a blank service code.
+    """
     amount = F.col("negotiated_rate")
     reasons = {
         "negotiated_rate": F.when(
@@ -111,7 +115,10 @@ def rejected_feed_records(feed_records: DataFrame) -> DataFrame:
 
 
 def conflicting_rates(raw_rates: DataFrame) -> DataFrame:
-    """Cases where one feed file gives a provider group different rates for the same thing."""
+    """Cases where one feed file gives a provider group different rates for the same thing.
+
+    Rates compare as numbers, so '10.5' beside '10.50' is a repeat and no conflict.
+    """
     keys = ("feed_file", *ITEM, "service_code", "provider_group_id")
     offers = per_named_group(priced(raw_rates)).groupBy(*keys, "rate").count()
     spans = offers.groupBy(*keys).agg(

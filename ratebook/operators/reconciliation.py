@@ -25,7 +25,11 @@ def row_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
 
 
 def reconcile_segment_counts(segment_headers: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per segment, the rate records its header announces against those that are staged."""
+    """Per segment, the rate records its header announces against those that are staged.
+
+    `status` is 'ok', 'short' (a step failed), 'excess' (a step ran twice or an older version is left),
+    'unknown' if the header has no count, or 'no_header'.
+    """
     announced = (
         arrangement_headers(segment_headers)
         .where(F.col("segment_idx").rlike(r"^[0-9]{1,18}\z"))
@@ -58,7 +62,10 @@ def reconcile_segment_counts(segment_headers: DataFrame, chunks: DataFrame) -> D
 
 
 def staged_header_mismatches(chunks: DataFrame, file_headers: DataFrame) -> DataFrame:
-    """Base names whose prices the views lose or multiply, because they have no header or several."""
+    """Base names whose prices the views lose or multiply, because they have no header or several.
+
+    `problem` is the first that applies of 'no_header', 'shared_base_name', 'repeated_header' and 'no_chunks'.
+    """
     staged = chunks.select(F.col("p_data_fl").alias("base_name"), F.lit(1).alias("chunk"))
     headers = file_headers.select(F.col("data_file_basename").alias("base_name"), "data_file")
     counts = (
@@ -81,7 +88,10 @@ def staged_header_mismatches(chunks: DataFrame, file_headers: DataFrame) -> Data
 
 
 def unmatched_provider_groups(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
-    """Provider groups that drop out of the rate-to-provider join, and how many rates go with them."""
+    """Provider groups that drop out of the rate-to-provider join, and how many rates go with them.
+
+    `problem` is the first that applies of 'no_provider_row', 'no_rates' and 'no_npis'.
+    """
     references = raw_rates.select(F.explode("provider_references").alias("provider_group_id"), F.lit(1).alias("rate"))
     members = raw_providers.select("provider_group_id", F.posexplode_outer("npi").alias("place", "npi"))
     counts = (

@@ -22,7 +22,10 @@ ROLE_VARIABLE = "reader_role"
 
 @dataclass(frozen=True)
 class Mask:
-    """Exactly `allowed_roles` see the value. Everyone else sees `replacement`, even in place of null."""
+    """Exactly `allowed_roles` see the value. Everyone else sees `replacement`, even in place of null.
+
+    The defaults are the standard policy for item descriptions.
+    """
 
     allowed_roles: tuple[str, ...] = ("ANALYST_ROLE",)
     replacement: str = "**MASKED**"

@@ -67,8 +67,8 @@ RATE_OUTLIERS_SQL = statement(
     """
     SELECT feed_file, billing_code, billing_class, negotiated_type, rate AS negotiated_rate,
            middle::DOUBLE AS median_rate, if(rate > middle, 'high', 'low') AS direction
-    FROM judged WHERE peers >= 5 AND (rate > 10 * middle OR 10 * rate < middle)""",
-    judged="""
+    FROM compared WHERE peers >= 5 AND (rate > 10 * middle OR 10 * rate < middle)""",
+    compared="""
     SELECT *, median(rate::DECIMAL(18, 3)) FILTER (rate > 0) OVER item AS middle,
            count(*) FILTER (rate > 0) OVER item AS peers
     FROM landed WHERE billing_code IS NOT NULL

@@ -6,7 +6,7 @@ from ratebook.schemas import INPUT_TABLES
 from ratebook.sources.chunk_tree import with_path_keys
 from ratebook.sources.folders import Folder
 
-# Spark does not split a file into pieces smaller than this, however much work its rows will be.
+# By default Spark does not split a file into pieces smaller than this, however much work its rows will be.
 _SMALLEST_SPLIT = 4 << 20
 _NOT_WORTH_A_SHUFFLE = 512 << 10
 

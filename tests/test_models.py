@@ -1,4 +1,4 @@
-"""Models, judged on held-out data or against brute force. The coded items are made up for the tests."""
+"""Models, measured on held-out data or against brute force. The coded items are made up for the tests."""
 
 import logging
 import math
