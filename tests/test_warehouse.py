@@ -179,6 +179,15 @@ def test_scratch_goes_to_the_folder_that_the_session_names(tmp_path):
             scratch.checkpoint_root(session(master, None))
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch.tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert {scratch.checkpoint_root(session) for _ in range(2)} == {str(path) for path in tmp_path.iterdir()}
+    assert len(chosen) == 2
+
+
 def test_short_lived_scratch_removes_only_what_was_made_inside(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
