@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ratebook.frames import join_null_safe
 from ratebook.llm.corpus import ROW_KEY, beside, keyed_texts, rewritten
+from ratebook.llm.steps import settle, settled
 from ratebook.llm.tasks import as_lists, map_slices, share
 from ratebook.llm.words import LETTERS_AND_DIGITS, Words
-from ratebook.scratch import materialize
 
 WINDOW_WORDS = 10
 # At 8 bytes of hash and at most 8 bytes of filter each, no broadcast exceeds about 64 MB.
@@ -43,9 +43,9 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     window_columns = "item_id string, width long, fingerprint long, phrase binary"
-    windows = materialize(map_slices(items, partial(_item_windows, width), window_columns).distinct())
+    windows = settle(map_slices(items, partial(_item_windows, width), window_columns).distinct())
     scans = [
-        materialize(map_slices(keyed_texts(docs), partial(_scan, share(docs.sparkSession, hashes)), _SCANNED))
+        settle(map_slices(keyed_texts(docs), partial(_scan, share(docs.sparkSession, hashes)), _SCANNED))
         for hashes in _hash_sets(windows, windows_per_broadcast)
     ]
     hits = reduce(DataFrame.union, scans).select(*ROW_KEY, F.inline("hits"))
@@ -140,6 +140,7 @@ def _per_document(hits: DataFrame) -> DataFrame:
     )
 
 
+@settled
 def _spans(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     found = find_contamination(docs, benchmark, width).where(F.col("n_hit") > 0)
-    return materialize(found.select(*ROW_KEY, "spans").distinct())
+    return found.select(*ROW_KEY, "spans").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.corpus import ROW_KEY, beside, keyed_texts, rewritten
-from ratebook.scratch import materialize
+from ratebook.llm.steps import settle, settled
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -46,17 +46,18 @@ def _with_kept_text(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame
     return beside(docs, _dropped_places(docs, min_chars, min_docs)).withColumn("kept_text", kept_text)
 
 
+@settled
 def _dropped_places(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """The places of the lines that go, for the documents that lose any. Only hashes are shuffled here.
 
     A line that is everywhere is harmless: its documents are counted per (hash, document) first, and
     the join is between stored tables, where adaptive execution can split a hot key.
     """
-    lines = materialize(_hashed_lines(docs, min_chars))
+    lines = settle(_hashed_lines(docs, min_chars))
     counts = lines.groupBy("high", "low").agg(F.countDistinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-    shared = materialize(counts.where(F.col("docs") >= min_docs).drop("docs"))
+    shared = settle(counts.where(F.col("docs") >= min_docs).drop("docs"))
     dropped = lines.join(shared, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    return materialize(dropped.groupBy(ROW_KEY).agg(F.collect_set("place").alias("dropped")))
+    return dropped.groupBy(ROW_KEY).agg(F.collect_set("place").alias("dropped"))
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ratebook.concurrency import task_count
 from ratebook.frames import total
+from ratebook.llm.steps import settle, settled
 from ratebook.llm.tasks import map_partitions, map_slices, ragged, run_starts, tuples
 from ratebook.llm.words import AS_WRITTEN, Words
-from ratebook.scratch import materialize
 
 SLICE_BYTES = 4 << 20
 # Text whose windows make one bucket: about a million of them.
@@ -32,6 +32,7 @@ FAN_OUT = 1024
 _RUNS = "doc_id long, start long, source_id long, source_start long, windows long"
 
 
+@settled
 def find_recurrences(texts: DataFrame, width: int) -> DataFrame:
     """Runs of windows whose fingerprints also start earlier. Together they hold every such window.
 
@@ -46,10 +47,10 @@ def find_recurrences(texts: DataFrame, width: int) -> DataFrame:
     columns = "bucket long, is_settled boolean, table binary"
     parcels = map_slices(texts.select("doc_id", "text"), pack, columns, max_bytes=SLICE_BYTES)
     by_bucket = parcels.repartitionById(tasks, F.pmod("bucket", tasks).cast("int")).sortWithinPartitions("bucket")
-    scattered = materialize(map_partitions(by_bucket, partial(_settle_buckets, FAN_OUT), _RUNS))
+    scattered = settle(map_partitions(by_bucket, partial(_settle_buckets, FAN_OUT), _RUNS))
     in_order = scattered.repartition("doc_id").sortWithinPartitions("doc_id", "start")
     runs = map_partitions(in_order, lambda batches: map(_join_batch, batches), _RUNS)
-    return materialize(runs).withColumn("source_page", F.floor(F.col("source_start") / PAGE_WINDOWS))
+    return runs.withColumn("source_page", F.floor(F.col("source_start") / PAGE_WINDOWS))
 
 
 def _pack_slice(width: int, buckets: int, docs: pa.RecordBatch) -> list:

@@ -25,8 +25,8 @@ from ratebook.concurrency import task_count
 from ratebook.frames import total
 from ratebook.llm.corpus import ROW_KEY, beside, keyed_texts, rewritten
 from ratebook.llm.recurrences import find_recurrences
+from ratebook.llm.steps import settle, settled
 from ratebook.llm.tasks import map_partitions, map_slices, tuples
-from ratebook.scratch import materialize
 
 WINDOW_WORDS = 20
 # An automaton takes some 80 bytes per character, so a shard of this many words stays near 50 MB.
@@ -61,6 +61,7 @@ def substring_report(docs: DataFrame, width: int = WINDOW_WORDS, shard_words: in
     return map_slices(found.select("doc_id", "row.text", "spans"), _report, columns)
 
 
+@settled
 def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """doc_id, text_key and the sorted word ranges `spans` (start, end) of the documents that repeat earlier text."""
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
@@ -68,7 +69,7 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, shard_words: int
     cuts = map_slices(texts.join(requests, "doc_id"), partial(_cut_documents, width), _CUTS)
     shards = cuts.repartition(task_count(docs.sparkSession), "shard").sortWithinPartitions("shard", F.desc("is_passage"))
     spans = map_partitions(shards, _search_shards, _SPANS)
-    return materialize(spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    return spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _requests(recurrences: DataFrame, width: int, shard_words: int) -> DataFrame:
@@ -84,7 +85,7 @@ def _requests(recurrences: DataFrame, width: int, shard_words: int) -> DataFrame
         return rows.select(F.col(doc_id).alias("doc_id"), request.alias("request"))
 
     both = ranges(sources, "source_id", "source_start", True).union(ranges(recurrences, "doc_id", "start", False))
-    return materialize(both.groupBy("doc_id").agg(F.sort_array(F.collect_set("request")).alias("requests")))
+    return settle(both.groupBy("doc_id").agg(F.sort_array(F.collect_set("request")).alias("requests")))
 
 
 def _cut_documents(width: int, docs: pa.RecordBatch) -> list:
