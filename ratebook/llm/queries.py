@@ -3,21 +3,26 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm.corpus import read_table
 from ratebook.llm.decontamination import find_contamination
+from ratebook.llm.html_extraction import extract_main_text, fit_extractor, training_pages
 from ratebook.llm.line_dedup import line_report
 from ratebook.llm.near_dedup import near_duplicate_groups
+from ratebook.llm.neighbours import build_index, nearest_neighbours
 from ratebook.llm.sentence_pieces import encode_pieces
 from ratebook.llm.substring_dedup import substring_report
 from ratebook.llm.token_files import read_token_files, write_token_files
+from ratebook.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from ratebook.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 0
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +50,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, target, with_ids=False)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, among all others, of each one whose id is a multiple of 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many of its lines are boilerplate, and a digest of the rest."""
     return _with_digest(line_report(read_table(spark, folder, "documents")))
@@ -60,10 +71,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digest(substring_report(read_table(spark, folder, "documents")))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a quarter of them are held out, to measure the model by."""
+    docs = read_table(spark, folder, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, folder, "labels").where(~_is_held_out())
+
+
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return encode_pieces(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's article, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_extractor(training_pages(pages)))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _with_digest(report: DataFrame) -> DataFrame:
     return report.withColumn("kept_sha256", F.sha2(F.coalesce("kept_text", F.lit("")), 256)).drop("kept_text")

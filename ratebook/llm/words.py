@@ -60,7 +60,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of all the bytes of each word."""
         lengths = self.ends - self.starts
-        hashes = self.prefix_hashes(8) + lengths.view(np.uint64)
+        hashes = mix(self._leading_bytes(self.starts, np.minimum(lengths, 8))) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         if len(long):
             counts = (lengths[long] - 1) // 8
@@ -70,9 +70,9 @@ class Words:
             hashes[long] += np.add.reduceat(mix(pieces + skipped.view(np.uint64) * _BASE), offsets_of(counts)[:-1])
         return mix(hashes)
 
-    def prefix_hashes(self, size: int) -> np.ndarray:
-        """A hash of the first `size` bytes, at most 8, of each word."""
-        return mix(self._leading_bytes(self.starts, np.minimum(self.ends - self.starts, size)))
+    def prefix_hashes(self, words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the first `size` bytes, at most 8, of some words that are at least that long."""
+        return mix(self._leading_bytes(self.starts[words], size))
 
     def windows(self, width: int) -> np.ndarray:
         """The first word of every run of `width` consecutive words within one text."""
@@ -102,6 +102,6 @@ class Words:
         np.cumsum(self.hashes * powers(_BASE), out=sums[1:])
         return sums, powers(pow(_BASE, -1, 1 << 64))
 
-    def _leading_bytes(self, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _leading_bytes(self, offsets: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         return at_every_byte[offsets] & _LOW_BYTES[counts]
