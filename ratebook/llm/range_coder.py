@@ -10,6 +10,7 @@ deflated gaps, and the coder's output in 32-bit words. All numbers are little-en
 import struct
 import zlib
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,10 @@ _PRECISION = 24
 _NARROWEST_RANGE = 1 << 31
 _PAIR_SLOTS = 4096
 _SITUATIONS = 32
+# The model learns after every stretch of this many ids.
+_STRETCH = 64
+# The encoder knows all ids beforehand, and models so many blocks at a time that their tables stay in the cache.
+_LANES_AT_ONCE = 64
 
 
 class CorruptBlockError(ValueError):
@@ -40,7 +45,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         packed = _pack_alphabet(alphabet)
         headers.append(struct.pack(_HEADER, len(block), zlib.crc32(block), len(packed)) + packed)
         sizes.append(len(alphabet))
-    return [header + code for header, code in zip(headers, _encode_lanes(symbols.T.copy(), _Model(sizes)))]
+    return [header + code for header, code in zip(headers, _encode_lanes(*_intervals(symbols, sizes)))]
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
@@ -57,13 +62,27 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     return ids
 
 
+class _Prediction(NamedTuple):
+    """The guesses of orders 1 and 2, and the interval sizes that go to one count of order 0 and to each guess."""
+
+    one: np.ndarray
+    two: np.ndarray
+    situation: np.ndarray
+    unit: np.ndarray
+    share_one: np.ndarray
+    share_two: np.ndarray
+
+
 class _Model:
     """One adaptive model per lane: a weighted sum of three predictions of the next symbol.
 
     Order 0 is the symbols' frequencies so far. Orders 1 and 2 each name the symbol that last followed the
     previous one or two. Their weights are their hit rates in the same situation: how well each guess is
-    confirmed, and whether the two agree. Frequencies and weights are renewed whenever the history has
-    doubled. Symbols are numbered through all lanes, so that one array serves them all.
+    confirmed, and whether the two agree. Guesses are renewed after each stretch, frequencies and weights
+    whenever the history has doubled.
+
+    Symbols are numbered through all lanes, so that one array serves them all. Arguments have the lanes on
+    their last axis.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
@@ -71,85 +90,97 @@ class _Model:
         self.first_symbols = offsets_of(alphabet_sizes)[:-1].astype(np.int32)
         lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
         self._first_slots, self._first_situations = lanes * _PAIR_SLOTS, lanes * _SITUATIONS
-        # A guess is 4 * symbol + trust: 0 for none yet, 1 if it came once, 2 if it came twice running.
+        # A guess is 4 * symbol + trust: 0 for none yet, 1 if it came once, 2 if it came again.
         self._after_one = np.repeat(4 * self.first_symbols, self._sizes)
         self._after_two = np.repeat(4 * self.first_symbols, _PAIR_SLOTS)
         self._counts = np.ones(len(self._after_one), np.int32)
-        self._outcomes = np.zeros(4 * _SITUATIONS * len(lanes), np.int32)
-        self._last = self._second_last = self.first_symbols
+        self._outcomes = np.zeros(4 * _SITUATIONS * len(lanes), np.int64)
         self._steps = 0
         self._renew()
-        self._predict()
 
-    def symbol_at(self, target: np.ndarray) -> np.ndarray:
+    def predict(self, second_last: np.ndarray, last: np.ndarray) -> _Prediction:
+        """The mixture for the symbols that follow two others."""
+        after_one, after_two = self._after_one.take(last), self._after_two.take(self._slot(second_last, last))
+        one, two = after_one >> 2, after_two >> 2
+        situation = self._first_situations + 8 * (after_one & 3) + 2 * (after_two & 3) + (one == two)
+        return _Prediction(one, two, situation, *self._weights.take(situation, axis=1))
+
+    def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the symbols' intervals."""
+        one, two, _, unit, share_one, share_two = prediction
+        tally = self._tally.take(symbol)
+        start = unit * (tally >> 16) + share_one * (symbol > one) + share_two * (symbol > two)
+        return start, unit * (tally & 0xFFFF) + share_one * (symbol == one) + share_two * (symbol == two)
+
+    def symbol_at(self, prediction: _Prediction, target: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold `target`: take out the two guesses' shares, then ask order 0."""
         if self._by_rank is None:
-            self._by_rank = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._tally & 0xFFFF)
-        (one, two), (unit, share_one, share_two) = self._guesses, self._shares
+            local = np.arange(len(self._counts)) - np.repeat(self.first_symbols, self._sizes)
+            self._by_rank = np.repeat(local.astype(np.uint16), self._tally & 0xFFFF)
+        one, two, _, unit, share_one, share_two = prediction
         from_one = unit * (self._tally.take(one) >> 16) + share_two * (one > two)
-        from_two = unit * (self._tally.take(two) >> 16) + share_one * (one <= two)
-        inside_one = np.minimum(np.maximum(target - from_one, 0), share_one)
-        inside_two = np.minimum(np.maximum(target - from_two, 0), share_two)
-        rank = np.maximum((target - inside_one - inside_two) // unit, 0)
-        return self._by_rank.take(self._first_ranks + np.minimum(rank, self._top_ranks))
-
-    def take(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the symbols' intervals. The model then learns from them and moves on."""
-        (one, two), (unit, share_one, share_two) = self._guesses, self._shares
-        tally, hit_one, hit_two = self._tally.take(symbol), symbol == one, symbol == two
-        start = unit * (tally >> 16) + share_one * (symbol > one) + share_two * (symbol > two)
-        size = unit * (tally & 0xFFFF) + share_one * hit_one + share_two * hit_two
-
-        guess = 4 * symbol + 1
-        self._after_one.put(self._last, guess + hit_one)
-        self._after_two.put(self._slot, guess + hit_two)
-        outcome = 4 * self._situation + hit_one + hit_two + hit_two
-        self._outcomes.put(outcome, self._outcomes.take(outcome) + 1)
-        self._counts.put(symbol, self._counts.take(symbol) + 1)
-        self._second_last, self._last = self._last, symbol
-        self._steps += 1
-        if self._steps >= 32 and self._steps.bit_count() == 1:
+        target = np.maximum(target - share_one, np.minimum(target, from_one))
+        target = np.maximum(target - share_two, np.minimum(target, unit * (self._tally.take(two) >> 16)))
+        return self.first_symbols + self._by_rank.take(np.minimum(self._first_ranks + target // unit, self._last_ranks))
+
+    def learn(self, history: np.ndarray, one: np.ndarray, two: np.ndarray, situation: np.ndarray) -> None:
+        """Take in a stretch of symbols, which follow two earlier ones in `history`, with what was guessed for them."""
+        symbols, last = history[2:], history[1:-1]
+        hit_one, hit_two, guesses = symbols == one, symbols == two, 4 * symbols + 1
+        self._after_one.put(last.T, (guesses + hit_one).T)
+        self._after_two.put(self._slot(history[:-2], last).T, (guesses + hit_two).T)
+        np.add.at(self._outcomes, (4 * situation + hit_one + hit_two + hit_two).ravel(), 1)
+        np.add.at(self._counts, symbols.T.ravel(), np.int32(1))
+        self._steps += len(symbols)
+        if self._steps.bit_count() == 1 and self._steps < BLOCK_IDS:
             self._renew()
-        self._predict()
-        return start, size
 
-    def _predict(self) -> None:
-        self._slot = self._first_slots + (self._last * 2531 + self._second_last & _PAIR_SLOTS - 1)
-        after_one, after_two = self._after_one.take(self._last), self._after_two.take(self._slot)
-        self._guesses = one, two = after_one >> 2, after_two >> 2
-        self._situation = self._first_situations + 8 * (after_one & 3) + 2 * (after_two & 3) + (one == two)
-        self._shares = self._weights.take(self._situation, axis=1)
+    def _slot(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A lane's place among the others only rotates its slots, so the same pairs collide wherever it is."""
+        return self._first_slots + (last * 2531 + second_last & _PAIR_SLOTS - 1)
 
     def _renew(self) -> None:
         """A symbol's tally has its count in the low 16 bits, and that of its lane's smaller symbols above them."""
-        ranks = np.cumsum(self._counts, dtype=np.int32) - self._counts
-        self._first_ranks = ranks[self.first_symbols]
-        self._top_ranks = (self._sizes + self._steps - 1).astype(np.int32)
-        self._tally = (ranks - np.repeat(self._first_ranks, self._sizes)) << 16 | self._counts
-        self._by_rank = None
+        ranks, totals = np.cumsum(self._counts, dtype=np.int32) - self._counts, self._sizes + self._steps
+        self._tally = (ranks - np.repeat(ranks[self.first_symbols], self._sizes)) << 16 | self._counts
+        self._first_ranks, self._last_ranks, self._by_rank = offsets_of(totals)[:-1], np.cumsum(totals) - 1, None
 
-        neither, only_one, only_two, both = self._outcomes.reshape(-1, 4).T.astype(np.int64)
+        neither, only_one, only_two, both = self._outcomes.reshape(-1, 4).T
         credit = np.array([2 * only_one + both, 2 * only_two + both])
         shares = ((1 << _PRECISION) - 2 * BLOCK_IDS) * credit // (2 * (neither + only_one + only_two + both) + 2)
-        unit = ((1 << _PRECISION) - shares.sum(axis=0)) // np.repeat(self._sizes + self._steps, _SITUATIONS)
+        unit = ((1 << _PRECISION) - shares.sum(axis=0)) // np.repeat(totals, _SITUATIONS)
         self._weights = np.array([unit, *shares], np.int32)
 
 
-def _encode_lanes(symbols: np.ndarray, model: _Model) -> list[bytes]:
+def _intervals(symbols: np.ndarray, alphabet_sizes: Sequence[int]) -> np.ndarray:
+    """The starts and the sizes, by step and lane, of the intervals of symbols given by lane and step."""
+    intervals = np.empty((2, *symbols.T.shape), np.int32)
+    for lanes in (slice(first, first + _LANES_AT_ONCE) for first in range(0, len(symbols), _LANES_AT_ONCE)):
+        model = _Model(alphabet_sizes[lanes])
+        whole_history = np.pad(symbols[lanes], [(0, 0), (2, 0)]).T.copy() + model.first_symbols
+        for step in range(0, symbols.shape[1], _STRETCH):
+            history = whole_history[step : step + _STRETCH + 2]
+            prediction = model.predict(history[:-2], history[1:-1])
+            intervals[:, step : step + _STRETCH, lanes] = model.interval(prediction, history[2:])
+            model.learn(history, *prediction[:3])
+    return intervals
+
+
+def _encode_lanes(starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     """Each 32-bit output word first gathers up to 63 bits. The carries are passed on at the end."""
-    steps, lanes = symbols.shape
+    steps, lanes = starts.shape
     words = np.zeros((steps * _PRECISION // 32 + steps // 256 + 3) * lanes, np.int64)
     place, low, width = np.arange(lanes), np.zeros(lanes, np.int64), np.full(lanes, 1 << 32)
-    for symbol in symbols:
-        start, size = model.take(symbol + model.first_symbols)
+    for start, size in zip(starts, sizes):
         width >>= _PRECISION
         low += width * start
         width *= size
-        words.put(place, low)
         narrow = (width < _NARROWEST_RANGE).nonzero()[0]
+        words[place[narrow]] = low[narrow]
         low[narrow] = 0
         width[narrow] <<= 32
         place[narrow] += lanes
+    words[place] = low
     lengths = place // lanes + 1
     words = words.reshape(-1, lanes)[: lengths.max()]
     for row in range(len(words) - 1, 0, -1):
@@ -161,19 +192,26 @@ def _decode_lanes(codes: Sequence[np.ndarray], steps: int, model: _Model) -> np.
     """A lane that has ended, or is damaged, runs on with meaningless symbols that no other lane depends on."""
     words, place = np.concatenate(codes), offsets_of([len(code) for code in codes])[:-1]
     offset, width = words[place].astype(np.int64), np.full(len(codes), 1 << 32)
-    symbols = np.empty((steps, len(codes)), np.uint16)
-    for step in range(steps):
-        width >>= _PRECISION
-        symbol = model.symbol_at((offset // width).astype(np.int32))
-        symbols[step] = symbol - model.first_symbols
-        start, size = model.take(symbol)
-        offset -= width * start
-        width *= size
-        narrow = (width < _NARROWEST_RANGE).nonzero()[0]
-        place[narrow] += 1
-        width[narrow] <<= 32
-        offset[narrow] = offset[narrow] << 32 | words.take(place[narrow], mode="clip")
-    return symbols
+    history, guessed = np.tile(model.first_symbols, (_STRETCH + 2, 1)), np.empty((3, _STRETCH, len(codes)), np.int32)
+    stretches = np.empty((-(-steps // _STRETCH), _STRETCH, len(codes)), np.uint16)
+    for stretch in stretches:
+        history[:2] = history[-2:]
+        for step in range(_STRETCH):
+            prediction = model.predict(history[step], history[step + 1])
+            guessed[0, step], guessed[1, step], guessed[2, step] = prediction[:3]
+            width >>= _PRECISION
+            symbol = model.symbol_at(prediction, (offset // width).astype(np.int32) & (1 << _PRECISION) - 1)
+            history[step + 2] = symbol
+            start, size = model.interval(prediction, symbol)
+            offset -= width * start
+            width *= size
+            narrow = (width < _NARROWEST_RANGE).nonzero()[0]
+            place[narrow] += 1
+            width[narrow] <<= 32
+            offset[narrow] = offset[narrow] << 32 | words.take(place[narrow], mode="clip")
+        model.learn(history, *guessed)
+        stretch[:] = history[2:] - model.first_symbols
+    return stretches.reshape(-1, len(codes))
 
 
 def _pack_alphabet(alphabet: np.ndarray) -> bytes:
