@@ -43,6 +43,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    unknown_id: int
     unknown_surface: bytes
 
     @classmethod
@@ -71,6 +72,7 @@ class PieceModel:
             is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
             adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+            unknown_id=[piece.kind for piece in pieces].index(Kind.UNKNOWN),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),
         )
 

@@ -44,7 +44,7 @@ class PieceTransducer:
         self._normaliser = _compile_normaliser(model)
         numbered = list(enumerate(model.pieces))
         self._byte_ids = {int(piece.text[1:-1], 16): number for number, piece in numbered if piece.kind == Kind.BYTE}
-        self.unknown_id = next(number for number, piece in numbered if piece.kind == Kind.UNKNOWN)
+        self._unknown_id = model.unknown_id
         self._fallback_score = min(self._scores.values(), default=0.0) - 10
         self._pairs_left = _REMEMBERED_PAIRS
 
@@ -119,7 +119,7 @@ class PieceTransducer:
         return node
 
     def _add_fallback(self, symbol: str) -> list:
-        ids = [self._byte_ids[byte] for byte in symbol.encode()] if self._byte_ids else [self.unknown_id]
+        ids = [self._byte_ids[byte] for byte in symbol.encode()] if self._byte_ids else [self._unknown_id]
         return self._add(symbol, tuple(ids), self._fallback_score)
 
     def _merge_stages(self, text: str) -> list[tuple[float, str, str]]:

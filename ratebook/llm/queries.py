@@ -1,7 +1,11 @@
-"""Ready-made corpus queries over a folder of input tables. Long outputs are reported as digests."""
+"""Ready-made corpus queries over a folder of input tables. Long outputs are reported as digests.
+
+A constant `<NAME>_SQL` below a query states its result independently, in DuckDB's SQL.
+"""
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,10 @@ END_ID = 0
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_SPACED_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, which defaults to the environment's TOKENIZER_DIR."""
@@ -43,6 +51,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS_SQL} AS words, least(len(words), 10) AS width
+                   FROM benchmark WHERE width > 0),
+    texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+    wanted AS (SELECT item, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+               FROM items),
+    present AS (SELECT doc_id, unnest([range(i, i + width) FOR i IN range(1, len(words) - width + 2)]) AS places,
+                       unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+                FROM texts, (SELECT DISTINCT width FROM items)),
+    hits AS (SELECT doc_id, list_unique(flatten(list(places))) AS hit, list_sort(list(DISTINCT item)) AS ids
+             FROM present JOIN wanted USING (run) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, coalesce(hit, 0)::BIGINT AS n_hit, coalesce(len(ids), 0) AS n_items,
+           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated
+    FROM texts LEFT JOIN hits USING (doc_id)"""
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as compressed token files, and read each one's place, length and checksum back."""
     target = scratch_folder(spark, "tokens")
@@ -61,6 +85,19 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digest(line_report(read_table(spark, folder, "documents")))
 
 
+SHARED_LINES_SQL = rf"""
+    WITH lines AS (SELECT doc_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
+                   FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+    keyed AS (SELECT *, regexp_replace({_LOWERED_SQL}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+              FROM lines),
+    judged AS (SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3
+                         AND doc_id < max(doc_id) OVER same AS goes
+               FROM keyed WINDOW same AS (PARTITION BY key))
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+           sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).drop("text_key")
@@ -71,6 +108,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return _with_digest(substring_report(read_table(spark, folder, "documents")))
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+                          unnest([words[i : i + 19] FOR i IN range(1, len(words) - 18)]) AS run
+                   FROM (SELECT doc_id, regexp_extract_all(text, '{_SPACED_WORD}') AS words FROM documents)),
+    starts AS (SELECT *, run IS NOT NULL AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats
+               FROM words),
+    judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+               FROM starts)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. The labels of a quarter of them are held out, to measure the model by."""
     docs = read_table(spark, folder, "documents")

@@ -1,6 +1,7 @@
 """Encode texts as SentencePiece ids and decode them again, without a shuffle."""
 
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ratebook.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from ratebook.llm.piece_transducer import TEXT_START, PieceTransducer
 from ratebook.llm.segments import SLICE_BYTES, SegmentMemo, pair_flags
-from ratebook.llm.tasks import as_lists, map_partitions, map_slices, run_starts, share
+from ratebook.llm.tasks import as_lists, map_partitions, map_slices, offsets_of, run_starts, share
 from ratebook.llm.words import framed_bytes
 
 _SEGMENTS_AT_ONCE = 20_000
@@ -69,9 +70,11 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A run of unknown characters is one unknown piece."""
+        if self._model.squeezes_spaces:
+            texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
         data, text_starts = framed_bytes(texts, before=TEXT_START)
         ids = self._memo.encode(data, text_starts, pair_flags(data, self._boundaries), self._shortest_paths)
-        is_unknown = ids.values.to_numpy() == self._transducer.unknown_id
+        is_unknown = ids.values.to_numpy() == self._model.unknown_id
         if not is_unknown.any():
             return ids
         owners = ids.value_parent_indices().to_numpy()
@@ -81,13 +84,13 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        kinds, size = self._kinds, len(self._kinds)
-        numbers = ids.flatten().fill_null(-1).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < size), numbers, np.argmax(kinds == Kind.UNKNOWN))
+        size, numbers = len(self._model.pieces), ids.flatten().fill_null(-1).to_numpy()
+        numbers = np.where((numbers >= 0) & (numbers < size), numbers, self._model.unknown_id)
         counts = ids.value_lengths().to_numpy()
         if self._model.adds_prefix or self._model.squeezes_spaces:
-            visible = np.flatnonzero(kinds[numbers] != Kind.CONTROL)
-            numbers[visible[run_starts(np.repeat(np.arange(len(ids), dtype=np.int32), counts)[visible])]] += size
+            for start, end in pairwise(offsets_of(counts).tolist()):
+                first = next((place for place in range(start, end) if numbers[place] not in self._blanks), end - 1)
+                numbers[start : first + 1] += size
         joined = pc.binary_join(as_lists(self._surfaces.take(numbers), counts), b"")
         return pa.array(map(_valid_text, joined.to_pylist()), pa.string())
 
@@ -108,8 +111,11 @@ class PieceCodec:
         return self._transducer.forced_boundaries()
 
     @cached_property
-    def _kinds(self) -> np.ndarray:
-        return np.array([piece.kind for piece in self._model.pieces], np.int8)
+    def _blanks(self) -> set[int]:
+        """The pieces after which a text has still not begun."""
+        dropped = SPACE_MARK if self._model.squeezes_spaces else None
+        pieces = enumerate(self._model.pieces)
+        return {number for number, piece in pieces if piece.kind == Kind.CONTROL or piece.text == dropped}
 
     @cached_property
     def _surfaces(self) -> pa.Array:

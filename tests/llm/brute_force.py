@@ -6,6 +6,8 @@ from collections import defaultdict
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -90,3 +92,14 @@ def substring_dedup(docs, width=20) -> list[tuple]:
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         rows.append((doc_id, len(words), len(removed), kept))
     return rows
+
+
+def nearest(vectors, every: int, k=5) -> list[tuple]:
+    """query_id, rank, vec_id, cosine, for the (vec_id, vector) pairs whose id is a multiple of `every`."""
+    ids, points = (np.array(column) for column in zip(*vectors))
+    lengths, rows = np.sqrt((points * points).sum(axis=1)), []
+    for query in np.flatnonzero(ids % every == 0):
+        cosines = (points * points[query]).sum(axis=1) / (lengths * lengths[query])
+        best = [other for other in np.lexsort((ids, -cosines))[: k + 1] if other != query][:k]
+        rows += [(ids[query], rank, ids[other], cosines[other]) for rank, other in enumerate(best, 1)]
+    return rows
