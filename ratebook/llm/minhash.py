@@ -66,7 +66,8 @@ class MinHash:
 
     @cached_property
     def _probes(self) -> np.ndarray:
-        """At [lender, borrower]: `step * bins + lender`, where the borrower's probes reach the lender at `step`."""
+        """At [lender, borrower]: `step * bins + lender`, where `step` counts probes from the bin itself on."""
         draws = mix(np.arange(1, self.bins**2 + 1, dtype=np.uint64)).reshape(self.bins, self.bins)
+        np.fill_diagonal(draws, 0)
         steps = draws.argsort(axis=0).argsort(axis=0)
         return (steps * self.bins + np.arange(self.bins)[:, None]).astype(np.min_scalar_type(self.bins**2))

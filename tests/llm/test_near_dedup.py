@@ -48,7 +48,7 @@ def test_groups_match_brute_force(spark):
 
 def test_the_exact_step_finds_every_similar_pair_of_components(spark):
     chance = random.Random(1)
-    sets = [(number, number // 3, chance.sample(range(26), chance.randint(8, 16))) for number in range(240)]
+    sets = [(number, number // 3, chance.sample(range(22), chance.randint(8, 16))) for number in range(240)]
     expected = {
         frozenset((left, right))
         for (_, left, one), (_, right, other) in combinations(sets, 2)
