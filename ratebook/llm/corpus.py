@@ -37,7 +37,7 @@ def rewritten(packed: DataFrame, text: Column) -> DataFrame:
         n_chars = F.length("new_text").cast(fields["n_chars"].dataType)
         unchanged = F.col("new_text").eqNullSafe(F.col("row.text"))
         row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(n_chars))
-    return packed.select("row", text.alias("new_text")).select(F.inline(F.array(row)))
+    return packed.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")
 
 
 def _row_key() -> tuple[Column, Column]:
