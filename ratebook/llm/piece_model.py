@@ -41,6 +41,7 @@ class PieceModel:
 
     pieces: list[Piece]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_id: int
@@ -62,7 +63,6 @@ class PieceModel:
             "a word or character model": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
             "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         }
         if needs := [feature for feature, is_used in unsupported.items() if is_used]:
@@ -70,6 +70,7 @@ class PieceModel:
         return cls(
             pieces,
             is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
             adds_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
             unknown_id=[piece.kind for piece in pieces].index(Kind.UNKNOWN),

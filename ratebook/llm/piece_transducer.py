@@ -2,7 +2,8 @@
 
 Three machines are composed with the input, lazily, so that only reachable states ever exist:
 
-- the normaliser, a deterministic transducer that adds the dummy prefix and rewrites spaces;
+- the normaliser, a deterministic transducer that adds the dummy prefix and rewrites spaces, after the
+  model's `character_map`, if it has one;
 - the lexicon, the closure of a trie of pieces, with byte arcs for characters that are no piece;
 - the grammar, an acceptor whose state is the last piece.
 

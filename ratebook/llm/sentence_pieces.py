@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.llm.character_map import CharacterMap
 from ratebook.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from ratebook.llm.piece_transducer import TEXT_START, PieceTransducer
 from ratebook.llm.segments import SLICE_BYTES, SegmentMemo, pair_flags
@@ -26,7 +27,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, ids, n_pieces and round_trip for every row of `docs`, with the ids that SentencePiece gives.
 
     round_trip tells whether decoding the ids gives the text back. It does not if the text holds U+2581,
-    which decodes as a space, or if the model drops spaces or has no byte fallback.
+    which decodes as a space, or if the model normalises it or has no byte fallback.
 
     A null or empty text has no ids. Bytes that are no UTF-8 count as U+FFFD. Rows are independent of each
     other, so repeated rows and null ids come out as they went in.
@@ -70,6 +71,9 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A run of unknown characters is one unknown piece."""
+        if self._model.character_map:
+            encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
+            texts = pa.array(map(self._character_map.apply, encoded), pa.string())
         if self._model.squeezes_spaces:
             texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
         data, text_starts = framed_bytes(texts, before=TEXT_START)
@@ -102,6 +106,10 @@ class PieceCodec:
             parts.append(pa.array(paths, pa.list_(pa.int32())))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _character_map(self) -> CharacterMap:
+        return CharacterMap(self._model.character_map)
+
     @cached_property
     def _transducer(self) -> PieceTransducer:
         return PieceTransducer(self._model)

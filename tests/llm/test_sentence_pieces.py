@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from ratebook.llm.piece_model import PieceModel
 from ratebook.llm.queries import PIECE_MODEL, tokenizer_file
@@ -18,9 +18,11 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 SQUEEZE_SPACES = b"\x1a\x02\x20\x01"
 NO_PREFIX = b"\x1a\x02\x18\x00"
 UNIGRAM = b"\x12\x02\x18\x01"
+FOLDING_NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto() + SQUEEZE_SPACES
 WORD_MODEL = b"\x12\x02\x18\x03"
+VARIANTS = {"as_given": b"", "squeezing": SQUEEZE_SPACES, "no_prefix": NO_PREFIX, "nfkc": FOLDING_NFKC}
 
-awkward = st.text(" ▁\n\taeinrst=-.é😀中͸<s>", max_size=40)
+awkward = st.text(" ▁\n\taeinrstAE\u0301\ufb01\u3000\u00a8=-.é😀中\u0378<s>", max_size=40)
 text_lists = st.lists(awkward | st.text(max_size=30), min_size=1, max_size=8)
 
 
@@ -29,9 +31,10 @@ def model() -> bytes:
     return Path(tokenizer_file(PIECE_MODEL)).read_bytes()
 
 
-@pytest.fixture(scope="module", params=[b"", SQUEEZE_SPACES, NO_PREFIX], ids=["as_given", "squeezing", "no_prefix"])
+@pytest.fixture(scope="module", params=VARIANTS.values(), ids=VARIANTS)
 def both(request, model):
-    return PieceCodec(PieceModel.parse(model + request.param)), SentencePieceProcessor(model_proto=model + request.param)
+    changed = model + request.param
+    return PieceCodec(PieceModel.parse(changed)), SentencePieceProcessor(model_proto=changed)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
