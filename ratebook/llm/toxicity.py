@@ -26,7 +26,7 @@ MAX_EXAMPLES = 30_000
 MAX_TERMS = 50_000
 
 _FOLDS = 5
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE = 4.0
 _FAMILY_WORDS = 5
 
 
@@ -93,7 +93,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.where(F.isnotnull("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", F.make_valid_utf8("text").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(sample, "doc_id")
     related = map_slices(texts, _with_family, "family long, toxic int, text string")
     distinct = related.groupBy("family", "toxic").agg(F.max("text").alias("text"))
     return settle(distinct.withColumn("fold", F.pmod("family", _FOLDS).cast("int")))

@@ -130,7 +130,8 @@ class Texts:
         def among(characters: str) -> np.ndarray:
             return np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
 
-        values, letters, capitals = np.frombuffer(data, np.uint8), among(string.ascii_letters), among(string.ascii_uppercase)
+        values = np.frombuffer(data, np.uint8)
+        letters, capitals = among(string.ascii_letters), among(string.ascii_uppercase)
         repeats = values[1:] == values[:-1]
         marks = (
             capitals,
