@@ -139,8 +139,8 @@ def _format_sections(
 ) -> Iterator[list]:
     samples, size = [], 0
     for key, rows in groupby(tuples(batches, "text"), itemgetter(0, 1)):
-        dialogues = batched((Message(*row[2:]) for row in rows), max_turns)
-        renderings = (pair for messages in dialogues for pair in enumerate(render_incrementally(template, list(messages))))
+        dialogues = map(list, batched((Message(*row[2:]) for row in rows), max_turns))
+        renderings = (pair for messages in dialogues for pair in enumerate(render_incrementally(template, messages)))
         for part, (rewrites, (text, spans)) in enumerate(renderings):
             samples.append((*key, part, text, rewrites > 0, [(*span, span.role in loss_roles) for span in spans]))
             size += len(text)

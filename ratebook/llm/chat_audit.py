@@ -24,7 +24,7 @@ def conversation_digests(samples: DataFrame) -> DataFrame:
     """
     in_order = samples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     masked = F.filter("turns", lambda turn: turn["loss"])
-    rows = in_order.select("conv_id", "text", masked["content_start"].alias("starts"), masked["content_end"].alias("ends"))
+    rows = in_order.select("conv_id", "text", *(masked[end].alias(end) for end in ("content_start", "content_end")))
     return map_partitions(rows, _digest_conversations, _DIGESTS)
 
 

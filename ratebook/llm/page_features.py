@@ -26,7 +26,7 @@ _HINTS = [
         r"side|\w*sidebar\w*|aside|rail|widgets?|complementary|related\w*|recommend\w*|popular|trending|teasers?|more",
         r"\w*footer|foot|ftr|bottom|contentinfo|copyright|legal|colophon|imprint|disclaimer",
         r"ads?|adv|advert\w*|ad(?:s\w+|box|slot|unit)|sponsor\w*|promo\w*|banner|cta",
-        r"cookie\w*|consent|gdpr|notices?|alert\w*|dialog|modal|popup|overlay|newsletter|subscri\w+|signup|login|paywall",
+        r"cookie\w*|consent|gdpr|notices?|alert|dialog|modal|popup|overlay|newsletter|subscri\w+|signup|login|paywall",
         r"comments?|comment(?:list|form)|cmts?|disqus|discussion|repl(?:y|ies)|respon(?:d|ses)|feedback|reactions",
         r"shar(?:e|ing)\w*|social\w*|tags|byline|meta|author|dateline",
         r"masthead|\w*header|head|hdr|top|topbar|logo|brand\w*",

@@ -23,7 +23,7 @@ _PARTS = {
     "main": ("main", "main content primary"),
     "wrapper": ("", "wrapper container row page layout column"),
 }
-_SEMANTIC, _NAMED, _BARE = range(3)
+_STYLES = _SEMANTIC, _NAMED, _BARE = "semantic", "named", "bare"
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -36,8 +36,8 @@ class _Layout:
     def __init__(self, seed: int):
         self.main_blocks = []
         self._random = random.Random(seed)
-        self._style = seed % 3
-        self._paragraph_tag = "div" if self._style != _SEMANTIC and self._chance(0.3) else "p"
+        self._style = _STYLES[seed % len(_STYLES)]
+        self._paragraph_tag = "div" if self._style in (_NAMED, _BARE) and self._chance(0.3) else "p"
 
     def page(self) -> str:
         content = self._article()
@@ -75,8 +75,8 @@ class _Layout:
         blocks = [self._paragraph()]
         inserts = (self._menu, self._form) if self._style == _BARE else (self._advert, self._sidebar, self._form)
         for _ in range(self._random.choice([0, 0, 1, 2, 4, 8])):
-            blocks += [self._some(0.08, self._heading, self._list, self._quote, self._table), self._some(0.04, *inserts)]
-            blocks.append(self._paragraph())
+            blocks.append(self._some(0.08, self._heading, self._list, self._quote, self._table))
+            blocks += [self._some(0.04, *inserts), self._paragraph()]
         return "".join(blocks)
 
     def _paragraph(self) -> str:

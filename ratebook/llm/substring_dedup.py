@@ -67,8 +67,8 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, shard_words: int
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
     requests = _requests(find_recurrences(texts, width), width, shard_words)
     cuts = map_slices(texts.join(requests, "doc_id"), partial(_cut_documents, width), _CUTS)
-    shards = cuts.repartition(task_count(docs.sparkSession), "shard").sortWithinPartitions("shard", F.desc("is_passage"))
-    spans = map_partitions(shards, _search_shards, _SPANS)
+    shards = cuts.repartition(task_count(docs.sparkSession), "shard")
+    spans = map_partitions(shards.sortWithinPartitions("shard", F.desc("is_passage")), _search_shards, _SPANS)
     return spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 

@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "ÉCOLE École école İstanbul ß ǅ",
-    "no break em　wide \u0085 next line    x",
-    "nul\0byte and 😀 emoji 中文没有空格 ‮right to left",
+    "no\u00a0break\u2003em\u3000wide \u0085 next\u2028line  \u00a0 x",
+    "nul\0byte and 😀 emoji 中文没有空格 \u202eright to left",
     "it's  they're\n\n  indented\tand trailing   ",
     "x" * 5000,
 ]

@@ -49,11 +49,12 @@ def extracted(spark, model, rows):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a<b>b</b>\n c<br>d<br> <br>e<p>&lt;p&gt; &amp;amp; &#233;&nbsp;x &am", ["ab c d", "e", "<p> &amp; é x &am"]),
+        ("<p>a<b>b</b>\n c<br>d<br> <br>e<p>f", ["ab c d", "e", "f"]),
+        ("&lt;p&gt; &amp;amp; &#233;&nbsp;x &am", ["<p> &amp; é x &am"]),
         ('<title>t</title><script>x="</p>"</script>a<!-- <p>b --><style>p{}</STYLE>c', ["ac"]),
         ('<p title="a>b" class=\'c\'>1 < 2 <3</p></div>after<svg><text>no</text></svg><svg/>!', ["1 < 2 <3", "after!"]),
         ("kept<script>never closed <p>no", ["kept"]),
-        (f"&#{'9' * 5000};cut off<a hre", ["�cut off"]),
+        (f"&#{'9' * 5000};cut off<a hre", ["\ufffdcut off"]),
     ],
 )
 def test_blocks_of_text(html, blocks):
@@ -83,7 +84,7 @@ def test_hand_written_layouts_give_their_article(spark, model):
 
 def test_held_out_layouts_are_mostly_right(spark, model):
     rows = extract_main_text(layout_pages(spark, range(5000, 5300)), model, ("main_text",)).collect()
-    truth, found = ({(page, block) for page, row in enumerate(rows) for block in row[side].split("\n")} for side in (0, 1))
+    truth, found = ({(page, line) for page, row in enumerate(rows) for line in row[at].split("\n")} for at in (0, 1))
     assert len(truth & found) > 0.97 * max(len(truth), len(found))
 
 
@@ -91,5 +92,6 @@ def test_odd_pages(spark, model):
     long, deep = f"<article>{f'<p>{FIRST}' * 5000}", f"{'<div>' * 3000}{STORY}"
     rows = [(None, None, None), (1, "", ""), *[(2, "u", f"<nav>{LINKS}</nav>")] * 2, (3, "u", long), (4, "u", deep)]
     texts = ["", "", "", "", "\n".join([FIRST] * 5000), MAIN_TEXT]
-    assert rows_of(extracted(spark, model, rows)) == ordered((*row[:2], text, len(text)) for row, text in zip(rows, texts))
+    expected = ordered((*row[:2], text, len(text)) for row, text in zip(rows, texts))
+    assert rows_of(extracted(spark, model, rows)) == expected
     assert extracted(spark, model, []).isEmpty()

@@ -65,7 +65,7 @@ def test_the_pipeline_equals_its_stages_by_brute_force(spark, small_tables):
     assert rows_of(corpus_pipeline.run(spark, small_tables), "doc_id", "ids", "round_trip") == ordered(expected)
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS, 9000), (None, "no id"), (9004, "one")]], ids=["none", "odd"])
+@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS, 9000), (None, "no id"), (9004, "one")]])
 def test_every_stage_passes_odd_rows_and_extra_columns_on(spark, small_tables, rows):
     given = docs = with_clashing_columns(documents(spark, rows))
     *filters, (_, encode) = corpus_pipeline.STAGES

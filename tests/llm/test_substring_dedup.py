@@ -46,9 +46,9 @@ def test_no_source_serves_all_copies_of_a_passage_that_is_everywhere(spark, monk
 
 
 def test_documents_keep_their_columns_and_their_layout(spark):
-    rows = [(1, "a b c d\n"), (2, "x\n\ny a b\tc d e  z\n"), (3, None)]
+    rows = [(1, "a b c d\n"), (2, "x\n\ny a b\tc d\u00a0e  z\n"), (3, None)]
     cleaned = dedup_substrings(with_clashing_columns(documents(spark, rows)), width=3)
-    assert rows_of(cleaned) == [(*row, *CLASHING_NAMES) for row in (rows[0], (2, "x\n\ny d e  z\n"), rows[2])]
+    assert rows_of(cleaned) == [(*row, *CLASHING_NAMES) for row in (rows[0], (2, "x\n\ny d\u00a0e  z\n"), rows[2])]
 
 
 def test_an_empty_table(spark):

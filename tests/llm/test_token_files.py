@@ -26,7 +26,7 @@ SEQUENCES = {
     "surprises": np.where(CHANCE.random(BLOCK_IDS) < 0.002, 2**32 - 1, np.arange(BLOCK_IDS) % 3),
 }
 
-fragments = st.sampled_from([*" \n\t\r.,'<|>1é  　\u0085\x1f", "'s", "word", "<|endoftext|>"])
+fragments = st.sampled_from([*" \n\t\r.,'<|>1é\u00a0\u2003\u3000\u0085\x1f", "'s", "word", "<|endoftext|>"])
 text_lists = st.lists(st.lists(fragments, max_size=20).map("".join) | st.text(max_size=20), min_size=1, max_size=5)
 
 
@@ -85,7 +85,8 @@ def test_files_give_every_document_back_in_order(spark, tmp_path):
     library = Tokenizer.from_file(path)
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row[0], at, len(some), zlib.crc32(np.array(some, "<u4")), some) for row, at, some in zip(rows, starts, ids)]
+    checksums = (zlib.crc32(np.array(some, "<u4")) for some in ids)
+    expected = list(zip((doc_id for doc_id, _ in rows), starts, map(len, ids), checksums, ids))
     assert manifest.count() > 3
     assert sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start) == expected
 

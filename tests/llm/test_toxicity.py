@@ -63,7 +63,8 @@ def test_features_see_disguised_insults_and_whom_they_address():
     assert (near["insults_density"], near["second_person_proximity"]) == (1 / 4, 1 / 3)
     assert min(near[name] for name in ("shouting_rate", "exclamation_rate")) > 0
     assert (far["insults_peak"], far["second_person_proximity"]) == (2, 1 / 501)
-    assert address["second_person_proximity"] == insult["second_person_proximity"] == 0 < insult["stretched_letter_rate"]
+    assert address["second_person_proximity"] == insult["second_person_proximity"] == 0
+    assert insult["stretched_letter_rate"] > 0
 
 
 def test_trees_learn_an_interaction():

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from ratebook.llm.tasks import slices
 from ratebook.llm.words import AS_WRITTEN, Words
 
-texts = st.lists(st.none() | st.text(" \n\tab\0é ", max_size=60), min_size=1, max_size=6)
+texts = st.lists(st.none() | st.text(" \n\tab\0é\u00a0", max_size=60), min_size=1, max_size=6)
 
 
 @settings(deadline=None, database=None, derandomize=True)
