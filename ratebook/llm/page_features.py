@@ -73,6 +73,7 @@ class Pages:
         holds_title, in_core, holds_core = gather(self._is("h1")) > 0, inherit(self._core) > 0, gather(self._core) > 0
         around_core = np.zeros(len(chars), bool)
         around_core[self.forest.parents[self._core & (self.forest.parents >= 0)]] = True
+        in_article = inherit(self._is("article") & holds_core) > 0
         columns = [
             np.ones(len(chars), bool),
             *(groups == group for group in range(len(_TAG_GROUPS) + 1)),
@@ -87,7 +88,9 @@ class Pages:
             self._in_furniture,
             inherit(self._is_header) > 0,
             inherit(self._hints[_HIDDEN_HINT]) > 0,
-            inherit(self._is("article") & (holds_core | in_core)) > 0,
+            in_article,
+            self._on_page(in_article) & ~in_article,
+            self._on_page(self._core & holds_title) & ~in_core & ~holds_core,
             inherit(self._is("main") | self._hints[_CONTENT_HINT]) > 0,
             inherit(around_core & ~self._is("body")) > 0,
             in_core & ~self._in_furniture,
@@ -118,6 +121,9 @@ class Pages:
     def _is(self, tag: str) -> np.ndarray:
         return self._groups == _GROUP_OF[tag]
 
+    def _on_page(self, marks: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, marks)[self.owners] > 0
+
     def _follows(self, marks: np.ndarray) -> np.ndarray:
         so_far = np.cumsum(marks)
         return so_far > (so_far - marks)[self.forest.roots][self.owners]

@@ -41,11 +41,18 @@ class _Layout:
 
     def page(self) -> str:
         content = self._article()
-        if self._chance(0.6):
+        if self._chance(0.25):
+            # Many sites mark their article and nothing around it.
+            self._style = _BARE
+        if self._chance(0.1):
+            cells = (self._menu(), content, self._some(0.6, self._sidebar, self._filler))
+            content = f"<table><tr>{''.join(self._tagged('td', cell) for cell in cells)}</tr></table>"
+        elif self._chance(0.6):
             content = self._part("main", self._some(0.3, self._menu) + content + self._some(0.4, *self._aftermath()))
         else:
             content += self._some(0.4, *self._aftermath())
         content = self._some(0.2, self._sidebar, self._advert) + content + self._some(0.5, self._sidebar)
+        content = self._some(0.2, self._filler) + content + self._some(0.2, self._filler)
         if self._chance(0.5):
             content = self._part("wrapper", content)
         before = self._some(0.55, self._notice, self._header, self._menu, self._advert)
@@ -67,8 +74,8 @@ class _Layout:
         body = "".join(self._part("prose", section) for section in sections) if self._chance(0.4) else "".join(sections)
         if self._style != _BARE:
             body += self._some(0.15, self._comments, self._footer, self._hidden)
-        if self._chance(0.1):
-            return title + self._part("article", body)
+        if self._chance(0.15):
+            return title + (self._part("article", body) if self._chance(0.6) else body)
         return self._part("article", title + body)
 
     def _section(self) -> str:
@@ -118,7 +125,8 @@ class _Layout:
 
     def _sidebar(self) -> str:
         def teaser() -> str:
-            return self._tagged("div", self._tagged("h4", self._link(3, 9)) + self._some(0.5, self._remark))
+            tag = "article" if self._chance(0.3) else "div"
+            return self._tagged(tag, self._tagged("h4", self._link(3, 9)) + self._some(0.5, self._remark))
 
         items = self._links(2, 10) if self._chance(0.6) else self._several(1, 3, teaser)
         return self._part("sidebar", self._some(0.5, self._caption, self._remark) + items)
@@ -138,10 +146,14 @@ class _Layout:
     def _comments(self) -> str:
         def comment() -> str:
             name = self._link(1, 2) if self._chance(0.5) else self._words(1, 4)
-            return self._part("comment", self._tagged("div", name) + self._tagged("p", self._sentences()))
+            name = self._tagged(self._random.choice(["div", "b"]), name)
+            return self._part("comment", name + self._tagged("p", self._sentences()))
 
         return self._part("comments", self._some(0.7, self._caption) + self._several(1, 6, comment))
 
+    def _filler(self) -> str:
+        return self._tagged(self._random.choice(["div", "td", "section"]), self._line(4, 25))
+
     def _hidden(self) -> str:
         return f'<p style="display:none">{self._sentences()}</p>'
 
