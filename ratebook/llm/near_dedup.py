@@ -1,9 +1,9 @@
 """Group near-duplicate documents with MinHash.
 
-Documents with equal shingle sets are folded into one first. The rest fall into banded buckets, where each
-is compared with the bucket's hub only, so that a bucket of any size costs as many comparisons as it has
-members. What the stars leave open, two members that resemble each other but not their hub, is closed
-exactly by `set_bridges`.
+Documents with equal shingle sets are folded into one first. The rest fall into banded buckets, and each is
+compared with one hub only, so that a bucket of any size costs at most as many comparisons as it has members.
+What these stars leave open, documents of a bucket that resemble each other but did not join the same hub,
+is closed exactly by `set_bridges`.
 """
 
 from functools import partial
@@ -22,9 +22,6 @@ from ratebook.llm.steps import settle, settled
 from ratebook.llm.tasks import as_lists, map_slices, offsets_of
 from ratebook.operators.graphs import connected_components
 
-# A document is compared with the hubs that it meets most often. Its other buckets are left to the exact step.
-_HUBS_PER_DOCUMENT = 2
-
 
 @settled
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -46,12 +43,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     members = _bucket_members(originals)
     sets = _shingle_sets(docs, members, minhash)
-    components = _components(_star_links(members, sets, minhash.percent))
-    bridges = find_bridges(sets.join(_in_mixed_buckets(members, components), "doc_id"), minhash.percent)
-    if not bridges.isEmpty():
-        components = _components(components.toDF("source", "target").union(bridges))
+    stars = settle(_stars(members, sets, minhash.percent))
+    bridges = find_bridges(sets.join(_in_mixed_buckets(members, stars), "doc_id"), minhash.percent)
+    homes = settle(_with_component(originals, _components(stars, bridges)).select("digest", "component"))
 
-    homes = settle(_with_component(originals, components).select("digest", "component"))
     component_id = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
     return sketches.join(homes, "digest", "left").select(
         *ROW_KEY,
@@ -76,13 +71,10 @@ def _sketch(minhash: MinHash, docs: pa.RecordBatch) -> list:
 
 @settled
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with the bucket's hub.
-
-    The hub is the smallest set. Where a shared passage fills a bucket, that is the one most like all others.
-    """
+    """The members of all buckets that have several. `company` counts a document's fellows in all its buckets."""
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "doc_id")).alias("hub"), row_count().alias("size"))
-    return members.join(settle(hubs.where(F.col("size") > 1).drop("size")), "bucket")
+    shared = settle(members.groupBy("bucket").agg((row_count() - 1).alias("company")).where(F.col("company") > 0))
+    return members.join(shared, "bucket").withColumn("company", F.sum("company").over(Window.partitionBy("doc_id")))
 
 
 @settled
@@ -92,27 +84,44 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataF
         return [batch["doc_id"], as_lists(shingles.view(np.int64), counts)]
 
     texts = keyed_texts(docs).join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return map_slices(texts.groupBy("doc_id").agg(F.max("text").alias("text")), convert, "doc_id long, shingles array<long>")
+    one_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return map_slices(one_each, convert, "doc_id long, shingles array<long>")
 
 
-def _star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    sizes_allow = 100 * F.col("hub.n_shingles") >= percent * F.col("n_shingles")
-    spokes = members.where((F.col("doc_id") != F.col("hub.doc_id")) & sizes_allow)
-    meetings = spokes.groupBy(F.col("doc_id").alias("source"), F.col("hub.doc_id").alias("target")).count()
-    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("count"), "target"))
-    edges = meetings.withColumn("rank", rank).where(F.col("rank") <= _HUBS_PER_DOCUMENT)
-    pairs = edges.join(sets.toDF("source", "left"), "source").join(sets.toDF("target", "right"), "target")
-    shared = F.size(F.array_intersect("left", "right")).cast("long")
-    sizes = F.size("left").cast("long") + F.size("right")
-    return pairs.where((100 + percent) * shared >= percent * sizes).select("source", "target")
+def _stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """doc_id and, as component, the hub that it meets most often, where their full sets confirm the link.
 
+    A bucket's hub is the member with the most company. Among edited copies that is the one closest to the
+    original, and among documents that share a passage the one with the least besides it.
+    """
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id", "n_shingles")).alias("hub"))
+    both_sizes = ("n_shingles", "hub.n_shingles")
+    sizes_allow = 100 * F.least(*both_sizes) >= percent * F.greatest(*both_sizes)
+    spokes = members.join(settle(hubs), "bucket").where((F.col("doc_id") != F.col("hub.doc_id")) & sizes_allow)
+    edges = spokes.groupBy("doc_id").agg(F.mode("hub.doc_id", deterministic=True).alias("component"))
 
-@settled
-def _components(links: DataFrame) -> DataFrame:
-    """doc_id and component, the smallest doc_id within reach, of every linked document."""
-    labels = settle(connected_components(settle(links))).toDF("doc_id", "label")
-    smallest = settle(labels.groupBy("label").agg(F.min("doc_id").alias("component")))
-    return labels.join(smallest, "label").select("doc_id", "component")
+    pairs = edges.join(sets, "doc_id").join(sets.toDF("component", "of_hub"), "component")
+    shared = F.size(F.array_intersect("shingles", "of_hub")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("of_hub")
+    return pairs.where((100 + percent) * shared >= percent * sizes).select("doc_id", "component")
+
+
+def _components(stars: DataFrame, bridges: DataFrame) -> DataFrame:
+    """doc_id and component, the smallest doc_id within reach, of every linked document.
+
+    Only hubs enter the graph search. They are joined by bridges, and by being the spokes of other hubs.
+    """
+    hubs = settle(stars.select(F.col("component").alias("doc_id")).union(_ends(bridges)).distinct())
+    links = settle(stars.join(hubs, "doc_id", "left_semi").toDF("source", "target").union(bridges))
+    labels = settle(connected_components(links)).toDF("component", "label")
+    everyone = stars.union(hubs.select("doc_id", "doc_id")).join(labels, "component", "left")
+    labelled = settle(everyone.select("doc_id", F.coalesce("label", "component").alias("label")).distinct())
+    smallest = settle(labelled.groupBy("label").agg(F.min("doc_id").alias("component")))
+    return labelled.join(smallest, "label").select("doc_id", "component")
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("source", "target")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -120,8 +129,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 @settled
-def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """doc_id and component of the documents that share a bucket with another component."""
-    placed = settle(_with_component(members.select("doc_id", "bucket"), components))
+def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """doc_id and component of the documents that share a bucket with another star."""
+    placed = settle(_with_component(members.select("doc_id", "bucket"), stars))
     buckets = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
-    return placed.join(settle(buckets.where("is_mixed")), "bucket", "left_semi").select("doc_id", "component").distinct()
+    mixed = settle(buckets.where("is_mixed"))
+    return placed.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()

@@ -34,13 +34,16 @@ def find_bridges(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHIN
     hosts = prefixes.where(F.size("as_smaller") > 0)
     blocks = settle(hosts.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks")))
     block = F.struct("component", F.pmod(F.xxhash64("doc_id"), "blocks").alias("number")).alias("block")
-    hosts = settle(hosts.join(blocks, "component").select("doc_id", "size", "as_smaller", block))
+    hosts = settle(hosts.join(blocks, "component").select("doc_id", "size", "crossing", "as_smaller", block))
 
-    index = hosts.select("block", "size", F.explode("as_smaller").alias("shingle")).groupBy("shingle", "block")
-    index = settle(index.agg(F.min("size").alias("smallest"), F.max("size").alias("largest")))
-    probes = prefixes.select("doc_id", "component", "size", F.explode("as_larger").alias("shingle"))
-    sizes_allow = (F.col("smallest") <= F.col("size")) & (100 * F.col("largest") >= percent * F.col("size"))
-    visits = probes.join(index, "shingle").where((F.col("component") != F.col("block.component")) & sizes_allow)
+    # If a shingle is the rarest that two sets share, they share at most what is left from there on.
+    left = F.col("crossing") - F.col("place")
+    index = hosts.select("*", F.posexplode("as_smaller").alias("place", "shingle")).groupBy("shingle", "block")
+    index = settle(index.agg(F.min("size").alias("smallest"), F.max(left).alias("most_left")))
+    probes = prefixes.select("*", F.posexplode("as_larger").alias("place", "shingle"))
+    may_suffice = (100 + percent) * F.least(left, "most_left") >= percent * (F.col("size") + F.col("smallest"))
+    is_foreign = (F.col("component") != F.col("block.component")) & (F.col("smallest") <= F.col("size"))
+    visits = probes.join(index, "shingle").where(is_foreign & may_suffice)
 
     guests = visits.select("doc_id", "block", F.lit(True).alias("is_guest")).distinct()
     seats = hosts.select("doc_id", "block", F.lit(False).alias("is_guest")).union(guests).join(sets, "doc_id")
@@ -64,7 +67,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         return F.slice("crossing", 1, F.greatest(F.size("crossing") - least_overlap + 1, F.lit(0)).cast("int"))
 
     both = {"as_larger": prefix(percent, 100), "as_smaller": prefix(2 * percent, 100 + percent)}
-    return ranked.withColumns(both).where(F.size("as_larger") > 0).drop("crossing")
+    return ranked.withColumns(both | {"crossing": F.size("crossing").cast("long")}).where(F.size("as_larger") > 0)
 
 
 def _compare_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
