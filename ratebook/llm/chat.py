@@ -8,7 +8,7 @@ the turn says.
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.frames import stack
 from ratebook.llm.tasks import SLICE_BYTES, map_partitions, tuples
 
 MAX_TURNS = 64
 
-_SAMPLES = """conv_id long, section long, part int, text string, rewrites_history boolean,
+_SAMPLES = """conv_id long, section long, part int, is_whole boolean, text string, rewrites_history boolean,
     turns array<struct<role: string, start: long, end: long, content_start: long, content_end: long, loss: boolean>>"""
 
 
@@ -78,12 +79,13 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     max_turns: int = MAX_TURNS,
 ) -> DataFrame:
-    """Render `turns` (conv_id, turn, role, text) into samples: conv_id, section, part, text, rewrites_history, turns.
+    """Render `turns` (conv_id, turn, role, text) into training samples.
 
-    `turns` lists the spans of a sample's turns; the loss mask is the content of those marked `loss`. Every
-    input row is listed exactly once, in the order of section and part. A conversation is one sample, unless
+    A sample has conv_id, section, part, is_whole, text, rewrites_history and `turns`, the spans of its turns.
+    The loss mask is the content of those marked `loss`. Every input row is listed exactly once, in the order
+    of section and part. A sample is a whole conversation, unless
 
-    - it is long: each section of `max_turns` turn numbers is rendered as a conversation of its own, in a
+    - that is long: each section of `max_turns` turn numbers is rendered as a conversation of its own, in a
       task of its own, and so is each further `max_turns` rows that share those numbers;
     - the template rewrites history, that is, changes earlier output when a turn is added. The output up to
       there is then a sample, so that each turn is trained on as it was first shown, and the next is flagged.
@@ -98,7 +100,9 @@ def format_conversations(
         turn,
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(rows.columns).drop("turn")
+    # A row without a role tells a conversation's first section that there are others. It sorts first.
+    split = rows.where(~F.col("section").eqNullSafe(0)).select("conv_id", F.lit(0).alias("section")).distinct()
+    in_order = stack(rows, split).repartition("conv_id", "section").sortWithinPartitions(rows.columns).drop("turn")
     return map_partitions(in_order, partial(_format_sections, template, frozenset(loss_roles), max_turns), _SAMPLES)
 
 
@@ -139,12 +143,20 @@ def _format_sections(
 ) -> Iterator[list]:
     samples, size = [], 0
     for key, rows in groupby(tuples(batches, "text"), itemgetter(0, 1)):
-        dialogues = map(list, batched((Message(*row[2:]) for row in rows), max_turns))
-        renderings = (pair for messages in dialogues for pair in enumerate(render_incrementally(template, messages)))
-        for part, (rewrites, (text, spans)) in enumerate(renderings):
-            samples.append((*key, part, text, rewrites > 0, [(*span, span.role in loss_roles) for span in spans]))
+        for *place, text, is_rewrite, spans in _format_section(template, max_turns, rows):
+            samples.append((*key, *place, text, is_rewrite, [(*span, span.role in loss_roles) for span in spans]))
             size += len(text)
             if size >= SLICE_BYTES:
                 yield list(zip(*samples))
                 samples, size = [], 0
     yield list(zip(*samples))
+
+
+def _format_section(template: Template, max_turns: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    first = _, section, role, _ = next(rows)
+    is_only_section = section == 0 and role is not None
+    messages = (Message(role, text) for *_, role, text in chain([first], rows) if role is not None)
+    dialogues = (render_incrementally(template, list(some)) for some in batched(messages, max_turns))
+    renderings = chain(chain.from_iterable(map(enumerate, dialogues)), [None])
+    for part, ((rewrites, (text, spans)), following) in enumerate(pairwise(renderings)):
+        yield part, is_only_section and part == 0 and following is None, text, rewrites > 0, spans

@@ -20,12 +20,17 @@ def conversation_digests(samples: DataFrame) -> DataFrame:
 
     turns_sha256 covers role, line feed, content and line feed of every parsed turn. loss_chars and
     loss_sha256 cover the unescaped text under the loss mask. A digest cannot be split, so the samples of a
-    conversation stream through one task, one at a time.
+    split conversation stream through one task, one at a time. Whole ones are not shuffled.
     """
-    in_order = samples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    masked = F.filter("turns", lambda turn: turn["loss"])
-    rows = in_order.select("conv_id", "text", *(masked[end].alias(end) for end in ("content_start", "content_end")))
-    return map_partitions(rows, _digest_conversations, _DIGESTS)
+
+    def digests(in_order: DataFrame) -> DataFrame:
+        masked = F.filter("turns", lambda turn: turn["loss"])
+        ends = (masked[end].alias(end) for end in ("content_start", "content_end"))
+        return map_partitions(in_order.select("conv_id", "text", *ends), _digest_conversations, _DIGESTS)
+
+    parts = samples.where(~F.col("is_whole")).repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return digests(samples.where("is_whole")).union(digests(parts))
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

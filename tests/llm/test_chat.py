@@ -78,6 +78,7 @@ def test_odd_and_very_long_conversations_read_back_whole(spark):
     expected = ordered(digests(*conversation) for conversation in conversations.items())
     assert rows_of(conversation_digests(samples).drop("formatted_chars")) == expected
     assert samples.agg(F.max(F.size("turns"))).first()[0] == 64
+    assert rows_of(samples.where("is_whole"), "conv_id") == [(None,)]
 
 
 @pytest.mark.parametrize("step", [lambda samples: samples, conversation_digests])
