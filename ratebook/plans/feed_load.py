@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
 from ratebook.frames import row_count, stack, total
+from ratebook.functions.names import feed_folder
 from ratebook.operators import labels
 from ratebook.plans.analytics_tables import build_providers, build_rates
 from ratebook.plans.table_changes import Transform, rewrite_loads
 from ratebook.schemas import TEXT, struct
 from ratebook.scratch import materialize, short_lived_scratch
 from ratebook.sources import feeds
+from ratebook.sources.csv_records import LF, read_records
 from ratebook.sources.feeds import Feed
 from ratebook.sources.warehouse import Warehouse
 
@@ -43,6 +45,7 @@ def load_feeds(
     kinds: Iterable[Feed] = feeds.FEEDS,
     label_rates: Transform | None = None,
     files_per_load: int = FILES_PER_LOAD,
+    line_end: str = LF,
 ) -> DataFrame:
     """Append the stage's new files to the landing tables, passing rates through `label_rates` on the way.
 
@@ -56,7 +59,7 @@ def load_feeds(
     def load(feed: Feed) -> DataFrame:
         label = label_rates if feed is feeds.RATES else None
         loaded_before = _loaded_files(warehouse, feed)
-        while _load_some(warehouse, stage, feed, feed.own(files), label, files_per_load) == files_per_load:
+        while _load_some(warehouse, feed, feed.own(files), label, files_per_load, line_end) == files_per_load:
             _log.info("loaded %d files into %s, looking for more", files_per_load, feed.landing_table)
         known = loaded_before.withColumn("action", F.lit("skipped"))
         actions = feed.own(files).join(known, "feed_file", "left").fillna("loaded", "action")
@@ -86,6 +89,49 @@ def load_summary(warehouse: Warehouse, actions: DataFrame) -> DataFrame:
     return files.agg(action.alias("action"), total("rows_after").alias("rows_after"), rejected.alias("rejected"))
 
 
+def count_payer_rows(warehouse: Warehouse, name: str) -> int:
+    """How many landed rates carry exactly this payer's name."""
+    return warehouse.read(feeds.RATES.landing_table).where(F.col(labels.NAME) == name).count()
+
+
+def load_and_reconcile(warehouse: Warehouse, stage: str, payers: DataFrame, line_end: str = LF) -> DataFrame:
+    """Append a stage's rate files to the stored landing table, and account for every record, per payer folder.
+
+    `delivered` is counted in the files. `skipped` (loaded before), `rejected` and `loaded` must add up to it,
+    and the last two are counted in the stored tables. named_before and named_after count the rows of any folder
+    with the payer's name, and unlabelled_after the folder's rows whose type is still blank.
+    """
+    feed, folder = feeds.RATES, feed_folder().alias("feed_folder")
+    before = labels.label_counts(warehouse.read(feed.landing_table))
+    fill = partial(labels.fill_blank_labels, payers=payers)
+    actions = load_feeds(warehouse, stage, [feed], fill, line_end=line_end)
+    after = materialize(labels.label_counts(warehouse.read(feed.landing_table)))
+
+    records = read_records(feed.own(feeds.list_feed_files(warehouse.spark, stage)), line_end)
+    per_file = stack(
+        records.groupBy("feed_file").agg(row_count().alias("delivered")),
+        warehouse.read(rejects_table(feed)).groupBy("feed_file").agg(row_count().alias("rejected")),
+        after.select("feed_file", F.col("row_count").alias("loaded")),
+    )
+    is_new = F.col("action") == "loaded"
+    fates = actions.join(per_file, "feed_file", "left").select(
+        folder,
+        "delivered",
+        F.when(~is_new, F.col("delivered")).alias("skipped"),
+        *(F.when(is_new, F.col(fate)).alias(fate) for fate in ("rejected", "loaded")),
+    )
+    counts = [total(count).alias(count) for count in fates.columns[1:]]
+    folders = stack(fates, payers).groupBy("feed_folder").agg(F.max(labels.NAME).alias(labels.NAME), *counts)
+    blank = after.where(F.col(labels.TYPE) == "").groupBy(folder).agg(total("row_count").alias("unlabelled_after"))
+    return (
+        folders.join(before.groupBy(labels.NAME).agg(total("row_count").alias("named_before")), labels.NAME, "left")
+        .join(after.groupBy(labels.NAME).agg(total("row_count").alias("named_after")), labels.NAME, "left")
+        .join(blank, "feed_folder", "left")
+        .select(*folders.columns, "named_before", "named_after", "unlabelled_after")
+        .fillna(0)
+    )
+
+
 def label_blank_payers(warehouse: Warehouse, payers: DataFrame) -> DataFrame:
     """Fill in blank payer types and names in the stored landing table. Loads without blanks are left alone.
 
@@ -121,7 +167,7 @@ def _loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 @short_lived_scratch()
 def _load_some(
-    warehouse: Warehouse, stage: str, feed: Feed, delivered: DataFrame, label: Transform | None, most: int
+    warehouse: Warehouse, feed: Feed, delivered: DataFrame, label: Transform | None, most: int, line_end: str
 ) -> int:
     """Load up to `most` new files and return their number.
 
@@ -134,7 +180,7 @@ def _load_some(
     if not count and warehouse.exists(feed.landing_table) and warehouse.exists(rejects_table(feed)):
         return 0
     append = partial(warehouse.append, label=f"files_{warehouse.version(files_table(feed))}")
-    parsed = materialize(feeds.read_feed_files(batch, stage, feed))
+    parsed = materialize(feeds.read_feed_files(batch, feed, line_end))
     good = feeds.accepted(parsed)
     run_together(
         warehouse.spark,

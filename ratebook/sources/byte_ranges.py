@@ -1,12 +1,11 @@
-"""Cut large JSON and CSV files into byte ranges that tasks can read independently.
+"""Cut large files into byte ranges that tasks can read independently.
 
-A byte in the middle of such a file means nothing until one knows whether it lies inside quotes
+A byte in the middle of a JSON file means nothing until one knows whether it lies inside quotes
 and how deeply it is nested. So every block is summarised on its own for both cases, starting
 outside quotes and inside. Running sums over a file's blocks then tell which case holds.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,6 +18,9 @@ from ratebook.schemas import COUNT, TEXT, struct
 from ratebook.sources.stage import expand_in_tasks, locate
 
 _QUOTE = ord('"')
+_IS_SIGN = bytes(code in b'"{}[],' for code in range(256))
+# How deep the elements of a document's top-level arrays lie.
+_ELEMENT_DEPTH = 2
 _BLOCK_SUMMARY = struct(
     path=TEXT,
     offset=COUNT,
@@ -27,81 +29,64 @@ _BLOCK_SUMMARY = struct(
 )
 
 
-@dataclass(frozen=True)
-class Syntax:
-    """Where a format may be cut: at the `signs` that `separators` picks, `depth` brackets deep."""
-
-    signs: bytes
-    separators: Callable[[np.ndarray], np.ndarray]
-    depth: int
-    backslash_escapes: bool
-
-
-def _commas_between_objects(signs: np.ndarray) -> np.ndarray:
-    return 1 + np.flatnonzero((signs[:-2] == ord("}")) & (signs[1:-1] == ord(",")) & (signs[2:] == ord("{")))
-
-
-def _line_feeds(signs: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(signs == ord("\n"))
+def blocks_of(files: DataFrame, block_bytes: int) -> DataFrame:
+    """path and offset of every block of the files (path, size_bytes), shared among tasks."""
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
+    return spread_by_block(files.select("path", F.explode(offsets).alias("offset")), "offset", block_bytes)
 
 
-# A document is cut between two objects of one of its top-level arrays, a CSV file between two records.
-JSON_ELEMENTS = Syntax(b'"{}[],', _commas_between_objects, depth=2, backslash_escapes=True)
-CSV_RECORDS = Syntax(b'"\n', _line_feeds, depth=0, backslash_escapes=False)
+def spread_by_block(work: DataFrame, offset: str, block_bytes: int) -> DataFrame:
+    """Share rows with a path and an offset among tasks, so that neighbouring blocks never meet."""
+    return deal_out(work, F.hash("path") + F.floor(F.col(offset) / block_bytes))
 
 
-def cut_files(files: DataFrame, syntax: Syntax, block_bytes: int) -> DataFrame:
-    """One row per range of each file (path, size_bytes), with `start` and the exclusive `stop` added.
+def ranges_between(files: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One row per range of each file, with `start` and the exclusive `stop` added.
 
-    At most one range starts in each block. The separator at a cut belongs to neither range.
+    `cuts` has a path and the place `cut` of a separator, which belongs to neither range.
     """
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
-    blocks = spread_by_block(files.select("path", F.explode(offsets).alias("offset")), "offset", block_bytes)
-    summaries = expand_in_tasks(blocks, partial(_summarise_block, syntax, block_bytes), _BLOCK_SUMMARY)
-
-    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    inside_quotes = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2
-    depth = F.coalesce(F.sum("actual.depth_change").over(earlier), F.lit(0))
-    cut = F.when(F.col("offset") == 0, -1).otherwise(F.try_element_at("actual.first_cuts", syntax.depth - depth))
-    resolved = summaries.withColumn("actual", F.get("cases", inside_quotes.cast("int")))
-    cuts = resolved.select("path", cut.alias("cut")).dropna()
+    cuts = files.select("path", F.lit(-1).alias("cut")).union(cuts)
     next_cut = F.lead("cut").over(Window.partitionBy("path").orderBy("cut"))
     ranges = cuts.select("path", (F.col("cut") + 1).alias("start"), next_cut.alias("stop"))
     return files.join(ranges, "path").withColumn("stop", F.coalesce("stop", "size_bytes"))
 
 
-def spread_by_block(work: DataFrame, offset: str, block_bytes: int) -> DataFrame:
-    """Share rows with a path and an offset among tasks, so that neighbouring blocks never meet."""
-    return deal_out(work, F.hash("path") + F.floor(F.col(offset) / block_bytes))
+def cut_documents(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The ranges of JSON files, cut between two objects of a top-level array, at most once in each block."""
+    summaries = expand_in_tasks(blocks_of(files, block_bytes), partial(_summarise_block, block_bytes), _BLOCK_SUMMARY)
+    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    inside_quotes = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2
+    depth = F.coalesce(F.sum("actual.depth_change").over(earlier), F.lit(0))
+    cut = F.when(F.col("offset") > 0, F.try_element_at("actual.first_cuts", _ELEMENT_DEPTH - depth))
+    resolved = summaries.withColumn("actual", F.get("cases", inside_quotes.cast("int")))
+    return ranges_between(files, resolved.select("path", cut.alias("cut")).dropna())
 
 
-def _summarise_block(syntax: Syntax, block_bytes: int, path: str, offset: int) -> Iterator[dict]:
+def _summarise_block(block_bytes: int, path: str, offset: int) -> Iterator[dict]:
     files, local_path = locate(path)
     start = offset
     with files.open_input_file(local_path) as source:
         # Backslashes just before the block decide whether its first byte is escaped.
-        while syntax.backslash_escapes and start > 0 and source.read_at(1, start - 1) == b"\\":
+        while start > 0 and source.read_at(1, start - 1) == b"\\":
             start -= 1
         data = source.read_at(offset + block_bytes - start, start)
-    if syntax.backslash_escapes:
-        data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
 
-    is_sign = bytes(code in syntax.signs for code in range(256))
-    places = np.flatnonzero(np.frombuffer(data.translate(is_sign), np.bool_))
+    places = np.flatnonzero(np.frombuffer(data.translate(_IS_SIGN), np.bool_))
     signs = np.frombuffer(data, np.uint8)[places]
     flipped = np.bitwise_xor.accumulate(signs == _QUOTE)
-    cases = [_summarise_case(syntax, signs[outside], start + places[outside]) for outside in (~flipped, flipped)]
+    cases = [_summarise_case(signs[outside], start + places[outside]) for outside in (~flipped, flipped)]
     yield {"path": path, "offset": offset, "quotes": int((signs == _QUOTE).sum()), "cases": cases}
 
 
-def _summarise_case(syntax: Syntax, signs: np.ndarray, places: np.ndarray) -> dict:
+def _summarise_case(signs: np.ndarray, places: np.ndarray) -> dict:
     """The block's net change of depth, and its first possible cut at each depth relative to its start."""
     steps = np.zeros(256, np.int8)
     steps[list(b"{[")], steps[list(b"}]")] = 1, -1
     depths = np.cumsum(steps[signs], dtype=np.int32)
-    separators = syntax.separators(signs)
-    levels, first = np.unique(depths[separators], return_index=True)
+    commas = 1 + np.flatnonzero((signs[:-2] == ord("}")) & (signs[1:-1] == ord(",")) & (signs[2:] == ord("{")))
+    levels, first = np.unique(depths[commas], return_index=True)
     return {
         "depth_change": int(depths[-1]) if len(depths) else 0,
-        "first_cuts": dict(zip(levels.tolist(), places[separators[first]].tolist())),
+        "first_cuts": dict(zip(levels.tolist(), places[commas[first]].tolist())),
     }

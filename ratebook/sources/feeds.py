@@ -4,42 +4,31 @@ Every reader returns the feed's columns plus `reason`, `field_count` and `record
 `reason` is null for a good record, else 'too_few_fields', 'too_many_fields' or 'bad_list'.
 """
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.frames import stack, with_once
+from ratebook.frames import with_once
 from ratebook.functions.json_text import json_list
-from ratebook.functions.names import path_below, path_piece
-from ratebook.schemas import PROVIDER_FEED, RATE_FEED, TEXT, struct
-from ratebook.scratch import materialize
-from ratebook.sources.byte_ranges import CSV_RECORDS, cut_files, spread_by_block
-from ratebook.sources.folders import Folder, literal_path
-from ratebook.sources.stage import list_files, locate
+from ratebook.functions.names import path_piece
+from ratebook.schemas import DELIVERY, PROVIDER_FEED, RATE_FEED, TEXT, struct
+from ratebook.sources.csv_records import LF, OPEN_FIELD, PART_BYTES, read_records
+from ratebook.sources.stage import list_files
 
 VERDICT_COLUMNS = ("reason", "field_count", "record_text")
 
-_SMALLEST_PART, _LARGEST_PART = 4 << 20, 64 << 20
 _MALFORMED = "malformed_record"
-_OPTIONS = {
-    "escape": '"',
+# The default escape of the escape is NUL, which would then vanish next to a quote.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
+_OPTIONS = _QUOTING | {
     # With a null marker that no feed holds, an unquoted empty field is null and a quoted one is ''.
     "nullValue": "\ufffenull",
-    # The default is NUL, which would then vanish next to a quote.
-    "charToEscapeQuoteEscaping": "\ufffe",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
-_ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
-_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+"?)++')
-
-# Spark's reader silently skips names that look hidden, and fails on a colon.
-_UNOPENABLE_NAME = re.compile(r"/(?:[._]|[^/]*:)[^/]*\Z")
+_ALL_BUT_SEPARATORS = rf'{OPEN_FIELD}"?|[^,]++'
 
 
 @dataclass(frozen=True)
@@ -77,28 +66,21 @@ def list_feed_files(spark: SparkSession, stage: str) -> DataFrame:
     return list_files(spark, stage).withColumnsRenamed({"relative_path": "feed_file", "modified_at": "delivered_at"})
 
 
-def read_feed_files(files: DataFrame, stage: str, feed: Feed, part_bytes: int | None = None) -> DataFrame:
-    """Parse files of a stage, given as feed_file, path, size_bytes and delivered_at.
+def read_feed_files(files: DataFrame, feed: Feed, line_end: str = LF, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Parse files given as feed_file, path, size_bytes and delivered_at. Records get the first and the last.
 
-    Records get their feed_file and delivered_at. Spark's reader is told the paths, so callers
-    pass a bounded number of files. It cannot split a file whose fields may hold line feeds;
-    files above `part_bytes`, by default one core's share, are therefore cut between records.
+    See `csv_records.read_records` for `line_end` and `part_bytes`; the latter changes no result.
     """
-    sizes = dict(files.select("path", "size_bytes").collect())
-    share = sum(sizes.values()) // files.sparkSession.sparkContext.defaultParallelism
-    part_bytes = part_bytes or min(max(share, _SMALLEST_PART), _LARGEST_PART)
-    by_range = [
-        path
-        for path, size in sizes.items()
-        if (size > part_bytes or _UNOPENABLE_NAME.search(path)) and not path.endswith(".gz")
-    ]
-    frames, cut = [], set()
-    if by_range:
-        ranges = _even_ranges(files.where(F.col("path").isin(by_range)), part_bytes)
-        cut = {row.path for row in ranges.select("path").distinct().collect()}
-        frames.append(_read_ranges(spread_by_block(ranges, "start", part_bytes), feed))
-    frames.append(_read_whole(files.sparkSession, sorted(sizes.keys() - cut), stage, feed))
-    return stack(*frames)
+    located = files.select(*DELIVERY.names, "path", "size_bytes")
+    parsed = parse_records(read_records(located, line_end, part_bytes), feed)
+    return parsed.select(*feed.schema.names, *DELIVERY.names, *VERDICT_COLUMNS)
+
+
+def write_feed_files(rows: DataFrame, feed: Feed, payer_folder: str) -> None:
+    """Write rows with a feed's columns as its CSV files, into a new folder below `payer_folder`."""
+    fields = rows.select(feed.schema.names).withColumn(feed.list_field, F.to_json(feed.list_field))
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    fields.write.options(lineSep=LF, **untrimmed, **_QUOTING).csv(f"{payer_folder}/{feed.kind}")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -126,42 +108,3 @@ def _with_verdict(fields: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("record_text")))
         .drop(_MALFORMED, "parsed_list")
     )
-
-
-def _read_whole(spark: SparkSession, paths: list[str], stage: str, feed: Feed) -> DataFrame:
-    if skipped := list(filter(_UNOPENABLE_NAME.search, paths)):
-        raise ValueError(f"these files must be renamed to be loaded: {skipped}")
-    reader = spark.read.schema(feed.text_schema).options(multiLine=True, lineSep="\n", **_OPTIONS)
-    changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    # The reader keeps only the text of malformed records; that of a bad list is put together again.
-    rebuilt = F.to_csv(F.struct(*feed.schema.names), {"escape": '"'})
-    fields = reader.csv([literal_path(path) for path in paths]).withColumns(
-        {
-            "feed_file": path_below("_metadata.file_path", Folder(spark, stage).depth),
-            "delivered_at": F.convert_timezone(None, F.lit("UTC"), changed),
-            "record_text": F.coalesce(_MALFORMED, rebuilt),
-        }
-    )
-    return _with_verdict(fields, feed)
-
-
-def _even_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
-    """A stray quote hides all later line ends. Such files are left to Spark's more lenient reader."""
-    ranges = materialize(cut_files(files, CSV_RECORDS, part_bytes))
-    overlong = ranges.where(F.col("stop") - F.col("start") > 3 * part_bytes)
-    return ranges.join(overlong.select("path"), "path", "left_anti")
-
-
-def _read_ranges(ranges: DataFrame, feed: Feed) -> DataFrame:
-    records = ranges.mapInArrow(_records_in_ranges, "feed_file string, delivered_at timestamp_ntz, record binary")
-    return parse_records(records.withColumn("record_text", F.col("record").cast("string")).drop("record"), feed)
-
-
-def _records_in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, part in enumerate(batch.to_pylist()):
-            files, local_path = locate(part["path"])
-            with files.open_input_file(local_path) as source:
-                records = _RECORD.findall(source.read_at(part["stop"] - part["start"], part["start"]))
-            origin = {name: pa.repeat(batch[name][index], len(records)) for name in ("feed_file", "delivered_at")}
-            yield pa.record_batch(origin | {"record": pa.array(records, pa.binary())})

@@ -15,7 +15,8 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._make_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -33,8 +34,17 @@ class Folder:
 
     def matches(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match a glob pattern, relative to it."""
-        found = self._files.globStatus(self._make_path(f"{self.literal}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
+        found = self._files.globStatus(self._make_path(f"{self.literal}/{pattern}"))
+        if not found:
+            return []
+        # All names cross from the JVM at once, because a call for each would cost more than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.uri) + 1 :] for path in joined.split("\0"))
+
+    def holds(self, relative_path: str) -> bool:
+        """Whether a file or folder exists below this folder."""
+        return self._files.exists(self._make_path(f"{self.uri}/{relative_path}"))
 
     def size_bytes(self) -> int:
         """The added size of all files below this folder."""

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import batched
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import numpy as np
@@ -15,12 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratebook.concurrency import deal_out
+from ratebook.concurrency import deal_out, task_count
 from ratebook.schemas import COUNT, TEXT, UTC_TIME, struct
 from ratebook.sources.folders import Folder
 
-DATA_SUFFIXES = (".json", ".csv", ".gz")
-
+# What Spark, Hadoop and desktops leave in folders. Any other name is data, even if it looks hidden.
+_BOOKKEEPING = re.compile(
+    r"(?:^|/)(?:_SUCCESS|_temporary|_(?:spark_|common_)?metadata|\.spark-staging-[^/]*|\.[^/]*\.crc|\.DS_Store)(?:/|\Z)"
+    r"|\._COPYING_\Z"
+)
+# Folders down to this depth are shared out anew, which covers <payer>/<kind>/<month>.
+_SHARED_LEVELS = 3
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _ENTRY = struct(relative_path=TEXT, size_bytes=COUNT, modified_at=UTC_TIME)
 _BATCH_ROWS = 10_000
@@ -36,6 +43,19 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return files, top.rstrip("/") + path
 
 
+def reachable(uri: str) -> str:
+    """Return `uri`, or fail before any job starts if tasks could not open it."""
+    try:
+        files, path = locate(uri)
+        files.get_file_info(path)
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(
+            f"PyArrow cannot reach {uri}. Tasks open these files themselves and do not see the session's Hadoop "
+            "settings, so give them the store's client library and credentials, or mount the store."
+        ) from error
+    return uri
+
+
 def change_time(info: fs.FileInfo) -> datetime:
     """When a file was last changed, in UTC."""
     return datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1000)
@@ -48,8 +68,8 @@ def expand_in_tasks(inputs: DataFrame, produce: Callable[..., Iterable[dict]], s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, characters = [], 0
         for batch in batches:
-            for index in range(batch.num_rows):
-                for row in produce(**batch.slice(index, 1).to_pylist()[0]):
+            for arguments in _rows(batch):
+                for row in produce(**arguments):
                     held.append(row)
                     characters += sum(len(value) for value in row.values() if type(value) is str)
                     if len(held) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
@@ -64,14 +84,14 @@ def expand_in_tasks(inputs: DataFrame, produce: Callable[..., Iterable[dict]], s
 def list_files(spark: SparkSession, stage: str) -> DataFrame:
     """All files below `stage` as relative_path, size_bytes, modified_at and path, without opening any.
 
-    Subfolders are listed in parallel. Empty files are included, which Spark's own file sources
-    leave out; hidden bookkeeping such as `_SUCCESS` and checksum files is not.
+    Folders are opened level by level, each level's by many tasks. Empty files and names that look hidden
+    are included, which Spark's own file sources leave out; bookkeeping such as `_SUCCESS` is not.
     """
-    root = Folder(spark, stage).uri
-    start = spark.range(1, numPartitions=1).select(F.lit("").alias("relative_path"))
-    top = expand_in_tasks(start, partial(_open_folder, root, False), _ENTRY)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "relative_path")
-    files = expand_in_tasks(spread, partial(_open_folder, root, True), _ENTRY)
+    root = reachable(Folder(spark, stage).uri)
+    files = spark.range(1, numPartitions=1).select(F.lit("").alias("relative_path")).to(_ENTRY)
+    for level in range(_SHARED_LEVELS + 1):
+        shared = files.repartition(task_count(spark), "relative_path") if level else files
+        files = shared.mapInArrow(partial(_open_folders, root, level == _SHARED_LEVELS), _ENTRY)
     return files.withColumn("path", F.concat(F.lit(f"{root}/"), "relative_path"))
 
 
@@ -79,32 +99,40 @@ def copy_scanned_files(scan: DataFrame, folder: str) -> None:
     """Copy the files behind a DataFrame into a folder, in parallel and without decoding them."""
     paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
     sources = scan.sparkSession.createDataFrame(pa.table({"source": paths, "number": np.arange(len(paths))}))
-    spread = deal_out(sources, F.col("number")).select("source")
-    expand_in_tasks(spread, partial(_copy_file, folder), struct(copy=TEXT)).count()
+    spread = deal_out(sources, F.col("number"))
+    expand_in_tasks(spread, partial(_copy_file, reachable(folder)), struct(copy=TEXT)).count()
 
 
-def _copy_file(folder: str, source: str) -> Iterator[dict]:
+def _copy_file(folder: str, source: str, number: int) -> Iterator[dict]:
     """A copy gets its real name only when it is complete, so a lost task leaves nothing that is read."""
-    files, target = locate(folder)
-    unfinished, finished = f"{target}/.{uuid.uuid4().hex}", f"{target}/{source.rpartition('/')[2]}"
+    (files, target), name = locate(folder), PurePosixPath(source)
+    unfinished, finished = f"{target}/.{uuid.uuid4().hex}", f"{target}/{name.stem}-{number}{name.suffix}"
     files.create_dir(target)
     files.copy_file(locate(source)[1], unfinished)
     files.move(unfinished, finished)
     yield {"copy": finished}
 
 
-def _open_folder(root: str, recursive: bool, **entry) -> Iterator[dict]:
-    """Replace a folder, which is an entry without a size, by what it holds."""
-    if entry.get("size_bytes") is not None:
-        yield entry
-        return
-    files, top = locate(root)
-    folder = f"{top}/{entry['relative_path']}".rstrip("/")
-    for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-        relative_path = info.path[len(top) + 1 :]
-        if any(name[0] in "._" and not name.endswith(DATA_SUFFIXES) for name in relative_path.split("/")):
-            continue
-        if info.is_file:
-            yield {"relative_path": relative_path, "size_bytes": info.size, "modified_at": change_time(info)}
-        elif not recursive:
-            yield {"relative_path": relative_path}
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows become Python objects a few megabytes at a time, since one of them may be a whole document."""
+    step = max(batch.num_rows * _BATCH_CHARACTERS // max(batch.nbytes, 1), 1)
+    for start in range(0, batch.num_rows, step):
+        yield from batch.slice(start, step).to_pylist()
+
+
+def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without a size, by what it holds."""
+    (files, top), schema = locate(root), to_arrow_schema(_ENTRY)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(schema)
+        for folder in batch["relative_path"].filter(batch["size_bytes"].is_null()).to_pylist():
+            found = files.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive))
+            entries = (_entry(info, top) for info in found if info.is_file or not recursive)
+            wanted = (entry for entry in entries if not _BOOKKEEPING.search(entry["relative_path"]))
+            for page in batched(wanted, _BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(page, schema)
+
+
+def _entry(info: fs.FileInfo, top: str) -> dict:
+    details = {"size_bytes": info.size, "modified_at": change_time(info)} if info.is_file else {}
+    return {"relative_path": info.path[len(top) + 1 :], **details}

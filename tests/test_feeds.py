@@ -1,5 +1,7 @@
 """Reading and loading CSV feeds. All records are made up for the tests, and some are broken on purpose."""
 
+import csv
+import io
 import os
 import random
 from datetime import datetime
@@ -11,22 +13,24 @@ from pyspark.sql import functions as F
 from ratebook.operators.averages import group_prices
 from ratebook.operators.labels import fill_blank_labels
 from ratebook.plans import feed_load
-from ratebook.sources import feeds
+from ratebook.schemas import INPUT_TABLES
+from ratebook.sources import csv_records, feeds
+from ratebook.sources.csv_records import CRLF, LF, PART_BYTES, read_records
 from tests.compare import ordered, rows_of
 from tests.faults import check_after_every_crash
 from tests.samples import ODD_FEED_FILES, ODD_TABLES, feed_records, frame, rate, rate_line, write_files
 
 
-def stage_of(folder, files: dict[str, list[str]]) -> str:
-    return write_files(folder, {name: "".join(f"{text}\n" for text in texts) for name, texts in files.items()})
+def stage_of(folder, files: dict[str, list[str]], line_end: str = LF) -> str:
+    return write_files(folder, {name: "".join(text + line_end for text in texts) for name, texts in files.items()})
 
 
-def read_stage(spark, stage: str, feed: feeds.Feed, part_bytes: int | None = None):
-    return feeds.read_feed_files(feed.own(feeds.list_feed_files(spark, stage)), stage, feed, part_bytes)
+def read_stage(spark, stage: str, feed: feeds.Feed, part_bytes: int = PART_BYTES, line_end: str = LF):
+    return feeds.read_feed_files(feed.own(feeds.list_feed_files(spark, stage)), feed, line_end, part_bytes)
 
 
-@pytest.mark.parametrize("part_bytes", [None, 400])
-def test_any_field_survives_the_trip_through_a_file(spark, tmp_path, part_bytes):
+@pytest.mark.parametrize(("part_bytes", "line_end"), [(PART_BYTES, LF), (400, LF), (400, CRLF)])
+def test_any_field_survives_the_trip_through_a_file(spark, tmp_path, part_bytes, line_end):
     chance = random.Random(7)
 
     def field() -> str | None:
@@ -39,15 +43,16 @@ def test_any_field_survives_the_trip_through_a_file(spark, tmp_path, part_bytes)
 
     rows = [(field(), field(), None, field()) for _ in range(1500)]
     files = {"p/providers/a.csv": [",".join(map(written, row)) for row in rows]}
-    from_file = read_stage(spark, stage_of(tmp_path, files), feeds.PROVIDERS, part_bytes)
+    from_file = read_stage(spark, stage_of(tmp_path / "sent", files, line_end), feeds.PROVIDERS, part_bytes, line_end)
     from_table = feeds.parse_records(frame(spark, "feed_records", feed_records(files)), feeds.PROVIDERS)
-    for parsed in (from_file, from_table):
+    feeds.write_feed_files(from_table, feeds.PROVIDERS, f"{tmp_path}/written/p")
+    for parsed in (from_file, from_table, read_stage(spark, f"{tmp_path}/written", feeds.PROVIDERS)):
         assert rows_of(feeds.accepted(parsed), *feeds.PROVIDERS.schema.names) == ordered(rows)
     per_task = from_file.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert part_bytes is None or per_task < len(rows) / 6
+    assert part_bytes == PART_BYTES or per_task < len(rows) / 6
 
 
-@pytest.mark.parametrize("part_bytes", [None, 150])
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 150])
 def test_files_and_records_get_the_same_verdicts(spark, tmp_path, part_bytes):
     files = ODD_FEED_FILES | {"north/rates/_looks_hidden.csv": [rate_line()], "north/rates/12:30.csv": [rate_line()]}
     columns = ("feed_file", *feeds.RATES.schema.names, "reason", "field_count")
@@ -56,9 +61,45 @@ def test_files_and_records_get_the_same_verdicts(spark, tmp_path, part_bytes):
     assert rows_of(from_files, *columns) == rows_of(from_table, *columns)
 
 
-def test_a_stray_quote_in_a_large_file_costs_no_record(spark, tmp_path):
-    stage = stage_of(tmp_path, {"p/rates/a.csv": [rate_line(description='5" tube'), *[rate_line()] * 50]})
-    assert feeds.accepted(read_stage(spark, stage, feeds.RATES, part_bytes=300)).count() == 51
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 300, 17])
+def test_stray_quotes_cost_no_record_at_any_size(spark, tmp_path, part_bytes):
+    def lines(strays: set[int]) -> list[str]:
+        texts = (f'{number}" tube' if number in strays else f'"{number}\n""x"","' for number in range(50))
+        return [*(rate_line(description=text) for text in texts), 'a 5" reject']
+
+    strays = {"none": set(), "one": {0}, "two": {0, 40}, "many": set(range(0, 50, 3))}
+    files = {f"p/rates/{name}{ending}": lines(places) for name, places in strays.items() for ending in (".csv", ".gz")}
+    parsed = read_stage(spark, stage_of(tmp_path, files), feeds.RATES, part_bytes)
+    verdicts = parsed.groupBy("feed_file", "reason").agg(F.count_distinct(F.coalesce("description", "record_text")))
+    per_file = [(None, 50), ("too_few_fields", 1)]
+    assert rows_of(verdicts) == ordered((name, *verdict) for name in files for verdict in per_file)
+
+
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 50, 7])
+def test_any_bytes_give_the_records_of_the_csv_module(spark, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(csv_records, "_READ_BYTES", 13)
+    chance = random.Random(3)
+    files = {f"{number}.csv": "".join(chance.choices('aa,,"\n', k=20 * number)) for number in range(25)}
+    records = read_records(feeds.list_feed_files(spark, write_files(tmp_path, files)), LF, part_bytes).collect()
+    found = [(row.feed_file, fields) for row in records for fields in csv.reader([row.record_text])]
+    expected = [(name, fields) for name, text in files.items() for fields in csv.reader(io.StringIO(text)) if fields]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_load_accounts_for_every_record_and_counts_each_payer(spark, warehouse, tmp_path):
+    warehouse.replace("raw_rates", frame(spark, "raw_rates", [rate(), rate(reporting_entity_type="")]))
+    files = {
+        "north/rates/2025-01/a.csv": [rate_line()] * 3,
+        "north/rates/new.csv": [rate_line(), rate_line(groups=""), "too,short"],
+        "_unknown/rates/new.csv": [rate_line()],
+    }
+    payers = spark.createDataFrame([("north", "NORTH"), ("idle", "IDLE")], INPUT_TABLES["payers"])
+    assert rows_of(feed_load.load_and_reconcile(warehouse, stage_of(tmp_path, files, CRLF), payers, CRLF)) == [
+        ("_unknown", None, 1, 0, 0, 1, 0, 0, 0),
+        ("idle", "IDLE", 0, 0, 0, 0, 0, 0, 0),
+        ("north", "NORTH", 6, 3, 1, 2, 2, 4, 1),
+    ]
+    assert feed_load.count_payer_rows(warehouse, "NORTH") == 4
 
 
 def test_each_file_is_loaded_once_and_bad_records_are_kept_aside(spark, warehouse, tmp_path):
