@@ -7,9 +7,9 @@ The `_sql` forms build SQL text, for use in catalog views.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ratebook.schemas import TEXT, struct
+from ratebook.schemas import TEXT, TEXTS, struct
 
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -25,22 +25,72 @@ _PLAIN_LIST = rf"^\[{_PLAIN_ELEMENT}(?:, ?{_PLAIN_ELEMENT})*+\]\z"
 _STARTS_SCALAR = rf'^{_SPACE}["0-9-]'
 _NOTHING = rf"^(?: *+|{_SPACE}null{_SPACE})\z"
 
+_END_MARK = "\ufffeend"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
+
 
 def _quote_numbers_sql(text: str) -> str:
     return f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
 
 
-def parse_json_sql(text: str, shape: str) -> str:
-    """SQL form of `parse_json`."""
-    # The parser stops after the first value. Inside a wrapper, whatever follows it is an error.
-    wrapped = f"""concat('[[{{"value":', {_quote_numbers_sql(text)}, '}}]]')"""
-    return f"try_variant_get(try_parse_json({wrapped}), '$[0][0].value', '{shape}')"
+def _through_variant_sql(text: str, shape: str) -> str:
+    # The parser stops after the first value. Only if the text is exactly one value does the mark come second.
+    wrapped = f"""try_parse_json(concat('[', {_quote_numbers_sql(text)}, ',"{_END_MARK}"]'))"""
+
+    def unwrapped(both: str) -> str:
+        is_whole = f"try_variant_get({both}, '$[1]', 'string') = '{_END_MARK}'"
+        return f"if({is_whole}, try_variant_get({both}, '$[0]', '{shape}'), NULL)"
+
+    # A lambda parses only once, but it would end code generation for the lists that seldom get this far.
+    is_flat = shape in (TEXT.simpleString(), TEXTS.simpleString())
+    return unwrapped(wrapped) if is_flat else f"transform(array({wrapped}), pair -> {unwrapped('pair')})[0]"
+
+
+def _is_json_sql(text: str) -> str:
+    """Only a single whole value reads to the end both as a member of an object and as the inside of an array."""
+    wrapped = (f"""concat('{{"value":{left}', {text}, '{right},"end":true}}')""" for left, right in (("", ""), "[]"))
+    return " AND ".join(f"from_json({whole}, 'end boolean', {_STRICT}).end" for whole in wrapped)
+
+
+def _level_by_level_sql(text: str, shape: DataType, depth: int = 0) -> str:
+    """Open one level at a time, with the levels below as text, so that a misfit spoils only itself."""
+    part = f"part_{depth}"
+    if isinstance(shape, StructType):
+        opened = f"from_json({text}, '{', '.join(f'`{name}` string' for name in shape.names)}', {_STRICT})"
+        if any(field.dataType != TEXT for field in shape):
+            fields = (f"'{f.name}', {_level_by_level_sql(f'{part}.`{f.name}`', f.dataType, depth + 1)}" for f in shape)
+            opened = f"transform(array({opened}), {part} -> named_struct({', '.join(fields)}))[0]"
+        return f"if({text} RLIKE r'^{_SPACE}[{{]', {opened}, NULL)"
+    if isinstance(shape, ArrayType) and shape.elementType != TEXT:
+        element = _level_by_level_sql(part, shape.elementType, depth + 1)
+        return f"transform({_level_by_level_sql(text, TEXTS)}, {part} -> {element})"
+    return text if shape == TEXT else f"from_json({text}, '{shape.simpleString()}', {_STRICT})"
+
+
+def parse_json_sql(text: str, shape: DataType) -> str:
+    """SQL form of `parse_json`.
+
+    A variant is the quick way, but it cannot exceed 128 MiB and, in most sessions, cannot repeat a key.
+    Valid text that does not become one is read level by level.
+    """
+    quoted = _quote_numbers_sql(text)
+    if shape == TEXT:
+        listed = f"concat('[', {quoted}, ']')"
+        quoted = f"get({_level_by_level_sql(listed, TEXTS)}, 0)"
+    slowly = f"if({_is_json_sql(text)}, {_level_by_level_sql(quoted, shape)}, NULL)"
+    return f"coalesce({_through_variant_sql(text, shape.simpleString())}, {slowly})"
+
+
+def as_variant(column: str) -> Column:
+    """The named text column as a variant; null if it is broken, too large or, in most sessions, repeats a key."""
+    return F.expr(_through_variant_sql(column, "variant"))
 
 
-def parse_json(column: str, shape: str) -> Column:
-    """The named text column as a value of the given SQL type; null for broken JSON.
+def parse_json(column: str, shape: DataType) -> Column:
+    """The named text column as a value of the given type; null for broken JSON.
 
-    Keys are case-sensitive, and a part of the wrong kind becomes null without harming the rest.
+    Keys are case-sensitive, and of a repeated one the last counts. A part of the wrong kind becomes null
+    without harming the rest.
     """
     return F.expr(parse_json_sql(column, shape))
 
@@ -53,13 +103,13 @@ def parse_valid_json(column: str, shape: DataType) -> Column:
     """
     wrapped = F.concat(F.lit('{"value":'), F.expr(_quote_numbers_sql(column)), F.lit("}"))
     attempt = F.from_json(wrapped, struct(value=shape, misfit=TEXT), {"columnNameOfCorruptRecord": "misfit"})
-    careful = parse_json(column, shape.simpleString())
+    careful = parse_json(column, shape)
     return F.transform(F.array(attempt), lambda got: F.coalesce(F.when(got.misfit.isNotNull(), careful), got.value))[0]
 
 
 def json_field(column: str, key: str) -> Column:
     """One top-level key of a JSON object as text; null if missing, null or broken."""
-    return parse_json(column, f"struct<`{key}`: string>")[key]
+    return parse_json(column, struct(**{key: TEXT}))[key]
 
 
 def json_list(column: str) -> Column:
@@ -69,13 +119,13 @@ def json_list(column: str) -> Column:
     return (
         F.when(text.rlike(_PLAIN_LIST), plain)
         .when(text == "[]", F.array())
-        .when(text.contains("]"), parse_json(column, "array<string>"))
+        .when(text.contains("]"), parse_json(column, TEXTS))
     )
 
 
 def service_codes(column: str) -> Column:
     """Places of service as a list: a JSON array, or a lone string or number; otherwise null."""
-    lone = parse_json(column, "string")
+    lone = parse_json(column, TEXT)
     return F.coalesce(
         json_list(column), F.when(F.col(column).rlike(_STARTS_SCALAR) & lone.isNotNull(), F.array(lone))
     )

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ratebook.frames import stack, with_once
 from ratebook.functions.amounts import NUMBER_PATTERN
 from ratebook.functions.dates import iso_date_sql
-from ratebook.functions.json_text import parse_json
+from ratebook.functions.json_text import as_variant
 from ratebook.scratch import materialize
 from ratebook.sources.catalog import quoted
 from ratebook.sources.documents import Documents
-from ratebook.sources.json_pieces import CHILD_ARRAYS
+from ratebook.sources.json_pieces import CHILD_ARRAYS, without_repeated_keys
 
 # The values that the disclosure format allows in its enumerated fields.
 ARRANGEMENTS = ("ffs", "bundle", "capitation")
@@ -187,6 +187,9 @@ def validate_documents(documents: Documents) -> DataFrame:
     Structure: unreadable_document, missing_field, wrong_type, empty_list.
     Values: blank_text, value_not_allowed, bad_date, bad_amount, bad_npi, bad_service_code, bad_url.
     Consistency: no_providers, no_place_of_service, unknown_group_id, repeated_group_id.
+
+    A chunk or reference of more than 128 MiB is reported as too_large_to_check. For chunks, a smaller
+    `chunk_size` helps.
     """
     segment = "'$.in_network[' || segment_idx || ']'"
     arrays = {**SEGMENT.required, **SEGMENT.optional}
@@ -195,13 +198,13 @@ def validate_documents(documents: Documents) -> DataFrame:
         + arrays[name].findings_sql("piece", f"{segment} || '.{name}'", f"chunk_no * {documents.chunk_size}")
         for name in CHILD_ARRAYS
     )
-    in_reference = REFERENCE.findings_sql("piece", "'$.provider_references[' || seq_no || ']'")
+    reference = "'$.provider_references[' || seq_no || ']'"
     findings = materialize(
         stack(
-            _check(documents.chunks, "elements", f"CASE segment_type {in_chunk} END"),
-            _check(documents.segments, "outline", SEGMENT.findings_sql("piece", segment)),
-            _check(documents.references, "provider_reference", in_reference),
-            _check(documents.readable, "outline", TOP_LEVEL.findings_sql("piece", "'$'")),
+            _check(documents.chunks, "elements", segment, f"CASE segment_type {in_chunk} END"),
+            _check(documents.segments, "outline", segment, SEGMENT.findings_sql("piece", segment)),
+            _check(documents.references, "provider_reference", reference, REFERENCE.findings_sql("piece", reference)),
+            _check(documents.readable, "outline", "'$'", TOP_LEVEL.findings_sql("piece", "'$'")),
         )
     )
     unreadable = documents.files.select("data_file", F.lit("$"), F.lit("unreadable_document"), "error").dropna()
@@ -209,8 +212,13 @@ def validate_documents(documents: Documents) -> DataFrame:
     return stack(local, _group_id_violations(findings), unreadable.toDF(*findings.columns))
 
 
-def _check(pieces: DataFrame, text: str, findings_sql: str) -> DataFrame:
-    return with_once(pieces, "piece", parse_json(text, "variant")).select("data_file", F.inline(F.expr(findings_sql)))
+def _check(pieces: DataFrame, text: str, path: str, findings_sql: str) -> DataFrame:
+    """Pieces are valid JSON, so one that is no variant repeats a key or, failing that, is too large."""
+    parsed = with_once(pieces, "piece", as_variant(text))
+    rewritten = parsed.where(F.isnull("piece")).withColumn(text, F.udf(without_repeated_keys, useArrow=True)(text))
+    both = parsed.where(F.isnotnull("piece")).union(with_once(rewritten, "piece", as_variant(text)))
+    findings = f"if(piece IS NULL, {_finding(path, 'too_large_to_check')}, {findings_sql})"
+    return both.select("data_file", F.inline(F.expr(findings)))
 
 
 def _group_id_violations(findings: DataFrame) -> DataFrame:

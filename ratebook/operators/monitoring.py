@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratebook.frames import row_count
 from ratebook.functions.dates import UTC_NOW_SQL, minutes_between_sql, time_sql
 from ratebook.functions.json_text import json_field, parse_json_sql
-from ratebook.schemas import INPUT_TABLES
+from ratebook.schemas import INPUT_TABLES, TEXT, struct
 from ratebook.sources.catalog import query_over
 
 RANGE_KEY = ("data_file", "assigned_task_name", "from_idx", "to_idx")
@@ -79,7 +79,7 @@ def ingest_elapsed_sql(task_log: str, now: datetime | None = None) -> str:
 
 def segment_counts_sql(task_log: str) -> str:
     """The distinct steps that reached the end of their file, by first record."""
-    status = parse_json_sql("task_ret_status", f"struct<{', '.join(f'{key}: string' for key in STATUS_KEYS)}>")
+    status = parse_json_sql("task_ret_status", struct(**dict.fromkeys(STATUS_KEYS, TEXT)))
 
     def integer(key: str) -> str:
         return rf"CASE WHEN {key} RLIKE r'^[+-]?[0-9]+\z' THEN try_cast({key} AS BIGINT) END"

@@ -10,6 +10,7 @@ from ratebook.functions.json_text import parse_json
 from ratebook.plans.ingest.settings import SETTINGS_TYPE, IngestSettings
 from ratebook.plans.ingest.store import TASK_LOG, conform
 from ratebook.plans.table_changes import rewrite_loads
+from ratebook.schemas import TEXT, struct
 from ratebook.sources.documents import DOCUMENT_FILE
 from ratebook.sources.warehouse import Warehouse
 
@@ -58,7 +59,9 @@ def range_steps(warehouse: Warehouse, ranges: DataFrame) -> LoggedSteps:
 
 def logged_recipes(task_log: DataFrame) -> DataFrame:
     """Per file with a plan step: data_file, `source`, `settings`, and `planned` if the step has ended."""
-    recipe = parse_json("task_ret_status", f"struct<source: {DOCUMENT_FILE.simpleString()}, settings: {SETTINGS_TYPE}>")
+    shapes = {"source": DOCUMENT_FILE, "settings": SETTINGS_TYPE}
+    as_texts = {name: struct(**dict.fromkeys(shape.names, TEXT)) for name, shape in shapes.items()}
+    recipe = parse_json("task_ret_status", struct(**as_texts)).try_cast(struct(**shapes))
     plans = task_log.where(F.col("task_name") == PLAN_STEP)
     return plans.select("data_file", F.inline(F.array(recipe)), F.isnotnull("end_time").alias("planned")).dropna()
 

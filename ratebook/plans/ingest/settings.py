@@ -4,25 +4,27 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ratebook.operators.document_rows import SEGMENTS_PER_RANGE
+from ratebook.schemas import COUNT, struct
 from ratebook.sources.documents import CHUNK_SIZE
 
-SETTINGS_TYPE = "struct<segments_per_range: int, chunk_size: int, load_bytes: bigint, share_base_names: boolean>"
+SETTINGS_TYPE = struct(segments_per_range=COUNT, chunk_size=COUNT, load_bytes=COUNT, share_base_names=BooleanType())
 
 
 @dataclass(frozen=True)
 class IngestSettings:
     """The settings of one ingest. They are logged with each file, for a restart to use.
 
-    `load_bytes`, the document text stored in one load, bounds what a failure loses and what replacing
-    a file rewrites. The price views find a chunk's file by its base name, so a second file of one
-    base name is refused unless `share_base_names` is set.
+    `load_bytes`, the document text stored in one write, bounds what a failure loses. Replacing a file
+    rewrites about a sixteenth of that. The price views find a chunk's file by its base name, so a second
+    file of one base name is refused unless `share_base_names` is set.
     """
 
     segments_per_range: int = SEGMENTS_PER_RANGE
     chunk_size: int = CHUNK_SIZE
-    load_bytes: int = 256 << 30
+    load_bytes: int = 64 << 30
     share_base_names: bool = False
 
     def __post_init__(self) -> None:

@@ -12,7 +12,7 @@ from ratebook.sources.warehouse import Warehouse
 
 def extract_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Store each document's top-level attributes and base names, and show the standard attributes."""
-    headers = document_rows.file_headers(_documents(spark, folder))
+    headers = document_rows.file_headers(_outlines(spark, folder))
     return document_rows.describe_file_headers(Warehouse.temporary(spark).replace("file_headers", headers))
 
 
@@ -30,7 +30,7 @@ EXTRACT_FILE_HEADERS_SQL = statement(r"""
 
 def extract_segment_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Store each segment's id, attributes and child counts, and show them with its name and description."""
-    headers = document_rows.segment_headers(_documents(spark, folder))
+    headers = document_rows.segment_headers(_outlines(spark, folder))
     return document_rows.describe_segment_headers(Warehouse.temporary(spark).replace("segment_headers", headers))
 
 
@@ -48,7 +48,7 @@ EXTRACT_SEGMENT_HEADERS_SQL = statement(f"""
 
 def extract_provider_references(spark: SparkSession, folder: str) -> DataFrame:
     """Store each document's top-level provider references, and show them with their sizes."""
-    references = document_rows.provider_references(_documents(spark, folder))
+    references = document_rows.provider_references(_outlines(spark, folder))
     return document_rows.describe_provider_references(Warehouse.temporary(spark).replace("provider_refs", references))
 
 
@@ -96,7 +96,7 @@ def plan_segment_ranges(
     spark: SparkSession, folder: str, segments_per_range: int = document_rows.SEGMENTS_PER_RANGE
 ) -> DataFrame:
     """Store each document's work as consecutive ranges of segments."""
-    ranges = document_rows.segment_ranges(_documents(spark, folder), segments_per_range)
+    ranges = document_rows.segment_ranges(_outlines(spark, folder), segments_per_range)
     return Warehouse.temporary(spark).replace("task_ranges", ranges).drop("text_size")
 
 
@@ -113,4 +113,8 @@ def validate_document_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str, chunk_size: int = CHUNK_SIZE) -> Documents:
-    return read_bodies(read_table(spark, folder, "rate_files", spread=True), chunk_size)
+    return read_bodies(read_table(spark, folder, "rate_files"), chunk_size)
+
+
+def _outlines(spark: SparkSession, folder: str) -> Documents:
+    return read_bodies(read_table(spark, folder, "rate_files"), with_chunks=False)

@@ -1,6 +1,6 @@
 """The Spark session that the command line and the tests use.
 
-The library itself works with any session and changes no SQL setting.
+These settings only affect speed: the library gives the same results in any session.
 """
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregate above the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs of many small steps would otherwise evict and recompile their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

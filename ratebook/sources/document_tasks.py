@@ -3,6 +3,7 @@
 import codecs
 import gzip
 import json
+import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ratebook.schemas import COUNT, TEXT, UTC_TIME, struct
 from ratebook.sources.json_pieces import CONTINUED, cut_into_pieces
@@ -33,12 +34,14 @@ PIECE = struct(
     section=TEXT,
     position=COUNT,
     segment_type=TEXT,
+    member_no=COUNT,
     chunk_no=COUNT,
     elements=TEXT,
     outline=TEXT,
     scalars=TEXT,
     counts=MapType(TEXT, COUNT),
     text_size=COUNT,
+    final_members=ArrayType(COUNT),
     error=TEXT,
     location=StructType(list(LOCATION)).add("gzipped", "boolean"),
 )
@@ -54,6 +57,7 @@ class Cutter:
     chunk_size: int
     part_bytes: int
     scratch: str
+    with_chunks: bool = True
 
     def __post_init__(self) -> None:
         if min(self.chunk_size, self.part_bytes) < 1:
@@ -88,15 +92,16 @@ class Cutter:
         opening = f"{{{json.dumps(CONTINUED)}:[" if start > 0 else ""
         closing = "]}" if stop < location["size_bytes"] else ""
         text = codecs.iterdecode(_read_range(start, stop, **location), "utf-8")
-        return self._cut(data_file, start, chain([opening], text, [closing]))
+        return self._cut(data_file, start, chain([opening], text, [closing]), self.part_bytes)
 
-    def _cut(self, data_file: str, part: int, text: Iterable[str]) -> Iterator[dict]:
-        for piece in cut_into_pieces(iter(text), (SEGMENTS, REFERENCES), self.chunk_size, self.part_bytes):
-            piece.update(data_file=data_file, part=part)
-            yield piece
+    def _cut(self, data_file: str, part: int, text: Iterable[str], hold: float) -> Iterator[dict]:
+        for piece in cut_into_pieces(iter(text), (SEGMENTS, REFERENCES), self.chunk_size, hold):
+            if self.with_chunks or piece["kind"] != "chunk":
+                piece.update(data_file=data_file, part=part)
+                yield piece
 
     def _cut_small(self, data_file: str, text: Iterable[str]) -> list[dict]:
-        *pieces, summary = self._cut(data_file, 0, text)
+        *pieces, summary = self._cut(data_file, 0, text, math.inf)
         if "error" not in summary and SEGMENTS not in summary["counts"]:
             summary["error"] = NO_SEGMENTS
         return [summary] if "error" in summary else [*pieces, summary]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from ratebook.concurrency import task_count
 from ratebook.schemas import TEXT, struct
 from ratebook.scratch import materialize, scratch_folder
-from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files, spread_by_block
+from ratebook.sources.byte_ranges import cut_documents, spread_by_block
 from ratebook.sources.document_tasks import LOCATION, NO_SEGMENTS, PIECE, REFERENCES, SEGMENTS, Cutter
 from ratebook.sources.json_pieces import CONTINUED
 from ratebook.sources.stage import expand_in_tasks, list_files
@@ -85,9 +85,14 @@ def read_documents(files: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: i
     return _read(spread, cutter.begin_file, cutter)
 
 
-def read_bodies(bodies: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES) -> Documents:
-    """Read documents that are rows of a table: a unique data_file and its `body`."""
-    cutter = Cutter(chunk_size, part_bytes, scratch_folder(bodies.sparkSession, "documents"))
+def read_bodies(
+    bodies: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES, with_chunks: bool = True
+) -> Documents:
+    """Read documents that are rows of a table: a unique data_file and its `body`.
+
+    Chunks are nearly all of the text. Without them, they are still checked and counted, but not kept.
+    """
+    cutter = Cutter(chunk_size, part_bytes, scratch_folder(bodies.sparkSession, "documents"), with_chunks)
     return _read(bodies.select("data_file", "body"), cutter.begin_body, cutter)
 
 
@@ -105,7 +110,7 @@ def _read(inputs: DataFrame, begin: Callable[..., Iterable[dict]], cutter: Cutte
 def _read_large(large: DataFrame, cutter: Cutter) -> tuple[DataFrame, DataFrame]:
     """The second pass. A document's pieces count only if all of its parts turn out valid."""
     whole = large.where("gzipped").withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
-    ranges = cut_files(large.where(~F.col("gzipped")), JSON_ELEMENTS, cutter.part_bytes).unionByName(whole)
+    ranges = cut_documents(large.where(~F.col("gzipped")), cutter.part_bytes).unionByName(whole)
     spread = spread_by_block(ranges.drop("gzipped"), "start", cutter.part_bytes)
     pieces = materialize(expand_in_tasks(spread, cutter.cut_range, PIECE))
 
@@ -133,11 +138,15 @@ def _merged_objects(column: str) -> Column:
 def _complete_chunks(pieces: DataFrame, held_bytes: int) -> DataFrame:
     """Give their segment's scalars to the chunks of oversized segments, which left before those were known.
 
-    Such segments are few, so their chunks can stay spread over the tasks that read them.
+    Chunks of an array that a repeated key has replaced are dropped. Such segments are few, so their chunks
+    can stay spread over the tasks that read them.
     """
     segment = ["data_file", "part", "section", "position"]
-    oversized = pieces.where(F.col("text_size") > held_bytes).select(*segment, F.col("scalars").alias("late"))
-    return pieces.join(materialize(oversized), segment, "left").withColumn("scalars", F.coalesce("scalars", "late"))
+    oversized = pieces.where(F.col("text_size") > held_bytes)
+    late = materialize(oversized.select(*segment, F.struct("scalars", "final_members").alias("late")))
+    is_replaced = F.array_contains("late.final_members", F.col("member_no")).eqNullSafe(False)
+    completed = pieces.join(late, segment, "left").where(~is_replaced)
+    return completed.withColumn("scalars", F.coalesce("scalars", "late.scalars"))
 
 
 def _renumber(pieces: DataFrame, parts: DataFrame) -> DataFrame:

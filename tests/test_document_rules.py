@@ -93,3 +93,9 @@ def test_every_reported_path_leads_to_what_was_found(spark, tables):
             elif row.found is not None:
                 is_json = row.violation == "wrong_type" or isinstance(parent[last], bool)
                 assert parent[last] == (json.loads(row.found) if is_json else row.found)
+
+
+def test_a_piece_that_repeats_a_key_is_checked_by_its_last_value(spark):
+    body = document(segment()).replace('"negotiated_rate": 1.0', '"negotiated_rate": 1.0, "negotiated_rate": -2.50')
+    found = validate_documents(read_bodies(frame(spark, "rate_files", [{"data_file": "a.json", "body": body}])))
+    assert rows_of(found, "violation", "found") == [("bad_amount", "-2.50")]

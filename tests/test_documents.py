@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import document_rows
 from ratebook.queries import documents as document_queries
-from ratebook.sources.byte_ranges import JSON_ELEMENTS, cut_files, spread_by_block
+from ratebook.sources import json_pieces
+from ratebook.sources.byte_ranges import cut_documents, spread_by_block
 from ratebook.sources.documents import list_documents, read_bodies, read_documents
 from ratebook.sources.json_pieces import cut_into_pieces
-from ratebook.sources.stage import list_files
+from ratebook.sources.stage import list_files, reachable
 from tests.compare import assert_matches_sql, ordered, rows_of
 from tests.samples import document, frame, segment, write_files
 
@@ -118,7 +119,7 @@ def test_a_large_body_is_shared_among_tasks_too(spark):
 def test_the_few_ranges_of_one_file_go_to_different_tasks(spark, tmp_path):
     files = list_documents(spark, write_files(tmp_path, {"a.json": document(*[segment()] * 100)}))
     block_bytes = files.first().size_bytes // 5 + 1
-    ranges = spread_by_block(cut_files(files, JSON_ELEMENTS, block_bytes), "start", block_bytes)
+    ranges = spread_by_block(cut_documents(files, block_bytes), "start", block_bytes)
     assert len(set(ranges.select(F.spark_partition_id()).collect())) == ranges.count() == 5
 
 
@@ -142,12 +143,44 @@ def test_broken_files_get_an_error_and_no_pieces(spark, tmp_path, part_bytes):
 
 
 def test_listing_has_empty_and_nested_files_but_no_bookkeeping(spark, tmp_path):
-    listed = {"a b+é%20.json": b"12", "x/y/z/empty.json": b"", "_draft.json": b"1"}
-    hidden = dict.fromkeys(["_SUCCESS", "x/.a.json.crc", "_temporary/0/a.json"], b"1")
+    listed = {"a b+é%20.json": b"12", "v/w/x/y/z/empty.json": b"", "_draft.json": b"1", "_north/.in/a": b"1"}
+    hidden = dict.fromkeys(["_SUCCESS", "x/.a.json.crc", "_temporary/0/a.json", "v/w/x/y/_temporary/a.json"], b"1")
     files = list_files(spark, write_files(tmp_path / "st age[1]", listed | hidden))
     assert rows_of(files, "relative_path", "size_bytes") == ordered((name, len(data)) for name, data in listed.items())
 
 
+def test_a_store_that_tasks_cannot_open_is_reported_early():
+    with pytest.raises(OSError, match="do not see the session's Hadoop settings"):
+        reachable("unheardof://bucket/stage")
+
+
+@pytest.mark.parametrize("part_bytes", [10, 1_000_000])
+def test_the_last_of_a_repeated_array_counts(spark, part_bytes):
+    body = """{"in_network": [{"negotiated_rates": [1, 2, 3, 4, 5], "billing_code": "a", "negotiated_rates": [6, 7, 8]},
+                              {"bundled_codes": [1, 2, 3, 4, 5, 6], "bundled_codes": null}],
+               "other": [{"bundled_codes": [], "bundled_codes": []}]}"""
+    documents = read_bodies(frame(spark, "rate_files", [{"data_file": "a", "body": body}]), 2, part_bytes)
+    assert reassembled(documents) == {"a": json.loads(body) | {"other": []}}
+    assert rows_of(document_rows.segment_headers(documents), "negotiated_rates_count", "bundled_codes_count") == [
+        (0, 0),
+        (3, 0),
+    ]
+
+
+def test_a_value_too_large_to_decode_at_once_is_passed_whole(monkeypatch):
+    monkeypatch.setattr(json_pieces, "_DECODED_AT_ONCE", 50)
+    element = {"groups": [{"npi": list(range(200)), "tin": {"value": TRICKY_TEXT}}] * 3}
+    piece, summary = pieces_of(json.dumps({"in_network": [element]}), block=30)
+    assert json.loads(piece["outline"]) == element and "error" not in summary
+
+
+def test_chunks_are_counted_even_where_they_are_not_kept(spark):
+    table = frame(spark, "rate_files", [{"data_file": "a", "body": document(segment(records=3))}])
+    documents = read_bodies(table, with_chunks=False)
+    assert rows_of(document_rows.segment_headers(documents), "negotiated_rates_count") == [(3,)]
+    assert documents.pieces.where(F.isnotnull("elements")).isEmpty()
+
+
 def test_chunks_of_a_segment_range_keep_their_elements_in_order(spark):
     body = document(segment("a"), segment("0450", records=5), segment("c"))
     documents = read_bodies(frame(spark, "rate_files", [{"data_file": "a.json", "body": body}]), chunk_size=2)

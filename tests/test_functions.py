@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ratebook.functions import amounts, dates, json_text, names
-from ratebook.schemas import TEXTS, struct
+from ratebook.schemas import PROVIDER_REFERENCE, TEXT, TEXTS, struct
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -132,3 +132,28 @@ def test_valid_json_loses_only_its_parts_of_the_wrong_kind(evaluate):
         "{}": None,
     }
     assert evaluate(json_text.parse_valid_json("text", ArrayType(struct(ids=TEXTS))), expected) == expected
+
+
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_repeated_keys_are_read_alike_in_any_session(spark, allowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    expected = {
+        '{"text": "boom", "a": 1, "a": 1}': ("boom", None),
+        '{"text": 1, "text": 2.50, "lists": [{"ids": [1.10, null]}, 7, {"ids": 3}]}': (
+            "2.50",
+            [(["1.10", None],), None, (None,)],
+        ),
+        '[{"a": 1, "a": 1}]': None,
+    }
+    for broken in ("", " x", ',"b":1', '],"b":[1', "}"):
+        expected['{"text": "a", "text": "b"' + "}" * bool(broken) + broken] = None
+    parsed = json_text.parse_json("text", struct(text=TEXT, lists=ArrayType(struct(ids=TEXTS))))
+    assert dict(session.createDataFrame([*zip(expected)], "text string").select("text", parsed).collect()) == expected
+
+
+def test_json_beyond_the_size_of_a_variant_is_read(spark):
+    padding = F.repeat(F.lit(f'"{"x" * 100_000}",'), (200 * F.col("id")).cast("int"))
+    reference = F.concat(F.lit('{"notes": ['), padding, F.lit('0], "provider_groups": [{"npi": ['), "id", F.lit("]}]}"))
+    parsed = spark.range(7, 8).withColumn("text", reference).select(json_text.parse_json("text", PROVIDER_REFERENCE))
+    assert parsed.first()[0].provider_groups == [(["7"], None)]
