@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.history import latest_offers, rate_offers
+from ratebook.plans.table_changes import merge_into
 from ratebook.scratch import materialize
 from ratebook.sources.warehouse import Warehouse
 
 CURRENT_RATES = "current_rates"
 
+# Enough for nearly every payer to have a bucket of its own.
+_PAYER_BUCKETS = 4096
+
 
 def merge_offers(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     """Insert new series and update known ones from `rate_offers`, atomically, and return the table.
 
     An older delivery never overwrites a newer rate, and merging the same offers again changes nothing.
+    The stored rates of payers without offers are neither read nor rewritten.
     """
-    if warehouse.exists(CURRENT_RATES):
-        offers = warehouse.read(CURRENT_RATES).unionByName(offers)
-    return warehouse.replace(CURRENT_RATES, latest_offers(offers))
+
+    def merge(stored: DataFrame, news: DataFrame) -> DataFrame:
+        return latest_offers(stored.unionByName(news))
+
+    return merge_into(warehouse, CURRENT_RATES, offers, merge, "feed_folder", _PAYER_BUCKETS)
 
 
 def merge_by_month(warehouse: Warehouse, raw_rates: DataFrame) -> DataFrame:

@@ -2,6 +2,6 @@
 
 An ingest (`run`) has two kinds of steps. A file's plan step removes its earlier rows and stores its
 headers, references and range plan. Its range steps (`ranges`) store the chunks, many ranges to one
-atomic load. Every step is logged (`log`) as open first and as ended last, so the stored tables
+atomic write. Every step is logged (`log`) as open first and as ended last, so the stored tables
 (`store`) alone tell what a restart (`resume`) must redo.
 """

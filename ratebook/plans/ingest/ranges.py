@@ -1,10 +1,11 @@
 """Ranges of segments: planning them, storing their chunks, and discarding those again."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.frames import total
@@ -14,14 +15,17 @@ from ratebook.plans.ingest.settings import IngestSettings
 from ratebook.plans.ingest.store import CHUNKS, TASK_RANGES, conform
 from ratebook.plans.table_changes import rewrite_loads
 from ratebook.scratch import materialize
+from ratebook.sources.catalog import LOAD_COLUMN
 from ratebook.sources.documents import Documents
 from ratebook.sources.warehouse import Warehouse
 
+LOADS_PER_WRITE = 16
+
 _RANGE = ["data_file", "from_idx"]
 
 
 def plan_ranges(documents: Documents, settings: IngestSettings) -> DataFrame:
-    """The documents' ranges with the `bucket` that will be their load. A file stays in one unless it outgrows it."""
+    """The documents' ranges, each with the `bucket` of its write. A file stays in one unless it outgrows it."""
     ranges = materialize(segment_ranges(documents, settings.segments_per_range))
     buckets = max(1, math.ceil(ranges.agg(total("text_size")).first()[0] / settings.load_bytes))
     earlier = Window.partitionBy("data_file").orderBy("from_idx").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,13 +40,13 @@ def chunks_in_ranges(chunks: DataFrame, ranges: DataFrame, settings: IngestSetti
 
 
 def store_ranges(warehouse: Warehouse, chunks: DataFrame, ranges: DataFrame, settings: IngestSettings) -> None:
-    """Parse and store `chunks`, which are exactly those of the planned `ranges`, as one logged load per bucket."""
+    """Parse and store `chunks`, which are exactly those of the planned `ranges`, as one logged write per bucket."""
     totals = warehouse.read(TASK_RANGES).groupBy("data_file").agg((F.max("to_idx") + 1).alias("segment_total"))
     ranges = materialize(ranges.join(totals, "data_file"))
     for its_ranges, its_chunks in _by_bucket(chunks, ranges, settings):
         with range_steps(warehouse, its_ranges):
-            staged = conform(CHUNKS, as_staged(typed_chunks(its_chunks)))
-            warehouse.append(CHUNKS, staged.sortWithinPartitions("p_segment_type", "p_billing_code"))
+            staged = conform(CHUNKS, as_staged(typed_chunks(its_chunks))).withColumn(LOAD_COLUMN, _new_load_label())
+            warehouse.append_loads(CHUNKS, staged.sortWithinPartitions(LOAD_COLUMN, "p_segment_type", "p_billing_code"))
 
 
 def discard_ranges(warehouse: Warehouse, ranges: DataFrame, settings: IngestSettings) -> None:
@@ -55,6 +59,11 @@ def discard_ranges(warehouse: Warehouse, ranges: DataFrame, settings: IngestSett
     rewrite_loads(warehouse, CHUNKS, partial(against_ranges, "left_semi"), partial(against_ranges, "left_anti"))
 
 
+def _new_load_label() -> Column:
+    """A write is split by base name, so that replacing one document rewrites a small part of it."""
+    return F.concat(F.lit(f"load_{uuid.uuid4().hex}_"), F.pmod(F.xxhash64("p_data_fl"), LOADS_PER_WRITE))
+
+
 def _by_bucket(chunks: DataFrame, ranges: DataFrame, settings: IngestSettings) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Each bucket's ranges and chunks. Several buckets get a folder each, so that none rescans the others."""
     buckets = sorted(row.bucket for row in ranges.select("bucket").distinct().collect())

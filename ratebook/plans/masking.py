@@ -1,20 +1,20 @@
 """Role-based column masks.
 
 A mask is bound to a table's column and applied whenever the table is read through this module,
-ahead of anything the reader does with it. This is not access control: Spark does not know who
-is reading, so the caller states the role, and whoever can open the files sees everything.
+ahead of anything the reader does with it. It follows the table into a clone. This is not access
+control: Spark does not know who is reading, so the caller states the role, and whoever can open the
+files or the backing table sees everything.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sources.catalog import quoted
-from ratebook.sources.warehouse import Warehouse
-
-COLUMN_MASKS = "column_masks"
+from ratebook.sources.catalog import create_view, quoted
+from ratebook.sources.warehouse import MASKS_ENDING, Warehouse
 
 # The session variable from which masked SQL views take the reader's role.
 ROLE_VARIABLE = "reader_role"
@@ -47,39 +47,41 @@ def bind_mask(warehouse: Warehouse, table: str, column: str, mask: Mask) -> None
     if column not in warehouse.read(table).columns:
         raise ValueError(f"{table} has no column {column!r}")
     binding = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),
         F.lit(list(mask.allowed_roles)).cast("array<string>").alias("allowed_roles"),
         F.lit(mask.replacement).alias("replacement"),
     )
-    if warehouse.exists(COLUMN_MASKS):
-        is_other = (F.col("table_name") != table) | (F.col("column_name") != column)
-        binding = binding.union(warehouse.read(COLUMN_MASKS).where(is_other))
-    warehouse.replace(COLUMN_MASKS, binding)
+    if warehouse.exists(table + MASKS_ENDING):
+        binding = binding.union(warehouse.read(table + MASKS_ENDING).where(F.col("column_name") != column))
+    warehouse.replace(table + MASKS_ENDING, binding)
 
 
-def bound_masks(warehouse: Warehouse) -> dict[str, dict[str, Mask]]:
-    """All masks, by table and column."""
-    masks: dict[str, dict[str, Mask]] = {}
-    if warehouse.exists(COLUMN_MASKS):
-        for row in warehouse.read(COLUMN_MASKS).collect():
-            masks.setdefault(row.table_name, {})[row.column_name] = Mask(tuple(row.allowed_roles), row.replacement)
-    return masks
+def bound_masks(warehouse: Warehouse, table: str) -> dict[str, Mask]:
+    """A table's masks, by column."""
+    bindings = warehouse.read(table + MASKS_ENDING).collect() if warehouse.exists(table + MASKS_ENDING) else []
+    return {row.column_name: Mask(tuple(row.allowed_roles), row.replacement) for row in bindings}
 
 
 def read_as(warehouse: Warehouse, table: str, role: str | None) -> DataFrame:
     """Read a table with its masks applied for `role`; None is a reader without a role."""
-    return apply_masks(warehouse.read(table), bound_masks(warehouse).get(table, {}), role)
+    return apply_masks(warehouse.read(table), bound_masks(warehouse, table), role)
 
 
 def create_masked_views(warehouse: Warehouse) -> None:
-    """Give each table with a mask a temporary view of the same name that follows `SET VAR reader_role`.
+    """Apply the masks to SQL.
 
-    In SQL the view takes precedence over the table, unless the name is qualified by the namespace.
+    A masked table's bare name becomes a temporary view that follows `SET VAR reader_role`. Its qualified name
+    is shared with other sessions and cannot follow a variable, so it shows what a reader without a role sees.
     """
-    warehouse.spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
-    for table, masks in bound_masks(warehouse).items():
-        masked = {column: mask.sql(column, f"system.session.{ROLE_VARIABLE}") for column, mask in masks.items()}
-        columns = ", ".join(f"{masked.get(name, f'`{name}`')} AS `{name}`" for name in warehouse.read(table).columns)
-        source = warehouse.sql_name(table)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{table}` AS SELECT {columns} FROM {source}")
+    spark, tables = warehouse.spark, warehouse.tables()
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
+    for table in (table for table in tables if table + MASKS_ENDING in tables):
+        seen_by = partial(_masked_query, warehouse, table, bound_masks(warehouse, table))
+        create_view(spark, warehouse.sql_name(table), seen_by("NULL"))
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{table}` AS {seen_by(f'system.session.{ROLE_VARIABLE}')}")
+
+
+def _masked_query(warehouse: Warehouse, table: str, masks: Mapping[str, Mask], role: str) -> str:
+    masked = {column: mask.sql(column, role) for column, mask in masks.items()}
+    columns = ", ".join(f"{masked.get(name, f'`{name}`')} AS `{name}`" for name in warehouse.read(table).columns)
+    return f"SELECT {columns} FROM {warehouse.backing_name(table)}"

@@ -2,17 +2,24 @@
 
 import math
 from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sources.warehouse import Warehouse, load_label
+from ratebook.concurrency import run_together
+from ratebook.sources.catalog import LOAD_COLUMN
+from ratebook.sources.folders import Folder
+from ratebook.sources.warehouse import NO_ROWS, Warehouse, load_label
 
 Transform = Callable[[DataFrame], DataFrame]
 
 CLUSTERED_FILE_BYTES = 64 << 20
 FEWEST_CLUSTERED_FILES = 8
 
+_REWRITES_AT_ONCE = 16
+
 
 def update_rows(
     warehouse: Warehouse, table: str, assignments: Mapping[str, Column], where: Column | None = None
@@ -38,9 +45,52 @@ def rewrite_loads(warehouse: Warehouse, table: str, affected: Transform, change:
     if not warehouse.exists(table):
         return
     found = affected(warehouse.read(table).withColumn("load_label", load_label()))
-    for (label,) in found.select("load_label").distinct().collect():
+    labels = [label for (label,) in found.select("load_label").distinct().collect()]
+
+    def rewrite(label: str) -> None:
         warehouse.append(table, change(warehouse.read(table, label)), label)
 
+    for some in batched(labels, _REWRITES_AT_ONCE):
+        run_together(warehouse.spark, *(partial(rewrite, label) for label in some))
+
+
+def merge_into(
+    warehouse: Warehouse,
+    table: str,
+    news: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str,
+    buckets: int,
+) -> DataFrame:
+    """Replace stored rows by `merge(stored, news)`, atomically, and return the table.
+
+    The table is kept as one load per hash bucket of `key`, and only the buckets that `news` falls into are
+    read and rewritten. A table that is stored in any other way is rewritten once into that form.
+    """
+    prefix = f"of_{buckets}_bucket_"
+    label = F.concat(F.lit(prefix), F.pmod(F.hash(key), buckets))
+    loads = warehouse.loads(table)
+    is_bucketed = NO_ROWS in loads and all(name.startswith(prefix) for name in loads.keys() - {NO_ROWS})
+    if is_bucketed:
+        touched = (name for (name,) in news.select(label).distinct().collect() if name in loads)
+        stored = warehouse.read(table, NO_ROWS, *touched)
+    else:
+        stored = warehouse.read(table) if loads else news.limit(0)
+    warehouse.append_loads(table, merge(stored, news).withColumn(LOAD_COLUMN, label), replace=not is_bucketed)
+    return warehouse.read(table)
+
+
+def merge_small_loads(warehouse: Warehouse, table: str) -> None:
+    """Merge the newer half of a table's loads, and older ones as long as they are no larger than the merge.
+
+    A large load is thus rewritten only when as much again has come, and each row only a few times.
+    """
+    sizes = [Folder(warehouse.spark, path).size_bytes() for path in reversed(warehouse.loads(table).values())]
+    count = len(sizes) // 2 + 1
+    while count < len(sizes) and sizes[count] <= sum(sizes[:count]):
+        count += 1
+    warehouse.merge_newest(table, count)
+
 
 def delete_where(warehouse: Warehouse, table: str, condition: Column) -> None:
     """Delete the rows for which a condition is true. Those for which it is null stay."""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-# A table that consists of several loads shows each as a partition of this column.
+# The partition column of a backing table, which has one partition per load.
 LOAD_COLUMN = "load_id"
 
 _DEFAULT_KEY = "default_sql"
@@ -63,26 +63,40 @@ def define_table(
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {quoted(location)}")
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, loads: dict[str, str]) -> None:
-    """Make a table name stand for exactly the given folders, keyed by label with the base first."""
-    base_label, base_path = next(iter(loads.items()))
-    if len(loads) > 1:
-        define_table(spark, name, _with_load(schema, base_label), base_path.rpartition("/")[0], (LOAD_COLUMN,))
-        _add_loads(spark, name, loads)
-    elif _has_columns(spark, name, schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(base_path)}")
-    else:
-        define_table(spark, name, schema, base_path)
+def point_table(spark: SparkSession, name: str, backing: str, schema: StructType, loads: dict[str, str]) -> None:
+    """Make a name stand for exactly the given folders, keyed by label with the oldest first.
 
-
-def point_load(spark: SparkSession, name: str, schema: StructType, loads: dict[str, str]) -> None:
-    """Like `point_table` when only the last written load is new, without taking the name away meanwhile."""
-    if len(loads) == 1 or not _has_columns(spark, name, _with_load(schema, next(iter(loads)))):
-        point_table(spark, name, schema, loads)
+    They become the partitions of the external table `backing`. The name is a view of that table's declared
+    columns, so it looks the same however many loads there are. It is defined anew only if they change.
+    """
+    (oldest_label, oldest_path), *_ = loads.items()
+    partitioned = _with_load(schema, oldest_label)
+    is_current = _kind(spark, name) == "VIEW" and _has_columns(spark, backing, partitioned)
+    if is_current and len(loads) == 1 and _partitions(spark, backing) == [f"{LOAD_COLUMN}={oldest_label}"]:
+        _move_loads(spark, backing, loads)
         return
-    _add_loads(spark, name, loads)
-    newest = max(loads, key=loads.get)
-    spark.sql(f"ALTER TABLE {name} PARTITION ({LOAD_COLUMN} = {quoted(newest)}) SET LOCATION {quoted(loads[newest])}")
+    if _kind(spark, name) != "VIEW" and _is_defined(spark, name):
+        spark.sql(f"DROP TABLE {name}")
+    define_table(spark, backing, partitioned, oldest_path.rpartition("/")[0], (LOAD_COLUMN,))
+    _add_loads(spark, backing, loads)
+    if not is_current:
+        create_view(spark, name, f"SELECT * EXCEPT ({LOAD_COLUMN}) FROM {backing}")
+
+
+def point_loads(spark: SparkSession, backing: str, new: dict[str, str], rewritten: dict[str, str]) -> None:
+    """Enter the loads of one write into a backing table that has all others already."""
+    if new:
+        _add_loads(spark, backing, new)
+    _move_loads(spark, backing, rewritten)
+
+
+def _move_loads(spark: SparkSession, name: str, loads: dict[str, str]) -> None:
+    for label, path in loads.items():
+        spark.sql(f"ALTER TABLE {name} PARTITION ({LOAD_COLUMN} = {quoted(label)}) SET LOCATION {quoted(path)}")
+
+
+def _partitions(spark: SparkSession, name: str) -> list[str]:
+    return [row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
 
 def _add_loads(spark: SparkSession, name: str, loads: dict[str, str]) -> None:
@@ -96,12 +110,14 @@ def _with_load(schema: StructType, default_label: str) -> StructType:
     return StructType(list(schema)).add(LOAD_COLUMN, "string", metadata={_DEFAULT_KEY: quoted(default_label)})
 
 
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def _is_defined(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if (kind := _kind(spark, name)) not in (None, "EXTERNAL"):
         raise ValueError(f"{name} is not an external table, and replacing it could delete data")
-    return True
+    return kind is not None
 
 
 def _has_columns(spark: SparkSession, name: str, schema: StructType) -> bool:

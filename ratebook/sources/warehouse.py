@@ -1,14 +1,16 @@
 """Named Parquet tables that a failed job cannot damage.
 
 Every write goes to a new folder, `<root>/<table>/<number>-<label>`, and counts only once Spark
-has put its `_SUCCESS` marker there. A table consists of the newest folder of each label, going
-back to the last write that replaced it whole. So a write is all or nothing, writing a label
-twice keeps one copy, and a DataFrame that was read earlier stays valid.
+has put its `_SUCCESS` marker there. A table consists of the newest folder, or load, of each label.
+A write that replaces earlier loads adds the first of their numbers to its folder's name. So a write is
+all or nothing, writing a label twice keeps one copy, and a DataFrame that was read earlier stays valid.
 
 Superseded folders are never deleted here; `superseded` lists them for a retention job.
 """
 
+import math
 import re
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +23,13 @@ from ratebook.sources import catalog
 from ratebook.sources.folders import Folder, literal_path
 from ratebook.sources.stage import copy_scanned_files
 
-# How the name of a folder ends that replaces all earlier ones. It becomes the load labelled 'base'.
-_WHOLE = "base-whole"
+# The labels of a load that replaces all earlier ones, and of one that only tells the table's columns.
+BASE, NO_ROWS = "base", "no_rows"
+# A table's masks lie in a table of its name and this ending, so that they can follow it into a clone.
+MASKS_ENDING = "__masks"
 
+# In place of a label: the folder holds several loads, each in a subfolder.
+_SEVERAL = "several"
 _NAME = re.compile(r"[A-Za-z0-9_]+")
 _LOAD_FOLDERS = "[0-9]*-*"
 _WRITE_OPTIONS = FREQUENT_SIZE_CHECKS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -31,13 +37,13 @@ _WRITE_OPTIONS = FREQUENT_SIZE_CHECKS | {"mapreduce.fileoutputcommitter.marksucc
 
 def load_label() -> Column:
     """For rows read from a warehouse table: the label of the load that holds them."""
-    return F.split_part(path_piece("_metadata.file_path", -2), F.lit("-"), F.lit(2))
+    return F.regexp_extract(path_piece("_metadata.file_path", -2), "[-=]([^-]+)", 1)
 
 
 class Warehouse:
     """The tables below `root`, also readable from SQL as `<namespace>.<table>`.
 
-    Each table may have one writer at a time and any number of readers.
+    Each table may be written through one `Warehouse` at a time, and read through any number.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "analytics"):
@@ -47,6 +53,9 @@ class Warehouse:
             raise ValueError(f"Spark's catalog would take {self.root} for a glob pattern")
         self.namespace = _checked(namespace)
         self._schemas: dict[str, StructType] = {}
+        self._last_numbers: dict[str, int] = {}
+        self._published: dict[str, tuple[StructType, dict[str, str]]] = {}
+        self._locks: dict[str, threading.Lock] = {}
         catalog.create_namespace(spark, namespace, self.root)
 
     @classmethod
@@ -58,27 +67,35 @@ class Warehouse:
         """The qualified name of a table or view."""
         return f"`{self.namespace}`.`{_checked(name)}`"
 
+    def backing_name(self, table: str) -> str:
+        """The table behind a table's name. It shows each row's load, and takes SQL inserts."""
+        return self.sql_name(f"{table}__loads")
+
     def tables(self) -> list[str]:
         """The names of all stored tables."""
         markers = Folder(self.spark, self.root).matches(f"*/{_LOAD_FOLDERS}/_SUCCESS")
         return sorted({marker.partition("/")[0] for marker in markers})
 
     def loads(self, table: str) -> dict[str, str]:
-        """The folders that make up the table now, by label; empty if there is no such table."""
-        folder = self._folder(table)
-        current: dict[str, str] = {}
-        for marker in folder.matches(f"{_LOAD_FOLDERS}/_SUCCESS"):
-            name = marker.partition("/")[0]
-            if name.endswith(_WHOLE):
-                current.clear()
-            current[name.split("-")[1]] = f"{folder.uri}/{name}"
-        return current
+        """The folders that make up the table now, by label and oldest first; empty if there is no such table."""
+        folder, current, replaced_from = self._folder(table), {}, math.inf
+        for name in reversed(folder.matches(_LOAD_FOLDERS)):
+            number, label, *replaces = name.split("-")
+            if int(number) < replaced_from and (replaces or label not in current) and folder.holds(f"{name}/_SUCCESS"):
+                current = _loads_in(folder, name) | current
+                replaced_from = min([replaced_from, *map(int, replaces)])
+        return dict(sorted(current.items(), key=lambda load: load[1]))
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced or failed writes, oldest first, which is the order in which to delete them."""
-        folder, current = self._folder(table), set(self.loads(table).values())
-        written = (f"{folder.uri}/{name}" for name in folder.matches(_LOAD_FOLDERS))
-        return [path for path in written if path not in current and path < max(current, default="")]
+        folder, current, unused = self._folder(table), set(self.loads(table).values()), []
+        for name in folder.matches(_LOAD_FOLDERS):
+            held = set(_loads_in(folder, name).values())
+            if held & current:
+                unused += sorted(held - current)
+            elif f"{folder.uri}/{name}" < max(current, default=""):
+                unused.append(f"{folder.uri}/{name}")
+        return unused
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written."""
@@ -86,18 +103,18 @@ class Warehouse:
 
     def version(self, table: str) -> int:
         """A number that rises with every completed write to the table; 0 before the first."""
-        return max((_number(path.rpartition("/")[2]) for path in self.loads(table).values()), default=0)
+        return max(map(self._number_of, self.loads(table).values()), default=0)
 
     def size_bytes(self, table: str) -> int:
         """The table's current size on disk."""
         return sum(Folder(self.spark, path).size_bytes() for path in self.loads(table).values())
 
-    def read(self, table: str, label: str | None = None) -> DataFrame:
-        """The table as it is now, or just one of its loads. Later writes do not change the result."""
+    def read(self, table: str, *labels: str) -> DataFrame:
+        """The table as it is now, or just some of its loads. Later writes do not change the result."""
         loads = self.loads(table)
         if not loads:
             raise LookupError(f"no table {table!r} in {self.root}")
-        return self._scan(self._schema(loads), [loads[label]] if label else list(loads.values()))
+        return self._scan(self._schema(loads), [loads[label] for label in labels or loads])
 
     def create(self, table: str, schema: StructType) -> DataFrame:
         """Create an empty table, replacing any table of that name."""
@@ -105,19 +122,37 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace the table and return it as stored. `rows` may read the old table."""
-        return self._write(table, rows, self._next_path(table, _WHOLE))
+        return self._write(table, rows, self._next_path(table, BASE, replaces_from=0))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows as one load, creating the table if need be, and return them as stored.
 
         A load with the same `label` is replaced, which makes a retried append harmless.
         """
-        if loads := self.loads(table):
-            schema = self._schema(loads)
-            if sorted(rows.columns) != sorted(schema.names):
-                raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
-            rows = rows.to(schema)
-        return self._write(table, rows, self._next_path(table, _checked(label or f"load_{uuid.uuid4().hex}")))
+        rows = self._conformed(table, rows)
+        return self._write(table, rows, self._next_path(table, label or f"load_{uuid.uuid4().hex}"))
+
+    def append_loads(self, table: str, rows: DataFrame, replace: bool = False) -> None:
+        """`append` several loads in one atomic write, or `replace` the table by them. `load_id` labels each row."""
+        schema = self._scan(rows.drop(catalog.LOAD_COLUMN).schema, []).schema
+        starts_anew = replace or not self.exists(table)
+        path = self._next_path(table, _SEVERAL, replaces_from=0 if starts_anew else None)
+        if starts_anew:
+            # A table needs a load that tells its columns, even if there are no rows.
+            self._no_rows(schema).write.parquet(f"{path}/{catalog.LOAD_COLUMN}={NO_ROWS}")
+        else:
+            schema = self._conformed(table, self._scan(schema, [])).schema
+        labelled = rows.to(StructType(list(schema)).add(catalog.LOAD_COLUMN, "string"))
+        labelled.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(catalog.LOAD_COLUMN).parquet(path)
+        self._schemas[path] = schema
+        self._publish(table)
+
+    def merge_newest(self, table: str, count: int) -> None:
+        """Turn the newest `count` loads into one, atomically."""
+        numbers = {label: self._number_of(path) for label, path in self.loads(table).items()}
+        first = sorted(numbers.values())[-count]
+        labels = [label for label, number in numbers.items() if number >= first]
+        self._write(table, self.read(table, *labels), self._next_path(table, f"merged_{first}", replaces_from=first))
 
     def add_column(self, table: str, column: str, kind: DataType) -> None:
         """Add a column that is null on the existing rows, without rewriting them."""
@@ -128,41 +163,73 @@ class Warehouse:
         self._write(table, wider, self._next_path(table, f"add_{_checked(column)}"))
 
     def clone(self, source: str, target: str) -> DataFrame:
-        """Create or replace `target` as a copy that shares no file with its source, and return it."""
+        """Create or replace `target` as a copy that shares no file with its source, but its masks."""
         rows = self.read(source)
+        if self.exists(source + MASKS_ENDING):
+            self.replace(target + MASKS_ENDING, self.read(source + MASKS_ENDING))
         if any(self._schema({label: path}) != rows.schema for label, path in self.loads(source).items()):
             return self.replace(target, rows)
-        path = self._next_path(target, _WHOLE)
+        path = self._next_path(target, BASE, replaces_from=0)
         copy_scanned_files(rows, path)
         return self._write(target, self._no_rows(rows.schema), path, mode="append")
 
     def publish(self) -> None:
         """Enter all stored tables into the catalog: without a lasting metastore, or after a crash outdated it."""
         for table in self.tables():
-            loads = self.loads(table)
-            catalog.point_table(self.spark, self.sql_name(table), self._schema(loads), loads)
+            self._published.pop(table, None)
+            self._publish(table)
 
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{_checked(table)}")
 
-    def _next_path(self, table: str, ending: str) -> str:
-        folder = self._folder(table)
-        number = 1 + max(map(_number, folder.matches(_LOAD_FOLDERS)), default=0)
+    def _lock(self, table: str) -> threading.Lock:
+        return self._locks.setdefault(table, threading.Lock())
+
+    def _number_of(self, path: str) -> int:
+        return _number(path[len(self.root) :].split("/")[2])
+
+    def _next_path(self, table: str, label: str, replaces_from: int | None = None) -> str:
+        folder, ending = self._folder(table), _checked(label) + ("" if replaces_from is None else f"-{replaces_from}")
+        with self._lock(table):
+            number = 1 + max([self._last_numbers.get(table, 0), *map(_number, folder.matches(_LOAD_FOLDERS))])
+            self._last_numbers[table] = number
         return f"{folder.uri}/{number:010d}-{ending}"
 
+    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
+        if not (loads := self.loads(table)):
+            return rows
+        schema = self._schema(loads)
+        if sorted(rows.columns) != sorted(schema.names):
+            raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
+        return rows.to(schema)
+
     def _write(self, table: str, rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
         rows.write.mode(mode).options(**_WRITE_OPTIONS).parquet(path)
         stored = self._scan(rows.schema, [path])
         self._schemas[path] = stored.schema
-        catalog.point_load(self.spark, self.sql_name(table), stored.schema, self.loads(table))
+        self._publish(table)
         return stored
 
+    def _publish(self, table: str) -> None:
+        """Tell the catalog what has changed since this object last did."""
+        with self._lock(table):
+            loads, backing = self.loads(table), self.backing_name(table)
+            schema, (known_schema, known) = self._schema(loads), self._published.get(table, (None, {}))
+            if schema == known_schema and known.keys() <= loads.keys():
+                new = {label: path for label, path in loads.items() if label not in known}
+                rewritten = {label: loads[label] for label, path in known.items() if loads[label] != path}
+                catalog.point_loads(self.spark, backing, new, rewritten)
+            else:
+                catalog.point_table(self.spark, self.sql_name(table), backing, schema, loads)
+            self._published[table] = schema, loads
+
     def _schema(self, loads: dict[str, str]) -> StructType:
         """A table's columns are those of its newest load."""
         newest = max(loads.values())
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(literal_path(newest)).schema
-        return self._schemas[newest]
+        write = newest.partition(f"/{catalog.LOAD_COLUMN}=")[0]
+        if write not in self._schemas:
+            self._schemas[write] = self.spark.read.parquet(literal_path(newest)).schema
+        return self._schemas[write]
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
@@ -172,6 +239,13 @@ class Warehouse:
         return self.spark.range(0).select(*columns)
 
 
+def _loads_in(table_folder: Folder, name: str) -> dict[str, str]:
+    if (label := name.split("-")[1]) != _SEVERAL:
+        return {label: f"{table_folder.uri}/{name}"}
+    subfolders = table_folder.matches(f"{name}/{catalog.LOAD_COLUMN}=*")
+    return {path.rpartition("=")[2]: f"{table_folder.uri}/{path}" for path in subfolders}
+
+
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} may hold only ASCII letters, digits and '_'")

@@ -15,7 +15,7 @@ from ratebook.scratch import materialize
 from ratebook.sources import feeds
 from ratebook.sources.documents import read_bodies
 from ratebook.sources.warehouse import Warehouse
-from ratebook.streaming.sink import start_job
+from ratebook.streaming.sink import append_batch, start_job
 
 STREAMED_RATES = "streamed_rates"
 STREAMED_REJECTS = "streamed_rates_rejects"
@@ -29,7 +29,7 @@ def start_feed_load(warehouse: Warehouse, feed_records: DataFrame, every: str |
 
     def store(records: DataFrame, label: str) -> None:
         parsed = materialize(feeds.parse_records(records, feeds.RATES))
-        append = partial(warehouse.append, label=label)
+        append = partial(append_batch, warehouse, label=label)
         run_together(
             warehouse.spark,
             partial(append, STREAMED_RATES, rates_by_group(feeds.accepted(parsed), "feed_file")),
@@ -61,8 +61,8 @@ def start_document_load(warehouse: Warehouse, rate_files: DataFrame, every: str
         unreadable = documents.files.select("data_file", "error").dropna()
         run_together(
             warehouse.spark,
-            partial(warehouse.append, STREAMED_PRICES, price_table(prices_of_segments(segments)), label),
-            partial(warehouse.append, UNREADABLE_DOCUMENTS, unreadable, label),
+            partial(append_batch, warehouse, STREAMED_PRICES, price_table(prices_of_segments(segments)), label),
+            partial(append_batch, warehouse, UNREADABLE_DOCUMENTS, unreadable, label),
         )
 
     return start_job(warehouse, "document_load", rate_files, store, every)

@@ -9,12 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratebook.plans.table_changes import Transform, merge_small_loads
 from ratebook.schemas import INPUT_TABLES
 from ratebook.scratch import short_lived_scratch
 from ratebook.sources.folders import literal_path
 from ratebook.sources.warehouse import Warehouse
 
-# A table that gets a load per batch is merged into one load when it has this many.
+# A table that gets a load per batch has its loads merged when they are this many.
 MOST_LOADS = 32
 
 
@@ -51,14 +52,17 @@ def start_job(
     )
 
 
-def append_mergeable(
-    warehouse: Warehouse, table: str, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame]
+def append_batch(
+    warehouse: Warehouse, table: str, rows: DataFrame, label: str, combine: Transform | None = None
 ) -> DataFrame:
-    """Append a batch of partial results, first merging the earlier ones if they have piled up.
+    """Append a batch, first merging the earlier ones if they have piled up: by `combine` for partial results.
 
     Merging never takes in the batch itself, which must stay replaceable until Spark has committed it.
     """
     loads = warehouse.loads(table)
     if len(loads) >= MOST_LOADS and label not in loads:
-        warehouse.replace(table, merge(warehouse.read(table)))
+        if combine:
+            warehouse.replace(table, combine(warehouse.read(table)))
+        else:
+            merge_small_loads(warehouse, table)
     return warehouse.append(table, rows, label)

@@ -13,8 +13,10 @@ from ratebook.operators.averages import payer_code_averages
 from ratebook.operators.flatten import rates_by_group
 from ratebook.operators.provider_prices import combine_price_ranges, npi_price_ranges, npi_reach
 from ratebook.operators.quality import daily_null_counts
+from ratebook.plans.table_changes import merge_into
+from ratebook.scratch import materialize
 from ratebook.sources.warehouse import Warehouse
-from ratebook.streaming.sink import append_mergeable, start_job
+from ratebook.streaming.sink import append_batch, start_job
 
 PAYER_CODE_AVERAGES = "payer_code_averages"
 NULL_MONITOR = "null_monitor"
@@ -22,6 +24,8 @@ NPI_PRICE_RANGES = "npi_price_ranges"
 STEP_RUNS = "step_runs"
 INGEST_PROGRESS = "ingest_progress"
 
+_PROGRESS_BUCKETS = 16
+
 
 def start_payer_code_averages(warehouse: Warehouse, raw_rates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `payer_code_averages`: count, range and mean of the rates of each payer and billing code."""
@@ -41,7 +45,7 @@ def start_npi_price_ranges(
     providers = npi_reach(raw_providers)
 
     def store(rates: DataFrame, label: str) -> None:
-        append_mergeable(warehouse, NPI_PRICE_RANGES, npi_price_ranges(rates, providers), label, combine_price_ranges)
+        append_batch(warehouse, NPI_PRICE_RANGES, npi_price_ranges(rates, providers), label, combine_price_ranges)
 
     # Spark cannot see which columns a batch function uses, so the others are dropped beforehand.
     needed = raw_rates.select("billing_code", "negotiated_rate", "provider_references", "delivered_at")
@@ -57,13 +61,15 @@ def start_ingest_progress(warehouse: Warehouse, task_log: DataFrame, every: str
     """Keep `ingest_progress`: each file's running, failed and done steps. A batch recounts only its files."""
 
     def store(log: DataFrame, label: str) -> None:
-        new_runs = append_mergeable(warehouse, STEP_RUNS, monitoring.step_runs(log), label, monitoring.merge_runs)
+        new_runs = append_batch(warehouse, STEP_RUNS, monitoring.step_runs(log), label, monitoring.merge_runs)
         touched = new_runs.select("data_file")
         runs = warehouse.read(STEP_RUNS).join(touched, "data_file", "left_semi")
-        progress = monitoring.ingest_progress(monitoring.merge_runs(runs))
-        if warehouse.exists(INGEST_PROGRESS):
-            progress = progress.union(warehouse.read(INGEST_PROGRESS).join(touched, "data_file", "left_anti"))
-        warehouse.replace(INGEST_PROGRESS, progress)
+
+        def merge(stored: DataFrame, progress: DataFrame) -> DataFrame:
+            return progress.union(stored.join(touched, "data_file", "left_anti"))
+
+        progress = materialize(monitoring.ingest_progress(monitoring.merge_runs(runs)))
+        merge_into(warehouse, INGEST_PROGRESS, progress, merge, "data_file", _PROGRESS_BUCKETS)
 
     return start_job(warehouse, INGEST_PROGRESS, task_log, store, every)
 

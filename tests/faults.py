@@ -25,6 +25,10 @@ class CrashingWarehouse(Warehouse):
         self._spend()
         return super().append(table, rows, label)
 
+    def append_loads(self, table: str, rows: DataFrame, replace: bool = False) -> None:
+        self._spend()
+        super().append_loads(table, rows, replace)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         self._spend()
         return super().replace(table, rows)

@@ -1,6 +1,8 @@
 """The document ingest, its restart and its store. All documents are made up for the tests."""
 
+import posixpath
 from datetime import UTC, datetime
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ratebook.plans.ingest.resume import resume_ingest
 from ratebook.plans.ingest.run import documents_to_npi_prices, ingest_documents, reingest_documents
 from ratebook.plans.ingest.settings import IngestSettings
 from ratebook.sources.documents import list_documents
-from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.warehouse import NO_ROWS, Warehouse
 from tests.compare import rows_of
 from tests.faults import Crash, CrashingWarehouse, check_after_every_crash
 from tests.samples import ODD_TABLES, document, frame, segment, write_files
@@ -41,13 +43,19 @@ def stored_ranges(warehouse: Warehouse) -> list[tuple]:
     return sorted(rows_of(reports.range_summary(warehouse, SMALL_STEPS.segments_per_range)))
 
 
+def loads_by_write(warehouse: Warehouse) -> list[set[str]]:
+    """The folders of the chunk table that hold rows, grouped by the write that made them."""
+    folders = [path for label, path in warehouse.loads("staged_chunks").items() if label != NO_ROWS]
+    return [set(paths) for _, paths in groupby(folders, posixpath.dirname)]
+
+
 def stopped_ingest(spark, files) -> Warehouse:
-    """An ingest whose first load is finished, and whose second is stored but not logged as ended."""
+    """An ingest whose first write is finished, and whose second is stored but not logged as ended."""
     warehouse = CrashingWarehouse.temporary(spark)
     warehouse.writes_left = 11
     with pytest.raises(Crash):
         ingest_documents(warehouse, files, SMALL_STEPS)
-    assert len(warehouse.loads("staged_chunks")) == 2
+    assert len(loads_by_write(warehouse)) == 2
     return warehouse.reopened()
 
 
@@ -88,6 +96,17 @@ def test_a_new_version_replaces_its_file_and_nothing_else(spark, warehouse, file
     assert stored_ranges(warehouse) == [RANGES[0], ("o'a.json", 0, 0, 1, 1, 1)]
 
 
+def test_replacing_one_document_leaves_most_stored_files_alone(spark, warehouse, tmp_path):
+    stage = write_files(tmp_path / "all", {f"{number}.json": document(segment()) for number in range(60)})
+    ingest_documents(warehouse, list_documents(spark, stage))
+    before = set(warehouse.read("staged_chunks").inputFiles())
+    stage = write_files(tmp_path / "new", {"7.json": document(segment("new"))})
+    ingest_documents(warehouse, list_documents(spark, stage))
+    after = warehouse.read("staged_chunks")
+    assert len(before.intersection(after.inputFiles())) > 0.8 * len(before)
+    assert after.count() == 60 and rows_of(after.where("p_data_fl = '7'"), "p_billing_code") == [("new",)]
+
+
 def test_a_stored_file_keeps_its_base_name_and_its_chunks(spark, warehouse, files, tmp_path):
     ingest_documents(warehouse, files, SMALL_STEPS)
     rival = list_documents(spark, write_files(tmp_path / "new", {"b.a.json": document(segment())}))
@@ -118,10 +137,10 @@ def test_a_restart_completes_the_ingest_wherever_it_stopped(spark, files):
 
 def test_a_restart_leaves_finished_loads_alone(spark, files):
     warehouse = stopped_ingest(spark, files)
-    finished, half_done = warehouse.loads("staged_chunks").values()
+    finished, half_done = loads_by_write(warehouse)
     resume_ingest(warehouse)
     folders = warehouse.loads("staged_chunks").values()
-    assert finished in folders and half_done not in folders
+    assert finished.issubset(folders) and half_done.isdisjoint(folders)
     resume_ingest(warehouse)
     assert list(warehouse.loads("staged_chunks").values()) == list(folders)
 
@@ -139,7 +158,7 @@ def test_views_follow_their_tables_and_inserts_get_default_times(spark, warehous
 
     def insert_open_step(data_file: str) -> None:
         before = datetime.now(UTC)
-        spark.sql(f"INSERT INTO {warehouse.sql_name('task_log')} (data_file) VALUES ('{data_file}')")
+        spark.sql(f"INSERT INTO {warehouse.backing_name('task_log')} (data_file) VALUES ('{data_file}')")
         row = warehouse.read("task_log").where(F.col("data_file") == data_file).first()
         for default in (row.start_time, row.inserted_at):
             assert before <= default.replace(tzinfo=UTC) <= datetime.now(UTC)

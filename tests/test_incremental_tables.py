@@ -65,6 +65,17 @@ def test_merging_deliveries_in_any_order_or_twice_gives_the_same_rates(spark, wa
         ]
 
 
+def test_merging_one_payer_leaves_the_files_of_others_alone(spark, warehouse):
+    south = rate(feed_file="south/rates/a.csv")
+    before = merge_offers(warehouse, rate_offers(frame(spark, "raw_rates", [rate(), south])))
+    after = merge_offers(warehouse, rate_offers(frame(spark, "raw_rates", [rate("7", delivered_at=MARCH)])))
+    (old_north, old_south), (new_north, new_south) = (
+        rows_of(table, "feed_folder", "_metadata.file_path") for table in (before, after)
+    )
+    assert new_south == old_south and new_north != old_north
+    assert rows_of(after, "feed_folder", "negotiated_rate") == [("north", 7), ("south", 100)]
+
+
 def test_builds_report_what_they_could_not_convert(spark, warehouse):
     landed = [rate(), rate("N/A", expiration_date="open"), rate("1e9", service_code="11;22"), rate(None)]
     before = rows_of(analytics_tables.build_rates(warehouse, frame(spark, "raw_rates", landed)))

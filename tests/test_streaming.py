@@ -65,6 +65,17 @@ def test_documents(warehouse, run_with_failures):
     assert warehouse.read(loads.UNREADABLE_DOCUMENTS).count() == 6
 
 
+def test_many_batches_keep_few_loads_and_leave_a_large_one_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sink, "MOST_LOADS", 5)
+    large = warehouse.replace("t", spark.range(-200_000, 0)).inputFiles()
+    for batch in (number for number in range(12) for _ in range(1 + number % 2)):
+        sink.append_batch(warehouse, "t", spark.range(batch, batch + 1, numPartitions=1), f"batch_{batch}")
+        assert len(warehouse.loads("t")) <= 5
+    assert set(large) < set(warehouse.read("t").inputFiles())
+    for table in (warehouse.read("t"), spark.table(warehouse.sql_name("t"))):
+        assert sorted(table.where("id >= 0").collect()) == [*zip(range(12))]
+
+
 def test_payer_code_averages(warehouse, run_with_failures):
     rates = rates_by_group(run_with_failures("raw_rates", summaries.start_payer_code_averages))
     assert rows_of(warehouse.read(summaries.PAYER_CODE_AVERAGES)) == rows_of(payer_code_averages(rates))

@@ -31,7 +31,8 @@ def stored(spark, tmp_path) -> Warehouse:
 def assert_holds(warehouse: Warehouse, table: str, expected: list[tuple]) -> None:
     rows = warehouse.read(table)
     by_name = warehouse.spark.table(warehouse.sql_name(table))
-    assert rows_of(rows) == rows_of(by_name, *rows.columns) == ordered(expected)
+    assert by_name.columns == rows.columns
+    assert rows_of(rows) == rows_of(by_name) == ordered(expected)
 
 
 def test_a_label_written_twice_counts_once(spark, stored):
@@ -42,6 +43,23 @@ def test_a_label_written_twice_counts_once(spark, stored):
     assert_holds(stored, "t", [("new", "second try")])
 
 
+def test_several_loads_are_written_and_replaced_at_once(spark, stored):
+    def write(rows, **options) -> None:
+        stored.append_loads("t", spark.createDataFrame(rows, "key string, value string, load_id string"), **options)
+
+    write([("x", "1", "left"), ("y", "1", "right")])
+    old_left = stored.loads("t")["left"]
+    write([("x", "2", "left")])
+    assert_holds(stored, "t", [*ROWS, ("x", "2"), ("y", "1")])
+    assert stored.superseded("t") == [old_left]
+    delete_where(stored, "t", F.col("key") == "y")
+    assert_holds(stored, "t", [*ROWS, ("x", "2")])
+    write([("x", "3", "left"), ("y", "3", "right")], replace=True)
+    assert rows_of(stored.clone("t", "copy")) == [("x", "3"), ("y", "3")]
+    write([], replace=True)
+    assert_holds(Warehouse(spark, stored.root, stored.namespace), "t", [])
+
+
 def test_a_failed_rewrite_loses_nothing(stored):
     with pytest.raises(Exception, match="on purpose"):
         update_rows(stored, "t", {"value": F.raise_error("on purpose")}, where=F.col("key") == "b")
@@ -168,6 +186,16 @@ def test_a_masked_view_follows_the_session_role(spark, stored):
     assert rows_of(spark.table("copy")) == rows_of(masking.read_as(stored, "t", None)) == ordered(ROWS)
 
 
+def test_a_mask_follows_a_clone_and_covers_the_qualified_name(spark, warehouse):
+    warehouse.replace("secret", spark.createDataFrame(ROWS, "key string, value string"))
+    masking.bind_mask(warehouse, "secret", "value", masking.Mask())
+    warehouse.clone("secret", "secret_copy")
+    masking.create_masked_views(warehouse)
+    warehouse.append("secret_copy", warehouse.read("secret"))
+    for seen in (masking.read_as(warehouse, "secret_copy", "PUBLIC"), spark.table(warehouse.sql_name("secret_copy"))):
+        assert rows_of(seen, "value") == [("**MASKED**",)] * 8
+
+
 def test_scratch_goes_to_the_folder_that_the_session_names(tmp_path):
     def session(master: str, setting: str | None):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
