@@ -11,6 +11,7 @@ from ratebook.frames import with_once
 from ratebook.functions.amounts import to_rate
 from ratebook.functions.dates import iso_date
 from ratebook.functions.json_text import service_codes
+from ratebook.operators.fan_out import join_member_lists
 from ratebook.schemas import RATE_TEXT_COLUMNS
 
 # The columns that the flat rate table keeps of a landed rate, and the price table of the price view.
@@ -29,6 +30,8 @@ PRICE_COLUMNS = (
     "negotiated_type",
 )
 
+_PREVIEW_PRICES = (1_000, 100_000)
+
 
 def rates_by_group(raw_rates: DataFrame, *also_keep: str) -> DataFrame:
     """The rate table: one row per price and provider group, with a decimal rate and a real date."""
@@ -54,23 +57,26 @@ def rates_by_service_code(rates: DataFrame) -> DataFrame:
 def flattened_rates(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """The flat rate table: one row per price, provider group and NPI, with the rate as delivered.
 
-    NPIs travel through the join as lists and fan out only afterwards. Both sides reach the join
-    straight from their scans, which is the shape in which Spark can split a hot group id.
+    Neither a group with very many prices nor one with very many NPIs ends up in a single task.
     """
-    return _with_npis(_prices_by_group(raw_rates), raw_providers)
+    flat = join_member_lists(_prices_by_group(raw_rates), raw_providers, "provider_group_id", "npi")
+    return flat.select(*FLAT_RATE_COLUMNS, "provider_group_id", "npi")
 
 
 def preview_flattened_rates(raw_rates: DataFrame, raw_providers: DataFrame, rows: int) -> DataFrame:
-    """Any `rows` flat rows, or all if there are fewer, without shuffling the rate table.
+    """Any `rows` flat rows, or all if there are fewer.
 
-    Each group with both rates and members yields at least one flat row, and so does each of its
-    prices. So `rows` such groups, and `rows` of their prices, are always enough.
+    The first few prices nearly always give enough, and then no more are read. Otherwise a larger
+    beginning is tried, and in the end the whole table.
     """
-    prices = _prices_by_group(raw_rates)
-    staffed = raw_providers.where(F.array_size("npi") > 0).select("provider_group_id")
-    groups = prices.select("provider_group_id").distinct().join(staffed, "provider_group_id", "left_semi")
-    chosen = prices.join(F.broadcast(groups.limit(rows)), "provider_group_id", "left_semi").limit(rows)
-    return _with_npis(F.broadcast(chosen), raw_providers).limit(rows)
+    spark, prices = raw_rates.sparkSession, _prices_by_group(raw_rates)
+    for count in _PREVIEW_PRICES:
+        first = spark.createDataFrame(prices.limit(count).toArrow(), prices.schema)
+        matched = F.broadcast(first).join(raw_providers, "provider_group_id")
+        found = matched.select(*prices.columns, F.explode("npi").alias("npi")).limit(rows)
+        if (shown := found.toArrow()).num_rows == rows:
+            return spark.createDataFrame(shown, found.schema)
+    return flattened_rates(raw_rates, raw_providers).limit(rows)
 
 
 def price_table(prices: DataFrame) -> DataFrame:
@@ -92,8 +98,3 @@ def prices_by_npi(prices: DataFrame, keep_groups: bool = False) -> DataFrame:
 
 def _prices_by_group(raw_rates: DataFrame) -> DataFrame:
     return raw_rates.select(*FLAT_RATE_COLUMNS, F.explode("provider_references").alias("provider_group_id"))
-
-
-def _with_npis(prices: DataFrame, raw_providers: DataFrame) -> DataFrame:
-    matched = prices.join(raw_providers.select("provider_group_id", "npi"), "provider_group_id")
-    return matched.select(*FLAT_RATE_COLUMNS, "provider_group_id", F.explode("npi").alias("npi"))

@@ -1,8 +1,8 @@
-"""Selective reads. Codes and ids compare as exact text, and every filter reaches the Parquet scan."""
+"""Selective reads. Codes and ids compare as exact text, and filters on stored columns reach the Parquet scan."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,17 @@ def prices_for_code_and_npi(prices: DataFrame, code: str, npi: str) -> DataFrame
     return rates_for_code(prices, code).where(F.col("npi") == npi)
 
 
+def chunks_for_npi(chunks: DataFrame, npi: str) -> DataFrame:
+    """Chunks with only those inline groups and rate records that list a provider, so that no others are flattened."""
+
+    def narrowed(record: Column) -> Column:
+        groups = F.filter(record["provider_groups"], lambda group: F.array_contains(group["npi"], npi))
+        return record.withField("provider_groups", groups)
+
+    records = F.transform("negotiated_rates", narrowed)
+    return chunks.withColumn("negotiated_rates", F.filter(records, lambda one: F.size(one["provider_groups"]) > 0))
+
+
 def compare_provider_prices(rates: DataFrame, providers: DataFrame, code: str, npis: Sequence[str]) -> DataFrame:
     """Every price of a code for the given providers, with all rate and provider columns."""
     chosen = providers.where(F.col("npi").isin(list(npis)))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ratebook.frames import stack, with_once
 from ratebook.functions.json_text import parse_json
 from ratebook.functions.names import content_key
+from ratebook.operators.fan_out import join_members
 from ratebook.operators.price_views import join_headers, rate_chunks
 from ratebook.schemas import PROVIDER_GROUPS, struct
+from ratebook.scratch import materialize
 
 _PROVIDER = ("npi", "tin_type", "tin_value")
 
@@ -25,10 +27,10 @@ def resolve_referenced_prices(chunks: DataFrame, file_headers: DataFrame, provid
         F.inline("negotiated_rates"),
     )
     audience = ("data_file", "provider_groups", "provider_references")
-    audiences = records.select(*audience).distinct().withColumn("audience", content_key(*audience))
+    audiences = materialize(records.select(*audience).distinct().withColumn("audience", content_key(*audience)))
     prices = records.withColumn("audience", content_key(*audience)).drop("provider_groups", "provider_references")
     return (
-        prices.join(_providers(audiences, provider_refs), "audience")
+        join_members(prices, materialize(_providers(audiences, provider_refs)), "audience")
         .withColumn("price", F.explode("negotiated_prices"))
         .select(
             "data_file",
@@ -44,7 +46,7 @@ def resolve_referenced_prices(chunks: DataFrame, file_headers: DataFrame, provid
 
 
 def _providers(audiences: DataFrame, provider_refs: DataFrame) -> DataFrame:
-    shape = struct(provider_groups=PROVIDER_GROUPS).simpleString()
+    shape = struct(provider_groups=PROVIDER_GROUPS)
     distinct_refs = provider_refs.select("data_file", "segment_id", "provider_reference").distinct()
     defined = with_once(distinct_refs, "provider_groups", parse_json("provider_reference", shape)["provider_groups"])
     named = audiences.select(

@@ -1,30 +1,22 @@
 """Input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.schemas import INPUT_TABLES
 from ratebook.sources.chunk_tree import with_path_keys
-from ratebook.sources.folders import Folder
+from ratebook.sources.folders import literal_path
 
-# By default Spark does not split a file into pieces smaller than this, however much work its rows will be.
-_SMALLEST_SPLIT = 4 << 20
-_NOT_WORTH_A_SHUFFLE = 512 << 10
 
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Scan an input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[table]).parquet(literal_path(f"{folder}/{table}.parquet"))
 
-def read_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
 
-    `spread` is for work that costs far more than the scan. It deals the rows out to all cores
-    if the table is too small to occupy half of them, and so never shuffles a large table.
-    """
-    location = Folder(spark, f"{folder}/{table}.parquet")
-    rows = spark.read.schema(INPUT_TABLES[table]).parquet(location.literal)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _NOT_WORTH_A_SHUFFLE < location.size_bytes() < _SMALLEST_SPLIT * cores / 2:
-        return rows.repartition(cores, "_metadata.row_index").select(rows.columns)
-    return rows
-
-
-def read_chunks(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    """Scan `staged_chunks` with the five keys that its paths carry."""
-    return with_path_keys(read_table(spark, folder, "staged_chunks", spread))
+def read_chunks(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """Scan `staged_chunks`, or just those of one billing code, with the five keys that their paths carry."""
+    chunks = with_path_keys(read_table(spark, folder, "staged_chunks"))
+    if code is None:
+        return chunks
+    # Parquet cannot evaluate a filter on a derived key, but it can evaluate this weaker one on the path.
+    return chunks.where(F.col("file_path").contains(f"/{code}") & (F.col("p_billing_code") == code))

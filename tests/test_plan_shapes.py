@@ -1,13 +1,19 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ratebook.operators.flatten import flattened_rates
+from ratebook.operators import flatten
+from ratebook.plans.analytics_tables import build_rates
+from ratebook.plans.price_lookups import build_clustered_tables
 from ratebook.queries import averages, benchmarks, history, ingest_control, lookups, networks, quality, staged
 from ratebook.sources.tables import read_table
+from tests.compare import rows_of
+from tests.samples import frame, npi, provider, rate
 
 
 @pytest.fixture
@@ -75,20 +81,67 @@ def test_nested_provider_groups_are_not_read_unless_needed(spark, small_tables,
         staged.negotiated_prices,
     ],
 )
-def test_nothing_is_forced_through_a_broadcast_one_task_or_python(without_broadcasts, small_tables, plan_of, query):
-    plan = plan_of(query(without_broadcasts, small_tables))
-    assert not re.search("Broadcast|CartesianProduct|SinglePartition|Python|InArrow|collect_list|percentile", plan)
+def test_nothing_is_forced_through_a_broadcast_one_task_or_python(
+    without_broadcasts, small_tables, plan_of, monkeypatch, query
+):
+    def explain_and_write(rows):
+        rows.explain("formatted")
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(without_broadcasts.range(0)), "write", property(explain_and_write))
+    all_steps = plan_of(query(without_broadcasts, small_tables))
+    assert not re.search("Broadcast|CartesianProduct|SinglePartition|Python|InArrow|collect_list|percentile", all_steps)
 
 
 def test_the_cheapest_groups_are_limited_before_their_shuffle(spark, small_tables, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(benchmarks.cheapest_groups_per_code(spark, small_tables)))
 
 
-def test_a_hot_group_is_split_in_the_flat_join(without_broadcasts, medium_tables, plan_of):
-    without_broadcasts.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    without_broadcasts.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rates, providers = (read_table(without_broadcasts, medium_tables, name) for name in ("raw_rates", "raw_providers"))
-    mostly_hot = F.when(F.size("provider_references") < 9, F.array(F.lit("hot"))).otherwise(F.array(F.lit("cold")))
-    flat = flattened_rates(rates.repartition(8).withColumn("provider_references", mostly_hot), providers)
-    flat.collect()
-    assert "skew=true" in plan_of(flat)
+@pytest.mark.parametrize("query", [averages.avg_rate_by_file, lookups.prices_for_code_and_npi])
+def test_the_code_filter_reaches_the_scan_of_chunks(spark, small_tables, plan_of, query):
+    assert re.search(r"PushedFilters: .*StringContains\(file_path,/36905", plan_of(query(spark, small_tables)))
+
+
+def test_a_lookup_reads_few_rows_of_clustered_tables(spark, warehouse, medium_tables):
+    def rows_read(table: str, column: str, value: str) -> float:
+        scan = warehouse.read(table).where(F.col(column) == value)
+        assert scan.collect()
+        leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return leaf.metrics().apply("numOutputRows").value() / warehouse.read(table).count()
+
+    raw_rates, raw_providers = (read_table(spark, medium_tables, name) for name in ("raw_rates", "raw_providers"))
+    build_rates(warehouse, raw_rates)
+    assert rows_read("rates", "billing_code", "35601") > 0.9
+    build_clustered_tables(warehouse, raw_rates, raw_providers)
+    assert rows_read("rates", "billing_code", "35601") < 0.3
+    assert rows_read("rates_expanded", "billing_code", "35601") < 0.35
+    assert rows_read("providers", "npi", "9000000001") < 0.3
+
+
+def one_group(spark, prices: int, npis: int):
+    """Landed rates and providers in which a single group has all prices and all NPIs."""
+    rates = frame(spark, "raw_rates", [rate()]).withColumn("name", F.explode(F.sequence(F.lit(1), F.lit(prices))))
+    providers = frame(spark, "raw_providers", [provider("1.1", [npi(number) for number in range(npis)])])
+    return rates.withColumn("name", F.md5(F.col("name").cast("string"))).repartition(8), providers
+
+
+@pytest.mark.parametrize(("prices", "npis"), [(40_000, 3), (20, 20_000)], ids=["many_prices", "many_npis"])
+def test_no_task_gets_most_of_a_huge_group(without_broadcasts, prices, npis):
+    for setting, value in {
+        "skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "advisoryPartitionSizeInBytes": "10k",
+        "coalescePartitions.minPartitionSize": "1k",
+    }.items():
+        without_broadcasts.conf.set(f"spark.sql.adaptive.{setting}", value)
+    flat = flatten.flattened_rates(*one_group(without_broadcasts, prices, npis))
+    per_task = Counter(flat.select("name", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    assert per_task.total() == prices * npis and max(per_task.values()) < prices * npis / 3
+
+
+@pytest.mark.parametrize("beginnings", [(10, 1000), (10,)])
+def test_the_preview_finds_matches_that_lie_last(spark, monkeypatch, plan_of, beginnings):
+    monkeypatch.setattr(flatten, "_PREVIEW_PRICES", beginnings)
+    rates = frame(spark, "raw_rates", [rate("1", ["unknown"])] * 500 + [rate("2")] * 3)
+    preview = flatten.preview_flattened_rates(rates, one_group(spark, 1, 2)[1], 5)
+    assert rows_of(preview, "negotiated_rate") == [("2",)] * 5
+    assert len(beginnings) == 1 or "Aggregate" not in plan_of(preview)
