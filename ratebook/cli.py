@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 import ratebook.queries
 from ratebook.operators.history import rate_offers
 from ratebook.operators.labels import fill_blank_labels
-from ratebook.plans import current_rates, feed_load, masking, refresh
+from ratebook.plans import chunk_compaction, current_rates, document_feeds, feed_load, masking, refresh
 from ratebook.plans.ingest.reports import ingest_summary
 from ratebook.plans.ingest.resume import resume_ingest
-from ratebook.plans.ingest.run import ingest_documents, rebuild_price_tables
+from ratebook.plans.ingest.run import REFUSED_DOCUMENTS, ingest_documents, rebuild_price_tables
 from ratebook.plans.ingest.settings import DEFAULT_SETTINGS, IngestSettings
 from ratebook.plans.ingest.store import STORE_TABLES, create_views
 from ratebook.plans.table_changes import cluster_table
 from ratebook.schemas import INPUT_TABLES
 from ratebook.session import build_session
 from ratebook.sources import feeds
-from ratebook.sources.documents import list_documents
+from ratebook.sources.csv_records import CRLF, LF
+from ratebook.sources.documents import list_documents, read_documents
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import loads, summaries
 from ratebook.streaming.sink import read_arrivals
@@ -79,10 +80,28 @@ def _load_feeds(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.payers:
         payers = warehouse.spark.read.schema(INPUT_TABLES["payers"]).csv(options.payers)
         label = partial(fill_blank_labels, payers=payers)
-    actions = feed_load.load_feeds(warehouse, options.stage, label_rates=label)
+    actions = feed_load.load_feeds(warehouse, options.stage, label_rates=label, line_end=CRLF if options.crlf else LF)
     _emit(actions.groupBy("target_table", "action").count(), options)
 
 
+def _count_payer(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Count the landed rates that carry one payer's name."""
+    print(feed_load.count_payer_rows(warehouse, options.name))
+
+
+def _to_feeds(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Convert the JSON documents of a stage into CSV feeds, and list the unreadable ones."""
+    documents = read_documents(list_documents(warehouse.spark, options.stage))
+    unreadable = warehouse.replace(REFUSED_DOCUMENTS, document_feeds.write_document_feeds(documents, options.folder))
+    _emit(unreadable, options)
+    return int(not unreadable.isEmpty())
+
+
+def _compact_tree(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store a tree of small chunk files, whose folders are named by bare keys, as one table."""
+    chunk_compaction.compact_chunk_tree(warehouse, options.root)
+
+
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Carry new deliveries from the landing tables into the four derived tables."""
     landed = (warehouse.read(feed.landing_table) for feed in feeds.FEEDS)
@@ -170,6 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     load = job("load-feeds", _load_feeds)
     load.add_argument("stage", help="a folder with <payer>/rates and <payer>/providers below it")
     load.add_argument("--payers", metavar="CSV", help="lines of folder,name with which to fill in blank labels")
+    load.add_argument("--crlf", action="store_true", help="records end with CRLF instead of LF")
+    job("count-payer", _count_payer).add_argument("name")
+    convert = job("to-feeds", _to_feeds)
+    convert.add_argument("stage", help="a folder of .json and .json.gz files")
+    convert.add_argument("folder", help="the payer folder, in a stage of feeds, to write rates and providers into")
+    job("compact-tree", _compact_tree).add_argument("root")
     job("refresh", _refresh)
     job("merge-current", _merge_current).add_argument("--since", default="0001-01-01", help="earliest delivery")
     cluster = job("cluster", _cluster)

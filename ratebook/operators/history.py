@@ -1,11 +1,17 @@
 """Change over time: payers send their rates and rosters again and again, not always in order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.frames import row_count
+from ratebook.functions.dates import iso_date
 from ratebook.functions.names import feed_folder
+from ratebook.operators.fan_out import join_members
 from ratebook.operators.offers import ITEM, per_named_group, priced
 from ratebook.operators.quality import percent
+from ratebook.scratch import materialize
 
 # Successive deliveries that agree in these columns are versions of one rate.
 SERIES = ("feed_folder", *ITEM, "service_code", "provider_group_id")
@@ -80,3 +86,28 @@ def provider_roster_history(raw_providers: DataFrame) -> DataFrame:
         .where(~F.col("stays").eqNullSafe(True))
         .select("provider_group_id", "npi", "valid_from", F.col("replaced_at").alias("valid_to"))
     )
+
+
+def npi_prices_in_force(raw_rates: DataFrame, raw_providers: DataFrame, day: date) -> DataFrame:
+    """Each provider's range of rates per payer folder and item on a day, and the groups that it has them through.
+
+    Only what was delivered before the day counts. A series is in force with the rates of its latest delivery
+    that have not expired, and never falls back to an earlier one. A group has the members of its latest roster.
+    """
+    is_known = F.col("delivered_at") < F.lit(day).cast("timestamp_ntz")
+    valid_rate = F.when(F.coalesce(iso_date("expiration_date") >= day, F.lit(True)), F.col("rate"))
+    offers = priced(raw_rates.where(is_known)).withColumns({"feed_folder": feed_folder(), "rate": valid_rate})
+    # Null sorts first, so an expired rate wins only if its whole delivery has expired.
+    low, high = (F.max(F.struct("delivered_at", one.alias("rate")))["rate"] for one in (-F.col("rate"), F.col("rate")))
+    series = per_named_group(offers).groupBy(*_SORT_ORDER).agg((-low).alias("min_rate"), high.alias("max_rate"))
+
+    item, extremes = ("feed_folder", *ITEM), (F.min("min_rate").alias("min_rate"), F.max("max_rate").alias("max_rate"))
+    groups = series.where(F.isnotnull("max_rate")).groupBy("provider_group_id", *item).agg(*extremes)
+    reached = join_members(groups, materialize(_latest_members(raw_providers.where(is_known))), "provider_group_id")
+    return reached.groupBy(*item, "npi").agg(row_count().alias("group_count"), *extremes)
+
+
+def _latest_members(raw_providers: DataFrame) -> DataFrame:
+    latest = raw_providers.groupBy("provider_group_id").agg(F.max("delivered_at").alias("delivered_at"))
+    rosters = raw_providers.join(latest, latest.columns, "left_semi")
+    return rosters.select("provider_group_id", F.explode("npi").alias("npi")).dropna().distinct()

@@ -60,7 +60,7 @@ AVG_RATE_BY_GROUP_AND_ITEM_SQL = statement("""
 
 def avg_rate_by_file(spark: SparkSession, folder: str, code: str = "36905") -> DataFrame:
     """The average price for one code in each ingested document."""
-    return averages.avg_rate_by_file(read_chunks(spark, folder), read_table(spark, folder, "file_headers"), code)
+    return averages.avg_rate_by_file(read_chunks(spark, folder, code), read_table(spark, folder, "file_headers"), code)
 
 
 AVG_RATE_BY_FILE_SQL = statement("""
@@ -69,7 +69,7 @@ AVG_RATE_BY_FILE_SQL = statement("""
 
 def avg_rate_by_grain(spark: SparkSession, folder: str) -> DataFrame:
     """How each code's average depends on weighting by price, group, place of service or provider."""
-    rates = read_table(spark, folder, "raw_rates", spread=True)
+    rates = read_table(spark, folder, "raw_rates")
     return averages.avg_rate_by_grain(rates, read_table(spark, folder, "raw_providers"))
 
 

@@ -24,12 +24,12 @@ CODE_PRICE_BENCHMARKS_SQL = statement("""
 
 def approx_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p10, p50 and p90 for every billing code, per payer and over all payers."""
-    return benchmarks.approx_rate_percentiles(read_table(spark, folder, "raw_rates", spread=True))
+    return benchmarks.approx_rate_percentiles(read_table(spark, folder, "raw_rates"))
 
 
 def cheapest_groups_per_code(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The cheapest provider groups for every billing code and class."""
-    return benchmarks.cheapest_groups_per_code(read_table(spark, folder, "raw_rates", spread=True), top)
+    return benchmarks.cheapest_groups_per_code(read_table(spark, folder, "raw_rates"), top)
 
 
 CHEAPEST_GROUPS_PER_CODE_SQL = statement(f"""
@@ -42,7 +42,7 @@ CHEAPEST_GROUPS_PER_CODE_SQL = statement(f"""
 
 def site_of_service_gap(spark: SparkSession, folder: str) -> DataFrame:
     """What the same provider groups get in an office (11) and in a hospital's outpatient department (22)."""
-    return benchmarks.site_of_service_gap(read_table(spark, folder, "raw_rates", spread=True))
+    return benchmarks.site_of_service_gap(read_table(spark, folder, "raw_rates"))
 
 
 SITE_OF_SERVICE_GAP_SQL = statement(
@@ -78,7 +78,7 @@ RATE_OUTLIERS_SQL = statement(
 
 def contract_expiry_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each payer's rates, codes and provider groups by the month in which they expire."""
-    return benchmarks.contract_expiry_calendar(read_table(spark, folder, "raw_rates", spread=True))
+    return benchmarks.contract_expiry_calendar(read_table(spark, folder, "raw_rates"))
 
 
 CONTRACT_EXPIRY_CALENDAR_SQL = statement("""
@@ -110,7 +110,7 @@ PRICE_SUMMARY_BOTH_ROUTES_SQL = statement(
 
 def payer_gaps_by_npi(spark: SparkSession, folder: str) -> DataFrame:
     """For every provider and billing code, the payers with the lowest and the highest average rate."""
-    rates = read_table(spark, folder, "raw_rates", spread=True)
+    rates = read_table(spark, folder, "raw_rates")
     return provider_prices.payer_gaps_by_npi(rates, read_table(spark, folder, "raw_providers"))
 
 

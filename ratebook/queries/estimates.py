@@ -13,7 +13,7 @@ from ratebook.sources.warehouse import Warehouse
 
 def adjusted_group_price_levels(spark: SparkSession, folder: str) -> DataFrame:
     """How expensive each provider group is, after adjusting for its mix of billed items."""
-    return price_levels.adjusted_group_price_levels(read_table(spark, folder, "raw_rates", spread=True))
+    return price_levels.adjusted_group_price_levels(read_table(spark, folder, "raw_rates"))
 
 
 ADJUSTED_GROUP_PRICE_LEVELS_SQL = statement(
@@ -32,7 +32,7 @@ ADJUSTED_GROUP_PRICE_LEVELS_SQL = statement(
 
 def group_price_tiers(spark: SparkSession, folder: str, tiers: int = 4) -> DataFrame:
     """Provider groups clustered into price tiers by how their rates stand against the market."""
-    return price_tiers.group_price_tiers(read_table(spark, folder, "raw_rates", spread=True), tiers)
+    return price_tiers.group_price_tiers(read_table(spark, folder, "raw_rates"), tiers)
 
 
 RELATIVE_GROUP_PRICES_SQL = statement("""
@@ -42,7 +42,7 @@ RELATIVE_GROUP_PRICES_SQL = statement("""
 
 def predict_next_month_rates(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 6, 1)) -> DataFrame:
     """The rates delivered from `cutoff` on, beside what a model of the earlier deliveries expected."""
-    rates = read_table(spark, folder, "raw_rates", spread=True)
+    rates = read_table(spark, folder, "raw_rates")
     return model_runs.run_forecast(Warehouse.temporary(spark), rates, cutoff).drop("baseline_rate")
 
 

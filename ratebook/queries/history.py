@@ -1,5 +1,7 @@
 """Current rates, price changes and roster history, from repeated deliveries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import history
@@ -16,7 +18,7 @@ _DELIVERED = f"""
 
 def upsert_current_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current rates, after merging all deliveries into it month by month."""
-    return merge_by_month(Warehouse.temporary(spark), read_table(spark, folder, "raw_rates", spread=True))
+    return merge_by_month(Warehouse.temporary(spark), read_table(spark, folder, "raw_rates"))
 
 
 UPSERT_CURRENT_RATES_SQL = statement(
@@ -30,7 +32,7 @@ UPSERT_CURRENT_RATES_SQL = statement(
 
 def rate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The price changes between successive deliveries of the same rate."""
-    return history.rate_changes(read_table(spark, folder, "raw_rates", spread=True))
+    return history.rate_changes(read_table(spark, folder, "raw_rates"))
 
 
 RATE_CHANGES_SQL = statement(
@@ -64,3 +66,25 @@ PROVIDER_ROSTER_HISTORY_SQL = statement(
     SELECT provider_group_id, npi, run, min(delivered_at) AS valid_from, max(roster_no) AS last_no
     FROM listings GROUP BY ALL""",
 )
+
+
+def npi_prices_in_force(spark: SparkSession, folder: str, day: date = date(2025, 7, 1)) -> DataFrame:
+    """The stored price list of every provider on a day: the latest unexpired rates of its groups at that time."""
+    landed = (read_table(spark, folder, table) for table in ("raw_rates", "raw_providers"))
+    return Warehouse.temporary(spark).replace("npi_prices_in_force", history.npi_prices_in_force(*landed, day))
+
+
+NPI_PRICES_IN_FORCE_SQL = statement(
+    """
+    SELECT feed_folder, billing_code, billing_class, negotiated_type, npi,
+           count(DISTINCT provider_group_id) AS group_count, min(rate) AS min_rate, max(rate) AS max_rate
+    FROM offers JOIN members USING (provider_group_id)
+    WHERE npi IS NOT NULL AND (expires IS NULL OR expires >= DATE '2025-07-01') GROUP BY ALL""",
+    offers=f"""
+    SELECT * FROM by_group WHERE rate IS NOT NULL AND delivered_at < TIMESTAMP '2025-07-01'
+    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY {_SERIES})""",
+    members="""
+    SELECT provider_group_id, unnest(npi) AS npi
+    FROM (SELECT * FROM raw_providers WHERE delivered_at < TIMESTAMP '2025-07-01'
+          QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY provider_group_id))""",
+)

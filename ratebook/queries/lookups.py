@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.frames import stack
 from ratebook.operators import flatten, lookups
 from ratebook.operators.price_views import negotiated_prices
+from ratebook.plans import price_lookups
+from ratebook.plans.analytics_tables import RATES, RATES_EXPANDED
 from ratebook.queries.sql_terms import TYPED_RATE_COLUMNS, statement
 from ratebook.queries.table_builds import BUILD_NPI_PRICE_TABLE_SQL
 from ratebook.sources.tables import read_chunks, read_table
+from ratebook.sources.warehouse import Warehouse
 
 
 def compare_provider_prices(
@@ -46,11 +49,48 @@ COMPARE_SERVICE_PRICES_SQL = statement(f"""
        OR billing_code = '4004F' AND npi IN ('9000000003', '9000000004') AND place = '22'""")
 
 
+def clustered_price_lookups(
+    spark: SparkSession, folder: str, code: str = "35606", comparisons: Sequence = SERVICE_COMPARISONS
+) -> DataFrame:
+    """Store and cluster the analytics tables, then compare providers, groups and payers from those alone."""
+    warehouse = Warehouse.temporary(spark)
+    price_lookups.build_clustered_tables(warehouse, *_landed(spark, folder))
+    return stack(
+        *(price_lookups.prices_by_provider(warehouse, RATES, *comparison[:2]) for comparison in comparisons),
+        *(price_lookups.prices_by_provider(warehouse, RATES_EXPANDED, *comparison) for comparison in comparisons),
+        *(price_lookups.prices_by_group(warehouse, table, code) for table in (RATES, RATES_EXPANDED)),
+        price_lookups.prices_by_payer(warehouse, RATES, code),
+    )
+
+
+CLUSTERED_PRICE_LOOKUPS_SQL = statement(
+    """
+    SELECT source_table, lookup, billing_code, subject, count(*) AS row_count, min(rate) AS min_rate,
+           max(rate) AS max_rate, avg(rate) AS avg_rate
+    FROM matches GROUP BY ALL""",
+    sources="""
+    SELECT 'rates' AS source_table, billing_code, provider_group_id, reporting_entity_name, rate, true AS in_place
+    FROM by_group
+    UNION ALL SELECT 'rates_expanded', billing_code, provider_group_id, reporting_entity_name, rate, place = '22'
+              FROM by_service""",
+    matches="""
+    SELECT source_table, 'npi' AS lookup, billing_code, npi AS subject, rate
+    FROM sources JOIN by_npi USING (provider_group_id)
+    WHERE billing_code = '35601' AND npi IN ('9000000001', '9000000002')
+       OR billing_code = '4004F' AND npi IN ('9000000003', '9000000004') AND in_place
+    UNION ALL SELECT source_table, 'group', billing_code, provider_group_id, rate
+              FROM sources WHERE billing_code = '35606'
+    UNION ALL SELECT source_table, 'payer', billing_code, reporting_entity_name, rate
+              FROM sources WHERE billing_code = '35606' AND source_table = 'rates' """,
+)
+
+
 def prices_for_code_and_npi(
     spark: SparkSession, folder: str, code: str = "36905", npi: str = "9000000005"
 ) -> DataFrame:
     """One provider's prices for one billing code in the ingested documents."""
-    prices = negotiated_prices(read_chunks(spark, folder), read_table(spark, folder, "file_headers"))
+    chunks = lookups.chunks_for_npi(read_chunks(spark, folder, code), npi)
+    prices = negotiated_prices(chunks, read_table(spark, folder, "file_headers"))
     return lookups.prices_for_code_and_npi(flatten.prices_by_npi(prices), code, npi)
 
 

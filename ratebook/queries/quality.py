@@ -51,7 +51,7 @@ UNLABELLED_RATE_COUNTS_SQL = """
 
 def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered CSV records that a load would reject, without loading anything."""
-    return quality.rejected_feed_records(read_table(spark, folder, "feed_records", spread=True))
+    return quality.rejected_feed_records(read_table(spark, folder, "feed_records"))
 
 
 REJECTED_FEED_RECORDS_SQL = statement("""
@@ -61,7 +61,7 @@ REJECTED_FEED_RECORDS_SQL = statement("""
 
 def invalid_rate_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed file, the rates, dates and service codes that cannot be converted to their types."""
-    return quality.invalid_values(read_table(spark, folder, "raw_rates", spread=True))
+    return quality.invalid_values(read_table(spark, folder, "raw_rates"))
 
 
 INVALID_RATE_VALUES_SQL = statement(
@@ -113,7 +113,7 @@ UNMATCHED_PROVIDER_GROUPS_SQL = statement(
 
 def conflicting_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Cases where one feed file gives a provider group different rates for the same thing."""
-    return quality.conflicting_rates(read_table(spark, folder, "raw_rates", spread=True))
+    return quality.conflicting_rates(read_table(spark, folder, "raw_rates"))
 
 
 CONFLICTING_RATES_SQL = statement("""

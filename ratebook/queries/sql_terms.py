@@ -131,7 +131,7 @@ _RELATIONS = {
     "document_records": f"""
         SELECT * EXCLUDE (segment), segment ->> 'negotiation_arrangement' AS negotiation_arrangement,
                segment ->> 'billing_code' AS billing_code, segment ->> 'name' AS name,
-               segment ->> 'description' AS description,
+               segment ->> 'description' AS description, segment ->> 'billing_code_type' AS billing_code_type,
                concat(segment ->> 'billing_code_type', '_', segment ->> 'billing_code_type_version') AS code_system,
                unnest({elements("segment -> 'negotiated_rates'")}) AS record
         FROM document_segments""",

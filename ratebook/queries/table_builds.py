@@ -15,7 +15,7 @@ from ratebook.sources.warehouse import Warehouse
 
 def build_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rate table, with one row per price and provider group."""
-    return analytics_tables.build_rates(Warehouse.temporary(spark), read_table(spark, folder, "raw_rates", spread=True))
+    return analytics_tables.build_rates(Warehouse.temporary(spark), read_table(spark, folder, "raw_rates"))
 
 
 BUILD_RATES_SQL = statement(f"""
@@ -32,7 +32,7 @@ BUILD_PROVIDERS_SQL = statement("SELECT npi, provider_group_id, tin_type, tin_va
 
 def build_flattened_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The flat rate table, with one row per price, provider group and NPI."""
-    rates, providers = read_table(spark, folder, "raw_rates", spread=True), read_table(spark, folder, "raw_providers")
+    rates, providers = read_table(spark, folder, "raw_rates"), read_table(spark, folder, "raw_providers")
     return analytics_tables.build_flattened_rates(Warehouse.temporary(spark), rates, providers)
 
 
@@ -70,7 +70,7 @@ BUILD_PRICE_TABLE_SQL = statement(f"""
 
 def build_npi_price_table(spark: SparkSession, folder: str) -> DataFrame:
     """The flat table of document prices, with one row per inline provider."""
-    prices = negotiated_prices(read_chunks(spark, folder, spread=True), read_table(spark, folder, "file_headers"))
+    prices = negotiated_prices(read_chunks(spark, folder), read_table(spark, folder, "file_headers"))
     return analytics_tables.build_npi_price_table(Warehouse.temporary(spark), prices)
 
 
@@ -82,7 +82,7 @@ BUILD_NPI_PRICE_TABLE_SQL = statement(f"""
 def resolve_referenced_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Document prices per provider, including those named only through the file's provider references."""
     resolved = referenced_prices.resolve_referenced_prices(
-        read_chunks(spark, folder, spread=True),
+        read_chunks(spark, folder),
         read_table(spark, folder, "file_headers"),
         read_table(spark, folder, "provider_refs"),
     )
@@ -114,5 +114,5 @@ RESOLVE_REFERENCED_PRICES_SQL = statement(
 def warehouse_with_rates(spark: SparkSession, folder: str) -> Warehouse:
     """A temporary warehouse that holds the typed rate table, for the jobs that start from it."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(analytics_tables.RATES, rates_by_group(read_table(spark, folder, "raw_rates", spread=True)))
+    warehouse.replace(analytics_tables.RATES, rates_by_group(read_table(spark, folder, "raw_rates")))
     return warehouse

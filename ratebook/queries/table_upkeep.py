@@ -27,7 +27,7 @@ def cluster_rates_by_code(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_expanded_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster an expanded table that is stored in delivery order, as refreshes leave it; reports likewise."""
     warehouse = Warehouse.temporary(spark)
-    rates = rates_by_group(read_table(spark, folder, "raw_rates", spread=True))
+    rates = rates_by_group(read_table(spark, folder, "raw_rates"))
     warehouse.replace(RATES_EXPANDED, rates_by_service_code(rates))
     return _files_per_code(cluster_table(warehouse, RATES_EXPANDED, "billing_code"))
 
@@ -57,7 +57,7 @@ def masked_rates_copy(
 ) -> DataFrame:
     """Copy the flat rate table, mask its description, and count what each role sees per code."""
     warehouse, copy = Warehouse.temporary(spark), "masked_rates"
-    rates, providers = read_table(spark, folder, "raw_rates", spread=True), read_table(spark, folder, "raw_providers")
+    rates, providers = read_table(spark, folder, "raw_rates"), read_table(spark, folder, "raw_providers")
     analytics_tables.build_flattened_rates(warehouse, rates, providers)
     warehouse.clone(FLATTENED_RATES, copy)
     masking.bind_mask(warehouse, copy, "description", masking.Mask())
@@ -79,7 +79,7 @@ MASKED_RATES_COPY_SQL = statement("""
 def label_blank_payers(spark: SparkSession, folder: str) -> DataFrame:
     """Fill in blank payer labels in a stored copy of the landed rates, and count the rows of each label."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace("raw_rates", read_table(spark, folder, "raw_rates", spread=True))
+    warehouse.replace("raw_rates", read_table(spark, folder, "raw_rates"))
     return feed_load.label_blank_payers(warehouse, read_table(spark, folder, "payers"))
 
 
@@ -119,7 +119,7 @@ PARSE_SERVICE_CODES_SQL = statement("""
 def refresh_derived_tables(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 6, 1)) -> DataFrame:
     """Build the four derived tables up to `cutoff`, add the later deliveries, and count rows per group."""
     warehouse = Warehouse.temporary(spark)
-    rates, providers = read_table(spark, folder, "raw_rates", spread=True), read_table(spark, folder, "raw_providers")
+    rates, providers = read_table(spark, folder, "raw_rates"), read_table(spark, folder, "raw_providers")
     earlier = F.col("delivered_at") < time_literal(cutoff)
     refresh.refresh_derived_tables(warehouse, rates.where(earlier), providers.where(earlier))
     before = {table: warehouse.read(table) for table in DERIVED_TABLES}

@@ -1,16 +1,21 @@
 """Folder trees of Parquet chunks, whose paths carry the chunks' keys."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.functions.names import path_below, path_piece
 from ratebook.schemas import CHUNK, CHUNK_KEYS, KEYED_CHUNK
 from ratebook.sources import catalog
-from ratebook.sources.folders import Folder
+from ratebook.sources.folders import Folder, literal_path
 
 # A folder per billing code would give millions of tiny files, so by default the other three
 # keys are columns, and rows are sorted by code for Parquet's statistics to skip on.
 FOLDER_KEYS = ("p_data_fl", "p_segment_type")
 
+# The folder names that Spark's listing leaves out.
+_OVERLOOKED = re.compile(r"(?:^|/)(?:\.|_(?!(?:common_)?metadata)[^/=]*(?:/|\Z))")
+
 
 def with_path_keys(chunks: DataFrame) -> DataFrame:
     """Add the five keys in `file_path`: `<top>/<base name>/<code>/<type_version>/<arrangement>/<type>/...`."""
@@ -20,9 +25,14 @@ def with_path_keys(chunks: DataFrame) -> DataFrame:
 
 
 def read_positional_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Scan a tree whose folders are named by bare key values. Filters on a key skip whole files."""
+    """Scan a tree whose folders are named by bare key values. Filters on a key skip whole files.
+
+    Spark passes over a folder whose name begins with '_' or '.', so those below such keys are named one by one.
+    """
     folder = Folder(spark, root)
-    chunks = spark.read.schema(CHUNK).option("recursiveFileLookup", True).parquet(folder.literal)
+    leaves = folder.matches("/".join("*" * len(CHUNK_KEYS)))
+    overlooked = (literal_path(f"{folder.uri}/{leaf}") for leaf in leaves if _OVERLOOKED.search(leaf))
+    chunks = spark.read.schema(CHUNK).option("recursiveFileLookup", True).parquet(folder.literal, *overlooked)
     return with_path_keys(chunks.withColumn("file_path", path_below("_metadata.file_path", folder.depth - 1)))
 
 

@@ -2,7 +2,8 @@
 
 import pyarrow.parquet as pq
 
-from ratebook.schemas import CHUNK_KEYS
+from ratebook.plans.chunk_compaction import compact_chunk_tree
+from ratebook.schemas import CHUNK_KEYS, KEYED_CHUNK
 from ratebook.sources import chunk_tree
 from tests.compare import rows_of
 from tests.samples import as_arrow, chunk, frame, record
@@ -14,13 +15,16 @@ def keyed(spark, chunks):
     return chunk_tree.with_path_keys(frame(spark, "staged_chunks", chunks))
 
 
-def test_a_tree_of_bare_folder_names_gives_the_keys_of_its_paths(spark, tmp_path):
-    for row in CHUNKS:
+def test_a_tree_of_bare_folder_names_gives_the_keys_of_its_paths(spark, warehouse, tmp_path):
+    chunks = [*CHUNKS, chunk("_first", "1"), chunk("a", ".5"), chunk("_b[1]", "_*"), chunk("_k=v", "_metadata")]
+    for row in chunks:
         path = tmp_path / "any where" / row["file_path"]
         path.parent.mkdir(parents=True)
         pq.write_table(as_arrow("staged_chunks", [row]).drop_columns("file_path"), path)
-    scanned = chunk_tree.read_positional_tree(spark, str(tmp_path / "any where" / "raw_parsed"))
-    assert rows_of(scanned, *keyed(spark, CHUNKS).columns) == rows_of(keyed(spark, CHUNKS))
+    root, expected = str(tmp_path / "any where" / "raw_parsed"), keyed(spark, chunks)
+    assert rows_of(chunk_tree.read_positional_tree(spark, root), *expected.columns) == rows_of(expected)
+    for _ in range(2):
+        assert rows_of(compact_chunk_tree(warehouse, root)) == rows_of(expected, *KEYED_CHUNK.names)
 
 
 def test_a_filter_on_a_folder_key_opens_no_other_file(spark, tmp_path):

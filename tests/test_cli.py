@@ -39,6 +39,17 @@ def test_documents_from_files_to_sql(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(6.0, 3)]
 
 
+def test_documents_become_feeds_that_load_without_rejects(spark, tmp_path, capsys):
+    stage = write_files(tmp_path / "stage", {"a.json": document(segment(records=3), reporting_entity_name='A, "B"')})
+    for command, *arguments in [
+        ["to-feeds", stage, f"{tmp_path}/feeds/converted"],
+        ["load-feeds", f"{tmp_path}/feeds"],
+        ["count-payer", 'A, "B"'],
+    ]:
+        assert main([command, f"{tmp_path}/tables", *arguments, "--namespace", "cli_converted"], spark) == 0
+    assert capsys.readouterr().out.splitlines()[-1] == "3"
+
+
 def test_a_streamed_table_is_cloned_masked_and_read_by_role(spark, tmp_path, capsys):
     def run(command: str, *arguments: str) -> str:
         assert main([command, f"{tmp_path}/tables", *arguments, "--namespace", "cli_masks"], spark) == 0
@@ -49,8 +60,8 @@ def test_a_streamed_table_is_cloned_masked_and_read_by_role(spark, tmp_path, cap
     run("clone", "payer_code_averages", "shared")
     run("mask", "shared", "reporting_entity_name")
     assert "NORTH" in run("sql", "SELECT * FROM shared", "--role", "ANALYST_ROLE")
-    for reader in (["--role", "PUBLIC"], []):
-        shown = run("sql", "SELECT * FROM shared", *reader)
+    for name, *reader in (["shared", "--role", "PUBLIC"], ["cli_masks.shared", "--role", "PUBLIC"], ["shared"]):
+        shown = run("sql", f"SELECT * FROM {name}", *reader)
         assert "**MASKED**" in shown and "NORTH" not in shown
 
 
