@@ -81,9 +81,11 @@ class Warehouse:
         folder, current, replaced_from = self._folder(table), {}, math.inf
         for name in reversed(folder.matches(_LOAD_FOLDERS)):
             number, label, *replaces = name.split("-")
-            if int(number) < replaced_from and (replaces or label not in current) and folder.holds(f"{name}/_SUCCESS"):
-                current = _loads_in(folder, name) | current
-                replaced_from = min([replaced_from, *map(int, replaces)])
+            is_current = int(number) < replaced_from and label not in current
+            # What a write has replaced stays replaced, even when that write is superseded in turn.
+            reach = min([replaced_from, *map(int, replaces)])
+            if (is_current or reach < replaced_from) and folder.holds(f"{name}/_SUCCESS"):
+                current, replaced_from = (_loads_in(folder, name) if is_current else {}) | current, reach
         return dict(sorted(current.items(), key=lambda load: load[1]))
 
     def superseded(self, table: str) -> list[str]:
