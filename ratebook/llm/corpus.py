@@ -19,6 +19,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{table}.parquet"))
 
 
+def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """`size` rows, or all if there are fewer, picked by the hash `draw` and so the same in every run.
+
+    The rows are thinned first. Otherwise every task would send its own `size` rows to a single one.
+    """
+    every = max(rows.count() // (2 * size + 100), 1)
+    return rows.where(F.pmod(draw, every) == 0).orderBy(draw).limit(size)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just the `ROW_KEY` and the text of each document."""
     return docs.select(*_row_key(), "text")

@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.llm.corpus import bounded_sample
 from ratebook.llm.page_features import Pages
 from ratebook.llm.page_layouts import labelled_page
+from ratebook.llm.steps import settle
 from ratebook.llm.tasks import as_lists, map_partitions, map_slices, ragged, share
 from ratebook.llm.tree_field import Forest, TreeField
 
@@ -19,6 +21,8 @@ MARKED_PAGES = 200
 MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_NODES = 500
 
+_FEATURE_TASKS = 8
+
 
 def extract_main_text(pages: DataFrame, model: TreeField, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The columns `keep`, then text and n_chars, for every row of `pages`, from its whole `html`.
@@ -44,9 +48,10 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> T
     Pages with more than `MAX_TRAINING_NODES` nodes are not learned from, which bounds the sample's size.
     """
     columns = "draw long, parents array<long>, labels array<boolean>, features array<boolean>"
-    drawn = labelled.select(F.xxhash64("html").alias("draw"), *_valid("html", "main_text"))
+    pages = settle(labelled.select(F.xxhash64("html").alias("draw"), *_valid("html", "main_text")))
+    drawn = bounded_sample(pages, max_pages, F.col("draw")).repartition(_FEATURE_TASKS)
     trees = map_slices(drawn, _labelled_trees, columns, "html").where(F.size("labels") <= MAX_TRAINING_NODES)
-    sample = trees.orderBy("draw").limit(max_pages).toArrow()
+    sample = trees.toArrow().sort_by("draw")
     if not sample.num_rows:
         raise ValueError("there is no labelled page to learn from")
     parents, labels, features = (
@@ -62,7 +67,7 @@ def training_pages(pages: DataFrame, marked: int = MARKED_PAGES, layouts: int =
 
     They are those of `marked` sampled pages whose markup shows their article, and `layouts` generated ones.
     """
-    sample = pages.select(*_valid("html")).orderBy(F.xxhash64("html")).limit(marked).distinct()
+    sample = bounded_sample(pages.select(*_valid("html")), marked, F.xxhash64("html")).distinct()
     self_labelled = map_slices(sample, _label_by_markup, "html string, main_text string", "html")
     return self_labelled.where(F.col("main_text") != "").union(layout_pages(pages.sparkSession, range(layouts)))
 

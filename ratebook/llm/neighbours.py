@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import task_count
+from ratebook.llm.corpus import bounded_sample
 from ratebook.llm.partition_router import Router, balanced_cells
 from ratebook.llm.steps import settle
 from ratebook.llm.tasks import as_lists, map_partitions, ragged, share
@@ -50,7 +51,7 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE) -> VectorInd
     rows = _usable(vectors, dimension)
     router = Router(np.zeros((dimension + 1, 1)))
     if count:
-        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        drawn = bounded_sample(rows, sample_size, F.xxhash64("vec_id")).toArrow()
         sample = np.unique(_units(_matrix(drawn)).astype(np.float32), axis=0)
         graph = _neighbour_graph(rows, sample)
         cells = balanced_cells(sample, graph, max(min(isqrt(count), len(sample) // _SAMPLES_PER_CELL), 1))
@@ -61,7 +62,7 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE) -> VectorInd
 
 def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, audit_queries: int = AUDIT_QUERIES) -> np.ndarray:
     """The share of true neighbours within 1, 2, ... probes, by brute force for at most `audit_queries` queries."""
-    drawn = _usable(queries, index.router.dimension).orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(audit_queries)
+    drawn = bounded_sample(_usable(queries, index.router.dimension), audit_queries, F.xxhash64(F.lit(1), "vec_id"))
     audited = drawn.toArrow().sort_by("vec_id")
     found = np.zeros(index.router.cells)
     if audited.num_rows:

@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.llm.corpus import bounded_sample
 from ratebook.llm.learning import BoostedTrees, Isotonic
 from ratebook.llm.steps import settle
 from ratebook.llm.tasks import as_lists, map_slices, run_starts, share, slices
@@ -92,7 +93,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """family, fold, toxic and text. A family is the texts with the same least shingle, and gives one per label."""
     known = labels.where(F.isnotnull("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = F.broadcast(bounded_sample(settle(known), max_examples, F.xxhash64("doc_id")))
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(sample, "doc_id")
     related = map_slices(texts, _with_family, "family long, toxic int, text string")
     distinct = related.groupBy("family", "toxic").agg(F.max("text").alias("text"))
