@@ -193,8 +193,11 @@ class Warehouse:
     def _next_path(self, table: str, label: str, replaces_from: int | None = None) -> str:
         folder, ending = self._folder(table), _checked(label) + ("" if replaces_from is None else f"-{replaces_from}")
         with self._lock(table):
-            number = 1 + max([self._last_numbers.get(table, 0), *map(_number, folder.matches(_LOAD_FOLDERS))])
-            self._last_numbers[table] = number
+            own = self._last_numbers.get(table, 0)
+            self._last_numbers[table] = number = 1 + max([own, *map(_number, folder.matches(_LOAD_FOLDERS))])
+            if number > own + 1:
+                # Another writer came in between, so the catalog is no longer as this one left it.
+                self._published.pop(table, None)
         return f"{folder.uri}/{number:010d}-{ending}"
 
     def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
