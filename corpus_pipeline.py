@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
+All but the last pass any extra columns on, whatever their names. Rows that repeat a document share its fate, and
+an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
