@@ -71,10 +71,17 @@ def _sketch(minhash: MinHash, docs: pa.RecordBatch) -> list:
 
 @settled
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. `company` counts a document's fellows in all its buckets."""
+    """The members of all buckets that have several, each with the bucket's hub.
+
+    The hub is the member with the most company in all its buckets. Among edited copies that is the one closest
+    to the original, and among documents that share a passage the one with the least besides it.
+    """
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = settle(members.groupBy("bucket").agg((row_count() - 1).alias("company")).where(F.col("company") > 0))
-    return members.join(shared, "bucket").withColumn("company", F.sum("company").over(Window.partitionBy("doc_id")))
+    company = F.sum("company").over(Window.partitionBy("doc_id"))
+    members = settle(members.join(shared, "bucket").withColumn("company", company))
+    hubs = settle(members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id", "n_shingles")).alias("hub")))
+    return members.drop("company").join(hubs, "bucket")
 
 
 @settled
@@ -89,15 +96,10 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataF
 
 
 def _stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """doc_id and, as component, the hub that it meets most often, where their full sets confirm the link.
-
-    A bucket's hub is the member with the most company. Among edited copies that is the one closest to the
-    original, and among documents that share a passage the one with the least besides it.
-    """
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id", "n_shingles")).alias("hub"))
+    """doc_id and, as component, the hub that it meets most often, where their full sets confirm the link."""
     both_sizes = ("n_shingles", "hub.n_shingles")
     sizes_allow = 100 * F.least(*both_sizes) >= percent * F.greatest(*both_sizes)
-    spokes = members.join(settle(hubs), "bucket").where((F.col("doc_id") != F.col("hub.doc_id")) & sizes_allow)
+    spokes = members.where((F.col("doc_id") != F.col("hub.doc_id")) & sizes_allow)
     edges = spokes.groupBy("doc_id").agg(F.mode("hub.doc_id", deterministic=True).alias("component"))
 
     pairs = edges.join(sets, "doc_id").join(sets.toDF("component", "of_hub"), "component")
@@ -130,8 +132,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 @settled
 def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """doc_id and component of the documents that share a bucket with another star."""
-    placed = settle(_with_component(members.select("doc_id", "bucket"), stars))
+    """The documents that share a bucket with another star. Their neighbourhood is the greatest hub that they meet."""
+    placed = settle(_with_component(members, stars))
     buckets = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     mixed = settle(buckets.where("is_mixed"))
-    return placed.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
+    documents = placed.join(mixed, "bucket", "left_semi").groupBy("doc_id", "component")
+    return documents.agg(F.max("hub")["doc_id"].alias("neighbourhood"))

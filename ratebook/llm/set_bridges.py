@@ -2,17 +2,18 @@
 
 Such sets can share only shingles that occur in several components, and must share one of their rarest
 (the prefix filter of Xiao, Wang, Lin and Yu, 2008). Most sets have too many shingles of their own and
-drop out. Each of the others visits the components that hold one of its rare shingles, block by block.
+drop out. Each of the others visits the blocks of sets that hold one of its rare shingles, and is compared
+with a whole block at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import task_count
@@ -20,30 +21,32 @@ from ratebook.frames import row_count
 from ratebook.llm.steps import settle, settled
 from ratebook.llm.tasks import map_partitions, offsets_of
 
-# A task holds one block of a component at a time, with about this many shingles.
+# A task holds one block of a neighbourhood at a time, with about this many shingles.
 BLOCK_SHINGLES = 200_000
 
 
 @settled
 def find_bridges(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """The pairs of components (source, target) that hold two sets with a Jaccard similarity of `percent` or more.
+    """Edges (source, target) that connect components exactly as all pairs of their similar sets would.
 
-    `sets` has doc_id, component and its distinct `shingles`. A pair may come several times and either way round.
+    `sets` has doc_id, component, the distinct `shingles` and a `neighbourhood`. The latter changes no result,
+    but sets that share one share blocks, so it saves most if it keeps alike sets together.
     """
     prefixes = _prefixes(sets, percent)
-    hosts = prefixes.where(F.size("as_smaller") > 0)
-    blocks = settle(hosts.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks")))
-    block = F.struct("component", F.pmod(F.xxhash64("doc_id"), "blocks").alias("number")).alias("block")
-    hosts = settle(hosts.join(blocks, "component").select("doc_id", "size", "crossing", "as_smaller", block))
-
-    # If a shingle is the rarest that two sets share, they share at most what is left from there on.
-    left = F.col("crossing") - F.col("place")
-    index = hosts.select("*", F.posexplode("as_smaller").alias("place", "shingle")).groupBy("shingle", "block")
-    index = settle(index.agg(F.min("size").alias("smallest"), F.max(left).alias("most_left")))
-    probes = prefixes.select("*", F.posexplode("as_larger").alias("place", "shingle"))
-    may_suffice = (100 + percent) * F.least(left, "most_left") >= percent * (F.col("size") + F.col("smallest"))
-    is_foreign = (F.col("component") != F.col("block.component")) & (F.col("smallest") <= F.col("size"))
-    visits = probes.join(index, "shingle").where(is_foreign & may_suffice)
+    weights = settle(prefixes.groupBy("neighbourhood").agg(F.sum("size").alias("weight")))
+    number = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / block_shingles)).alias("number")
+    block = F.struct("weight", "neighbourhood", number)
+    hosts = settle(prefixes.join(weights, "neighbourhood").withColumn("block", block))
+
+    rare = settle(_rare_shingles(hosts, percent))
+    only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+    bounds = F.min("size").alias("least"), F.max("left").alias("most"), only_component.alias("only_component")
+    index = settle(rare.groupBy("shingle", "as_smaller", "block").agg(*bounds))
+    probes = rare.withColumnRenamed("block", "home").withColumn("as_smaller", ~F.col("as_smaller"))
+    may_suffice = (100 + percent) * F.least("left", "most") >= percent * (F.col("size") + F.col("least"))
+    # Of two sets, the one from the lighter neighbourhood travels.
+    is_due = (F.col("home") <= F.col("block")) & ~F.col("component").eqNullSafe(F.col("only_component"))
+    visits = probes.join(index, ["shingle", "as_smaller"]).where(is_due & may_suffice)
 
     guests = visits.select("doc_id", "block", F.lit(True).alias("is_guest")).distinct()
     seats = hosts.select("doc_id", "block", F.lit(False).alias("is_guest")).union(guests).join(sets, "doc_id")
@@ -54,20 +57,30 @@ def find_bridges(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHIN
 
 @settled
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of which a set must share one, as the larger and as the smaller set of a similar pair."""
-    size = F.size("shingles").cast("long").alias("size")
-    uses = sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
+    """How many of a set's shingles cross components, and the rarest of those, of which it must share one."""
+    owner, size = ("doc_id", "component", "neighbourhood"), F.size("shingles").cast("long").alias("size")
+    uses = sets.select(*owner, size, F.explode("shingles").alias("shingle"))
     crosses = (F.min("component") != F.max("component")).alias("crosses")
     crossing = settle(uses.groupBy("shingle").agg(row_count().alias("uses"), crosses).where("crosses").drop("crosses"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
-    ranked = uses.join(crossing, "shingle").groupBy("doc_id", "component", "size").agg(rarest_first.alias("crossing"))
+    ranked = uses.join(crossing, "shingle").groupBy(*owner, "size").agg(rarest_first.alias("crossing"))
+    length = (F.size("crossing") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    prefix = F.slice("crossing", 1, length)
+    return ranked.where(length > 0).withColumns({"prefix": prefix, "crossing": F.size("crossing")})
 
-    def prefix(numerator: int, denominator: int) -> Column:
-        least_overlap = F.ceil(F.col("size") * numerator / denominator)
-        return F.slice("crossing", 1, F.greatest(F.size("crossing") - least_overlap + 1, F.lit(0)).cast("int"))
 
-    both = {"as_larger": prefix(percent, 100), "as_smaller": prefix(2 * percent, 100 + percent)}
-    return ranked.withColumns(both | {"crossing": F.size("crossing").cast("long")}).where(F.size("as_larger") > 0)
+def _rare_shingles(prefixes: DataFrame, percent: int) -> DataFrame:
+    """A row per prefix shingle and role in a pair. If it is the rarest shared one, at most `left` can be shared.
+
+    That must suffice for the smallest set that has the shingle and, as the smaller of a pair, for an equal one.
+    """
+    placed = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    smallest = settle(placed.groupBy("shingle").agg(F.min("size").alias("smallest")))
+    roles = placed.join(smallest, "shingle").withColumn("as_smaller", F.explode(F.array(F.lit(False), F.lit(True))))
+    left = F.col("crossing").cast("long") - F.col("place")
+    partner = F.when(F.col("as_smaller"), F.col("size")).otherwise(F.col("smallest"))
+    hopeful = roles.where((100 + percent) * left >= percent * (F.col("size") + partner))
+    return hopeful.select("doc_id", "component", "block", "size", "shingle", "as_smaller", left.alias("left"))
 
 
 def _compare_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -82,24 +95,31 @@ def _compare_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _compare_block(percent: int, seats: Iterator[tuple]) -> Iterator[tuple[int, int]]:
     """Take in a block's own sets, which come first, and hold each guest against all of them at once."""
-    own_sets, hosts = [], None
-    for block, is_guest, component, shingles in seats:
-        if not is_guest:
-            own_sets.append(shingles)
-            continue
-        hosts = hosts or _Hosts(own_sets)
-        if np.any((100 + percent) * hosts.overlaps(shingles) >= percent * (hosts.sizes + len(shingles))):
-            yield component, block["component"]
+    own, hosts = [], None
+    for _, is_guest, component, shingles in seats:
+        if is_guest:
+            hosts = hosts or _Hosts(*zip(*own))
+            yield from hosts.link(component, shingles, percent)
+        else:
+            own.append((component, shingles))
 
 
 class _Hosts:
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        self._starts = offsets_of(self.sizes)[:-1]
+    """The sets of a block. It remembers which of them are connected by now, and repeats no such edge."""
+
+    def __init__(self, components: Sequence[int], sets: Sequence[np.ndarray]):
+        self._components, self._merged_into = np.array(components), np.array(components)
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._starts = offsets_of(self._sizes)[:-1]
         self._known, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
 
-    def overlaps(self, shingles: np.ndarray) -> np.ndarray:
+    def link(self, component: int, shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
+        """The new edges between a guest's component and those of the sets that it resembles."""
         nearest = np.searchsorted(self._known, shingles, "right") - 1
         is_shared = np.zeros(len(self._known), np.int64)
         is_shared[nearest[self._known[nearest] == shingles]] = 1
-        return np.add.reduceat(is_shared.take(self._codes), self._starts)
+        overlaps = np.add.reduceat(is_shared.take(self._codes), self._starts)
+        reached = np.unique(self._merged_into[(100 + percent) * overlaps >= percent * (self._sizes + len(shingles))])
+        source = next(iter(self._merged_into[self._components == component].tolist()), component)
+        self._merged_into[np.isin(self._merged_into, reached)] = source
+        return [(source, target) for target in reached.tolist() if target != source]

@@ -46,17 +46,25 @@ def test_groups_match_brute_force(spark):
     assert rows_of(found) == ordered(brute_force.near_duplicates(rows))
 
 
-def test_the_exact_step_finds_every_similar_pair_of_components(spark):
+def connected(edges) -> set[frozenset]:
+    groups = set()
+    for edge in edges:
+        touched = {group for group in groups if group & set(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return groups
+
+
+def test_the_exact_step_connects_components_as_all_pairs_would(spark):
     chance = random.Random(1)
-    sets = [(number, number // 3, chance.sample(range(22), chance.randint(8, 16))) for number in range(240)]
-    expected = {
-        frozenset((left, right))
-        for (_, left, one), (_, right, other) in combinations(sets, 2)
+    sets = [(number, number // 2, chance.sample(range(22), chance.randint(8, 16)), number % 7) for number in range(240)]
+    expected = connected(
+        (left, right)
+        for (_, left, one, _), (_, right, other, _) in combinations(sets, 2)
         if left != right and 4 * len(set(one) & set(other)) >= 3 * len(set(one) | set(other))
-    }
-    frame = spark.createDataFrame(sets, "doc_id long, component long, shingles array<long>")
-    assert len(expected) > 10
-    assert set(map(frozenset, find_bridges(frame, 75, block_shingles=20).collect())) == expected
+    )
+    frame = spark.createDataFrame(sets, "doc_id long, component long, shingles array<long>, neighbourhood long")
+    assert len(expected) > 1 and sum(map(len, expected)) > 20
+    assert connected(find_bridges(frame, 75, block_shingles=100).collect()) == expected
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
