@@ -150,9 +150,14 @@ class Warehouse:
         self._publish(table)
 
     def merge_newest(self, table: str, count: int) -> None:
-        """Turn the newest `count` loads into one, atomically."""
+        """Turn at least the newest `count` loads into one, atomically."""
         numbers = {label: self._number_of(path) for label, path in self.loads(table).items()}
-        first = sorted(numbers.values())[-count]
+        folder, first, merged, passed = self._folder(table), sorted(numbers.values())[-count], set(), set()
+        # The merge must reach back over earlier writes of its labels, or those would count again.
+        for name in reversed(folder.matches(_LOAD_FOLDERS)):
+            passed |= (own := set(_loads_in(folder, name)))
+            if _number(name) >= first or merged & own:
+                first, merged = min(first, _number(name)), set(passed)
         labels = [label for label, number in numbers.items() if number >= first]
         self._write(table, self.read(table, *labels), self._next_path(table, f"merged_{first}", replaces_from=first))
 
