@@ -21,7 +21,7 @@ _CHUNK = """data_file, base_name AS data_fl_basename, seq_no AS segment_idx, neg
 
 
 def read_staged_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Lay the chunks out as a tree with a folder per file and segment type, and scan it as one table."""
+    """Lay the chunks out as a tree with folders by file and segment type, and scan it as one table."""
     root = scratch_folder(spark, "chunks")
     add_to_tree(read_chunks(spark, folder), root)
     columns = (*CHUNK_KEYS.names, "seq_no", "chunk_no", "name", "description")

@@ -1,17 +1,22 @@
 """Folder trees of Parquet chunks, whose paths carry the chunks' keys."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratebook.functions.names import path_below, path_piece
 from ratebook.schemas import CHUNK, CHUNK_KEYS, KEYED_CHUNK
 from ratebook.sources import catalog
 from ratebook.sources.folders import Folder, literal_path
 
-# A folder per billing code would give millions of tiny files, so by default the other three
-# keys are columns, and rows are sorted by code for Parquet's statistics to skip on.
-FOLDER_KEYS = ("p_data_fl", "p_segment_type")
+# A folder per document or billing code would give millions of tiny files. So by default documents share a fixed
+# number of folders by a hash of their name, and rows are sorted by name and code for Parquet's statistics to skip on.
+FILE_BUCKETS = 64
+FILE_BUCKET = f"file_bucket_of_{FILE_BUCKETS}"
+FOLDER_KEYS = (FILE_BUCKET, "p_segment_type")
 
 # The folder names that Spark's listing leaves out.
 _OVERLOOKED = re.compile(r"(?:^|/)(?:\.|_(?!(?:common_)?metadata)[^/=]*(?:/|\Z))")
@@ -41,19 +46,23 @@ def add_to_tree(chunks: DataFrame, root: str, folder_keys: tuple[str, ...] = FOL
 
     Rebalancing gives each small folder one file and still shares a large one among tasks.
     """
+    bucket = [_file_bucket("p_data_fl").alias(FILE_BUCKET)] if FILE_BUCKET in folder_keys else []
     (
-        chunks.select(KEYED_CHUNK.names)
+        chunks.select(*KEYED_CHUNK.names, *bucket)
         .hint("rebalance", *folder_keys)
-        .sortWithinPartitions(*folder_keys, "p_billing_code")
+        .sortWithinPartitions(*folder_keys, "p_data_fl", "p_billing_code")
         .write.mode("append")
         .partitionBy(*folder_keys)
         .parquet(root)
     )
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Scan a tree of `key=value` folders. A filter on a folder key reads only the matching folders."""
-    return _restore_empty_keys(spark.read.schema(KEYED_CHUNK).parquet(Folder(spark, root).literal))
+def read_tree(spark: SparkSession, root: str, base_names: Sequence[str] | None = None) -> DataFrame:
+    """Scan a tree of `key=value` folders, or just the chunks of the documents with some `base_names`.
+
+    Those names, a filter for one `p_data_fl` and any filter on a folder key read only the matching folders.
+    """
+    return _as_keyed(spark.read.schema(KEYED_CHUNK).parquet(Folder(spark, root).literal), base_names)
 
 
 class TreeTable:
@@ -61,7 +70,10 @@ class TreeTable:
 
     def __init__(self, spark: SparkSession, name: str, root: str, folder_keys: tuple[str, ...] = FOLDER_KEYS):
         self._spark, self.name = spark, name
-        catalog.define_table(spark, name, KEYED_CHUNK, Folder(spark, root).uri, folder_keys)
+        schema = StructType(list(KEYED_CHUNK))
+        if FILE_BUCKET in folder_keys:
+            schema.add(FILE_BUCKET, "integer")
+        catalog.define_table(spark, name, schema, Folder(spark, root).uri, folder_keys)
         self.refresh()
 
     def refresh(self) -> None:
@@ -69,9 +81,23 @@ class TreeTable:
         self._spark.catalog.recoverPartitions(self.name)
         self._spark.catalog.refreshTable(self.name)
 
-    def read(self) -> DataFrame:
-        """The table's keyed chunks."""
-        return _restore_empty_keys(self._spark.table(self.name))
+    def read(self, base_names: Sequence[str] | None = None) -> DataFrame:
+        """The table's keyed chunks, or those of some documents."""
+        return _as_keyed(self._spark.table(self.name), base_names)
+
+
+def _file_bucket(base_name: Column | str) -> Column:
+    return F.pmod(F.hash(base_name), F.lit(FILE_BUCKETS))
+
+
+def _as_keyed(chunks: DataFrame, base_names: Sequence[str] | None) -> DataFrame:
+    if FILE_BUCKET in chunks.columns:
+        # This holds for every row. Stating it lets Spark turn a filter for one name into one on the folders.
+        chunks = chunks.where(F.col(FILE_BUCKET) == _file_bucket("p_data_fl"))
+        if base_names is not None:
+            chunks = chunks.where(F.col(FILE_BUCKET).isin([_file_bucket(F.lit(name)) for name in base_names]))
+    keyed = _restore_empty_keys(chunks)
+    return keyed if base_names is None else keyed.where(F.col("p_data_fl").isin(list(base_names)))
 
 
 def _restore_empty_keys(chunks: DataFrame) -> DataFrame:

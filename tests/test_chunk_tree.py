@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from ratebook.plans.chunk_compaction import compact_chunk_tree
 from ratebook.schemas import CHUNK_KEYS, KEYED_CHUNK
 from ratebook.sources import chunk_tree
-from tests.compare import rows_of
+from tests.compare import ordered, rows_of
 from tests.samples import as_arrow, chunk, frame, record
 
 CHUNKS = [chunk("0450", "007", negotiated_rates=[record()]), chunk("é +%41(2)", "A B", "bundled_codes")]
@@ -46,3 +46,18 @@ def test_a_named_table_shows_new_folders_only_after_a_refresh(spark, warehouse,
         table.refresh()
         assert rows_of(table.read(), "p_data_fl") == [("0450",), ("é +%41(2)",)]
     assert {path: path.stat().st_mtime_ns for path in old_files} == old_files
+
+
+def test_many_documents_share_few_folders_and_lookups_open_only_theirs(spark, tmp_path):
+    names = [f"document_{number}" for number in range(200)]
+    chunk_tree.add_to_tree(keyed(spark, [chunk(name) for name in ["", *names]]), str(tmp_path))
+    files = list(tmp_path.rglob("part-*"))
+    assert len(files) <= 64
+    assert rows_of(chunk_tree.read_tree(spark, str(tmp_path)), "p_data_fl") == ordered(zip(["", *names]))
+
+    for path in files:
+        if not set(pq.ParquetFile(path).read()["p_data_fl"].to_pylist()) & set(names[:2]):
+            path.write_bytes(b"spoilt on purpose, so that opening it fails")
+    assert rows_of(chunk_tree.read_tree(spark, str(tmp_path), names[:2]), "p_data_fl") == [*zip(names[:2])]
+    one = chunk_tree.read_tree(spark, str(tmp_path)).where("p_data_fl = 'document_1'")
+    assert rows_of(one, "p_data_fl") == [("document_1",)]
