@@ -1,5 +1,6 @@
 """Keeping the cluster busy: how many tasks to use, and independent actions side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,12 +8,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many rows of a few hundred bytes can be sorted or aggregated in a task's memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for rows that are tiny but stand for much work, such as file names, which Spark would merge."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for sorting or aggregating so many rows. Spark would go by their compressed size, which can be tiny."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def deal_out(work: DataFrame, number: Column) -> DataFrame:
     """Send rows with consecutive numbers to consecutive tasks. With few rows, a plain repartition may bunch them."""
     tasks = task_count(work.sparkSession)

@@ -11,7 +11,8 @@ from ratebook.frames import join_null_safe, row_count
 from ratebook.functions.amounts import mean_of
 from ratebook.operators.offers import MARKET, comparable, group_members, per_named_group, valid_npis
 from ratebook.operators.quantiles import exact_quantiles
-from ratebook.operators.reach import Reach
+from ratebook.operators.reach import Reach, spread_by
+from ratebook.scratch import materialize
 
 
 def npi_reach(raw_providers: DataFrame) -> Reach:
@@ -78,8 +79,13 @@ def npi_price_ranges(raw_rates: DataFrame, providers: Reach) -> DataFrame:
 
 
 def combine_price_ranges(ranges: DataFrame) -> DataFrame:
-    """Merge rows of `npi_price_ranges` that were made from different rates."""
-    return ranges.groupBy("npi", "billing_code").agg(*_range_measures())
+    """Merge rows of `npi_price_ranges` that were made from different rates.
+
+    They are shuffled by code, which keeps the equal rows of a group's members side by side, where they compress well.
+    """
+    sizes = materialize(ranges.groupBy("billing_code").agg(row_count().alias("pairs")))
+    by_code = spread_by(ranges, "billing_code", ["npi"], sizes)
+    return by_code.groupBy("npi", "billing_code", "lane").agg(*_range_measures()).drop("lane")
 
 
 def approx_npi_reach(raw_rates: DataFrame, raw_providers: DataFrame, precision: int = 13) -> DataFrame:

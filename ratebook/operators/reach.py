@@ -1,24 +1,38 @@
 """Aggregate rates per provider, counting a rate once however many of its groups list that provider.
 
-Expanding every rate to its providers and removing duplicates would multiply a popular group's
-many rates by its many members. So the providers of a list of groups are split in two. The members
-of its largest group get their rates only after those are aggregated for that group as a whole.
-Only the remaining providers are worked out per list, and once for all rates that share the list.
+A row per rate and provider is too much to shuffle. So each provider has a home, which it shares with a few
+other members of its largest group. A rate travels once to each home of its groups' members, and fans out to
+those members only in the task that aggregates them.
+
+Fanning out would still multiply a popular group's many rates by its many members. So the members of a list's
+heaviest group get their rates only after those are aggregated for that group as a whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.frames import stack
+from ratebook.concurrency import tasks_for
+from ratebook.frames import stack, total
 from ratebook.operators.offers import per_named_group
 from ratebook.scratch import materialize
 
-_GROUP = "provider_group_id"
+HOME = "home"
+# Aggregates come partitioned by these columns, so grouping them further by these needs no shuffle.
+# Both follow from the member and the first key.
+PLACE = (HOME, "lane")
+
+HOME_MEMBERS = 64
+# A group is heavy if its rates times its members exceed this.
+HEAVY_PAIRS = 50_000
+# A key that stands for more pairs than this is shared among tasks.
+LANE_PAIRS = 500_000
+# Only so many of the heaviest groups and homes are treated apart, which bounds what the driver holds.
+# Any further ones take the ordinary way, with the same result.
+MOST_SINGLED_OUT = 2_000
 
-# A 128-bit fingerprint of a whole `provider_references` list.
-_LIST = ["list_high", "list_low"]
+_GROUP, _GROUPS = "provider_group_id", "provider_references"
 
 
 class Reach:
@@ -26,37 +40,98 @@ class Reach:
 
     def __init__(self, members: DataFrame, member: str):
         self._member = member
-        self._members = materialize(members.select(_GROUP, member))
-        self._sizes = materialize(self._members.groupBy(_GROUP).count())
+        members = materialize(members.select(_GROUP, member))
+        sizes = materialize(members.groupBy(_GROUP).count())
+        # The size in the high half and a hash in the low half make one number that orders groups by size.
+        rank = F.shiftleft("count", 32) + F.pmod(F.xxhash64(_GROUP), F.lit(1 << 32))
+        largest = members.join(sizes, _GROUP).groupBy(member).agg(F.max(rank).alias("rank"))
+        share = F.pmod(F.hash(member), F.ceil(F.shiftright("rank", 32) / HOME_MEMBERS))
+        homes = materialize(largest.select(member, F.hash("rank", share).alias(HOME)))
+        by_home = members.join(homes, member).groupBy(_GROUP, HOME)
+        self._parts = materialize(by_home.agg(F.collect_set(member).alias("members")))
 
     def aggregate(self, rates: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
         """The `measures` of rows with `provider_references`, per member and `keys`.
 
         Measures are applied in stages, so each must be a sum, minimum or maximum named like its input.
         """
+        return self.aggregate_in_place(rates, keys, measures).drop(*PLACE)
+
+    def aggregate_in_place(self, rates: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+        """`aggregate` with the `PLACE` columns."""
 
         def combine(rows: DataFrame, *owner: str) -> DataFrame:
             return rows.groupBy(*owner, *keys).agg(*measures)
 
-        largest, others = self._split_lists(rates)
-        per_list = combine(_with_fingerprint(rates), *_LIST)
-        through_largest = combine(per_list.join(largest, _LIST), _GROUP).join(self._members, _GROUP)
-        return combine(stack(through_largest, per_list.join(others, _LIST)), self._member)
-
-    def _split_lists(self, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each list's largest group, and the distinct members that only its other groups have."""
-        lists = _with_fingerprint(rates.select("provider_references").distinct())
-        listed = per_named_group(lists).join(self._sizes, _GROUP)
-        # This only puts one row's list together again, so it is no larger than that row was.
-        by_size = F.sort_array(F.collect_set(F.struct("count", _GROUP)), asc=False)[_GROUP]
-        ordered = materialize(listed.groupBy(_LIST).agg(by_size.alias("groups")))
-
-        largest = F.col("groups")[0]
-        rest = F.explode(F.slice("groups", 2, F.size("groups")))
-        candidates = ordered.select(*_LIST, largest.alias("largest"), rest.alias(_GROUP)).join(self._members, _GROUP)
-        others = candidates.join(self._members.toDF("largest", self._member), ["largest", self._member], "left_anti")
-        return ordered.select(*_LIST, largest.alias(_GROUP)), others.select(*_LIST, self._member).distinct()
-
-
-def _with_fingerprint(rates: DataFrame) -> DataFrame:
-    return rates.withColumns({name: F.xxhash64(F.lit(name), "provider_references") for name in _LIST})
+        parts = self._named_parts(rates)
+        members, weights = parts.drop("pairs"), _most_pairs(parts, _GROUP, HEAVY_PAIRS)
+        per_list, heaviest = _with_fingerprint(combine(rates, _GROUPS), _GROUPS), _heaviest_of(_GROUPS, weights)
+        reached = per_named_group(per_list.where(heaviest.isNull())).join(members, _GROUP)
+        if weights:
+            heavy = materialize(per_list.withColumn("heaviest", heaviest).dropna(subset="heaviest"))
+            as_a_whole = _with_fingerprint(combine(heavy, "heaviest"), "heaviest").withColumnRenamed("heaviest", _GROUP)
+            reached = stack(reached, as_a_whole.join(members, _GROUP), _beside_the_heaviest(heavy, members))
+        once = self._fan_out(reached.drop(_GROUP), parts, keys).distinct()
+        return combine(once, *PLACE, self._member)
+
+    def aggregate_groups(
+        self, groups: DataFrame, rates: DataFrame, keys: Sequence[str], measures: Sequence[Column]
+    ) -> DataFrame:
+        """The `measures` of rows with one provider_group_id, per member and `keys`. They were made from `rates`."""
+        parts = self._named_parts(rates)
+        reached = self._fan_out(groups.join(parts.drop("pairs"), _GROUP), parts, keys)
+        return reached.groupBy(*PLACE, *keys, self._member).agg(*measures).drop(*PLACE)
+
+    def _named_parts(self, rates: DataFrame) -> DataFrame:
+        """The members per home of the groups that `rates` name, and the `pairs` of rate and member they make."""
+        named = per_named_group(rates).groupBy(_GROUP).count().join(self._parts, _GROUP)
+        return materialize(named.withColumn("pairs", F.col("count") * F.array_size("members")).drop("count"))
+
+    def _fan_out(self, rows: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Send rows to their home, then repeat them for its `members`. A crowded home is split by the first key."""
+        return spread_by(rows, HOME, keys[:1], parts).withColumn(self._member, F.explode("members")).drop("members")
+
+
+def spread_by(rows: DataFrame, key: str, split_by: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Partition rows by `key` and a new column `lane`, in as many tasks as the work needs.
+
+    `sizes` has the `key` and the `pairs` that it stands for. Only crowded keys get several lanes, by `split_by`.
+    """
+    crowded = _looked_up(F.col(key), _most_pairs(sizes, key, LANE_PAIRS))
+    lane = F.pmod(F.hash(key, *split_by), F.coalesce(F.ceil(crowded / LANE_PAIRS), F.lit(1)))
+    tasks = tasks_for(rows.sparkSession, sizes.agg(total("pairs")).first()[0])
+    return rows.withColumn("lane", lane).repartition(tasks, key, "lane")
+
+
+def _beside_the_heaviest(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows with those `members` of their other groups that their `heaviest` group lacks."""
+    others = per_named_group(rows).where(F.col(_GROUP) != F.col("heaviest")).join(members, _GROUP)
+    served = members.withColumnsRenamed({_GROUP: "heaviest", "members": "served"})
+    lacking = F.coalesce(F.array_except("members", "served"), "members")
+    return others.join(served, ["heaviest", HOME], "left").withColumn("members", lacking).drop("heaviest", "served")
+
+
+def _most_pairs(parts: DataFrame, key: str, above: int) -> dict:
+    large = parts.dropna(subset=key).groupBy(key).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > above)
+    return dict(large.orderBy(F.desc("pairs"), key).limit(MOST_SINGLED_OUT).collect())
+
+
+def _looked_up(key: Column, numbers: Mapping) -> Column:
+    """The number of a key, or null. A literal map is searched entry by entry, so a set is asked first."""
+    if not numbers:
+        return F.lit(None).cast("long")
+    entries = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return F.when(key.isin(list(numbers)), F.element_at(entries, key))
+
+
+def _heaviest_of(groups: str, weights: Mapping[str, int]) -> Column:
+    """The element of a list with the highest weight; null if none has one."""
+    if not weights:
+        return F.lit(None).cast("string")
+    heavy = F.filter(groups, lambda group: group.isin(list(weights)))
+    return F.array_max(F.transform(heavy, lambda group: F.struct(_looked_up(group, weights), group.alias("id"))))["id"]
+
+
+def _with_fingerprint(rows: DataFrame, column: str) -> DataFrame:
+    """Tells apart the few rows that reach one member with the same keys and measures. JSON keeps a list's nulls."""
+    return rows.withColumn("source", F.xxhash64(F.to_json(F.struct(column))))
