@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
 from ratebook.frames import join_null_safe, row_count
-from ratebook.functions.amounts import mean_of
 from ratebook.operators.offers import MARKET, comparable, group_members, per_named_group, valid_npis
 from ratebook.operators.quantiles import exact_quantiles
-from ratebook.operators.reach import Reach, spread_by
+from ratebook.operators.reach import PLACE, Reach, spread_by
 from ratebook.scratch import materialize
 
 
@@ -23,10 +22,10 @@ def npi_reach(raw_providers: DataFrame) -> Reach:
 def payer_gaps_by_npi(raw_rates: DataFrame, raw_providers: DataFrame) -> DataFrame:
     """Per provider, code and class with several payers: the payers with the lowest and highest mean rate."""
     labelled = raw_rates.withColumnRenamed("reporting_entity_name", "payer").where(F.col("payer") != "")
-    prices = comparable(labelled).withColumn("prices", F.lit(1))
-    totals = npi_reach(raw_providers).aggregate(prices, [*MARKET, "payer"], _sums("rate", "prices"))
-    means = totals.withColumn("mean", mean_of(F.col("rate"), F.col("prices")))
-    extremes = means.groupBy("npi", *MARKET).agg(
+    prices = comparable(labelled).withColumns({"cents": (F.col("rate") * 100).cast("long"), "prices": F.lit(1)})
+    totals = npi_reach(raw_providers).aggregate_in_place(prices, [*MARKET, "payer"], _sums("cents", "prices"))
+    means = totals.withColumn("mean", F.col("cents") / (F.col("prices") * 100))
+    extremes = means.groupBy(*PLACE, "npi", *MARKET).agg(
         row_count().alias("payer_count"),
         F.min(F.struct("mean", "payer")).alias("low"),
         F.min(F.struct((-F.col("mean")).alias("negated_mean"), "payer")).alias("high"),
