@@ -16,6 +16,8 @@ from ratebook.sources.warehouse import NO_ROWS, Warehouse, load_label
 Transform = Callable[[DataFrame], DataFrame]
 
 CLUSTERED_FILE_BYTES = 64 << 20
+# One task sorts each file, and rows that take a few bytes on disk take hundreds in memory.
+CLUSTERED_FILE_ROWS = 1_000_000
 FEWEST_CLUSTERED_FILES = 8
 
 _REWRITES_AT_ONCE = 16
@@ -116,7 +118,9 @@ def read_clustered(warehouse: Warehouse, table: str, *keys: str, files: int | No
     partitions even if its rows are all alike, and gives a retried task the same rows again.
     """
     rows = warehouse.read(table)
-    files = files or max(FEWEST_CLUSTERED_FILES, math.ceil(warehouse.size_bytes(table) / CLUSTERED_FILE_BYTES))
+    if not files:
+        needed = max(warehouse.size_bytes(table) / CLUSTERED_FILE_BYTES, rows.count() / CLUSTERED_FILE_ROWS)
+        files = max(FEWEST_CLUSTERED_FILES, math.ceil(needed))
     place = F.shiftleft(F.hash("_metadata.file_name").cast("long"), 31) + F.col("_metadata.row_index")
     ranged = rows.withColumn("place", place).repartitionByRange(files, *keys, "place")
     return ranged.select(rows.columns).sortWithinPartitions(*keys)
