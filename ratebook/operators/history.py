@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.frames import row_count
+from ratebook.concurrency import tasks_for
+from ratebook.frames import row_count, total
 from ratebook.functions.dates import iso_date
 from ratebook.functions.names import feed_folder
-from ratebook.operators.fan_out import join_members
 from ratebook.operators.offers import ITEM, per_named_group, priced
 from ratebook.operators.quality import percent
-from ratebook.scratch import materialize
+from ratebook.operators.reach import Reach
 
 # Successive deliveries that agree in these columns are versions of one rate.
 SERIES = ("feed_folder", *ITEM, "service_code", "provider_group_id")
@@ -99,12 +99,19 @@ def npi_prices_in_force(raw_rates: DataFrame, raw_providers: DataFrame, day: dat
     offers = priced(raw_rates.where(is_known)).withColumns({"feed_folder": feed_folder(), "rate": valid_rate})
     # Null sorts first, so an expired rate wins only if its whole delivery has expired.
     low, high = (F.max(F.struct("delivered_at", one.alias("rate")))["rate"] for one in (-F.col("rate"), F.col("rate")))
-    series = per_named_group(offers).groupBy(*_SORT_ORDER).agg((-low).alias("min_rate"), high.alias("max_rate"))
+    by_item = per_named_group(offers).repartition(_offer_tasks(raw_rates), "provider_group_id", *ITEM)
+    series = by_item.groupBy(*_SORT_ORDER).agg((-low).alias("min_rate"), high.alias("max_rate"))
 
     item, extremes = ("feed_folder", *ITEM), (F.min("min_rate").alias("min_rate"), F.max("max_rate").alias("max_rate"))
     groups = series.where(F.isnotnull("max_rate")).groupBy("provider_group_id", *item).agg(*extremes)
-    reached = join_members(groups, materialize(_latest_members(raw_providers.where(is_known))), "provider_group_id")
-    return reached.groupBy(*item, "npi").agg(row_count().alias("group_count"), *extremes)
+    members = Reach(_latest_members(raw_providers.where(is_known)), "npi")
+    return members.aggregate_groups(groups, raw_rates, item, [row_count().alias("group_count"), *extremes])
+
+
+def _offer_tasks(raw_rates: DataFrame) -> int:
+    """Between two shuffles a task holds each offer three times, in hash tables or a sort."""
+    (offers,) = raw_rates.agg(total(F.array_size("provider_references"))).first()
+    return tasks_for(raw_rates.sparkSession, 3 * offers)
 
 
 def _latest_members(raw_providers: DataFrame) -> DataFrame:
