@@ -50,8 +50,10 @@ def rate_changes(raw_rates: DataFrame) -> DataFrame:
     """The deliveries at which a series' lowest rate differs from the delivery before.
 
     Offers are reduced to one per delivery first, so a window never holds more rows than that.
+    One shuffle serves both steps, and its tasks grow in number with the offers.
     """
-    deliveries = rate_offers(raw_rates).groupBy(*SERIES, "delivered_at").agg(F.min("negotiated_rate").alias("new_rate"))
+    offers = rate_offers(raw_rates).repartition(_offer_tasks(raw_rates), *_SORT_ORDER)
+    deliveries = offers.groupBy(*SERIES, "delivered_at").agg(F.min("negotiated_rate").alias("new_rate"))
     in_time = Window.partitionBy(*_SORT_ORDER).orderBy("delivered_at")
     steps = deliveries.select(
         *SERIES,
