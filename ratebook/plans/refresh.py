@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
-from ratebook.frames import stack
+from ratebook.frames import stack, with_once
+from ratebook.functions.json_text import service_codes
 from ratebook.operators import flatten
 from ratebook.plans.analytics_tables import APPLIED_DELIVERIES, FLATTENED_RATES, PROVIDERS, RATES, RATES_EXPANDED
 from ratebook.schemas import DELIVERY
@@ -41,11 +42,12 @@ def _deliveries(landed: DataFrame, kind: str) -> DataFrame:
 
 
 def _derive(raw_rates: DataFrame, raw_providers: DataFrame) -> dict[str, DataFrame]:
-    rates = flatten.rates_by_group(raw_rates)
+    """Service codes are parsed once per price, before it is repeated for its groups."""
+    parsed = with_once(raw_rates, "service_code_array", service_codes("service_code"))
     return {
         FLATTENED_RATES: flatten.flattened_rates(raw_rates, raw_providers),
-        RATES_EXPANDED: flatten.rates_by_service_code(rates),
-        RATES: rates,
+        RATES_EXPANDED: flatten.rates_by_service_code(flatten.rates_by_group(parsed, "service_code_array")),
+        RATES: flatten.rates_by_group(raw_rates),
         PROVIDERS: flatten.providers_by_npi(raw_providers),
     }
 
