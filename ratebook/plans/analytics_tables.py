@@ -50,13 +50,15 @@ def parse_service_codes(warehouse: Warehouse) -> DataFrame:
     return update_rows(warehouse, RATES_WITH_SERVICE_LISTS, {"service_code_array": service_codes("service_code")})
 
 
-def build_rates_expanded(warehouse: Warehouse) -> DataFrame:
+def build_rates_expanded(warehouse: Warehouse, rates_are_clustered: bool = False) -> DataFrame:
     """Store the rate table with one row per place of service, clustered by billing code.
 
     Rows are clustered before they are expanded, so the larger table is never shuffled.
+    If `rates_are_clustered` by billing code already, nothing is.
     Service codes that are not valid JSON are listed in `unparsed_service_codes`.
     """
-    expanded = flatten.rates_by_service_code(read_clustered(warehouse, RATES, "billing_code"))
+    rates = warehouse.read_by_file(RATES) if rates_are_clustered else read_clustered(warehouse, RATES, "billing_code")
+    expanded = flatten.rates_by_service_code(rates)
     failures = invalid_values(warehouse.read(RATES), ("service_code",), per="reporting_entity_name")
     return _rebuild(warehouse, RATES_EXPANDED, expanded, unparsed_service_codes=failures)
 

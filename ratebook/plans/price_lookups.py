@@ -21,10 +21,10 @@ def build_clustered_tables(warehouse: Warehouse, raw_rates: DataFrame, raw_provi
     run_together(spark, partial(build_rates, warehouse, raw_rates), partial(build_providers, warehouse, raw_providers))
     run_together(
         spark,
-        partial(build_rates_expanded, warehouse),
         partial(cluster_table, warehouse, RATES, "billing_code"),
         partial(cluster_table, warehouse, PROVIDERS, "npi"),
     )
+    build_rates_expanded(warehouse, rates_are_clustered=True)
 
 
 def prices_by_provider(

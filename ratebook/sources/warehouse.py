@@ -118,6 +118,18 @@ class Warehouse:
             raise LookupError(f"no table {table!r} in {self.root}")
         return self._scan(self._schema(loads), [loads[label] for label in labels or loads])
 
+    def read_by_file(self, table: str) -> DataFrame:
+        """`read` with no two files in one task, so that what is derived from a clustered table is clustered too.
+
+        Spark has that setting only for whole sessions, so the rows belong to a copy of the session.
+        """
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(setting, value)
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+        return session.read.schema(self.read(table).schema).parquet(*map(literal_path, self.loads(table).values()))
+
     def create(self, table: str, schema: StructType) -> DataFrame:
         """Create an empty table, replacing any table of that name."""
         return self.replace(table, self._no_rows(schema))
