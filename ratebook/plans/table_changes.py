@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.concurrency import run_together
+from ratebook.functions.sizes import decoded_bytes
 from ratebook.sources.catalog import LOAD_COLUMN
 from ratebook.sources.folders import Folder
 from ratebook.sources.warehouse import NO_ROWS, Warehouse, load_label
@@ -18,6 +19,7 @@ Transform = Callable[[DataFrame], DataFrame]
 CLUSTERED_FILE_BYTES = 64 << 20
 # One task sorts each file, and rows that take a few bytes on disk take hundreds in memory.
 CLUSTERED_FILE_ROWS = 1_000_000
+CLUSTERED_FILE_DECODED_BYTES = 128 << 20
 FEWEST_CLUSTERED_FILES = 8
 
 _REWRITES_AT_ONCE = 16
@@ -119,7 +121,12 @@ def read_clustered(warehouse: Warehouse, table: str, *keys: str, files: int | No
     """
     rows = warehouse.read(table)
     if not files:
-        needed = max(warehouse.size_bytes(table) / CLUSTERED_FILE_BYTES, rows.count() / CLUSTERED_FILE_ROWS)
+        count = rows.count()
+        needed = max(
+            warehouse.size_bytes(table) / CLUSTERED_FILE_BYTES,
+            count / CLUSTERED_FILE_ROWS,
+            decoded_bytes(rows, count) / CLUSTERED_FILE_DECODED_BYTES,
+        )
         files = max(FEWEST_CLUSTERED_FILES, math.ceil(needed))
     place = F.shiftleft(F.hash("_metadata.file_name").cast("long"), 31) + F.col("_metadata.row_index")
     ranged = rows.withColumn("place", place).repartitionByRange(files, *keys, "place")

@@ -1,6 +1,7 @@
 """The size of clustered files."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ratebook.plans import table_changes
@@ -12,3 +13,16 @@ def test_rows_that_compress_well_get_more_files_as_they_grow(spark, warehouse, m
     files = table_changes.cluster_table(warehouse, "t", "key").inputFiles()
     sizes = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in files]
     assert sum(sizes) == 60_000 and max(sizes) < 4_000
+
+
+@pytest.mark.parametrize("wide", ["text", "array(null, text)", "named_struct('entries', map(1, text))"])
+def test_wide_rows_are_sorted_by_more_tasks_than_narrow_ones(spark, warehouse, monkeypatch, wide):
+    monkeypatch.setattr(table_changes, "CLUSTERED_FILE_DECODED_BYTES", 1 << 20, raising=False)
+    rows = spark.range(30_000).selectExpr("id % 3 AS key", "repeat('wide', 250) AS text")
+    sizes = {}
+    for table, value in {"narrow": "1", "wide": wide}.items():
+        warehouse.replace(table, rows.selectExpr("key", f"{value} AS value"))
+        files = table_changes.cluster_table(warehouse, table, "key").inputFiles()
+        sizes[table] = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in files]
+    assert len(sizes["narrow"]) == table_changes.FEWEST_CLUSTERED_FILES
+    assert sum(sizes["wide"]) == 30_000 and max(sizes["wide"]) * 1000 < 2 << 20
