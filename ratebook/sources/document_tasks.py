@@ -4,13 +4,15 @@ import codecs
 import gzip
 import json
 import math
+import pickle
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -48,6 +50,7 @@ PIECE = struct(
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
+_PIECES_PER_PAGE = 64
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Cutter:
         if min(self.chunk_size, self.part_bytes) < 1:
             raise ValueError("chunk_size and part_bytes must be at least 1")
 
-    def begin_body(self, data_file: str, body: str | None) -> list[dict]:
+    def begin_body(self, data_file: str, body: str | None) -> Iterable[dict]:
         """All pieces of a small body. A large one is set aside as a file."""
         body = body or ""
         if len(body) <= self.part_bytes:
@@ -71,19 +74,20 @@ class Cutter:
         blocks = (body[start : start + _READ_BYTES].encode() for start in range(0, len(body), _READ_BYTES))
         return _leave(data_file, self._save(blocks))
 
-    def begin_file(self, data_file: str, **location) -> list[dict]:
+    def begin_file(self, data_file: str, **location) -> Iterable[dict]:
         """All pieces of a file with little text. Any other is left for the second pass."""
         size = location["size_bytes"]
         try:
             blocks = _read_range(0, size, **location)
             if size > self.part_bytes:
                 return _leave(data_file, self._save(blocks) if _is_gzipped(**location) else location)
-            text = bytearray()
+            held, held_bytes = [], 0
             for block in blocks:
-                text += block
-                if len(text) > self.part_bytes:
+                held.append(block)
+                held_bytes += len(block)
+                if held_bytes > self.part_bytes:
                     return _leave(data_file, location, gzipped=True)
-            return self._cut_small(data_file, [text.decode()])
+            return self._cut_small(data_file, codecs.iterdecode(held, "utf-8"))
         except ValueError as error:
             return [{"data_file": data_file, "kind": "part", "error": str(error)}]
 
@@ -100,11 +104,21 @@ class Cutter:
                 piece.update(data_file=data_file, part=part)
                 yield piece
 
-    def _cut_small(self, data_file: str, text: Iterable[str]) -> list[dict]:
-        *pieces, summary = self._cut(data_file, 0, text, math.inf)
-        if "error" not in summary and SEGMENTS not in summary["counts"]:
-            summary["error"] = NO_SEGMENTS
-        return [summary] if "error" in summary else [*pieces, summary]
+    def _cut_small(self, data_file: str, text: Iterable[str]) -> Iterator[dict]:
+        """Only its end tells whether a document is valid. Its pieces wait for that, on local disk if they are many."""
+        with SpooledTemporaryFile(_READ_BYTES) as waiting:
+            pages = 0
+            for page in batched(self._cut(data_file, 0, text, math.inf), _PIECES_PER_PAGE):
+                pickle.dump(page, waiting)
+                pages, summary = pages + 1, page[-1]
+            if "error" not in summary and SEGMENTS not in summary["counts"]:
+                summary["error"] = NO_SEGMENTS
+            if "error" in summary:
+                yield summary
+                return
+            waiting.seek(0)
+            for _ in range(pages):
+                yield from pickle.load(waiting)
 
     def _save(self, blocks: Iterable[bytes]) -> dict:
         """Each attempt of a task writes under a new name, so attempts cannot disturb each other."""
