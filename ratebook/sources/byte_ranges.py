@@ -19,6 +19,9 @@ from ratebook.sources.stage import expand_in_tasks, locate
 
 _QUOTE = ord('"')
 _IS_SIGN = bytes(code in b'"{}[],' for code in range(256))
+_DEPTH_STEPS = np.array([(code in b"{[") - (code in b"}]") for code in range(256)], np.int8)
+# Summarising takes many times the memory of the text, so a block is read in slices.
+_SLICE_BYTES = 256 << 10
 # How deep the elements of a document's top-level arrays lie.
 _ELEMENT_DEPTH = 2
 _BLOCK_SUMMARY = struct(
@@ -63,30 +66,46 @@ def cut_documents(files: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _summarise_block(block_bytes: int, path: str, offset: int) -> Iterator[dict]:
+    quotes, cases = 0, (_Case(), _Case())
+    for signs, places in _read_signs(path, offset, offset + block_bytes):
+        flipped = np.bitwise_xor.accumulate(signs == _QUOTE) ^ bool(quotes % 2)
+        for case, outside in zip(cases, (~flipped, flipped)):
+            case.add(signs[outside], places[outside])
+        quotes += int((signs == _QUOTE).sum())
+    summaries = [{"depth_change": case.depth_change, "first_cuts": case.first_cuts} for case in cases]
+    yield {"path": path, "offset": offset, "quotes": quotes, "cases": summaries}
+
+
+def _read_signs(path: str, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The brackets, commas and unescaped quotes of a block with their places in the file, a slice at a time."""
     files, local_path = locate(path)
-    start = offset
     with files.open_input_file(local_path) as source:
         # Backslashes just before the block decide whether its first byte is escaped.
         while start > 0 and source.read_at(1, start - 1) == b"\\":
             start -= 1
-        data = source.read_at(offset + block_bytes - start, start)
-    data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
-
-    places = np.flatnonzero(np.frombuffer(data.translate(_IS_SIGN), np.bool_))
-    signs = np.frombuffer(data, np.uint8)[places]
-    flipped = np.bitwise_xor.accumulate(signs == _QUOTE)
-    cases = [_summarise_case(signs[outside], start + places[outside]) for outside in (~flipped, flipped)]
-    yield {"path": path, "offset": offset, "quotes": int((signs == _QUOTE).sum()), "cases": cases}
-
-
-def _summarise_case(signs: np.ndarray, places: np.ndarray) -> dict:
-    """The block's net change of depth, and its first possible cut at each depth relative to its start."""
-    steps = np.zeros(256, np.int8)
-    steps[list(b"{[")], steps[list(b"}]")] = 1, -1
-    depths = np.cumsum(steps[signs], dtype=np.int32)
-    commas = 1 + np.flatnonzero((signs[:-2] == ord("}")) & (signs[1:-1] == ord(",")) & (signs[2:] == ord("{")))
-    levels, first = np.unique(depths[commas], return_index=True)
-    return {
-        "depth_change": int(depths[-1]) if len(depths) else 0,
-        "first_cuts": dict(zip(levels.tolist(), places[commas[first]].tolist())),
-    }
+        escape = b""
+        for offset in range(start, min(stop, source.size()), _SLICE_BYTES):
+            data = escape + source.read_at(min(_SLICE_BYTES, stop - offset), offset)
+            data = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+            places = np.flatnonzero(np.frombuffer(data.translate(_IS_SIGN), np.bool_))
+            yield np.frombuffer(data, np.uint8)[places], offset - len(escape) + places
+            escape = b"\\" if data.endswith(b"\\") else b""
+
+
+class _Case:
+    """A block's net change of depth so far, and its first possible cut at each depth relative to its start."""
+
+    def __init__(self) -> None:
+        self.depth_change, self.first_cuts = 0, {}
+        self._last_signs, self._last_places = np.empty(0, np.uint8), np.empty(0, np.int64)
+
+    def add(self, signs: np.ndarray, places: np.ndarray) -> None:
+        """Go on with the next signs outside quotes. A cut is three signs, so the last two are looked at again."""
+        depth = self.depth_change - int(_DEPTH_STEPS[self._last_signs].sum())
+        self.depth_change += int(_DEPTH_STEPS[signs].sum())
+        signs, places = np.concatenate([self._last_signs, signs]), np.concatenate([self._last_places, places])
+        depths = depth + np.cumsum(_DEPTH_STEPS[signs], dtype=np.int32)
+        commas = 1 + np.flatnonzero((signs[:-2] == ord("}")) & (signs[1:-1] == ord(",")) & (signs[2:] == ord("{")))
+        levels, first = np.unique(depths[commas], return_index=True)
+        self.first_cuts = dict(zip(levels.tolist(), places[commas[first]].tolist())) | self.first_cuts
+        self._last_signs, self._last_places = signs[-2:], places[-2:]
