@@ -10,24 +10,33 @@ deflated gaps, and the coder's output in 32-bit words. All numbers are little-en
 import struct
 import zlib
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from ratebook.llm.tasks import offsets_of
+from ratebook.llm.tasks import offsets_of, run_starts
 
 BLOCK_IDS = 8192
 
 _HEADER = "<III"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _PRECISION = 24
-_NARROWEST_RANGE = 1 << 31
 _PAIR_SLOTS = 4096
 _SITUATIONS = 32
 # The model learns after every stretch of this many ids.
 _STRETCH = 64
 # The encoder knows all ids beforehand, and models so many blocks at a time that their tables stay in the cache.
 _LANES_AT_ONCE = 64
+# Ids below this, as all usual vocabularies have, find their symbols in a table and not by a search.
+_TABLED_IDS = 1 << 20
+
+# Operands of every step are arrays, as NumPy takes longer to convert a plain number than to apply it to all lanes.
+_TRUST_BITS, _TRUST_MASK = np.array(2, np.int16), np.array(3, np.int16)
+_COUNT_BITS, _COUNT_MASK = np.array(16, np.int32), np.array(0xFFFF, np.int32)
+_SLOT_FACTOR, _SLOT_MASK = (np.array(n, np.int32) for n in (2531, _PAIR_SLOTS - 1))
+_TARGET_BITS, _TARGET_MASK = np.array(_PRECISION), np.array((1 << _PRECISION) - 1, np.int32)
+_WORD_BITS, _NARROWEST_RANGE = np.array(32), np.array(1 << 31)
 
 
 class CorruptBlockError(ValueError):
@@ -41,7 +50,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         return []
     symbols, headers, sizes = np.zeros((len(blocks), len(blocks[0])), np.uint16), [], []
     for lane, block in enumerate(blocks):
-        alphabet, symbols[lane, : len(block)] = np.unique(block, return_inverse=True)
+        alphabet, symbols[lane, : len(block)] = _as_symbols(block)
         packed = _pack_alphabet(alphabet)
         headers.append(struct.pack(_HEADER, len(block), zlib.crc32(block), len(packed)) + packed)
         sizes.append(len(alphabet))
@@ -62,12 +71,18 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     return ids
 
 
+def count_ids(blocks: Sequence[bytes]) -> int:
+    """How many ids the blocks hold by their headers, without decoding them."""
+    return sum(int.from_bytes(block[:4], "little") for block in blocks)
+
+
 class _Prediction(NamedTuple):
     """The guesses of orders 1 and 2, and the interval sizes that go to one count of order 0 and to each guess."""
 
     one: np.ndarray
     two: np.ndarray
     situation: np.ndarray
+    slot: np.ndarray
     unit: np.ndarray
     share_one: np.ndarray
     share_two: np.ndarray
@@ -90,9 +105,9 @@ class _Model:
         self.first_symbols = offsets_of(alphabet_sizes)[:-1].astype(np.int32)
         lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
         self._first_slots, self._first_situations = lanes * _PAIR_SLOTS, lanes * _SITUATIONS
-        # A guess is 4 * symbol + trust: 0 for none yet, 1 if it came once, 2 if it came again.
-        self._after_one = np.repeat(4 * self.first_symbols, self._sizes)
-        self._after_two = np.repeat(4 * self.first_symbols, _PAIR_SLOTS)
+        # A guess is 4 * symbol within its lane + trust: 0 for none yet, 1 if it came once, 2 if it came again.
+        self._after_one = np.zeros(self._sizes.sum(), np.int16)
+        self._after_two = np.zeros(len(lanes) * _PAIR_SLOTS, np.int16)
         self._counts = np.ones(len(self._after_one), np.int32)
         self._outcomes = np.zeros(4 * _SITUATIONS * len(lanes), np.int64)
         self._steps = 0
@@ -100,44 +115,52 @@ class _Model:
 
     def predict(self, second_last: np.ndarray, last: np.ndarray) -> _Prediction:
         """The mixture for the symbols that follow two others."""
-        after_one, after_two = self._after_one.take(last), self._after_two.take(self._slot(second_last, last))
-        one, two = after_one >> 2, after_two >> 2
-        situation = self._first_situations + 8 * (after_one & 3) + 2 * (after_two & 3) + (one == two)
-        return _Prediction(one, two, situation, *self._weights.take(situation, axis=1))
+        # A lane's place among the others only rotates its slots, so the same pairs collide wherever it is.
+        slot = self._first_slots + (last * _SLOT_FACTOR + second_last & _SLOT_MASK)
+        after_one, after_two = self._after_one.take(last), self._after_two.take(slot)
+        one, two = self.first_symbols + (after_one >> _TRUST_BITS), self.first_symbols + (after_two >> _TRUST_BITS)
+        trusts = (after_one & _TRUST_MASK) << _TRUST_BITS | after_two & _TRUST_MASK
+        situation = self._first_situations + (trusts + trusts + (one == two))
+        weights = self._weights.take(situation, axis=1)
+        return _Prediction(one, two, situation, slot, weights[0], weights[1], weights[2])
 
     def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the symbols' intervals."""
-        one, two, _, unit, share_one, share_two = prediction
+        one, two, _, _, unit, share_one, share_two = prediction
         tally = self._tally.take(symbol)
-        start = unit * (tally >> 16) + share_one * (symbol > one) + share_two * (symbol > two)
-        return start, unit * (tally & 0xFFFF) + share_one * (symbol == one) + share_two * (symbol == two)
+        start = unit * (tally >> _COUNT_BITS) + share_one * (symbol > one) + share_two * (symbol > two)
+        return start, unit * (tally & _COUNT_MASK) + share_one * (symbol == one) + share_two * (symbol == two)
 
     def symbol_at(self, prediction: _Prediction, target: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold `target`: take out the two guesses' shares, then ask order 0."""
         if self._by_rank is None:
-            local = np.arange(len(self._counts)) - np.repeat(self.first_symbols, self._sizes)
-            self._by_rank = np.repeat(local.astype(np.uint16), self._tally & 0xFFFF)
-        one, two, _, unit, share_one, share_two = prediction
-        from_one = unit * (self._tally.take(one) >> 16) + share_two * (one > two)
+            self._by_rank = np.repeat(self._within_lane, self._tally & _COUNT_MASK)
+        one, two, _, _, unit, share_one, share_two = prediction
+        from_one = unit * (self._tally.take(one) >> _COUNT_BITS) + share_two * (one > two)
         target = np.maximum(target - share_one, np.minimum(target, from_one))
-        target = np.maximum(target - share_two, np.minimum(target, unit * (self._tally.take(two) >> 16)))
+        target = np.maximum(target - share_two, np.minimum(target, unit * (self._tally.take(two) >> _COUNT_BITS)))
         return self.first_symbols + self._by_rank.take(np.minimum(self._first_ranks + target // unit, self._last_ranks))
 
-    def learn(self, history: np.ndarray, one: np.ndarray, two: np.ndarray, situation: np.ndarray) -> None:
+    def learn(
+        self, history: np.ndarray, one: np.ndarray, two: np.ndarray, situation: np.ndarray, slot: np.ndarray
+    ) -> None:
         """Take in a stretch of symbols, which follow two earlier ones in `history`, with what was guessed for them."""
         symbols, last = history[2:], history[1:-1]
-        hit_one, hit_two, guesses = symbols == one, symbols == two, 4 * symbols + 1
-        self._after_one.put(last.T, (guesses + hit_one).T)
-        self._after_two.put(self._slot(history[:-2], last).T, (guesses + hit_two).T)
-        np.add.at(self._outcomes, (4 * situation + hit_one + hit_two + hit_two).ravel(), 1)
-        np.add.at(self._counts, symbols.T.ravel(), np.int32(1))
+        hit_one, hit_two = symbols == one, symbols == two
+        guesses = 4 * (symbols - self.first_symbols).astype(np.int16) + 1
+        self._after_one[last.ravel().astype(np.intp)] = (guesses + hit_one).ravel()
+        self._after_two[slot.ravel().astype(np.intp)] = (guesses + hit_two).ravel()
         self._steps += len(symbols)
-        if self._steps.bit_count() == 1 and self._steps < BLOCK_IDS:
-            self._renew()
+        # The last renewal is at half a block. Later counts would never be read.
+        if self._steps <= BLOCK_IDS // 2:
+            np.add.at(self._outcomes, (4 * situation + hit_one + hit_two + hit_two).ravel(), 1)
+            np.add.at(self._counts, symbols.ravel(), np.int32(1))
+            if self._steps.bit_count() == 1:
+                self._renew()
 
-    def _slot(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """A lane's place among the others only rotates its slots, so the same pairs collide wherever it is."""
-        return self._first_slots + (last * 2531 + second_last & _PAIR_SLOTS - 1)
+    @cached_property
+    def _within_lane(self) -> np.ndarray:
+        return (np.arange(len(self._counts)) - np.repeat(self.first_symbols, self._sizes)).astype(np.uint16)
 
     def _renew(self) -> None:
         """A symbol's tally has its count in the low 16 bits, and that of its lane's smaller symbols above them."""
@@ -152,6 +175,17 @@ class _Model:
         self._weights = np.array([unit, *shares], np.int32)
 
 
+def _as_symbols(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct ids in ascending order, and the place of each of its ids among them."""
+    ordered = np.sort(block)
+    alphabet = ordered[run_starts(ordered)]
+    if alphabet[-1] >= _TABLED_IDS:
+        return alphabet, np.searchsorted(alphabet, block)
+    places = np.empty(alphabet[-1] + 1, np.uint16)
+    places[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+    return alphabet, places.take(block)
+
+
 def _intervals(symbols: np.ndarray, alphabet_sizes: Sequence[int]) -> np.ndarray:
     """The starts and the sizes, by step and lane, of the intervals of symbols given by lane and step."""
     intervals = np.empty((2, *symbols.T.shape), np.int32)
@@ -161,8 +195,9 @@ def _intervals(symbols: np.ndarray, alphabet_sizes: Sequence[int]) -> np.ndarray
         for step in range(0, symbols.shape[1], _STRETCH):
             history = whole_history[step : step + _STRETCH + 2]
             prediction = model.predict(history[:-2], history[1:-1])
-            intervals[:, step : step + _STRETCH, lanes] = model.interval(prediction, history[2:])
-            model.learn(history, *prediction[:3])
+            starts, sizes = intervals[:, step : step + _STRETCH, lanes]
+            starts[:], sizes[:] = model.interval(prediction, history[2:])
+            model.learn(history, *prediction[:4])
     return intervals
 
 
@@ -172,13 +207,13 @@ def _encode_lanes(starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     words = np.zeros((steps * _PRECISION // 32 + steps // 256 + 3) * lanes, np.int64)
     place, low, width = np.arange(lanes), np.zeros(lanes, np.int64), np.full(lanes, 1 << 32)
     for start, size in zip(starts, sizes):
-        width >>= _PRECISION
+        width >>= _TARGET_BITS
         low += width * start
         width *= size
         narrow = (width < _NARROWEST_RANGE).nonzero()[0]
         words[place[narrow]] = low[narrow]
         low[narrow] = 0
-        width[narrow] <<= 32
+        width[narrow] <<= _WORD_BITS
         place[narrow] += lanes
     words[place] = low
     lengths = place // lanes + 1
@@ -192,23 +227,23 @@ def _decode_lanes(codes: Sequence[np.ndarray], steps: int, model: _Model) -> np.
     """A lane that has ended, or is damaged, runs on with meaningless symbols that no other lane depends on."""
     words, place = np.concatenate(codes), offsets_of([len(code) for code in codes])[:-1]
     offset, width = words[place].astype(np.int64), np.full(len(codes), 1 << 32)
-    history, guessed = np.tile(model.first_symbols, (_STRETCH + 2, 1)), np.empty((3, _STRETCH, len(codes)), np.int32)
+    history, guessed = np.tile(model.first_symbols, (_STRETCH + 2, 1)), np.empty((4, _STRETCH, len(codes)), np.int32)
     stretches = np.empty((-(-steps // _STRETCH), _STRETCH, len(codes)), np.uint16)
     for stretch in stretches:
         history[:2] = history[-2:]
         for step in range(_STRETCH):
             prediction = model.predict(history[step], history[step + 1])
-            guessed[0, step], guessed[1, step], guessed[2, step] = prediction[:3]
-            width >>= _PRECISION
-            symbol = model.symbol_at(prediction, (offset // width).astype(np.int32) & (1 << _PRECISION) - 1)
+            guessed[0, step], guessed[1, step], guessed[2, step], guessed[3, step] = prediction[:4]
+            width >>= _TARGET_BITS
+            symbol = model.symbol_at(prediction, (offset // width).astype(np.int32) & _TARGET_MASK)
             history[step + 2] = symbol
             start, size = model.interval(prediction, symbol)
             offset -= width * start
             width *= size
             narrow = (width < _NARROWEST_RANGE).nonzero()[0]
-            place[narrow] += 1
-            width[narrow] <<= 32
-            offset[narrow] = offset[narrow] << 32 | words.take(place[narrow], mode="clip")
+            place[narrow] = following = place[narrow] + 1
+            width[narrow] <<= _WORD_BITS
+            offset[narrow] = offset[narrow] << _WORD_BITS | words.take(following, mode="clip")
         model.learn(history, *guessed)
         stretch[:] = history[2:] - model.first_symbols
     return stretches.reshape(-1, len(codes))

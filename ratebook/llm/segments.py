@@ -1,24 +1,34 @@
 """Tokenising texts segment by segment, so that a segment that comes again costs only a lookup."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from ratebook.llm.tasks import as_lists
+from ratebook.llm.words import framed_bytes, mix
 
 # Texts are worth tokenising in larger slices than usual, because more of their segments then repeat.
 SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
+_SLOT_BITS = 22
+# So many pairs of bytes stay in the cache when they are widened to indices.
+_PAIRS_AT_ONCE = 1 << 15
 
 
 class SegmentMemo:
-    """Remembers the ids of the first segments that a worker meets, which include all frequent ones."""
+    """Remembers the ids of the first segments that a worker meets, which include all frequent ones.
+
+    A hash table finds them, so a lookup does not get slower as they grow in number. A segment whose slot
+    belongs to another one is not remembered.
+    """
 
     def __init__(self):
-        self._segments = pa.array([], pa.large_binary())
-        self._ids = as_lists(np.empty(0, np.int32), [])
+        # Free slots point to entry 0, which equals no segment.
+        self._segments = pa.array([b""], pa.large_binary())
+        self._ids = as_lists(np.empty(0, np.int32), [0])
 
     def encode(
         self, data: bytes, text_starts: np.ndarray, cuts: np.ndarray, encode_new: Callable[[pa.Array], pa.ListArray]
@@ -33,20 +43,41 @@ class SegmentMemo:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, text_starts)), ids.values)
 
     def _look_up(self, distinct: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-        places = pc.index_in(self._segments, value_set=distinct)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(distinct)), known)
+        slots = _slots(distinct)
+        entries = self._entries.take(slots)
+        new = np.flatnonzero(pc.not_equal(self._segments.take(entries), distinct).to_numpy(zero_copy_only=False))
         new_ids = encode_new(distinct.take(new))
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        places = np.arange(len(distinct))
+        places[new] = len(distinct) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids.take(entries), new_ids]).take(places)
         if self._segments.nbytes + self._ids.nbytes < _MEMO_BYTES:
-            self._segments = pa.concat_arrays([self._segments, distinct.take(new)])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+            free = np.flatnonzero(entries == 0)
+            self._entries[slots[free]] = len(self._segments) + np.arange(len(free))
+            self._segments = pa.concat_arrays([self._segments, distinct.take(free)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(free)])
+        return ids
+
+    @cached_property
+    def _entries(self) -> np.ndarray:
+        return np.zeros(1 << _SLOT_BITS, np.int32)
+
+
+def _slots(segments: pa.Array) -> np.ndarray:
+    """A hash of each segment's length and of eight bytes from its start, its middle and its end."""
+    data, offsets = framed_bytes(segments, after=bytes(8))
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+    lengths = np.diff(offsets) - 8
+    hashes, last = lengths.astype(np.uint64), np.maximum(lengths - 8, 0)
+    for shift in (0, last // 2, last):
+        hashes = mix(hashes) ^ eights[offsets[:-1] + shift]
+    return (mix(hashes) >> 64 - _SLOT_BITS).astype(np.intp)
 
 
 def pair_flags(data: bytes, table: np.ndarray) -> np.ndarray:
     """For each byte, the entry of a 256 by 256 table at [the byte before it, itself]. The first gets True."""
     values = np.frombuffer(data, np.uint8)
     flags = np.ones(len(values), bool)
-    flags[1:] = table.ravel()[values[:-1].astype(np.uint16) << 8 | values[1:]]
+    for start in range(1, len(values), _PAIRS_AT_ONCE):
+        some = values[start - 1 : start + _PAIRS_AT_ONCE].astype(np.uint16)
+        flags[start : start + _PAIRS_AT_ONCE] = table.take(some[:-1] << 8 | some[1:])
     return flags

@@ -9,12 +9,14 @@ deflated index of its documents, then the blocks of `range_coder`.
 """
 
 import json
+import math
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratebook.concurrency import deal_out
-from ratebook.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from ratebook.frames import total
+from ratebook.llm.plain_words import are_plain, encode_plain, takes_plain_words
+from ratebook.llm.range_coder import BLOCK_IDS, CorruptBlockError, count_ids, decode_blocks, encode_blocks
 from ratebook.llm.segments import SLICE_BYTES, SegmentMemo, pair_flags
 from ratebook.llm.tasks import as_lists, map_partitions, offsets_of, share, slices, tuples
 from ratebook.llm.words import framed_bytes
@@ -37,6 +40,9 @@ SHARD_IDS = 1024 * BLOCK_IDS
 _INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _MANIFEST = "part int, shard int, name string, n_docs long, n_tokens long, n_bytes long"
 _SEGMENTS_AT_ONCE = 2_000
+# Decoding takes as many steps for few blocks as for many, so a task decodes its shards side by side.
+_BLOCKS_AT_ONCE = 2048
+_IDS_PER_READER = 4 * SHARD_IDS
 # False for the last byte but one of any white space beyond ASCII.
 _OUTSIDE_WIDE_SPACES = bytes(byte not in b"\x80\x81\x9a\xc2" for byte in range(256))
 
@@ -70,7 +76,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     little-endian 32-bit numbers. A damaged shard fails the job with `CorruptBlockError`.
     """
     source = Folder(spark, folder)
-    shards = deal_out(_with_starts(_manifest(spark, source)), F.col("part") + F.col("shard")).select("name", "start")
+    shards = _deal_to_readers(_manifest(spark, source))
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     return map_partitions(shards, partial(_read_shards, source.uri, with_ids), columns)
 
@@ -79,8 +85,9 @@ class TextEncoder:
     """Gives the ids of the tokenizers library, but asks it only about segments that it has not seen."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._boundaries = _sure_boundaries(json.loads(definition))
+        self._definition, parsed = definition, json.loads(definition)
+        self._boundaries = _sure_boundaries(parsed)
+        self._takes_plain_words = self._boundaries.any() and takes_plain_words(parsed)
         self._memo = SegmentMemo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -89,9 +96,19 @@ class TextEncoder:
         cuts = pair_flags(data, self._boundaries)
         # White space beyond ASCII joins the white space after it.
         cuts[2:] &= np.frombuffer(data.translate(_OUTSIDE_WIDE_SPACES), bool)[:-2]
+        # A line break is parted from the next word only if no white space comes before it.
+        cuts[1:] &= cuts[:-1] | (np.frombuffer(data, np.uint8)[:-1] != ord("\n"))
         return self._memo.encode(data, text_starts, cuts, self._encode_segments)
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        if not self._takes_plain_words:
+            return self._split_and_encode(segments)
+        is_plain = are_plain(segments)
+        plain, others = segments.filter(is_plain), segments.filter(~is_plain)
+        ids = pa.concat_arrays([encode_plain(self._tokenizer, plain), self._split_and_encode(others)])
+        return ids.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _split_and_encode(self, segments: pa.Array) -> pa.ListArray:
         parts = []
         for start in range(0, len(segments) + 1, _SEGMENTS_AT_ONCE):
             some = segments.slice(start, _SEGMENTS_AT_ONCE).cast(pa.large_string()).to_pylist()
@@ -109,7 +126,10 @@ class TextEncoder:
 
 
 def _sure_boundaries(definition: dict) -> np.ndarray:
-    """The pairs of bytes that the standard byte-level split always parts. Other tokenizers get whole texts."""
+    """The pairs of bytes that the standard byte-level split parts, but for the cases that `encode` takes out.
+
+    Other tokenizers get whole texts.
+    """
     table = np.zeros((256, 256), bool)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -117,6 +137,7 @@ def _sure_boundaries(definition: dict) -> np.ndarray:
     if is_standard and not (splitter["add_prefix_space"] or definition.get("normalizer") or looks_around):
         table[ord("!") :, list(b" \t\r\n")] = True
         table[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        table[ord("\n"), list(string.ascii_letters.encode())] = True
         for token in added:
             spelled = list(token["content"].encode())
             table[spelled[:-1], spelled[1:]] = False
@@ -139,6 +160,14 @@ def _with_starts(manifest: DataFrame) -> DataFrame:
     return manifest.join(parts, "part").withColumn("start", F.col("start") + within_part)
 
 
+def _deal_to_readers(manifest: DataFrame) -> DataFrame:
+    """name and start of the shards, in tasks that get about the same number of ids and keep all cores busy."""
+    cores, ids = manifest.sparkSession.sparkContext.defaultParallelism, manifest.agg(total("n_tokens")).first()[0] or 1
+    tasks = cores * math.ceil(ids / (cores * _IDS_PER_READER))
+    task = F.floor(F.col("start") / math.ceil(ids / tasks)).cast("int")
+    return _with_starts(manifest).select("name", "start").repartitionById(tasks, task)
+
+
 def _write_shards(
     folder: str, encoder: Broadcast, end_id: int, shard_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
@@ -170,19 +199,22 @@ def _shards(
         yield np.frombuffer(index, _INDEX), np.frombuffer(ids, "<u4")
 
 
+class _Shard(NamedTuple):
+    name: str
+    start: int
+    documents: np.ndarray
+    blocks: list[bytes]
+
+
 def _read_shards(folder: str, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    files, path = locate(f"{folder}/shards")
-    for name, start in tuples(batches, "name"):
-        with files.open_input_stream(f"{path}/{name}") as source:
-            index, ids = _decode_shard(source.readall(), name)
-        counts = index["n_tokens"].copy()
-        offsets = offsets_of(counts)
-        doc_ids = pa.array(index["doc_id"].copy(), mask=~index["has_id"])
-        columns = [doc_ids, start + offsets[:-1], counts, list(map(zlib.crc32, np.split(ids, offsets[1:-1])))]
-        yield [*columns, as_lists(ids.view("<i4"), counts)] if with_ids else columns
+    for shards in _in_groups(_open_shard(folder, name, start) for name, start in tuples(batches, "name")):
+        yield from map(partial(_as_columns, with_ids), shards, _decode_shards(shards))
 
 
-def _decode_shard(data: bytes, name: str) -> tuple[np.ndarray, np.ndarray]:
+def _open_shard(folder: str, name: str, start: int) -> _Shard:
+    files, path = locate(f"{folder}/shards/{name}")
+    with files.open_input_stream(path) as source:
+        data = source.readall()
     sections, place = [], len(MAGIC)
     try:
         while place < len(data):
@@ -190,9 +222,41 @@ def _decode_shard(data: bytes, name: str) -> tuple[np.ndarray, np.ndarray]:
             place = begin + int.from_bytes(data[place:begin], "little")
             sections.append(data[begin:place])
         packed_index, *blocks = sections
-        index, ids = np.frombuffer(zlib.decompress(packed_index), _INDEX), decode_blocks(blocks)
+        index = np.frombuffer(zlib.decompress(packed_index), _INDEX)
     except (zlib.error, ValueError) as error:
         raise CorruptBlockError(f"{name}: {error}") from error
-    if not data.startswith(MAGIC) or index["n_tokens"].sum() != len(ids):
+    if not data.startswith(MAGIC) or index["n_tokens"].sum() != count_ids(blocks):
         raise CorruptBlockError(f"{name} is no complete shard")
-    return index, ids
+    return _Shard(name, start, index, blocks)
+
+
+def _in_groups(shards: Iterable[_Shard]) -> Iterator[list[_Shard]]:
+    """Runs of shards with at most `_BLOCKS_AT_ONCE` blocks in all. A larger shard stays alone."""
+    group, blocks = [], 0
+    for shard in shards:
+        if group and blocks + len(shard.blocks) > _BLOCKS_AT_ONCE:
+            yield group
+            group, blocks = [], 0
+        group.append(shard)
+        blocks += len(shard.blocks)
+    if group:
+        yield group
+
+
+def _decode_shards(shards: list[_Shard]) -> list[np.ndarray]:
+    """The ids of each shard. After a failure they are decoded one by one, so that the error names the damaged one."""
+    try:
+        ids = decode_blocks([block for shard in shards for block in shard.blocks])
+    except ValueError as error:
+        if len(shards) == 1:
+            raise CorruptBlockError(f"{shards[0].name}: {error}") from error
+        return [_decode_shards([shard])[0] for shard in shards]
+    return np.split(ids, offsets_of([count_ids(shard.blocks) for shard in shards])[1:-1])
+
+
+def _as_columns(with_ids: bool, shard: _Shard, ids: np.ndarray) -> list:
+    counts = shard.documents["n_tokens"].copy()
+    offsets = offsets_of(counts)
+    doc_ids = pa.array(shard.documents["doc_id"].copy(), mask=~shard.documents["has_id"])
+    columns = [doc_ids, shard.start + offsets[:-1], counts, list(map(zlib.crc32, np.split(ids, offsets[1:-1])))]
+    return [*columns, as_lists(ids.view("<i4"), counts)] if with_ids else columns

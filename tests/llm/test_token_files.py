@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ratebook.llm import token_files
 from ratebook.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from ratebook.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
 from ratebook.llm.token_files import TextEncoder, read_token_files, write_token_files
@@ -96,6 +97,28 @@ def test_files_give_every_document_back_in_order(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_task_decodes_a_bounded_number_of_shards_side_by_side(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(number, prose(number, 200)) for number in range(7)])
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 0, 100)
+    names, widths = sorted(row.name for row in manifest.collect()), []
+    shards = [pa.record_batch({"name": names, "start": [0] * len(names)})]
+    expected = [row.ids_crc32 for row in sorted(read_token_files(spark, str(tmp_path)).collect())]
+
+    def decode_and_count(blocks):
+        widths.append(len(blocks))
+        return decode_blocks(blocks)
+
+    monkeypatch.setattr(token_files, "decode_blocks", decode_and_count)
+    monkeypatch.setattr(token_files, "_BLOCKS_AT_ONCE", 4, raising=False)
+    assert [crc for columns in token_files._read_shards(str(tmp_path), False, shards) for crc in columns[3]] == expected
+    assert widths == [4, 3]
+
+    damaged = tmp_path / "shards" / names[2]
+    damaged.write_bytes(damaged.read_bytes()[:-40] + bytes(40))
+    with pytest.raises(CorruptBlockError, match=names[2]):
+        list(token_files._read_shards(str(tmp_path), False, shards))
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
