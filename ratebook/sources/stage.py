@@ -1,5 +1,6 @@
 """Files that tasks list, open and copy themselves, such as those of a stage: a folder of deliveries."""
 
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -126,13 +127,27 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(schema)
         for folder in batch["relative_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-            found = files.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive))
+            found = _contents(files, f"{top}/{folder}".rstrip("/"), recursive)
             entries = (_entry(info, top) for info in found if info.is_file or not recursive)
             wanted = (entry for entry in entries if not _BOOKKEEPING.search(entry["relative_path"]))
             for page in batched(wanted, _BATCH_ROWS):
                 yield pa.RecordBatch.from_pylist(page, schema)
 
 
+def _contents(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """What a folder holds. Arrow gives a listing only as a whole, so a mounted folder is read a page at a time."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        return
+    with os.scandir(folder) as entries:
+        for paths in batched((entry.path for entry in entries), _BATCH_ROWS):
+            for info in files.get_file_info(paths):
+                if info.type != fs.FileType.NotFound:
+                    yield info
+                if recursive and info.type == fs.FileType.Directory:
+                    yield from _contents(files, info.path, recursive)
+
+
 def _entry(info: fs.FileInfo, top: str) -> dict:
     details = {"size_bytes": info.size, "modified_at": change_time(info)} if info.is_file else {}
     return {"relative_path": info.path[len(top) + 1 :], **details}
