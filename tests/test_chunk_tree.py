@@ -27,6 +27,19 @@ def test_a_tree_of_bare_folder_names_gives_the_keys_of_its_paths(spark, warehous
         assert rows_of(compact_chunk_tree(warehouse, root)) == rows_of(expected, *KEYED_CHUNK.names)
 
 
+def test_many_tiny_files_are_compacted_into_about_one_for_each_core(spark, warehouse, tmp_path):
+    cores, settings = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    chunks = [chunk("a", str(code), negotiated_rates=[record()]) for code in range(100 * cores)]
+    for row in chunks:
+        path = tmp_path / row["file_path"]
+        path.parent.mkdir(parents=True)
+        pq.write_table(as_arrow("staged_chunks", [row]).drop_columns("file_path"), path)
+    stored = compact_chunk_tree(warehouse, str(tmp_path / "raw_parsed"))
+    assert rows_of(stored) == rows_of(keyed(spark, chunks), *KEYED_CHUNK.names)
+    assert len(stored.inputFiles()) <= cores + 1
+    assert spark.conf.getAll == settings
+
+
 def test_a_filter_on_a_folder_key_opens_no_other_file(spark, tmp_path):
     chunk_tree.add_to_tree(keyed(spark, CHUNKS), str(tmp_path))
     (other,) = (path for path in tmp_path.rglob("part-*") if "bundled_codes" in str(path))
